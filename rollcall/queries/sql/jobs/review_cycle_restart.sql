@@ -1,0 +1 @@
+SELECT * FROM upsert_master
