@@ -42,7 +42,8 @@ def value_or_null(text: Column | str) -> Column:
 
 def normalized(text: Column | str) -> Column:
     """The match key of raw text: null for a placeholder, otherwise the folded text."""
-    return F.when(has_value(text), folded(text))
+    # With a branch that cannot be null, the null test that a join adds does not fold the text again.
+    return F.when(has_value(text), folded(F.coalesce(text, F.lit(""))))
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

@@ -17,29 +17,28 @@ class TimeForm(NamedTuple):
     pattern: str
 
 
-TIME_FORMS = (
-    TimeForm(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "yyyy-MM-dd HH:mm:ss"),
-    TimeForm(r"\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d [AP]M", "M/d/yyyy h:mm:ss a"),
-)
+TIME_FORMS = (TimeForm(r"\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d [AP]M", "M/d/yyyy h:mm:ss a"),)
+_ISO_SHAPE = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _EPOCH = date(1970, 1, 1)
 
 
 def parse_time(text: Column | str, forms: Sequence[TimeForm] = TIME_FORMS) -> Column:
-    """The time written in one of the forms; null for other text and for impossible dates.
+    """A time like ``2024-01-31 21:05:09`` or in one of the forms; null for anything else.
 
-    Spark's only forgiving parser yields an instant, so the text is read as UTC, which has no
-    clock changes, and turned back into a wall-clock time by counting from the epoch.
+    Spark's only forgiving parser of patterns yields an instant, so such text is read as UTC, which
+    has no clock changes, and turned back into a wall-clock time by counting from the epoch.
     """
-    in_utc = F.concat(stripped(text), F.lit("Z"))
-    attempts = [
-        F.when(
-            F.rlike(text, F.lit(rf"(?U)\A\s*+(?:{form.shape})\s*+\z")),
-            F.try_to_timestamp(in_utc, F.lit(f"{form.pattern}X")),
-        )
-        for form in forms
-    ]
-    since_epoch = F.unix_micros(F.coalesce(*attempts)) * F.expr("INTERVAL 0.000001 SECONDS")
-    return time_literal(_EPOCH) + since_epoch
+
+    def of_shape(shape: str) -> Column:
+        return F.regexp_extract(text, rf"\A(?U:\s*+)({shape})(?U:\s*+)\z", 1)
+
+    def by_pattern(form: TimeForm) -> Column:
+        found = of_shape(form.shape)
+        in_utc = F.when(found != "", F.concat(found, F.lit("Z")))
+        micros = F.unix_micros(F.try_to_timestamp(in_utc, F.lit(f"{form.pattern}X")))
+        return time_literal(_EPOCH) + micros * F.expr("INTERVAL 0.000001 SECONDS")
+
+    return F.coalesce(of_shape(_ISO_SHAPE).try_cast("timestamp_ntz"), *map(by_pattern, forms))
 
 
 def time_literal(time: date) -> Column:

@@ -1,9 +1,11 @@
 """Raw sheets to canonical tables: placeholders become null, names and emails become match keys.
 
 No row is dropped here, however repeated or empty. A missing required column raises at once.
+Every job starts with these expressions, so they are built once per process.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
@@ -13,17 +15,17 @@ from rollcall.functions.times import TIME_FORMS, TimeForm, parse_time
 from rollcall.operators.relational import conform
 
 
-def conform_sheet(raw: DataFrame, sheet: schemas.Sheet) -> DataFrame:
-    """The declared columns of a sheet, still as raw text."""
-    return conform(raw, sheet.table, sheet.required.values(), sheet.optional.values())
+def conform_sheet(raw: DataFrame, sheet: schemas.Sheet, keep: Sequence[str] = ()) -> DataFrame:
+    """The declared columns of a sheet, still as raw text, after any further columns to ``keep``."""
+    return conform(raw, sheet.table, [*keep, *sheet.required.values()], sheet.optional.values())
 
 
 def prepare_hr(raw: DataFrame) -> DataFrame:
     """The roster of current employees."""
     return conform_sheet(raw, schemas.ROSTER).select(
-        full_name("first_name", "last_name").alias("name"),
+        _name_from("first_name", "last_name"),
         *_as_given("first_name", "last_name"),
-        normalized("email").alias("email"),
+        _key("email", "email"),
         *_as_given("title", "supervisor", "department", "functional_area", "office"),
     )
 
@@ -32,57 +34,64 @@ def prepare_accounts(
     raw: DataFrame, time_forms: Sequence[TimeForm] = TIME_FORMS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The directory's accounts with real flags and times, after any text columns to ``keep``."""
-    sheet = schemas.DIRECTORY
-    required = [*keep, *sheet.required.values()]
-    return conform(raw, sheet.table, required, sheet.optional.values()).select(
+    return conform_sheet(raw, schemas.DIRECTORY, keep).select(
         *keep,
         *_as_given("login"),
-        full_name("given_name", "surname").alias("name"),
+        _name_from("given_name", "surname"),
         *_as_given("display_name"),
-        normalized("email").alias("email"),
+        _key("email", "email"),
         *_as_given("title", "member_of"),
-        *(parse_flag(column).alias(column) for column in schemas.ACCOUNT_FLAGS),
-        *(parse_time(column, time_forms).alias(column) for column in schemas.ACCOUNT_TIMES),
+        *_flags_and_times(tuple(time_forms)),
     )
 
 
 def prepare_baseline(raw: DataFrame) -> DataFrame:
     """The role sheet of the previous review."""
-    return conform_sheet(raw, schemas.BASELINE).select(
-        normalized("full_name").alias("name"),
-        normalized("email").alias("email"),
-        *_as_given("login", "title"),
-        value_or_null("job_role").alias("role"),
-        *_as_given("department", "office", "member_of", "admin_member_of"),
+    sheet = conform_sheet(raw, schemas.BASELINE).withColumnRenamed("job_role", "role")
+    return sheet.select(
+        _key("full_name", "name"),
+        _key("email", "email"),
+        *_as_given("login", "title", "role", "department", "office", "member_of", "admin_member_of"),
     )
 
 
 def prepare_contractors(raw: DataFrame) -> DataFrame:
     """The external staff, as their agencies list them."""
     return conform_sheet(raw, schemas.CONTRACTORS).select(
-        *_as_given("title"),
-        normalized("full_name").alias("name"),
-        normalized("email").alias("email"),
+        *_as_given("title"), _key("full_name", "name"), _key("email", "email")
     )
 
 
 def prepare_reviewed(raw: DataFrame) -> DataFrame:
     """The hand-corrected worklist. Its names and logins are used exactly as typed."""
-    return conform_sheet(raw, schemas.REVIEWED).select(
-        value_or_null("full_name").alias("name"), *_as_given("login")
-    )
+    sheet = conform_sheet(raw, schemas.REVIEWED).withColumnRenamed("full_name", "name")
+    return sheet.select(*_as_given("name", "login"))
 
 
 def prepare_updates(feed: DataFrame) -> DataFrame:
     """The change feed, as a table or a stream, with its text cleaned like that of the accounts."""
-    return feed.withColumns(
-        {
-            "email": normalized("email"),
-            "title": value_or_null("title"),
-            "member_of": value_or_null("member_of"),
-        }
-    )
+    title, member_of = _as_given("title", "member_of")
+    return feed.withColumns({"email": _key("email", "email"), "title": title, "member_of": member_of})
+
+
+@cache
+def _as_given(*columns: str) -> tuple[Column, ...]:
+    return tuple(value_or_null(column).alias(column) for column in columns)
+
 
+@cache
+def _key(column: str, name: str) -> Column:
+    return normalized(column).alias(name)
 
-def _as_given(*columns: str) -> list[Column]:
-    return [value_or_null(column).alias(column) for column in columns]
+
+@cache
+def _name_from(first: str, last: str) -> Column:
+    return full_name(first, last).alias("name")
+
+
+@cache
+def _flags_and_times(time_forms: tuple[TimeForm, ...]) -> tuple[Column, ...]:
+    return (
+        *(parse_flag(column).alias(column) for column in schemas.ACCOUNT_FLAGS),
+        *(parse_time(column, time_forms).alias(column) for column in schemas.ACCOUNT_TIMES),
+    )

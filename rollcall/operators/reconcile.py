@@ -6,7 +6,7 @@ The sheets have no employee id, so a name stands for a person and namesakes merg
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import attach_all, replace_by_key, without_match
+from rollcall.operators.relational import attach_all, replace_by_key, with_match, without_match
 from rollcall.schemas import MASTER_COLUMNS
 
 # The login of a header line that was loaded as an account when exports were concatenated.
@@ -24,20 +24,14 @@ def recover_emails(unmatched: DataFrame, baseline: DataFrame, domain: str) -> Da
     An email goes to the smallest name that claims it; one person can keep several. The domain
     may stand anywhere in the address.
     """
-    known = baseline.where(F.col("email").contains(f"@{domain}"))
-    claims = _under_both_keys(unmatched, "name").join(
-        _under_both_keys(known, "email"), ["key_kind", "key"]
-    )
+    named_in_domain = F.isnotnull("name") & F.contains("email", F.lit(f"@{domain}"))
+    known = baseline.where(named_in_domain).select("name", "email")
+    proposed = with_match(known, unmatched, "name")
+    confirmed = with_match(unmatched.where(named_in_domain), known, "email")
+    claims = proposed.unionByName(confirmed).where("name IS NOT NULL AND email IS NOT NULL")
     return claims.groupBy("email").agg(F.min("name").alias("name")).select("name", "email")
 
 
-def _under_both_keys(people: DataFrame, column: str) -> DataFrame:
-    """A column listed once under the row's name and once under its email, for a single join."""
-    keys = F.create_map(F.lit("name"), "name", F.lit("email"), "email")
-    named = people.where(F.isnotnull("name"))
-    return named.select(F.explode(keys).alias("key_kind", "key"), column).distinct()
-
-
 def unresolved_people(unmatched: DataFrame, recovered: DataFrame) -> DataFrame:
     """The unmatched people for whom no email was recovered."""
     return without_match(unmatched, recovered, "name")

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.session import is_small
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the review cannot do without."""
@@ -42,23 +44,26 @@ def look_up(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left")
     shuffle of a side that was just aggregated by that key. ``greatest(key, key)`` is the key
     itself, but is not recognised as such, so that side is shuffled and the split stays possible.
     """
-    hidden = [f"_{key}" for key in keys]
-    right = per_key.select(
-        *(F.expr(f"greatest({key}, {key}) AS _{key}") for key in keys),
-        *(column for column in per_key.columns if column not in keys),
-    )
-    same_key = F.expr(" AND ".join(f"{key} = _{key}" for key in keys))
-    return rows.join(right, same_key, how).drop(*hidden)
+    renamed = {key: f"_{key}" for key in keys}
+    same_key = " AND ".join(f"{key} = greatest({other}, {other})" for key, other in renamed.items())
+    joined = rows.join(per_key.withColumnsRenamed(renamed), F.expr(same_key), how)
+    return joined.drop(*renamed.values())
 
 
 def with_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return look_up(rows, other.select(*keys).distinct(), *keys, how="left_semi")
+    return look_up(rows, _keys_of(other, keys), *keys, how="left_semi")
 
 
 def without_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key does not occur in ``other``, those with a null key included."""
-    return look_up(rows, other.select(*keys).distinct(), *keys, how="left_anti")
+    return look_up(rows, _keys_of(other, keys), *keys, how="left_anti")
+
+
+def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeated keys do no harm in a side that is small enough to be broadcast."""
+    key_rows = rows.selectExpr(*keys)
+    return key_rows if is_small(key_rows) else key_rows.distinct()
 
 
 def occurrences(*keys: str, **tables: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ class Timeline:
     Keys must not be null. If ``is_sliced`` is false, each key lies in one slice.
     """
 
-    order: Sequence[str]
+    order: Sequence[Column | str]
     is_sliced: bool = True
 
     def with_previous(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -117,6 +117,15 @@ def per_key_in_order(
     result = compute(ordinary.withColumn(SLICE, F.lit(0)), Timeline(order, is_sliced=False))
     if found["keys"]:
         hot = look_up(rows, hot_keys, key, how="left_semi").distinct()
-        sliced = hot.repartitionByRange(key, *order).withColumn(SLICE, F.spark_partition_id())
-        result = result.unionByName(compute(materialize(sliced), Timeline(order)))
+        result = result.unionByName(compute(_in_slices(hot, [key, *order]), Timeline(order)))
     return result.drop(SLICE)
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in one order, without passing them through one task."""
+    sliced = _in_slices(rows.withColumn("_table", F.lit(0)), order)
+    return Timeline(order).with_position(sliced, ["_table"], name).drop("_table", SLICE)
+
+
+def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))

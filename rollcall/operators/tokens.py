@@ -1,5 +1,6 @@
 """Finding exclusion words inside logins and names."""
 
+import re
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -29,14 +30,18 @@ class TokenList:
         """All rows, with the array ``tokens`` of the different tokens that the text contains."""
         if self._inline is None:
             return self._find_by_join(rows.withColumn("text", text)).drop("text")
-        tokens = F.lit(self._inline).cast("array<string>")
-        with_text = rows.withColumn("text", text)
-        found = F.filter(tokens, lambda token: F.contains("text", token))
-        return with_text.withColumn("tokens", found).drop("text")
+        tokens = F.when(self._any_in(text), F.lit(self._inline).cast("array<string>"))
+        found = F.filter(tokens, lambda token: F.contains(text, token))
+        return rows.withColumn("tokens", F.coalesce(found, F.array()))
 
     def exclude(self, rows: DataFrame, text: Column) -> DataFrame:
         """The rows whose text contains no token. A null text contains none."""
-        return self.find(rows, text).where(F.size("tokens") == 0).drop("tokens")
+        if self._inline is None:
+            return self.find(rows, text).where(F.size("tokens") == 0).drop("tokens")
+        return rows.where(~self._any_in(text).eqNullSafe(True))
+
+    def _any_in(self, text: Column) -> Column:
+        return text.rlike("|".join(map(re.escape, self._inline))) if self._inline else F.lit(False)
 
     @cached_property
     def _inline(self) -> list[str] | None:

@@ -3,33 +3,41 @@
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
 from rollcall.plans.progress import Progress
 from rollcall.plans.stages import close_review, run_review
 from rollcall.policy import Policy
-from rollcall.sources.deliveries import accepted_records, parse_deliveries, quarantined
+from rollcall.sources.csv_folders import parse_folder
+from rollcall.sources.deliveries import accepted_records, quarantined
 from rollcall.sources.reports import write_report
 from rollcall.sources.scratch import materialize
 from rollcall.sources.storage import Location
 from rollcall.sources.tables import Tables
 
 
-def take_in(files: DataFrame, output: str) -> DataFrame:
-    """Parse delivered files once, and report what was refused and why in ``output/quarantine``."""
-    parsed = materialize(parse_deliveries(files))
+def take_in(parsed: DataFrame, output: str) -> DataFrame:
+    """Compute parsed deliveries once, and report what was refused and why as ``quarantine``."""
+    parsed = materialize(parsed)
     write_report(quarantined(parsed), output, "quarantine")
     return parsed
 
 
-def review_files(
-    files: DataFrame, tokens: str | DataFrame, output: str, policy: Policy
+def review_folder(
+    spark: SparkSession, csv_folder: str, tokens: str | DataFrame, output: str, policy: Policy
 ) -> dict[str, DataFrame]:
-    """Both stages on the usable records of delivered files. Returns the sixteen reports."""
-    parsed = take_in(files, output)
+    """``review_deliveries`` for a folder with one subfolder of CSV files per kind."""
+    return review_deliveries(parse_folder(spark, csv_folder), tokens, output, policy)
+
+
+def review_deliveries(
+    parsed: DataFrame, tokens: str | DataFrame, output: str, policy: Policy
+) -> dict[str, DataFrame]:
+    """Both stages on the usable records of parsed deliveries. Returns the sixteen reports."""
+    parsed = take_in(parsed, output)
     sheets = {sheet.table: accepted_records(parsed, sheet) for sheet in schemas.SHEETS}
-    tables = Tables(files.sparkSession, **sheets, **{schemas.TOKENS: tokens})
+    tables = Tables(parsed.sparkSession, **sheets, **{schemas.TOKENS: tokens})
     return _both_stages(tables, output, policy, Progress(tables.spark))
 
 

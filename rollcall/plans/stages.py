@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.relational import conform, union_all
-from rollcall.operators.summaries import certification_lines
 from rollcall.plans.progress import Progress
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
@@ -106,26 +105,3 @@ def row_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name, rows in reports.items()
     )
-
-
-def save_next_baseline(review: Review, folder: str) -> DataFrame:
-    """Save a finished review as the next one's baseline, replacing only that of the same date."""
-    return _save_for_date(review.next_baseline, folder, review.policy)
-
-
-def save_packets(review: Review, folder: str) -> DataFrame:
-    """Save all certification lines under the review date, each supervisor's together.
-
-    They are sorted by person too, so a supervisor with very many people spans several files.
-    """
-    lines = certification_lines(
-        review.upsert_master, review.supervisors, review.baseline, review.policy.group_separator
-    )
-    in_order = lines.orderBy("supervisor", "name", "login", "group_name")
-    return _save_for_date(in_order, folder, review.policy)
-
-
-def _save_for_date(rows: DataFrame, folder: str, policy: Policy) -> DataFrame:
-    path = f"{folder}/review_date={policy.as_of.isoformat()}"
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

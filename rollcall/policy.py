@@ -19,7 +19,7 @@ class Policy:
         logon_days: A logon more than this many days before the review date is stale.
         password_days: A password set more than this many days before the review date is stale.
         forbidden_pairs: Pairs of normalised group names that nobody may hold together.
-        time_forms: The ways in which the directory export writes times.
+        time_forms: The ways in which the export writes times, besides ``2024-01-31 21:05:09``.
     """
 
     as_of: date

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import access_risk, changes, credentials, ownership, quality, summaries
 from rollcall.operators.relational import union_all
-from rollcall.plans.stages import save_packets
+from rollcall.plans.handover import save_packets
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from rollcall.sources.scratch import scratch_folder

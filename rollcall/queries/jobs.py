@@ -10,11 +10,11 @@ from rollcall import schemas
 from rollcall.functions.text import value_or_null
 from rollcall.operators import corrections, history, prepare
 from rollcall.operators.relational import conform, union_all
-from rollcall.plans import cycles, stages
+from rollcall.plans import cycles, handover, stages
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
-from rollcall.sources.deliveries import accepted_records, file_verdicts
+from rollcall.sources.deliveries import accepted_records, file_verdicts, parse_deliveries
 from rollcall.sources.scratch import scratch_folder
 from rollcall.sources.tables import Tables
 from rollcall.sources.versions import VersionedTable
@@ -53,7 +53,7 @@ def master_roundtrip(
 
 def next_baseline(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """The finished review, saved as the role sheet that the next one starts from."""
-    return stages.save_next_baseline(open_review(spark, folder, policy), scratch_folder(spark))
+    return handover.save_next_baseline(open_review(spark, folder, policy), scratch_folder(spark))
 
 
 def merge_account_updates(
@@ -71,9 +71,8 @@ def review_cycle_from_files(
 ) -> DataFrame:
     """Both stages from raw CSV files, with the person and account behind every reported record."""
     tables = Tables.in_folder(spark, folder)
-    reports = cycles.review_files(
-        tables[schemas.DELIVERIES], tables[schemas.TOKENS], scratch_folder(spark), policy
-    )
+    parsed = parse_deliveries(tables[schemas.DELIVERIES])
+    reports = cycles.review_deliveries(parsed, tables[schemas.TOKENS], scratch_folder(spark), policy)
     return union_all(_subjects(name, records) for name, records in reports.items())
 
 
@@ -93,8 +92,8 @@ def validate_export_files(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Each delivered file's encoding, header faults and numbers of usable and rejected records."""
-    files = Tables.in_folder(spark, folder)[schemas.DELIVERIES]
-    verdicts = file_verdicts(cycles.take_in(files, scratch_folder(spark)))
+    parsed = parse_deliveries(Tables.in_folder(spark, folder)[schemas.DELIVERIES])
+    verdicts = file_verdicts(cycles.take_in(parsed.drop("values"), scratch_folder(spark)))
     return verdicts.drop("file_path", "file_kind", "delivered_at")
 
 
@@ -134,5 +133,5 @@ def _stop_at(failing: set[str], step: str) -> None:
 
 def _delivered_records(spark: SparkSession, folder: str, sheet: schemas.Sheet) -> DataFrame:
     files = Tables.in_folder(spark, folder)[schemas.DELIVERIES]
-    parsed = cycles.take_in(files.where(F.col("file_kind") == sheet.kind), scratch_folder(spark))
-    return accepted_records(parsed, sheet, "file_path")
+    parsed = parse_deliveries(files.where(F.col("file_kind") == sheet.kind))
+    return accepted_records(cycles.take_in(parsed, scratch_folder(spark)), sheet, "file_path")

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -24,6 +24,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread a step over when its work far exceeds the size of its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

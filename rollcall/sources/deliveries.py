@@ -2,141 +2,113 @@
 
 Spark's CSV reader takes one encoding and one column order for a whole folder. Here the files are
 rows, and each is decoded and matched against its own header in the task that holds it, with no
-shuffle and no per-file job. A bad file or record is set aside with a reason and stops nothing.
+shuffle and no job per file. A bad file or record is set aside with a reason and stops nothing.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions import csv
 from rollcall.functions.text import stripped
 from rollcall.schemas import SHEETS, Sheet
 
 FILE_COLUMNS = ("file_id", "file_path", "file_kind", "delivered_at")
 VERDICT_COLUMNS = ("encoding", "status", "missing_headers")
+LAYOUT_COLUMNS = ("positions", "width")
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_CONTROL_BYTES = bytes(range(0x80, 0xA0))
 
-# Possessive quantifiers keep the matching linear and off the stack, however long a value is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_FIRST_LINE = r"\A[\r\n]*+[^\r\n]*+"
-
-
-def read_files(spark: SparkSession, location: str, sheet: Sheet | None = None) -> DataFrame:
-    """The CSV files at or below a location, as a table of deliveries.
-
-    Without a ``sheet``, a file's kind is the name of the folder that it lies in.
-    """
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
-    return as_deliveries(files, sheet)
-
-
-CSV_NAMES = "*.[cC][sS][vV]"
-
-
-def as_deliveries(binary_files: DataFrame, sheet: Sheet | None = None) -> DataFrame:
-    """Rows of Spark's binary file source, batch or stream, in the layout of the deliveries."""
-    folder_name = F.element_at(F.split("path", "/"), -2)
-    return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_path"),
-        (F.lit(sheet.kind) if sheet else folder_name).alias("file_kind"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def parse_deliveries(files: DataFrame) -> DataFrame:
+def parse_deliveries(files: DataFrame, accept_column_names: bool = False) -> DataFrame:
     """One row per record, and one per file for its header, each with the file's verdict.
 
     ``record_number`` is 0 for the header, which exists even for an empty file. ``reason`` says why
     a file or record is refused and is otherwise null. ``values`` holds an accepted record's
     fields in the order of its sheet's columns, and ``record`` a refused one's text.
+    With ``accept_column_names``, a column's own name may stand in for its header.
     """
-    records = _with_verdict(_with_records(files)).select(
+    content = F.col("content")
+    split = (
+        files.withColumn("content", csv.without_byte_order_mark(F.col("file_bytes")))
+        .withColumn("is_utf8", csv.is_utf8(content))
+        .withColumn("text", csv.decoded(content, F.col("is_utf8")))
+        .withColumn("records", csv.records(without_preamble(F.col("text"))))
+    )
+    records = judge_header(split, F.get("records", 0), accept_column_names).select(
         *FILE_COLUMNS,
         *VERDICT_COLUMNS,
-        "positions",
-        "width",
+        *LAYOUT_COLUMNS,
         F.posexplode_outer("records").alias("record_number", "record"),
     )
-    reason = F.when(F.col("status") != "ok", F.col("status")).when(
-        F.size("fields") > F.col("width"), "too_many_fields"
-    )
-    values = F.transform("positions", lambda position: _unquoted(F.get("fields", position)))
-    return (
-        records.withColumn("fields", _fields(F.col("record")))
-        .withColumn("reason", reason)
-        .select(
-            *FILE_COLUMNS,
-            *VERDICT_COLUMNS,
-            F.coalesce("record_number", F.lit(0)).alias("record_number"),
-            "reason",
-            F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
-            F.when(F.isnull("reason"), values).alias("values"),
-        )
-    )
+    return judge_records(records)
 
 
-def _with_records(files: DataFrame) -> DataFrame:
-    has_mark = F.substring("file_bytes", 1, 3) == F.lit(_BYTE_ORDER_MARK)
-    content = F.when(has_mark, F.substr("file_bytes", F.lit(4))).otherwise(F.col("file_bytes"))
-    is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
-    # Spark has no cp1252 decoder. It is Latin-1 with other characters for the control bytes.
-    from_cp1252 = F.translate(
-        F.decode("content", "ISO-8859-1"),
-        _CONTROL_BYTES.decode("latin-1"),
-        _CONTROL_BYTES.decode("cp1252", errors="replace"),
-    )
-    text = F.when(F.col("encoding") == "utf-8", F.col("content").cast("string")).otherwise(from_cp1252)
-    body = F.when(
-        _of_kind(lambda sheet: sheet.has_preamble), F.regexp_replace("text", _FIRST_LINE, "")
-    ).otherwise(F.col("text"))
-    return (
-        files.withColumn("content", content)
-        .withColumn("encoding", F.when(is_utf8, "utf-8").otherwise("cp1252"))
-        .withColumn("text", text)
-        .withColumn("records", F.regexp_extract_all(body, F.lit(_RECORD), 0))
-    )
+def without_preamble(text: Column) -> Column:
+    """The start of a file without the line of free text that its kind may carry."""
+    has_preamble = F.col("file_kind").isin([sheet.kind for sheet in SHEETS if sheet.has_preamble])
+    return F.when(has_preamble, csv.without_first_line(text)).otherwise(text)
+
 
+def judge_header(files: DataFrame, header: Column, accept_column_names: bool) -> DataFrame:
+    """Add each file's verdict, and its layout: where its sheet's columns are and how many it has."""
 
-def _with_verdict(files: DataFrame) -> DataFrame:
-    names = F.transform(_fields(F.get("records", 0)), lambda field: stripped(_unquoted(field)))
-    missing = F.array_except(_of_kind(lambda sheet: sorted(sheet.required)), "header")
-    positions = F.transform(
-        _of_kind(lambda sheet: sheet.headers),
-        lambda name: (F.array_position("header", name) - 1).cast("int"),
+    def position(header_name: Column, column_name: Column) -> Column:
+        found = F.array_position("names", header_name)
+        if accept_column_names:
+            found = F.when(found > 0, found).otherwise(F.array_position("names", column_name))
+        return (found - 1).cast("int")
+
+    names = F.transform(csv.fields(header), lambda field: stripped(csv.unquoted(field)))
+    positions = F.zip_with(
+        _of_kind(lambda sheet: sheet.headers), _of_kind(lambda sheet: sheet.columns), position
+    )
+    missing = F.filter(
+        _of_kind(lambda sheet: list(sheet.required)), lambda _, i: F.get("positions", i) < 0
     )
     status = (
         F.when(F.isnull("missing"), "unknown_kind")
-        .when(F.size("header") == 0, "empty")
+        .when(F.size("names") == 0, "empty")
         .when(F.size("missing") > 0, "missing_columns")
         .otherwise("ok")
     )
     return (
-        files.withColumn("header", F.coalesce(names, F.array()))
-        .withColumns({"missing": missing, "positions": positions, "width": F.size("header")})
+        files.withColumn("names", F.coalesce(names, F.array()))
+        .withColumn("positions", positions)
+        .withColumn("missing", F.sort_array(missing))
         .withColumns(
-            {"status": status, "missing_headers": F.nullif(F.array_join("missing", ","), F.lit(""))}
+            {
+                "encoding": F.when(F.col("is_utf8"), "utf-8").otherwise("cp1252"),
+                "status": status,
+                "missing_headers": F.nullif(F.array_join("missing", ","), F.lit("")),
+                "width": F.size("names"),
+            }
         )
     )
 
 
-def _of_kind(setting: Callable[[Sheet], object]) -> Column:
-    kind = F.col("file_kind")
-    return F.coalesce(*(F.when(kind == sheet.kind, F.lit(setting(sheet))) for sheet in SHEETS))
-
+def _of_kind(names: Callable[[Sheet], list[str]]) -> Column:
+    per_kind = (f"WHEN {sheet.kind!r} THEN array{tuple(names(sheet))!r}" for sheet in SHEETS)
+    return F.expr(f"CASE file_kind {' '.join(per_kind)} END")
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
-
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def judge_records(records: DataFrame) -> DataFrame:
+    """Accept or reject numbered records that carry their file's verdict and layout."""
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(
+        F.size("fields") > F.col("width"), "too_many_fields"
+    )
+    values = F.transform("positions", lambda position: csv.unquoted(F.get("fields", position)))
+    return (
+        records.withColumn("fields", csv.fields(F.col("record")))
+        .withColumn("reason", reason)
+        .select(
+            *FILE_COLUMNS,
+            *VERDICT_COLUMNS,
+            F.coalesce("record_number", F.lit(0)).cast("long").alias("record_number"),
+            "reason",
+            F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
+            F.when(F.isnull("reason"), values).alias("values"),
+        )
+    )
 
 
 def accepted_records(parsed: DataFrame, sheet: Sheet, *file_columns: str) -> DataFrame:

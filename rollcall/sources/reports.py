@@ -12,28 +12,38 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
 def ordered_by(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in order, nulls last. Ties go by a hash, so a very common value spans many tasks."""
-    return rows.orderBy(F.col(column).asc_nulls_last(), F.xxhash64(*rows.columns))
+    """The rows in order, nulls last. The other columns break ties, so a hot value spans tasks."""
+    others = [other for other in rows.columns if other != column]
+    return rows.orderBy(F.asc_nulls_last(column), *others)
+
+
+def as_text(rows: DataFrame) -> DataFrame:
+    """All columns as a report shows them: ``True``, ``2024-01-31 21:05:09``. Nulls stay null."""
+    return rows.selectExpr(
+        [
+            f"initcap(string(`{name}`)) AS `{name}`" if kind == "boolean" else f"string(`{name}`)"
+            for name, kind in rows.dtypes
+        ]
+    )
 
 
 def write_report(rows: DataFrame, folder: str, name: str, order_by: str | None = None) -> None:
-    """Write the report ``folder/name`` in place of any earlier one of that name.
+    """Write the report ``name`` into a folder, in place of any earlier one of that name.
 
     With ``order_by``, the order holds across the files when they are taken by file name. Nulls are
-    empty fields, flags are ``True`` or ``False``, and text is written exactly as it is.
+    empty fields, and text is written exactly as it is. The folder's other content is left alone.
     """
-    flags = [column for column, data_type in rows.dtypes if data_type == "boolean"]
-    ordered = ordered_by(rows, order_by) if order_by else rows
-    ordered.withColumns({flag: F.initcap(F.col(flag).cast("string")) for flag in flags}).write.options(
+    if not name.isidentifier():
+        raise ValueError(f"a report's name must be one word, not {name!r}")
+    as_text(ordered_by(rows, order_by) if order_by else rows).write.options(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
         maxRecordsPerFile=RECORDS_PER_FILE,
         **_DIALECT,
     ).csv(f"{folder}/{name}", mode="overwrite")
 
 
 def read_report(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """The records of a report as text. A file with other headers than ``columns`` is an error."""
+    """The records of a report as text."""
     schema = ", ".join(f"`{column}` string" for column in columns)
-    return spark.read.csv(f"{folder}/{name}", schema, multiLine=True, enforceSchema=False, **_DIALECT)
+    return spark.read.csv(f"{folder}/{name}", schema, multiLine=True, **_DIALECT)

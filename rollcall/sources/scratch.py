@@ -6,10 +6,9 @@ optimiser its true size. Each application works in a folder of its own, removed
 
 import tempfile
 from functools import cache
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from rollcall.sources.storage import Location
 
@@ -46,8 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, together with aggregates that are gathered while the rows are written."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Row]:
+    """``materialize``, together with some aggregates of the written table.
+
+    An ``Observation`` would save the second read, but in Spark 4.1 it leaves the session unable
+    to ship fitted MLlib models to executors.
+    """
+    written = materialize(rows)
+    return written, written.agg(*(metric.alias(name) for name, metric in metrics.items())).first()

@@ -4,12 +4,18 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.schemas import INPUT_TABLES
+from rollcall.schemas import INPUT_TABLES, SHEETS, TOKENS
 from rollcall.session import configure
+from rollcall.sources.csv_folders import read_sheet
+from rollcall.sources.storage import Location
 
 
 class Tables(Mapping[str, DataFrame]):
-    """Input tables by name. A Parquet location is opened when it is first asked for."""
+    """Input tables by name, each given as a DataFrame or as a location that is opened on first use.
+
+    A location is Parquet. Those of the five sheets and of the tokens may also be a CSV file or a
+    folder of CSV files.
+    """
 
     def __init__(self, spark: SparkSession, **sources: str | DataFrame):
         self.spark = configure(spark)
@@ -24,7 +30,7 @@ class Tables(Mapping[str, DataFrame]):
         if name not in self._sources:
             raise KeyError(f"no location was given for the input table {name}")
         if not isinstance(self._sources[name], DataFrame):
-            self._sources[name] = self.spark.read.parquet(self._sources[name])
+            self._sources[name] = self._open(name, str(self._sources[name]))
         return self._sources[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -32,3 +38,15 @@ class Tables(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self._sources)
+
+    def _open(self, name: str, location: str) -> DataFrame:
+        if not self._holds_csv(location):
+            return self.spark.read.parquet(location)
+        if name == TOKENS:
+            return self.spark.read.csv(location, header=True, escape='"')
+        return read_sheet(self.spark, location, {sheet.table: sheet for sheet in SHEETS}[name])
+
+    def _holds_csv(self, location: str) -> bool:
+        if location.endswith(".parquet"):
+            return False
+        return any(name.lower().endswith(".csv") for name in Location(self.spark, location).names())
