@@ -6,7 +6,13 @@ The sheets have no employee id, so a name stands for a person and namesakes merg
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import attach_all, replace_by_key, with_match, without_match
+from rollcall.operators.relational import (
+    attach_all,
+    fan_out,
+    replace_by_key,
+    with_match,
+    without_match,
+)
 from rollcall.schemas import MASTER_COLUMNS
 
 # The login of a header line that was loaded as an account when exports were concatenated.
@@ -51,7 +57,7 @@ def link_accounts(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 def access_master(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each person beside every account that has their email and a login."""
     with_login = _access(accounts).where(F.isnotnull("login"))
-    return roster.select("name", "email").join(with_login, "email").select(*MASTER_COLUMNS)
+    return fan_out(roster.select("name", "email"), with_login, "email").select(*MASTER_COLUMNS)
 
 
 def _access(accounts: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Adaptive execution splits a hot key on either side of an inner join, but only on the left side of
 a left, semi or anti join. So these helpers reduce the right side to one row per key, which
-happens before the shuffle, or else turn the join into an inner one. Nothing is broadcast by hint:
-Spark broadcasts a side only when it finds it small. Null keys never match.
+happens before the shuffle, or else turn the join into an inner one. A side is broadcast only if
+its size is within the session's limit. Null keys never match.
 """
 
 from collections.abc import Iterable, Sequence
@@ -81,9 +81,17 @@ def mark_matches(rows: DataFrame, *keys: str, **tables: DataFrame) -> DataFrame:
     return look_up(rows, occurrences(*keys, **tables), *keys).fillna(False, list(tables))
 
 
-def attach_all(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+def fan_out(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
+    """An inner join in which one row may match a large part of ``many``.
+
+    If Spark broadcast ``many``, the one task that holds that row would produce all its matches.
+    """
+    return (F.broadcast(rows) if is_small(rows) else rows).join(many, list(keys))
+
+
+def attach_all(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
     """A left join in which either side may hold the hot key."""
-    return union_all([rows.join(other, list(keys)), without_match(rows, other, *keys)])
+    return union_all([fan_out(rows, many, *keys), without_match(rows, many, *keys)])
 
 
 def replace_by_key(rows: DataFrame, replacements: DataFrame, *keys: str) -> DataFrame:

@@ -1,13 +1,16 @@
-"""What a review hands on: to the next review, to supervisors and to people with spreadsheets."""
+"""What a review hands on: to the next review, to supervisors and to whoever needs the accounts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rollcall.operators.history import account_table, merge_account_updates
 from rollcall.operators.summaries import certification_lines
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.sources.reports import read_report, write_report
+from rollcall.sources.tables import replace_table
+from rollcall.sources.versions import VersionedTable
 
 ACCOUNT_REPORT_COLUMNS = ("name", "login", "title", "member_of", "enabled", "last_logon")
 
@@ -37,7 +40,16 @@ def save_packets(review: Review, folder: str) -> DataFrame:
     return _save_for_date(in_order, folder, review.policy)
 
 
+def update_account_table(review: Review, folder: str) -> DataFrame:
+    """Merge the change feed into a saved account table, which starts as the review's export.
+
+    The result is a new version, so a failed merge leaves the earlier table readable.
+    """
+    table = VersionedTable(review.tables.spark, folder)
+    if not table.versions():
+        table.save(account_table(review.accounts), "exported")
+    return table.save(merge_account_updates(table.read(), review.updates), "merged")
+
+
 def _save_for_date(rows: DataFrame, folder: str, policy: Policy) -> DataFrame:
-    path = f"{folder}/review_date={policy.as_of.isoformat()}"
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return replace_table(rows, folder, f"review_date={policy.as_of.isoformat()}")

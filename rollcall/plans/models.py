@@ -8,37 +8,37 @@ from rollcall.learning import account_kinds, owner_links
 from rollcall.plans.review import Review
 from rollcall.schemas import LABELS
 from rollcall.sources.reports import read_report, write_report
-from rollcall.sources.scratch import materialize
+from rollcall.sources.tables import replace_table
 
 _log = logging.getLogger(__name__)
 
 
 def train_account_kinds(review: Review, output: str, seed: int = 0) -> DataFrame:
-    """Predict every login's kind. Saves ``account_kind_model`` and ``account_kind_accuracy``."""
+    """Predict every login's kind, and save the predictions, the model and its accuracy."""
     predictions, model = account_kinds.learn_account_kinds(
         review.accounts, review.tables[LABELS], review.policy.group_separator, seed
     )
     model.write().overwrite().save(f"{output}/account_kind_model")
-    predictions = materialize(predictions)
+    predictions = replace_table(predictions, output, "account_kinds")
     _report(account_kinds.accuracy_per_kind(predictions), output, "account_kind_accuracy")
     return predictions
 
 
 def train_owner_links(review: Review, output: str, seed: int = 0) -> DataFrame:
-    """Suggest a login for every unmatched name. Saves the report ``owner_link_hit_rate``."""
+    """Suggest a login for every unmatched name, and save the suggestions and their hit rate."""
     review.share("unmatched_people", "resolved_reviewed")
-    suggestions = materialize(
-        owner_links.suggest_owners(
-            review.unmatched_people,
-            review.hr,
-            review.accounts,
-            review.baseline,
-            review.resolved_reviewed,
-            review.policy.admin_marker,
-            seed,
-        )
+    resolved = review.resolved_reviewed
+    suggestions = owner_links.suggest_owners(
+        review.unmatched_people,
+        review.hr,
+        review.accounts,
+        review.baseline,
+        resolved,
+        review.policy.admin_marker,
+        seed,
     )
-    _report(owner_links.hit_rate(suggestions, review.resolved_reviewed), output, "owner_link_hit_rate")
+    suggestions = replace_table(suggestions, output, "owner_links")
+    _report(owner_links.hit_rate(suggestions, resolved), output, "owner_link_hit_rate")
     return suggestions
 
 

@@ -24,7 +24,7 @@ CORRECTED = "corrected"
 
 # Each report, with the column that it is ordered by.
 OPENING_REPORTS = {
-    "review_worklist": None,
+    "review_worklist": "name",
     "missing_contractors": None,
     "new_hires": None,
     "title_changes": None,

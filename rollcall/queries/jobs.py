@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.functions.text import value_or_null
-from rollcall.operators import corrections, history, prepare
+from rollcall.operators import corrections, prepare
 from rollcall.operators.relational import conform, union_all
 from rollcall.plans import cycles, handover, stages
 from rollcall.plans.review import Review
@@ -60,10 +60,7 @@ def merge_account_updates(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """The export saved as an account table, then brought up to date from the change feed."""
-    review = open_review(spark, folder, policy)
-    table = VersionedTable(spark, scratch_folder(spark))
-    exported = table.save(history.account_table(review.accounts), "exported")
-    return table.save(history.merge_account_updates(exported, review.updates), "merged")
+    return handover.update_account_table(open_review(spark, folder, policy), scratch_folder(spark))
 
 
 def review_cycle_from_files(

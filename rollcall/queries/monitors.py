@@ -2,78 +2,70 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from rollcall.schemas import DELIVERIES, FEED
 from rollcall.sources.scratch import scratch_folder
-from rollcall.sources.tables import Tables
 from rollcall.streaming import alerts, directory, intake
+from rollcall.streaming.monitor import Monitor
 
 
 def stream_account_state(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """The current accounts, despite late and repeated changes."""
-    monitor = directory.AccountState(spark, scratch_folder(spark))
-    return monitor.replay(Tables.in_folder(spark, folder)[FEED])
+    return _replay(directory.AccountState, open_review(spark, folder, policy))
 
 
 def stream_daily_activity(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Directory activity per day, with late changes set aside."""
-    monitor = directory.DailyActivity(spark, scratch_folder(spark))
-    return monitor.replay(Tables.in_folder(spark, folder)[FEED])
+    return _replay(directory.DailyActivity, open_review(spark, folder, policy))
 
 
 def stream_group_additions(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Groups that a reviewed login has shown and the previous role sheet did not give it."""
-    review = open_review(spark, folder, policy)
-    monitor = alerts.GroupAdditions(spark, scratch_folder(spark), policy, review.baseline)
-    return monitor.replay(review.tables[FEED])
+    return _replay(alerts.GroupAdditions, open_review(spark, folder, policy))
 
 
 def stream_orphan_logons(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Use of accounts that no employee or contractor owns."""
-    review = open_review(spark, folder, policy)
-    monitor = alerts.OrphanLogons(
-        spark, scratch_folder(spark), policy, review.owner_emails, review.service_tokens
-    )
-    return monitor.replay(review.tables[FEED])
+    return _replay(alerts.OrphanLogons, open_review(spark, folder, policy))
 
 
 def stream_dormant_logons(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Logons to accounts that had been idle for longer than the policy's limit."""
-    review = open_review(spark, folder, policy)
-    monitor = alerts.DormantLogons(spark, scratch_folder(spark), policy, review.accounts)
-    return monitor.replay(review.tables[FEED])
+    return _replay(alerts.DormantLogons, open_review(spark, folder, policy))
 
 
 def stream_bad_password_bursts(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Bursts of at least five failed password attempts, at most ten minutes apart."""
-    monitor = alerts.BadPasswordBursts(spark, scratch_folder(spark))
-    return monitor.replay(Tables.in_folder(spark, folder)[FEED])
+    return _replay(alerts.BadPasswordBursts, open_review(spark, folder, policy))
 
 
 def stream_admin_after_disable(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Admin logons within a week after the owner's account was seen disabled or deleted."""
-    monitor = alerts.AdminAfterDisable(spark, scratch_folder(spark), policy)
-    return monitor.replay(Tables.in_folder(spark, folder)[FEED])
+    return _replay(alerts.AdminAfterDisable, open_review(spark, folder, policy))
 
 
 def stream_file_intake(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Files and records taken in, refused and rejected, per kind and day."""
-    monitor = intake.FileIntake(spark, scratch_folder(spark))
-    return monitor.replay(Tables.in_folder(spark, folder)[DELIVERIES])
+    return _replay(intake.FileIntake, open_review(spark, folder, policy), DELIVERIES)
+
+
+def _replay(monitor: type[Monitor], review: Review, table: str = FEED) -> DataFrame:
+    return monitor(review, scratch_folder(review.tables.spark)).replay(review.tables[table])

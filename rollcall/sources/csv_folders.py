@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions import csv
-from rollcall.operators.relational import look_up
+from rollcall.operators.relational import look_up, union_all, without_match
 from rollcall.schemas import Sheet
 from rollcall.sources.deliveries import (
     FILE_COLUMNS,
@@ -49,17 +49,18 @@ def parse_folder(
     Without a ``sheet``, a file's kind is the name of the folder that it lies in.
     """
     files = spark.read.load(location, "binaryFile", **_CSV_FILES)
-    is_small = F.col("length") <= large_file_bytes
-    parsed = parse_deliveries(_as_deliveries(files.where(is_small), sheet), accept_column_names)
-    if files.where(~is_small).isEmpty():
-        return parsed
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    # A scan yields no row for a file of zero bytes, but it must be reported as empty.
+    unscanned = without_match(_listed(files, sheet), _as_deliveries(files, sheet), "file_path")
+    whole = union_all([_as_deliveries(files.where(~is_large), sheet), unscanned])
+    if files.where(is_large).isEmpty():
+        return parse_deliveries(whole, accept_column_names)
 
-    lines = spark.read.text(location, lineSep="\n", **_CSV_FILES)
-    chunks = _chunks(lines.where(F.col("_metadata.file_size") > large_file_bytes), sheet, chunk_lines)
-    records = materialize(_numbered_records(_with_quote_state(_decoded(materialize(chunks)))))
-    headers = judge_header(records.where("record_number = 0"), F.col("record"), accept_column_names)
-    per_file = headers.select("file_path", *VERDICT_COLUMNS, *LAYOUT_COLUMNS)
-    return parsed.unionByName(judge_records(look_up(records, per_file, "file_path")))
+    lines = spark.read.text(location, lineSep="\n", **_CSV_FILES).where(is_large)
+    chunked = _parse_chunks(_chunks(lines, sheet, chunk_lines), accept_column_names)
+    emptied = _as_deliveries(files.where(is_large), sheet).withColumn("file_bytes", F.lit(b""))
+    blank = without_match(emptied, chunked.where("record_number = 0"), "file_path")
+    return chunked.unionByName(parse_deliveries(union_all([whole, blank]), accept_column_names))
 
 
 def read_sheet(spark: SparkSession, location: str, sheet: Sheet) -> DataFrame:
@@ -88,15 +89,21 @@ def _as_deliveries(files: DataFrame, sheet: Sheet | None) -> DataFrame:
     return files.select(*_file_columns(sheet), F.col("content").alias("file_bytes"))
 
 
+def _listed(files: DataFrame, sheet: Sheet | None) -> DataFrame:
+    """Every file in the listing that Spark has made for a scan, as a delivery without content."""
+    paths = files.sparkSession.createDataFrame(files.inputFiles(), "string")
+    as_scanned = F.regexp_replace("value", r"^(\w+:)///", "$1/")
+    return paths.select(*_named_by(as_scanned, sheet), F.lit(b"").alias("file_bytes"))
+
+
 def _file_columns(sheet: Sheet | None) -> list[Column]:
-    path = F.col("_metadata.file_path")
+    delivered_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return [*_named_by(F.col("_metadata.file_path"), sheet), delivered_at.alias("delivered_at")]
+
+
+def _named_by(path: Column, sheet: Sheet | None) -> list[Column]:
     kind = F.lit(sheet.kind) if sheet else F.element_at(F.split(path, "/"), -2)
-    return [
-        F.xxhash64(path).alias("file_id"),
-        path.alias("file_path"),
-        kind.alias("file_kind"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
-    ]
+    return [F.xxhash64(path).alias("file_id"), path.alias("file_path"), kind.alias("file_kind")]
 
 
 def _chunks(lines: DataFrame, sheet: Sheet | None, chunk_lines: int) -> DataFrame:
@@ -113,6 +120,13 @@ def _chunks(lines: DataFrame, sheet: Sheet | None, chunk_lines: int) -> DataFram
     )
 
 
+def _parse_chunks(chunks: DataFrame, accept_column_names: bool) -> DataFrame:
+    records = materialize(_numbered_records(_with_quote_state(_decoded(materialize(chunks)))))
+    headers = judge_header(records.where("record_number = 0"), F.col("record"), accept_column_names)
+    verdicts = headers.select("file_path", *VERDICT_COLUMNS, *LAYOUT_COLUMNS)
+    return judge_records(look_up(records, verdicts, "file_path"))
+
+
 def _decoded(chunks: DataFrame) -> DataFrame:
     """Each chunk as ``text`` in the encoding of its whole file, without the file's preamble."""
     content = F.col("content")

@@ -1,4 +1,4 @@
-"""Where a job finds its input tables."""
+"""Where a job finds its input tables, and how it saves a result as a table."""
 
 from collections.abc import Iterator, Mapping
 
@@ -22,9 +22,9 @@ class Tables(Mapping[str, DataFrame]):
         self._sources = sources
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """The tables that lie in one folder as ``<table name>.parquet``."""
-        return cls(spark, **{name: f"{folder}/{name}.parquet" for name in INPUT_TABLES})
+    def in_folder(cls, spark: SparkSession, folder: str, **elsewhere: str | DataFrame) -> "Tables":
+        """The tables that lie in a folder as ``<table name>.parquet``, unless given elsewhere."""
+        return cls(spark, **{name: f"{folder}/{name}.parquet" for name in INPUT_TABLES} | elsewhere)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._sources:
@@ -50,3 +50,9 @@ class Tables(Mapping[str, DataFrame]):
         if location.endswith(".parquet"):
             return False
         return any(name.lower().endswith(".csv") for name in Location(self.spark, location).names())
+
+
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the Parquet table ``name`` into a folder, in place of an earlier one, and read it back."""
+    rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import base_login
@@ -12,25 +12,22 @@ from rollcall.operators.ownership import without_owner
 from rollcall.operators.prepare import prepare_updates
 from rollcall.operators.relational import union_all, with_match
 from rollcall.operators.timeline import SLICE, Timeline
-from rollcall.operators.tokens import TokenList
-from rollcall.policy import Policy
+from rollcall.plans.review import Review
 from rollcall.sources.scratch import materialize
 from rollcall.streaming.monitor import Monitor
-from rollcall.streaming.tables import AppendTable, UpsertTable, around
+from rollcall.streaming.tables import around
 
 
 class GroupAdditions(Monitor):
     """A reviewed login shows a group that the baseline did not give it. The alert outlives it."""
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy, baseline: DataFrame):
-        super().__init__(spark, folder)
-        self._separator = policy.group_separator
-        self._baseline = baseline
-        self.alerts = UpsertTable(
-            spark,
-            f"{folder}/alerts",
+    def __init__(self, review: Review, folder: str):
+        super().__init__(review, folder)
+        self._baseline = review.baseline
+        self.alerts = self._upsert_table(
+            "alerts",
             "login string, group_name string, first_seen timestamp_ntz, last_seen timestamp_ntz",
-            ["login", "group_name"],
+            "login", "group_name",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -40,7 +37,7 @@ class GroupAdditions(Monitor):
         lists = batch.groupBy("login", "member_of").agg(
             F.min("modified").alias("first_seen"), F.max("modified").alias("last_seen")
         )
-        gained = gained_groups(lists, self._baseline, "login", self._separator)
+        gained = gained_groups(lists, self._baseline, "login", self.policy.group_separator)
         self.alerts.accumulate(
             batch_id, gained, first_seen=F.min("first_seen"), last_seen=F.max("last_seen")
         )
@@ -52,29 +49,20 @@ class GroupAdditions(Monitor):
 class OrphanLogons(Monitor):
     """An account that no employee, contractor or service owns is used after the review date."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        policy: Policy,
-        owners: DataFrame,
-        service_tokens: TokenList,
-    ):
-        super().__init__(spark, folder)
-        self._since = policy.as_of
-        self._owners = materialize(owners)
-        self._service_tokens = service_tokens
-        self._logons = AppendTable(spark, f"{folder}/logons", "login string, last_logon timestamp_ntz")
-        self.alerts = UpsertTable(
-            spark,
-            f"{folder}/alerts",
+    def __init__(self, review: Review, folder: str):
+        super().__init__(review, folder)
+        self._owners = materialize(review.owner_emails)
+        self._service_tokens = review.service_tokens
+        self._logons = self._append_table("logons", "login string, last_logon timestamp_ntz")
+        self.alerts = self._upsert_table(
+            "alerts",
             "login string, logons bigint, first_logon timestamp_ntz, latest_logon timestamp_ntz",
-            ["login"],
+            "login",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_recent = ~F.col("is_deleted") & (F.col("last_logon") >= time_literal(self._since))
-        return prepare_updates(stream).where(is_recent).select("login", "email", "last_logon")
+        recent = stream.where(F.col("last_logon") >= time_literal(self.policy.as_of))
+        return prepare_updates(recent.where("NOT is_deleted")).select("login", "email", "last_logon")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         logons = without_owner(batch, self._owners, self._service_tokens).drop("email")
@@ -101,23 +89,21 @@ class DormantLogons(Monitor):
     corrects or withdraws its alert.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy, accounts: DataFrame):
-        super().__init__(spark, folder)
-        self._policy = policy
-        self._export_logons = materialize(self._as_periods(accounts, is_export_only=True))
-        self.periods = UpsertTable(
-            spark,
-            f"{folder}/periods",
+    def __init__(self, review: Review, folder: str):
+        super().__init__(review, folder)
+        self._export_logons = materialize(self._as_periods(review.accounts, is_export_only=True))
+        self.periods = self._upsert_table(
+            "periods",
             """login string, period bigint, logon_at timestamp_ntz, is_export_only boolean,
             last_logon timestamp_ntz, previous_logon timestamp_ntz, idle_days bigint,
             is_alert boolean""",
-            ["login", "period"],
+            "login", "period",
         )
 
     def _as_periods(self, accounts: DataFrame, is_export_only: bool) -> DataFrame:
         return accounts.where(F.isnotnull("last_logon")).select(
             "login",
-            time_slot("last_logon", timedelta(days=self._policy.logon_days)).alias("period"),
+            time_slot("last_logon", timedelta(days=self.policy.logon_days)).alias("period"),
             F.col("last_logon").alias("logon_at"),
             F.lit(is_export_only).alias("is_export_only"),
             "last_logon",
@@ -131,8 +117,8 @@ class DormantLogons(Monitor):
         exported = with_match(self._export_logons, batch, "login")
         previous = F.lag("last_logon").over(Window.partitionBy("login").orderBy("period"))
         is_alert = (
-            (F.col("idle_days") > self._policy.logon_days)
-            & (F.col("logon_at") >= time_literal(self._policy.as_of))
+            (F.col("idle_days") > self.policy.logon_days)
+            & (F.col("logon_at") >= time_literal(self.policy.as_of))
             & ~F.col("is_export_only")
         )
         periods = (
@@ -162,20 +148,19 @@ class BadPasswordBursts(Monitor):
 
     def __init__(
         self,
-        spark: SparkSession,
+        review: Review,
         folder: str,
         gap: timedelta = timedelta(minutes=10),
         min_attempts: int = 5,
     ):
-        super().__init__(spark, folder)
+        super().__init__(review, folder)
         self._gap = gap
         self._min_attempts = min_attempts
-        self._attempts = AppendTable(spark, f"{folder}/attempts", "login string, at timestamp_ntz")
-        self.bursts = UpsertTable(
-            spark,
-            f"{folder}/bursts",
+        self._attempts = self._append_table("attempts", "login string, at timestamp_ntz")
+        self.bursts = self._upsert_table(
+            "bursts",
             "login string, first_attempt timestamp_ntz, last_attempt timestamp_ntz, attempts bigint",
-            ["login", "first_attempt"],
+            "login", "first_attempt",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -221,23 +206,19 @@ class AdminAfterDisable(Monitor):
     logon takes the latest closure before it. Logons are never paired with all closures.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, policy: Policy, within: timedelta = timedelta(weeks=1)
-    ):
-        super().__init__(spark, folder)
-        self._marker = policy.admin_marker
+    def __init__(self, review: Review, folder: str, within: timedelta = timedelta(weeks=1)):
+        super().__init__(review, folder)
+        self._marker = self.policy.admin_marker
         self._within = within
-        self._events = AppendTable(
-            spark,
-            f"{folder}/events",
+        self._events = self._append_table(
+            "events",
             "owner_login string, at timestamp_ntz, update_id bigint, admin_login string",
         )
-        self.alerts = UpsertTable(
-            spark,
-            f"{folder}/alerts",
+        self.alerts = self._upsert_table(
+            "alerts",
             """update_id bigint, admin_login string, owner_login string, logon_at timestamp_ntz,
             closed_at timestamp_ntz""",
-            ["update_id"],
+            "update_id",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

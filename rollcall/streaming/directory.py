@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import duration
 from rollcall.operators.history import latest_updates
 from rollcall.operators.prepare import prepare_updates
 from rollcall.operators.relational import union_all, with_match, without_match
+from rollcall.plans.review import Review
 from rollcall.schemas import ACCOUNT_STATE, FEED_SCHEMA
 from rollcall.streaming.monitor import Monitor
-from rollcall.streaming.tables import AppendTable, UpsertTable, around
+from rollcall.streaming.tables import around
 
 
 class AccountState(Monitor):
@@ -22,9 +23,9 @@ class AccountState(Monitor):
     busy login is reduced to one row per task before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.accounts = UpsertTable(spark, f"{folder}/accounts", FEED_SCHEMA, ["login"])
+    def __init__(self, review: Review, folder: str):
+        super().__init__(review, folder)
+        self.accounts = self._upsert_table("accounts", FEED_SCHEMA, "login")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return prepare_updates(latest_updates(stream))
@@ -47,16 +48,16 @@ class DailyActivity(Monitor):
     }
     COUNTS = ("updates", "logins", *EVENTS, "deletions", "late_updates")
 
-    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=48)):
-        super().__init__(spark, folder)
+    def __init__(self, review: Review, folder: str, late_after: timedelta = timedelta(hours=48)):
+        super().__init__(review, folder)
         self._late_after = late_after
         flags = ", ".join(f"{flag} boolean" for flag in ("is_late", *self.EVENTS, "deletions"))
         counts = ", ".join(f"{count} bigint" for count in self.COUNTS)
-        self._counted = AppendTable(
-            spark, f"{folder}/counted", f"update_id bigint, day date, login string, {flags}"
+        self._counted = self._append_table(
+            "counted", f"update_id bigint, day date, login string, {flags}"
         )
-        self.late_updates = AppendTable(spark, f"{folder}/late_updates", FEED_SCHEMA)
-        self.days = UpsertTable(spark, f"{folder}/days", f"day date, {counts}", ["day"])
+        self.late_updates = self._append_table("late_updates", FEED_SCHEMA)
+        self.days = self._upsert_table("days", f"day date, {counts}", "day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("collected_at") > F.col("modified") + duration(self._late_after)

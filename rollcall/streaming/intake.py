@@ -1,9 +1,10 @@
 """Taking in CSV deliveries as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.relational import union_all, without_match
+from rollcall.plans.review import Review
 from rollcall.schemas import DELIVERY_SCHEMA, SHEETS
 from rollcall.session import concurrently
 from rollcall.sources.deliveries import (
@@ -14,7 +15,6 @@ from rollcall.sources.deliveries import (
     quarantined,
 )
 from rollcall.streaming.monitor import Monitor
-from rollcall.streaming.tables import AppendTable
 
 _FILE = "file_id bigint, file_path string, file_kind string, delivered_at timestamp_ntz"
 
@@ -28,23 +28,20 @@ class FileIntake(Monitor):
     input_schema = DELIVERY_SCHEMA
     arrival_time = "delivered_at"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.files = AppendTable(
-            spark,
-            f"{folder}/files",
+    def __init__(self, review: Review, folder: str):
+        super().__init__(review, folder)
+        self.files = self._append_table(
+            "files",
             f"""{_FILE}, encoding string, status string, missing_headers string,
             accepted_records bigint, rejected_records bigint""",
         )
-        self.quarantine = AppendTable(
-            spark,
-            f"{folder}/quarantine",
+        self.quarantine = self._append_table(
+            "quarantine",
             f"{_FILE}, record_number bigint, reason string, missing_headers string, record string",
         )
         self.sheets = {
-            sheet.table: AppendTable(
-                spark,
-                f"{folder}/{sheet.table}",
+            sheet.table: self._append_table(
+                sheet.table,
                 ", ".join([_FILE, *(f"{column} string" for column in sheet.columns)]),
             )
             for sheet in SHEETS

@@ -2,27 +2,31 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.times import time_literal
+from rollcall.plans.review import Review
 from rollcall.schemas import FEED_SCHEMA
 from rollcall.sources.scratch import scratch_folder
+from rollcall.streaming.tables import AppendTable, UpsertTable
 
 
 class Monitor(ABC):
     """A streaming job that keeps its checkpoint and its saved tables in one folder.
 
-    A new instance on the same folder resumes where the last one stopped. Neither repeats, arrival
-    order, batch boundaries nor restarts change its result.
+    It takes its policy, and any tables to compare the stream with, from the last review. A new
+    instance on the same folder resumes where the last one stopped. Neither repeats, arrival order,
+    batch boundaries nor restarts change its result.
     """
 
     input_schema = FEED_SCHEMA
     arrival_time = "collected_at"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, review: Review, folder: str):
+        self.spark = review.tables.spark
+        self.policy = review.policy
         self.folder = folder
 
     @abstractmethod
@@ -63,3 +67,9 @@ class Monitor(ABC):
             history = history.where(arrival > time_literal(end))
             self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
         return self.result()
+
+    def _append_table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _upsert_table(self, name: str, schema: str, *keys: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys)
