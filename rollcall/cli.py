@@ -36,6 +36,7 @@ REVIEW_JOBS = {
     "packets": handover.save_packets,
     "merge-feed": handover.update_account_table,
     "train-account-kinds": models.train_account_kinds,
+    "score-account-kinds": models.score_account_kinds,
     "train-owner-links": models.train_owner_links,
 }
 

@@ -11,11 +11,20 @@ def group_names(group_list: Column | str, separator: str = ",") -> Column:
 
     Every separator splits, even one inside a distinguished name. A null list gives null.
     """
-    escaped = rf"\x{{{ord(separator):x}}}"
-    piece = rf"(?U)[^{escaped}\s][^{escaped}]*(?<!\s)"
+    inside = _not_a(separator)
+    piece = rf"(?U)[{inside}\s][{inside}]*(?<!\s)"
     return F.array_distinct(F.regexp_extract_all(lowered(group_list), F.lit(piece), 0))
 
 
+def has_groups(group_list: Column | str, separator: str = ",") -> Column:
+    """Whether a list is more than separators and white space."""
+    return F.rlike(group_list, F.lit(rf"(?U)[{_not_a(separator)}\s]"))
+
+
+def _not_a(character: str) -> str:
+    return rf"^\x{{{ord(character):x}}}"
+
+
 def group_list(groups: Column | str, separator: str = ",") -> Column:
     """An array of groups as one list in code-point order, or null if there are none."""
     return F.nullif(F.array_join(F.sort_array(groups), separator), F.lit(""))

@@ -42,7 +42,7 @@ def value_or_null(text: Column | str) -> Column:
 
 def normalized(text: Column | str) -> Column:
     """The match key of raw text: null for a placeholder, otherwise the folded text."""
-    # With a branch that cannot be null, the null test that a join adds does not fold the text again.
+    # As the branch cannot be null, the null test that a join adds does not fold the text again.
     return F.when(has_value(text), folded(F.coalesce(text, F.lit(""))))
 
 
@@ -62,3 +62,8 @@ def parse_flag(text: Column | str) -> Column:
 def base_login(login: Column | str, admin_marker: str) -> Column:
     """The ordinary login that an admin login is built from: every marker removed."""
     return F.regexp_replace(login, admin_marker, "")
+
+
+def names_where(conditions: dict[str, Column]) -> Column:
+    """An array with the name of each condition that holds, and null for each other one."""
+    return F.array(*(F.when(condition, name) for name, condition in conditions.items()))

@@ -1,4 +1,4 @@
-"""Wall-clock times. They carry no zone, so neither the session's zone nor clock changes move them."""
+"""Wall-clock times, which neither the session's zone nor clock changes may move."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,8 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import stripped
-
 
 class TimeForm(NamedTuple):
     """One way of writing a time: a regular expression that spots it and a pattern that reads it."""

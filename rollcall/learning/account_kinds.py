@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_names
 from rollcall.functions.text import folded
-from rollcall.learning.training import cross_fit, score
-from rollcall.operators.relational import conform, last_per_key, look_up
+from rollcall.learning.training import SCORE_DIGITS, cross_fit, score
+from rollcall.operators.relational import conform, last_per_key, look_up, not_null
 from rollcall.schemas import ACCOUNT_FLAGS, LABELS
+from rollcall.session import spread
 
 KINDS = ["employee", "contractor", "admin", "service"]
 
@@ -31,8 +32,9 @@ def learn_account_kinds(
     """Every login's predicted kind, made without its own label, and a model for later exports."""
     labelled = look_up(_traits(accounts, separator), agreed_labels(verdicts), "login")
     target = F.array_position(F.lit(KINDS), F.col("label")) - 1
-    fit = cross_fit(labelled.withColumn("target", target), "login", len(KINDS), seed)
-    return fit.scored.select("login", "label", *_best_kind()), fit.model
+    rows = labelled.withColumn("target", target)
+    fit = cross_fit(rows, "login", len(KINDS), seed, with_full_model=True)
+    return fit.scored.select("login", "label", *_best_kind()), fit.full_model
 
 
 def predict_account_kinds(
@@ -60,33 +62,31 @@ def _best_kind() -> list[Column]:
     position = F.array_position("probabilities", confidence).cast("int")
     return [
         F.element_at(F.lit(KINDS), position).alias("predicted_kind"),
-        confidence.alias("confidence"),
+        F.round(confidence, SCORE_DIGITS).alias("confidence"),
     ]
 
 
 def _traits(accounts: DataFrame, separator: str) -> DataFrame:
-    """Each login's newest row as words, each tagged with where it was found."""
-
-    def words(text: Column | str, pattern: str = r"(?U)(\w+)") -> Column:
-        return F.regexp_extract_all(text, F.lit(pattern), 1)
-
+    """Each login's newest row as its groups, its words, its login's trigrams and a few facts."""
     surname = F.substring_index("name", " ", -1)
-    sources = {
-        "group": group_names("member_of", separator),
-        "title": words(folded("title")),
-        "name": words("name"),
-        "email": words("email"),
-        "login": words(F.concat(F.lit("<"), folded("login"), F.lit(">")), "(?=(...))"),
-        "login shape": F.array(F.regexp_replace("login", r"\p{L}{2,}", "x")),
-        "surname in login": F.array(F.contains(folded("login"), surname)),
-        "surname in email": F.array(F.contains("email", surname)),
-        **{flag: F.array(flag) for flag in ACCOUNT_FLAGS},
+    facts = {
+        "login shape": F.regexp_replace("login", r"\p{L}{2,}", "x"),
+        "surname in login": F.contains(folded("login"), surname),
+        "surname in email": F.contains("email", surname),
+        **{f"no {column}": F.isnull(column) for column in ("name", "email", "title")},
+        **{flag: F.col(flag) for flag in ACCOUNT_FLAGS},
     }
-    tagged = [_tagged(tag, values) for tag, values in sources.items()]
-    newest = last_per_key(accounts.where(F.isnotnull("login")), ["login"], ["modified"])
-    return newest.select("login", F.concat(*tagged).alias("traits"))
-
-
-def _tagged(tag: str, values: Column) -> Column:
-    or_missing = F.coalesce(values.cast("array<string>"), F.array(F.lit(None)))
-    return F.transform(or_missing, lambda value: F.concat_ws("=", F.lit(tag), value))
+    stated = [F.concat_ws("=", F.lit(name), fact.cast("string")) for name, fact in facts.items()]
+    words = F.concat_ws(" ", folded("title"), "name", "email")
+    marked_login = F.concat(F.lit("<"), folded("login"), F.lit(">"))
+    traits = F.concat(
+        group_names(F.coalesce("member_of", F.lit("")), separator),
+        F.regexp_extract_all(words, F.lit(r"\p{L}+"), 0),
+        F.regexp_extract_all(marked_login, F.lit("(?=(...))"), 1),
+        F.array(*stated),
+    )
+    used = not_null(accounts, "login").select(
+        "login", "modified", "name", "email", "title", "member_of", *ACCOUNT_FLAGS
+    )
+    newest = last_per_key(used, ["login"], ["modified"])
+    return spread(newest).select("login", traits.alias("traits"))

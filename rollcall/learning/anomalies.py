@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_names
-from rollcall.functions.text import folded
+from rollcall.functions.text import folded, names_where
 from rollcall.learning.training import SCORE_DIGITS
 from rollcall.operators.credentials import credential_rules
 from rollcall.operators.relational import last_per_key, look_up
@@ -59,7 +59,7 @@ def account_anomaly_scores(
 
 
 def _surprises(traits: DataFrame, profiles: DataFrame, logins: int) -> DataFrame:
-    in_job = traits.groupBy("job", "facet", "trait").agg(F.count("*").alias("holders"))
+    in_job = materialize(traits.groupBy("job", "facet", "trait").agg(F.count("*").alias("holders")))
     in_company = (
         in_job.groupBy("facet", "trait")
         .agg((F.sum("holders") / logins).alias("company_share"))
@@ -84,7 +84,7 @@ def _profiles(accounts: DataFrame, hr: DataFrame, updates: DataFrame, policy: Po
         "email",
         "title",
         group_names(F.coalesce("member_of", F.lit("")), policy.group_separator).alias("groups"),
-        F.array_compact(F.array(*(F.when(it, rule) for rule, it in rules.items()))).alias("credential"),
+        F.array_compact(names_where(rules)).alias("credential"),
     )
     hr_titles = hr.groupBy("name", "email").agg(F.min(folded("title")).alias("hr_title"))
     activity = _activity(updates)

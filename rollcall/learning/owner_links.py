@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
-from rollcall.learning.training import cross_fit
+from rollcall.learning.training import SCORE_DIGITS, cross_fit
 from rollcall.operators.relational import (
-    first_per_key,
+    last_per_key,
     look_up,
     mark_matches,
+    not_null,
     union_all,
     with_match,
 )
+from rollcall.session import spread
 
 
 def suggest_owners(
@@ -28,10 +30,11 @@ def suggest_owners(
     seed: int = 0,
 ) -> DataFrame:
     """Each unmatched name's likeliest login, if any, found without that name's own corrections."""
-    names = unmatched.select("name").dropna().distinct()
+    names = not_null(unmatched.select("name")).distinct()
     candidates = (
-        with_match(_clues_of_people(hr, baseline), names, "name")
+        _clues_of_people(with_match(hr, unmatched, "name"), with_match(baseline, unmatched, "name"))
         .distinct()
+        .hint("merge")
         .join(_clues_of_accounts(accounts, hr, admin_marker), ["clue", "key"])
         .groupBy("name", "login")
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("traits")))).alias("traits"))
@@ -40,15 +43,19 @@ def suggest_owners(
         mark_matches(candidates, "name", is_judged=resolved), "name", "login", is_owner=resolved
     )
     target = F.when(F.col("is_judged"), F.col("is_owner").cast("int"))
-    scored = cross_fit(judged.withColumn("target", target), "name", 2, seed).scored.selectExpr(
-        "name", "login", "probabilities[1] AS score", "probabilities[0] AS doubt"
+    fit = cross_fit(judged.withColumn("target", target), "name", 2, seed)
+    scored = fit.scored.select(
+        "name",
+        "login",
+        F.round(F.get("probabilities", 1), SCORE_DIGITS).alias("score"),
+        F.size("traits").alias("clues"),
     )
-    best = first_per_key(scored, ["name"], ["doubt", "login"])
+    best = last_per_key(scored, ["name"], ["score", "clues", "login"])
     return look_up(names, best, "name").select("name", "login", "score")
 
 
 def hit_rate(suggestions: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Among the corrected names, the share whose held-out suggestion is a login entered for them."""
+    """The share of corrected names whose held-out suggestion is a login entered for them."""
     judged = with_match(suggestions, resolved, "name")
     return (
         mark_matches(judged, "name", "login", is_hit=resolved)
@@ -93,8 +100,9 @@ def _clues_of_accounts(accounts: DataFrame, hr: DataFrame, admin_marker: str) ->
         F.when(F.isnull("email"), "no email").when(F.col("is_taken"), "taken").otherwise("free"),
     )
     strength = F.when(F.col("login") == F.col("last_login"), " alone").otherwise(" among others")
+    used = accounts.select("login", "name", "email", "title", "enabled")
     return (
-        mark_matches(accounts.where(F.isnotnull("login")), "email", is_taken=hr)
+        mark_matches(spread(not_null(used, "login")), "email", is_taken=hr)
         .select("login", standing.alias("standing"), clues)
         .where("key != ''")
         .groupBy("clue", "key", "standing")

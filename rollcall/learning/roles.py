@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_list
 from rollcall.learning.training import Examples
-from rollcall.operators.memberships import access_sets
 from rollcall.sources.scratch import materialize
 
 # Roles are told apart by the most widely held groups, which keeps the model's size fixed.
 FEATURE_GROUPS = 256
 
 
-def mine_roles(login_groups: DataFrame, max_roles: int = 30, seed: int = 0) -> DataFrame:
+def mine_roles(access_sets: DataFrame, max_roles: int = 30, seed: int = 0) -> DataFrame:
     """Each login's role by k-means, with the groups it holds beyond the role and those it lacks.
 
     A role consists of all groups, widely held or not, that more than half of its logins hold.
     """
-    members = materialize(_with_role(materialize(access_sets(login_groups)), max_roles, seed))
+    members = materialize(_with_role(materialize(access_sets), max_roles, seed))
     # There are at most ``max_roles`` roles, each with under twice its average login's groups.
     sizes = members.groupBy("role_id").agg(F.count("*").alias("logins"))
     roles = (
@@ -51,5 +50,7 @@ def _with_role(sets: DataFrame, max_roles: int, seed: int) -> DataFrame:
     )
     vectors = vectorizer.transform(sets)
     examples = Examples.of(vectors.select("features"))
-    clustering = KMeans(k=max_roles, seed=seed, maxIter=12, weightCol="weight", predictionCol="role_id")
-    return clustering.fit(examples.arranged(examples.rows)).transform(vectors).drop("features")
+    clustering = KMeans(
+        k=max_roles, seed=seed, maxIter=12, weightCol="weight", predictionCol="role_id"
+    )
+    return clustering.fit(examples.arranged()).transform(vectors).drop("features")

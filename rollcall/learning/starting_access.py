@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
-from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import look_up, mark_matches
+from rollcall.operators.memberships import pooled_memberships
+from rollcall.operators.relational import look_up, mark_matches, not_null
 from rollcall.sources.scratch import materialize
 
 
@@ -27,19 +27,21 @@ def suggest_access(
         **{column: F.min(folded(column)) for column in ("department", "office", "supervisor")},
     }
     tagged = F.array(*(F.concat(F.lit(f"{kind}="), value) for kind, value in circles.items()))
-    people = hr.where(F.isnotnull("name")).groupBy("name").agg(F.array_compact(tagged).alias("circles"))
+    people = not_null(hr, "name").groupBy("name").agg(F.array_compact(tagged).alias("circles"))
     people = materialize(mark_matches(people, "name", is_newcomer=newcomers))
 
-    staff = look_up(master, people.where("NOT is_newcomer"), "name", how="inner")
+    lists = master.select("name", "member_of")
+    staff = materialize(look_up(lists, people.where("NOT is_newcomer"), "name", how="inner"))
     circle = F.explode("circles").alias("circle")
     sizes = (
-        staff.select("name", "circles").distinct().select(circle)
+        staff.select("name", "circles")
+        .distinct()
+        .select(circle)
         .groupBy("circle")
         .agg(F.count("*").alias("members"))
     )
     holders = (
-        memberships(staff, "name", "circles", separator=separator)
-        .distinct()
+        pooled_memberships(staff, "name", "circles", separator=separator)
         .select(circle, "group_name")
         .groupBy("circle", "group_name")
         .agg(F.count("*").alias("holders"))

@@ -4,17 +4,19 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import union_all
+from rollcall.operators.relational import not_null, union_all
 from rollcall.session import concurrently
 from rollcall.sources.scratch import materialize, materialize_and_measure
 
-EXAMPLES_PER_TASK = 50_000
+EXAMPLES_PER_TASK = 20_000
+MAX_TASKS = 10_000
+FOLDS = 3
 # Distributed sums differ in their last bits from run to run; scores are cut well above that.
 SCORE_DIGITS = 4
 
@@ -29,55 +31,61 @@ class Examples(NamedTuple):
     def of(cls, rows: DataFrame) -> "Examples":
         weighted = rows.groupBy(rows.columns).agg(F.count("*").alias("weight"))
         written, measured = materialize_and_measure(weighted, examples=F.count("*"))
-        return cls(written, max(1, math.ceil(measured["examples"] / EXAMPLES_PER_TASK)))
+        tasks = math.ceil(measured["examples"] / EXAMPLES_PER_TASK)
+        return cls(written, min(max(tasks, 1), MAX_TASKS))
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows laid out by content alone, so that a seed means the same on any cluster."""
-        return rows.repartition(self.tasks, *rows.columns).sortWithinPartitions(rows.columns)
+    def arranged(self) -> DataFrame:
+        """The rows laid out by content alone, so that a seed means the same on any cluster."""
+        columns = self.rows.columns
+        return self.rows.repartition(self.tasks, *columns).sortWithinPartitions(columns)
 
 
 class CrossFit(NamedTuple):
-    """Rows with ``probabilities`` per class, and the model trained on all labelled ones."""
+    """Rows with held-out ``probabilities`` per class and, if asked for, a model of all labels."""
 
     scored: DataFrame
-    model: PipelineModel
+    full_model: PipelineModel | None
 
 
-def cross_fit(rows: DataFrame, subject: str, classes: int, seed: int, folds: int = 3) -> CrossFit:
-    """Learn the class number ``target`` from the words in ``traits`` by logistic regression.
+def cross_fit(
+    rows: DataFrame, subject: str, classes: int, seed: int, with_full_model: bool = False
+) -> CrossFit:
+    """Learn the class number ``target``, where it is not null, from the words in ``traits``.
 
-    Subjects are dealt into folds, and a labelled row is scored by the model that was trained
-    without its subject's fold. Rows with a null target are scored by the model trained on all.
+    Subjects are dealt into folds, and every row is scored by the logistic regression that was
+    trained without its subject's fold. So no score depends on its own subject's labels.
     """
-    fold = F.when(F.isnotnull("target"), F.pmod(F.xxhash64(F.lit(seed), subject), F.lit(folds)))
-    rows = materialize(rows.withColumn("fold", F.coalesce(fold, F.lit(folds))))
-    examples = Examples.of(rows.where(F.isnotnull("target")).select("fold", "target", "traits"))
-    # One example without traits per class is a weak prior, and makes any set of labels trainable.
-    prior = rows.sparkSession.range(classes, numPartitions=1).selectExpr(
-        "id AS target", "array() AS traits", "1 AS weight"
-    )
+    fold = F.pmod(F.xxhash64(F.lit(seed), subject), F.lit(FOLDS))
+    rows = materialize(rows.withColumn("fold", fold))
+    examples = Examples.of(not_null(rows, "target").select("fold", "target", "traits"))
 
     def fit_without(held_out: int) -> PipelineModel:
-        training = union_all([examples.rows.where(F.col("fold") != held_out).drop("fold"), prior])
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=4096, binary=True)
-        regression = LogisticRegression(
-            labelCol="target", weightCol="weight", regParam=0.003, standardization=False, maxIter=25
-        )
-        fitted = regression.fit(hashing.transform(examples.arranged(training)))
-        return PipelineModel([hashing, _without_summary(fitted, rows.sparkSession)])
-
-    models = concurrently(rows.sparkSession, fit_without, range(folds + 1))
-    scored = (score(model, rows.where(F.col("fold") == n)) for n, model in enumerate(models))
-    return CrossFit(union_all(scored).drop("fold"), models[folds])
-
+        kept = examples.rows.where(F.col("fold") != held_out).drop("fold")
+        return _fit(examples._replace(rows=kept), classes)
 
-def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
-    """A training summary holds the session, which cannot always be sent to executors."""
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
+    # Holding out a fold that does not exist trains on everything.
+    models = concurrently(rows.sparkSession, fit_without, range(FOLDS + with_full_model))
+    scored = union_all(score(models[n], rows.where(F.col("fold") == n)) for n in range(FOLDS))
+    return CrossFit(scored.drop("fold"), models[FOLDS] if with_full_model else None)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The rows with the array ``probabilities``, one per class."""
-    probabilities = F.transform(vector_to_array("probability"), lambda p: F.round(p, SCORE_DIGITS))
-    return model.transform(rows).select(*rows.columns, probabilities.alias("probabilities"))
+    probabilities = vector_to_array("probability").alias("probabilities")
+    return model.transform(rows).select(*rows.columns, probabilities)
+
+
+def _fit(examples: Examples, classes: int) -> PipelineModel:
+    spark = examples.rows.sparkSession
+    # One example without traits per class is a weak prior, and makes any set of labels trainable.
+    prior = spark.range(classes, numPartitions=1).selectExpr(
+        "id AS target", "array() AS traits", "1 AS weight"
+    )
+    training = examples._replace(rows=examples.rows.unionByName(prior)).arranged()
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=4096, binary=True)
+    regression = LogisticRegression(
+        labelCol="target", weightCol="weight", regParam=0.003, standardization=False, maxIter=25
+    ).fit(hashing.transform(training))
+    # The training summary holds the session, which cannot always be sent to executors.
+    regression._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return PipelineModel([hashing, regression])

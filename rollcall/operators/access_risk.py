@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_names
 from rollcall.functions.text import folded
-from rollcall.functions.times import days_since
-from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import look_up, mark_matches, with_match, without_match
+from rollcall.functions.times import days_since, older_than
+from rollcall.operators.memberships import memberships, pooled_memberships
+from rollcall.operators.relational import look_up, mark_matches, not_null, with_match, without_match
+from rollcall.policy import Policy
+from rollcall.sources.scratch import materialize
 
 
 def leavers_with_access(
@@ -42,36 +44,37 @@ def mover_retained_access(
 
     A group is typical of a department if at least half of its former members held it.
     """
-    former = _departments(baseline, "former_department")
+    former = materialize(_departments(baseline, "former_department"))
     former_lists = look_up(baseline.select("name", "member_of"), former, "name", how="inner")
-    former_groups = memberships(
-        former_lists, "name", "former_department", separator=separator
-    ).distinct()
-    holders = former_groups.groupBy("former_department", "group_name").agg(
-        F.count("*").alias("holders")
+    holders = (
+        pooled_memberships(former_lists, "name", "former_department", separator=separator)
+        .groupBy("former_department", "group_name")
+        .agg(F.count("*").alias("holders"))
     )
     sizes = former.groupBy("former_department").agg(F.count("*").alias("members"))
-    typical = look_up(holders, sizes, "former_department").where("2 * holders >= members")
+    shares = look_up(holders, sizes, "former_department")
+    typical = materialize(shares.where("2 * holders >= members"))
 
     movers = former.join(_departments(hr, "department"), "name").where(
         "former_department != department"
     )
-    mover_lists = look_up(master.select("name", "member_of"), movers, "name", how="inner")
-    held = memberships(mover_lists, *movers.columns, separator=separator).distinct()
-    of_old_job = with_match(held, typical, "former_department", "group_name")
-    not_of_new_job = without_match(
-        of_old_job,
-        typical.withColumnRenamed("former_department", "department"),
-        "department",
-        "group_name",
-    )
-    return with_match(not_of_new_job, former_groups, "name", "group_name").select(
-        "name", "group_name", "former_department", "department"
+
+    def groups_of_movers(lists: DataFrame) -> DataFrame:
+        of_movers = look_up(lists.select("name", "member_of"), movers, "name", how="inner")
+        return memberships(of_movers, *movers.columns, separator=separator)
+
+    kept = with_match(groups_of_movers(master), groups_of_movers(baseline), "name", "group_name")
+    of_old_job = with_match(kept, typical, "former_department", "group_name")
+    typical_now = typical.withColumnRenamed("former_department", "department")
+    return (
+        without_match(of_old_job, typical_now, "department", "group_name")
+        .select("name", "group_name", "former_department", "department")
+        .distinct()
     )
 
 
 def _departments(people: DataFrame, column: str) -> DataFrame:
-    placed = people.dropna(subset=["name", "department"])
+    placed = not_null(people, "name", "department")
     return placed.groupBy("name").agg(F.min(folded("department")).alias(column))
 
 
@@ -79,16 +82,23 @@ def peer_group_outliers(
     master: DataFrame, supervisors: DataFrame, separator: str = ",", min_team_size: int = 5
 ) -> DataFrame:
     """Groups that one person holds alone among the people with the same supervisor."""
-    people = master.where(F.isnotnull("name")).select("name", "member_of")
-    in_teams = look_up(people, supervisors, "name")
-    team_groups = (
-        memberships(in_teams, "name", "supervisor", separator=separator)
-        .distinct()
+    no_team = ""
+    in_teams = materialize(
+        look_up(master, supervisors.fillna(no_team, "supervisor"), "name", how="inner").select(
+            "name", "supervisor", "member_of"
+        )
+    )
+    team_groups = materialize(
+        pooled_memberships(in_teams, "name", "supervisor", separator=separator)
         .groupBy("supervisor", "group_name")
         .agg(F.count("*").alias("holders"), F.min("name").alias("name"))
     )
-    teams = in_teams.groupBy("supervisor").agg(F.count_distinct("name").alias("team_size"))
-    large_teams = teams.where(F.col("team_size") >= min_team_size)
+    large_teams = (
+        in_teams.where(F.col("supervisor") != no_team)
+        .groupBy("supervisor")
+        .agg(F.count_distinct("name").alias("team_size"))
+        .where(F.col("team_size") >= min_team_size)
+    )
     company = team_groups.groupBy("group_name").agg(F.sum("holders").alias("company_holders"))
 
     held_alone = look_up(team_groups.where("holders = 1"), large_teams, "supervisor", how="inner")
@@ -97,6 +107,20 @@ def peer_group_outliers(
     )
 
 
+def unused_groups(accounts: DataFrame, policy: Policy) -> DataFrame:
+    """The groups whose direct members are all disabled, stale or never used."""
+    is_stale = older_than("last_logon", policy.logon_days, policy.as_of)
+    in_use = F.coalesce(F.col("enabled") & ~is_stale, F.lit(False))
+    members = not_null(accounts, "login").withColumn("in_use", in_use)
+    held = memberships(members, "login", "last_logon", "in_use", separator=policy.group_separator)
+    used = held.where("in_use").select("group_name").distinct()
+    return (
+        look_up(held.where("NOT in_use"), used, "group_name", how="left_anti")
+        .groupBy("group_name")
+        .agg(F.count_distinct("login").alias("members"), F.max("last_logon").alias("last_logon"))
+    )
+
+
 def conflicting_groups(
     master: DataFrame,
     baseline: DataFrame,

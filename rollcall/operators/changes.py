@@ -22,19 +22,21 @@ def new_hires(population: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
+def with_unknown_title(population: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The linked people whose account has no title, or one that nobody held in the baseline."""
+    title = folded("title").alias("new_title")
+    present = population.select("name", "login", "email", title)
+    return without_match(present, baseline.select(title), "new_title")
+
+
 def title_changes(population: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Known people whose account has no title, or one that nobody held in the baseline.
+    """Known people with an unknown title, beside each title that the baseline gave them.
 
     A move to a title that anyone held before is not seen; ``joiners_movers_leavers`` finds those.
     """
     former = baseline.select("name", folded("title").alias("former_title"))
-    present = population.select("name", "login", "email", folded("title").alias("new_title"))
-    held_before = former.select(F.col("former_title").alias("new_title"))
-    return (
-        without_match(present, held_before, "new_title")
-        .join(former, "name")
-        .select("name", "login", "email", "former_title", "new_title")
-    )
+    changed = with_unknown_title(population, baseline).join(former, "name")
+    return changed.select("name", "login", "email", "former_title", "new_title")
 
 
 def membership_edges(people: DataFrame, separator: str = ",") -> DataFrame:
@@ -55,7 +57,7 @@ def group_additions(population: DataFrame, baseline: DataFrame, separator: str =
 
 
 def membership_drift(
-    master: DataFrame, admin_owners: DataFrame, baseline: DataFrame, separator: str = ","
+    master: DataFrame, admins_by_owner: DataFrame, baseline: DataFrame, separator: str = ","
 ) -> DataFrame:
     """Every ordinary or admin group that a person in both reviews has gained or lost."""
 
@@ -67,10 +69,12 @@ def membership_drift(
             F.lit(is_present).alias("is_present"),
         )
 
+    admin_lists = admins_by_owner.select("login", "admin_member_of")
+    admin_owners = with_match(master.select("name", "login"), admin_lists, "login").distinct()
     all_lists = union_all(
         [
             lists(master, "member_of", "standard", True),
-            lists(admin_owners, "admin_member_of", "admin", True),
+            lists(admin_owners.join(admin_lists, "login"), "admin_member_of", "admin", True),
             lists(baseline, "member_of", "standard", False),
             lists(baseline, "admin_member_of", "admin", False),
         ]

@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_list
-from rollcall.functions.text import base_login
-from rollcall.operators.memberships import access_sets, memberships
-from rollcall.operators.relational import look_up, replace_by_key, union_all, without_match
+from rollcall.functions.text import names_where
+from rollcall.operators.memberships import memberships
+from rollcall.operators.relational import (
+    look_up,
+    mark_matches,
+    not_null,
+    replace_by_key,
+    union_all,
+    with_match,
+    without_match,
+)
 from rollcall.schemas import MASTER_COLUMNS
 
 
@@ -20,6 +28,35 @@ def unresolved_reviewed(reviewed: DataFrame, accounts: DataFrame) -> DataFrame:
     return without_match(reviewed, accounts, "login")
 
 
+def questionable_corrections(
+    reviewed: DataFrame, hr: DataFrame, accounts: DataFrame, master: DataFrame
+) -> DataFrame:
+    """The entries that would change the master although something speaks against them.
+
+    One row per name, login and ``doubt``: the name is not on the roster as typed, the login is
+    entered for another name too, the master gives it only to others, or its account is disabled.
+    """
+    entries = with_match(reviewed, accounts, "login").distinct()
+    contested = entries.groupBy("login").count().where("count > 1")
+    entries = mark_matches(entries, "name", is_on_roster=hr)
+    entries = mark_matches(entries, "name", "login", is_theirs=master)
+    entries = mark_matches(
+        entries,
+        "login",
+        is_contested=contested,
+        is_in_master=master,
+        is_disabled=accounts.where("NOT enabled"),
+    )
+    doubts = {
+        "not_on_roster": ~F.col("is_on_roster"),
+        "entered_for_several_names": F.col("is_contested"),
+        "belongs_to_another": F.col("is_in_master") & ~F.col("is_theirs"),
+        "disabled": F.col("is_disabled"),
+    }
+    doubt = F.explode(names_where(doubts)).alias("doubt")
+    return not_null(entries.select("name", "login", doubt), "doubt")
+
+
 def upsert_master(master: DataFrame, resolved: DataFrame) -> DataFrame:
     """The master with all rows of each resolved name replaced, and new names added."""
     return replace_by_key(master, resolved, "name")
@@ -60,15 +97,15 @@ def next_baseline(
     hr: DataFrame,
     master: DataFrame,
     baseline: DataFrame,
-    admins: DataFrame,
-    admin_marker: str,
+    admins_by_owner: DataFrame,
     separator: str = ",",
 ) -> DataFrame:
     """The finished review in the layout of the raw baseline sheet, for the next review to read."""
     roles = baseline.groupBy("name").agg(F.min("role").alias("job_role"))
-    by_owner = admins.withColumn("login", base_login("login", admin_marker))
-    admin_lists = access_sets(memberships(by_owner, "login", separator=separator)).select(
-        "login", group_list("groups", separator).alias("admin_member_of")
+    admin_lists = (
+        memberships(admins_by_owner, "login", listed_in="admin_member_of", separator=separator)
+        .groupBy("login")
+        .agg(group_list(F.collect_set("group_name"), separator).alias("admin_member_of"))
     )
     people = look_up(hr.select("name", "department", "office"), roles, "name")
     return people.join(look_up(master, admin_lists, "login"), "name").select(

@@ -9,14 +9,39 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.text import names_where
 from rollcall.functions.times import days_since, older_than
-from rollcall.operators.relational import mark_matches, with_match
+from rollcall.operators.relational import mark_matches, not_null, with_match
 from rollcall.policy import Policy
 
 
-def password_not_required(accounts: DataFrame, master: DataFrame) -> DataFrame:
+def credential_rules(policy: Policy, as_of: Column | date) -> dict[str, Column]:
+    """For each rule, whether an account breaks it on a date; null where that is unknown."""
+    return {
+        "never_logged_on": F.isnull("last_logon"),
+        "stale_logon": older_than("last_logon", policy.logon_days, as_of),
+        "stale_password": older_than("password_last_set", policy.password_days, as_of),
+        "password_never_expires": F.col("password_never_expires"),
+        "password_not_required": F.col("password_not_required"),
+    }
+
+
+def audit_conditions(policy: Policy) -> dict[str, Column]:
+    """For each audit, whether it reports an account, provided that its login is in the master."""
+    rules = credential_rules(policy, policy.as_of)
+    was_used = ~rules["never_logged_on"]
+    return {
+        "password_not_required": rules["password_not_required"],
+        "stale_logons": rules["stale_logon"],
+        "stale_passwords": was_used & rules["stale_password"],
+        "password_never_expires": was_used & rules["password_never_expires"],
+    }
+
+
+def password_not_required(accounts: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
     """Employees' accounts that may have no password."""
-    return with_match(accounts.where("password_not_required"), master, "login").select(
+    breaches = accounts.where(audit_conditions(policy)["password_not_required"])
+    return with_match(breaches, master, "login").select(
         "login",
         "last_bad_password",
         "last_logon",
@@ -27,65 +52,58 @@ def password_not_required(accounts: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def stale_logons(accounts: DataFrame, master: DataFrame, as_of: date, days: int) -> DataFrame:
-    """Employees' accounts whose last logon lies more than ``days`` back."""
-    stale = accounts.where(older_than("last_logon", days, as_of)).select(
-        "login", "last_logon", days_since("last_logon", as_of).alias("days_since_logon")
+def stale_logons(accounts: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
+    """Employees' accounts whose last logon lies more than ``logon_days`` back."""
+    breaches = accounts.where(audit_conditions(policy)["stale_logons"]).select(
+        "login", "last_logon", days_since("last_logon", policy.as_of).alias("days_since_logon")
     )
-    return _with_holder(stale, master)
+    return _with_holder(breaches, master)
 
 
-def stale_passwords(accounts: DataFrame, master: DataFrame, as_of: date, days: int) -> DataFrame:
-    """Employees' used accounts whose password was set more than ``days`` ago."""
-    stale = accounts.where(older_than("password_last_set", days, as_of))
-    return _password_audit(stale, master, as_of)
+def stale_passwords(accounts: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
+    """Employees' used accounts whose password was set more than ``password_days`` ago."""
+    return _password_audit("stale_passwords", accounts, master, policy)
 
 
-def password_never_expires(accounts: DataFrame, master: DataFrame, as_of: date) -> DataFrame:
+def password_never_expires(accounts: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
     """Employees' used accounts whose password never expires, whatever its age."""
-    return _password_audit(accounts.where("password_never_expires"), master, as_of)
+    return _password_audit("password_never_expires", accounts, master, policy)
 
 
-def _password_audit(breaches: DataFrame, master: DataFrame, as_of: date) -> DataFrame:
-    used = breaches.where(F.isnotnull("last_logon")).select(
+def _password_audit(name: str, accounts: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
+    breaches = accounts.where(audit_conditions(policy)[name]).select(
         "login",
         "password_never_expires",
         "password_last_set",
-        days_since("password_last_set", as_of).alias("days_since_password_change"),
+        days_since("password_last_set", policy.as_of).alias("days_since_password_change"),
     )
-    return _with_holder(used, master)
+    return _with_holder(breaches, master)
 
 
-def _with_holder(findings: DataFrame, master: DataFrame) -> DataFrame:
-    details = [column for column in findings.columns if column != "login"]
-    return findings.join(master, "login").select("name", "login", "email", "title", *details)
+def _with_holder(breaches: DataFrame, master: DataFrame) -> DataFrame:
+    details = [column for column in breaches.columns if column != "login"]
+    return breaches.join(master, "login").select("name", "login", "email", "title", *details)
 
 
-def credential_rules(policy: Policy, as_of: Column | date) -> dict[str, Column]:
-    """For each rule, whether an account breaks it on a date; null where that is unknown."""
-    return {
-        "never_logged_on": F.isnull("last_logon"),
-        "stale_logon": older_than("last_logon", policy.logon_days, as_of),
-        "stale_password": older_than("password_last_set", policy.password_days, as_of),
-        "password_never_expires": F.col("password_never_expires"),
-        "password_not_required": F.col("password_not_required"),
-    }
+def failed_audits(accounts: DataFrame, policy: Policy) -> DataFrame:
+    """Each account's ``login``, once per ``audit`` whose condition it meets.
+
+    Summaries match these against the master instead of reading the audits, in which the rows of a
+    repeated login multiply.
+    """
+    failed = F.explode(names_where(audit_conditions(policy))).alias("audit")
+    return not_null(accounts.select("login", failed))
 
 
 def unaudited_credentials(accounts: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
     """One row per enabled account and broken rule that none of the four audits would report."""
-    rules = credential_rules(policy, policy.as_of)
-    broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
-    breaches = (
-        accounts.where("enabled")
-        .select("login", "name", "email", "last_logon", F.explode(broken).alias("rule"))
-        .where(F.isnotnull("rule"))
-    )
+    broken = F.explode(names_where(credential_rules(policy, policy.as_of))).alias("rule")
+    breaches = accounts.where("enabled").select("login", "name", "email", "last_logon", broken)
     reason = F.when(~F.col("in_master"), "not_in_master").when(
         F.isnull("last_logon") & (F.col("rule") != "password_not_required"), "no_logon"
     )
     return (
-        mark_matches(breaches, "login", in_master=master)
+        mark_matches(not_null(breaches, "rule"), "login", in_master=master)
         .select("login", "name", "email", "rule", reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
 from rollcall.functions.times import days_since
+from rollcall.operators.relational import not_null
 from rollcall.operators.summaries import NONE
 
 PERCENTILES = (50, 90, 99)
@@ -18,7 +19,7 @@ def approx_group_sizes(login_groups: DataFrame, precision: int = 14) -> DataFram
     The default precision has a standard error of 0.8%, and small groups stay small and near exact.
     """
     sketches = login_groups.groupBy("group_name").agg(
-        F.hll_sketch_agg("login", precision).alias("sketch")
+        F.hll_sketch_agg(F.xxhash64("login"), precision).alias("sketch")
     )
     # A merged sketch is estimated from its registers alone, and so ignores the order of the rows.
     merged = F.hll_union("sketch", "sketch")
@@ -35,14 +36,20 @@ def credential_ages(accounts: DataFrame, as_of: date) -> DataFrame:
         days_since("last_logon", as_of).alias("logon"),
         days_since("password_last_set", as_of).alias("password"),
     )
-    histogram = ages.unpivot("title", None, "measure", "age").groupBy("title", "measure", "age").count()
+    histogram = (
+        not_null(ages.unpivot("title", None, "measure", "age"), "age")
+        .groupBy("title", "measure", "age")
+        .count()
+    )
     series = Window.partitionBy("title", "measure")
-    cumulative = histogram.where(F.isnotnull("age")).withColumns(
+    cumulative = histogram.withColumns(
         {
             "accounts": F.sum("count").over(series),
             "so_far": F.sum("count").over(series.orderBy("age")),
         }
     )
-    return cumulative.groupBy("title", "measure", "accounts").agg(
-        *(F.expr(f"min(age) FILTER (WHERE 100 * so_far >= {p} * accounts) AS p{p}") for p in PERCENTILES)
-    )
+    percentiles = [
+        F.expr(f"min(age) FILTER (WHERE 100 * so_far >= {percent} * accounts) AS p{percent}")
+        for percent in PERCENTILES
+    ]
+    return cumulative.groupBy("title", "measure", "accounts").agg(*percentiles)

@@ -105,13 +105,14 @@ def _push_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def reachable(links: DataFrame) -> DataFrame:
-    """Every other ``target`` that a ``source`` reaches, with the fewest links needed as ``hops``."""
+    """Every other ``target`` that a ``source`` reaches, with the fewest links as ``hops``."""
     paths = links.withColumn("hops", F.lit(1).cast("long"))
     stride = 1
     while True:
         shortest = paths.where("source != target").groupBy("source", "target")
         paths, measured = materialize_and_measure(
-            shortest.agg(F.min("hops").alias("hops")), extensible=F.count_if(F.col("hops") == stride)
+            shortest.agg(F.min("hops").alias("hops")),
+            extensible=F.count_if(F.col("hops") == stride),
         )
         if not measured["extensible"]:
             return paths

@@ -6,20 +6,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.memberships import access_sets
 from rollcall.operators.relational import look_up, union_all
 from rollcall.operators.similarity import similar_large_sets, similar_small_sets
-from rollcall.session import task_count
+from rollcall.session import spread_for_growth
 from rollcall.sources.scratch import materialize, materialize_and_measure
 
 NEARLY_THE_SAME = Fraction(4, 5)
 
 
 def similar_access_sets(
-    login_groups: DataFrame, threshold: Fraction = NEARLY_THE_SAME, min_groups: int = 5
+    access_sets: DataFrame, threshold: Fraction = NEARLY_THE_SAME, min_groups: int = 5
 ) -> DataFrame:
     """Pairs of logins with nearly the same groups. The smallest login stands for equal sets."""
-    distinct_sets = access_sets(login_groups).groupBy("groups").agg(F.min("login").alias("id"))
+    distinct_sets = access_sets.groupBy("groups").agg(F.min("login").alias("id"))
     pairs = similar_small_sets(
         distinct_sets.selectExpr("id", "groups AS elements"), threshold, min_groups
     )
@@ -27,17 +26,17 @@ def similar_access_sets(
 
 
 def redundant_groups(
-    login_groups: DataFrame, threshold: Fraction = NEARLY_THE_SAME, min_members: int = 5
+    access_sets: DataFrame, threshold: Fraction = NEARLY_THE_SAME, min_members: int = 5
 ) -> DataFrame:
     """Pairs of groups with nearly the same members."""
-    members = login_groups.selectExpr("group_name AS id", "login AS element")
-    return similar_large_sets(members, threshold, min_members).toDF(
+    elements = access_sets.selectExpr("login AS element", "groups AS ids")
+    return similar_large_sets(elements, threshold, min_members).toDF(
         "group_a", "group_b", "members_a", "members_b", "shared_members", "similarity"
     )
 
 
 def group_bundles(
-    login_groups: DataFrame,
+    access_sets: DataFrame,
     min_support: Fraction = Fraction(1, 100),
     min_holders: int = 5,
     max_size: int = 4,
@@ -48,18 +47,20 @@ def group_bundles(
     group at a time, and only while they are frequent. MLlib's FP-growth has no size limit, so a
     handful of logins with the same long list would make it list all subsets of that list.
     """
-    sets, measured = materialize_and_measure(access_sets(login_groups), logins=F.count("*"))
+    sets, measured = materialize_and_measure(access_sets, logins=F.count("*"))
     is_frequent = F.col("holders") >= max(min_holders, math.ceil(min_support * measured["logins"]))
 
     held = sets.select("login", F.explode("groups").alias("group_name"))
     common = held.groupBy("group_name").agg(F.count("*").alias("holders")).where(is_frequent)
     baskets = materialize(
-        access_sets(look_up(held, common, "group_name", how="left_semi"))
+        look_up(held, common, "group_name", how="left_semi")
+        .groupBy("login")
+        .agg(F.sort_array(F.collect_list("group_name")).alias("groups"))
         .groupBy("groups")
         .agg(F.count("*").alias("weight"))
-    ).repartition(task_count(sets.sparkSession), "groups")
+    )
 
-    growing = _grown(baskets.selectExpr("groups", "weight", "array() AS bundle", "0 AS used"))
+    growing = _grown(spread_for_growth(baskets).selectExpr("*", "array() AS bundle", "0 AS used"))
     levels = []
     for _ in range(2, max_size + 1):
         growing = _grown(growing)

@@ -16,7 +16,7 @@ def supervisors(hr: DataFrame) -> DataFrame:
 
 
 def supervisor_chains(people: DataFrame) -> DataFrame:
-    """Where each person's line ends: at the ``top``, at a ``missing`` supervisor or in a ``loop``."""
+    """Where each line ends: at the ``top``, at a ``missing`` supervisor or in a ``loop``."""
     walks = walk_to_roots(people.selectExpr("name AS node", "supervisor AS parent"))
     has_ended = F.col("has_ended")
     outcome = F.when(~has_ended, "loop").when(F.isnull("beyond"), "top").otherwise("missing")

@@ -11,6 +11,7 @@ from rollcall.operators.relational import last_per_key, look_up, union_all
 from rollcall.operators.timeline import HOT_KEY_ROWS, SLICE, Timeline, per_key_in_order
 from rollcall.policy import Policy
 from rollcall.schemas import ACCOUNT_FLAGS, ACCOUNT_STATE
+from rollcall.session import spread
 
 UPDATE_ORDER = ("modified", "update_id")
 
@@ -64,7 +65,7 @@ def account_history(
         starts = timeline.with_position(starts, ["login"], "version")
         return timeline.with_next(starts, ["login"], "modified", "valid_to")
 
-    states = updates.select("login", *UPDATE_ORDER, state.alias("state"))
+    states = spread(updates).select("login", *UPDATE_ORDER, state.alias("state"))
     return per_key_in_order(states, "login", UPDATE_ORDER, versions, hot_key_rows).select(
         "login", "version", F.col("modified").alias("valid_from"), "valid_to", "state.*"
     )
@@ -87,7 +88,7 @@ def transient_memberships(
         changes = timeline.with_previous(changes, ["login", "group_name"], "grant", "ended")
         return changes.where(F.isnull("grant") & F.isnotnull("ended"))
 
-    holdings = updates.select("login", *UPDATE_ORDER, held.alias("held"))
+    holdings = spread(updates).select("login", *UPDATE_ORDER, held.alias("held"))
     return per_key_in_order(holdings, "login", UPDATE_ORDER, revocations, hot_key_rows).select(
         F.col("ended.update_id").alias("grant_update_id"),
         "group_name",
@@ -101,7 +102,7 @@ def transient_memberships(
 def weekly_credential_trend(
     accounts: DataFrame, updates: DataFrame, policy: Policy, weeks: int = 14
 ) -> DataFrame:
-    """The credential rules counted on the directory as it stood on the review date and weekly after.
+    """The credential rules counted on the directory of the review date and of each week after.
 
     Every row gets the span of weeks in which it was current, so the feed is merged once for all
     dates. A login keeps one update per week, which bounds its window.
@@ -109,8 +110,8 @@ def weekly_credential_trend(
     first_week = F.greatest(F.floor(-days_since("modified", policy.as_of) / 7) + 1, F.lit(0))
     columns = ["login", *ACCOUNT_FLAGS, "last_logon", "password_last_set", "modified"]
     dated = updates.select(*columns, "update_id", "is_deleted", first_week.alias("from_week"))
-    weekly = last_per_key(dated.where(F.col("from_week") < weeks), ["login", "from_week"], UPDATE_ORDER)
-    applying = _not_outdated(weekly, accounts)
+    weekly = last_per_key(dated, ["login", "from_week"], UPDATE_ORDER)
+    applying = _not_outdated(weekly.where(F.col("from_week") < weeks), accounts)
 
     until_next = F.lead("from_week").over(Window.partitionBy("login").orderBy("from_week"))
     from_feed = applying.withColumn("to_week", until_next).where("NOT is_deleted")

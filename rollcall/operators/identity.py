@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.graph import connected_components
-from rollcall.operators.relational import look_up, union_all
+from rollcall.operators.relational import look_up, not_null, union_all
 from rollcall.operators.similarity import close_texts
 from rollcall.operators.timeline import Timeline, per_key_in_order
 from rollcall.sources.scratch import materialize
@@ -36,9 +36,7 @@ def _identifiers_per_row(source: DataFrame) -> DataFrame:
 
 def fuzzy_owner_candidates(people: DataFrame, orphans: DataFrame) -> DataFrame:
     """For each person, the accounts whose name is within two edits of theirs, best first."""
-    accounts = materialize(
-        orphans.selectExpr("login", "name AS account_name").dropna().distinct()
-    )
+    accounts = not_null(orphans.selectExpr("login", "name AS account_name")).distinct()
     alike = close_texts(people.select("name"), accounts.select("account_name"))
     candidates = materialize(alike.join(accounts, "account_name"))
 

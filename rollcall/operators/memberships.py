@@ -1,10 +1,15 @@
-"""Group lists as rows."""
+"""Group lists as rows and as sets.
+
+A list holds about ten groups, and nearly every person or login has one list. So these steps
+shuffle whole lists where they can, and single groups only for the few keys with several lists.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.groups import group_names
-from rollcall.operators.relational import look_up, without_match
+from rollcall.functions.groups import group_names, has_groups
+from rollcall.operators.relational import look_up, not_null, without_match
+from rollcall.session import spread
 
 
 def memberships(
@@ -14,23 +19,38 @@ def memberships(
     return rows.select(*columns, F.explode(group_names(listed_in, separator)).alias("group_name"))
 
 
-def access_sets(login_groups: DataFrame) -> DataFrame:
-    """Each login with the sorted array ``groups`` of everything that it holds.
+def pooled_memberships(rows: DataFrame, *keys: str, separator: str = ",") -> DataFrame:
+    """One row per key and distinct ``group_name`` over all its rows. Keys must not be null."""
+    only_lists, other_lists = _by_number_of_lists(rows, keys)
+    return memberships(only_lists, *keys, separator=separator).union(
+        memberships(other_lists, *keys, separator=separator).distinct()
+    )
+
+
+def access_sets(accounts: DataFrame, separator: str = ",") -> DataFrame:
+    """Each login that holds any group, with the sorted array ``groups`` over all its rows.
 
-    Repeats are removed before the shuffle, so however many rows a login has, its array is never
-    longer than the directory's catalogue of groups.
+    However many rows a login has, its array is never longer than the directory's list of groups.
     """
-    return login_groups.groupBy("login").agg(
-        F.sort_array(F.collect_set("group_name")).alias("groups")
+    only_lists, other_lists = _by_number_of_lists(accounts, ("login",))
+    pooled = memberships(other_lists, "login", separator=separator).groupBy("login")
+    return (
+        only_lists.where(has_groups("member_of", separator))
+        .select("login", group_names("member_of", separator).alias("groups"))
+        .union(pooled.agg(F.collect_set("group_name")))
+        .withColumn("groups", F.sort_array("groups"))
     )
 
 
-def gained_groups(rows: DataFrame, earlier: DataFrame, key: str, separator: str = ",") -> DataFrame:
-    """The rows whose key is in ``earlier``, once per ``group_name`` that no list there gave it.
+def _by_number_of_lists(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    lists = not_null(rows.select(*keys, "member_of"))
+    repeated = lists.groupBy(*keys).count().where("count > 1")
+    only_lists = look_up(spread(lists), repeated, *keys, how="left_anti")
+    return only_lists, look_up(lists, repeated, *keys, how="left_semi")
 
-    Nearly all keys have one earlier list. Subtracting one list as an array leaves few groups to
-    be shuffled as rows, and only the further lists of a key have to be joined to them.
-    """
+
+def gained_groups(rows: DataFrame, earlier: DataFrame, key: str, separator: str = ",") -> DataFrame:
+    """The rows whose key is in ``earlier``, once per ``group_name`` that no list there gave it."""
     earlier_lists = earlier.select(key, F.coalesce("member_of", F.lit("")).alias("member_of"))
     one_list = earlier_lists.groupBy(key).agg(F.max("member_of").alias("former"))
     further_lists = look_up(earlier_lists, one_list, key, how="inner").where("member_of != former")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import normalized, value_or_null
 from rollcall.operators.graph import reachable, shortest_routes
 from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import conform, first_per_key, without_match
+from rollcall.operators.relational import conform, first_per_key, with_match, without_match
 from rollcall.schemas import NESTING
 
 
@@ -41,3 +41,20 @@ def hidden_admin_access(
     hidden = without_match(ways, admins, "login")
     shortest = first_per_key(hidden, ["login", "admin_group"], ["hops", "route"])
     return shortest.withColumn("route", F.array_join("route", ","))
+
+
+def nesting_loops(links: DataFrame) -> DataFrame:
+    """The groups that reach themselves through others, so that all of a loop give equal access.
+
+    A loop is named by its smallest group, and ``loop_size`` is its number of groups.
+    """
+    paths = reachable(links)
+    back = paths.selectExpr("target AS source", "source AS target")
+    return (
+        with_match(paths, back, "source", "target")
+        .groupBy(F.col("source").alias("group_name"))
+        .agg(
+            F.min(F.least("source", "target")).alias("loop_id"),
+            (F.count("*") + 1).alias("loop_size"),
+        )
+    )

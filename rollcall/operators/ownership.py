@@ -50,9 +50,17 @@ def admin_accounts(accounts: DataFrame, admin_marker: str, name_tokens: TokenLis
     return name_tokens.exclude(marked, F.col("name"))
 
 
-def admin_owners(admins: DataFrame, master: DataFrame, admin_marker: str) -> DataFrame:
+def by_owner_login(admins: DataFrame, admin_marker: str) -> DataFrame:
+    """The admin accounts under the ordinary ``login`` that each is built from."""
+    return admins.select(
+        base_login("login", admin_marker).alias("login"),
+        *(F.col(name).alias(f"admin_{name}") for name in ("name", "login", "email", "member_of")),
+    )
+
+
+def admin_owners(admins_by_owner: DataFrame, master: DataFrame) -> DataFrame:
     """Each admin account beside the employee whose ordinary login it is built from."""
-    return master.join(_by_base_login(admins, admin_marker), "login").select(
+    return master.join(admins_by_owner, "login").select(
         "name",
         "admin_name",
         "login",
@@ -65,20 +73,13 @@ def admin_owners(admins: DataFrame, master: DataFrame, admin_marker: str) -> Dat
     )
 
 
-def ownerless_admins(admins: DataFrame, master: DataFrame, admin_marker: str) -> DataFrame:
+def ownerless_admins(admins_by_owner: DataFrame, master: DataFrame) -> DataFrame:
     """The admin accounts that are built from no current employee's login."""
-    return without_match(_by_base_login(admins, admin_marker), master, "login").select(
+    return without_match(admins_by_owner, master, "login").select(
         "admin_login", F.col("admin_name").alias("name"), "admin_member_of"
     )
 
 
-def _by_base_login(admins: DataFrame, admin_marker: str) -> DataFrame:
-    return admins.select(
-        base_login("login", admin_marker).alias("login"),
-        *(F.col(name).alias(f"admin_{name}") for name in ("name", "login", "email", "member_of")),
-    )
-
-
 def account_ownership(
     accounts: DataFrame,
     roster: DataFrame,

@@ -1,11 +1,9 @@
 """Raw sheets to canonical tables: placeholders become null, names and emails become match keys.
 
 No row is dropped here, however repeated or empty. A missing required column raises at once.
-Every job starts with these expressions, so they are built once per process.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
@@ -13,6 +11,7 @@ from rollcall import schemas
 from rollcall.functions.text import full_name, normalized, parse_flag, value_or_null
 from rollcall.functions.times import TIME_FORMS, TimeForm, parse_time
 from rollcall.operators.relational import conform
+from rollcall.session import once_per_application
 
 
 def conform_sheet(raw: DataFrame, sheet: schemas.Sheet, keep: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +50,8 @@ def prepare_baseline(raw: DataFrame) -> DataFrame:
     return sheet.select(
         _key("full_name", "name"),
         _key("email", "email"),
-        *_as_given("login", "title", "role", "department", "office", "member_of", "admin_member_of"),
+        *_as_given("login", "title", "role", "department", "office"),
+        *_as_given("member_of", "admin_member_of"),
     )
 
 
@@ -71,25 +71,26 @@ def prepare_reviewed(raw: DataFrame) -> DataFrame:
 def prepare_updates(feed: DataFrame) -> DataFrame:
     """The change feed, as a table or a stream, with its text cleaned like that of the accounts."""
     title, member_of = _as_given("title", "member_of")
-    return feed.withColumns({"email": _key("email", "email"), "title": title, "member_of": member_of})
+    email = _key("email", "email")
+    return feed.withColumns({"email": email, "title": title, "member_of": member_of})
 
 
-@cache
+@once_per_application
 def _as_given(*columns: str) -> tuple[Column, ...]:
     return tuple(value_or_null(column).alias(column) for column in columns)
 
 
-@cache
+@once_per_application
 def _key(column: str, name: str) -> Column:
     return normalized(column).alias(name)
 
 
-@cache
+@once_per_application
 def _name_from(first: str, last: str) -> Column:
     return full_name(first, last).alias("name")
 
 
-@cache
+@once_per_application
 def _flags_and_times(time_forms: tuple[TimeForm, ...]) -> tuple[Column, ...]:
     return (
         *(parse_flag(column).alias(column) for column in schemas.ACCOUNT_FLAGS),

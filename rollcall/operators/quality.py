@@ -10,6 +10,7 @@ from rollcall.functions.text import folded, parse_flag, stripped, value_or_null
 from rollcall.functions.times import TIME_FORMS, TimeForm, parse_time
 from rollcall.operators.prepare import conform_sheet
 from rollcall.operators.relational import union_all
+from rollcall.session import spread
 
 
 def input_profile(
@@ -20,7 +21,7 @@ def input_profile(
     Each sheet is read once, as cells, and counted per distinct value before the only large shuffle.
     """
     cells = union_all(
-        conform_sheet(raw[sheet.table], sheet)
+        spread(conform_sheet(raw[sheet.table], sheet))
         .unpivot([], sheet.columns, "column_name", "text")
         .select(F.lit(sheet.table).alias("table_name"), "column_name", "text")
         for sheet in schemas.SHEETS
@@ -86,7 +87,7 @@ def email_coverage(
 
 
 def ambiguous_keys(hr: DataFrame, accounts: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The names, emails and logins on several rows of a source. Case variants of a login collide."""
+    """The names, emails and logins on several rows of a source. A login's case is ignored."""
     sources = {"hr": hr, "accounts": accounts, "baseline": baseline}
     return (
         union_all(_keys_of_distinct_rows(name, rows) for name, rows in sources.items())

@@ -48,6 +48,13 @@ def corrected_roster(hr: DataFrame, recovered: DataFrame) -> DataFrame:
     return replace_by_key(hr.select("name", "email"), recovered, "name")
 
 
+def displaced_namesakes(hr: DataFrame, recovered: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts that people lose because a namesake's recovered email replaced their rows."""
+    people = hr.select("name", "email")
+    replaced = without_match(with_match(people, recovered, "name"), recovered, "name", "email")
+    return access_master(replaced.distinct(), accounts).select("name", "email", "login").distinct()
+
+
 def link_accounts(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each person beside every account with their email, or beside nulls if there is none."""
     linked = attach_all(roster.select("name", "email"), _access(accounts), "email")
@@ -60,6 +67,11 @@ def access_master(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     return fan_out(roster.select("name", "email"), with_login, "email").select(*MASTER_COLUMNS)
 
 
+def master_logins(roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The logins that are in the master, found without pairing people with accounts."""
+    return with_match(accounts, roster, "email").select("login")
+
+
 def _access(accounts: DataFrame) -> DataFrame:
     return accounts.select("email", "login", "title", "member_of")
 
@@ -72,10 +84,11 @@ def backfill_logins(linked: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def review_worklist(unmatched: DataFrame, master: DataFrame) -> DataFrame:
-    """The list to be checked by hand: every unmatched person, beside any recovered account."""
-    people = unmatched.withColumnRenamed("email", "hr_email")
+def review_worklist(unmatched: DataFrame, roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The list to be checked by hand: every unmatched person, beside their rows in the master."""
+    master = access_master(with_match(roster, unmatched, "name"), accounts)
     recovered = master.where(F.col("login") != STRAY_HEADER_LOGIN)
+    people = unmatched.withColumnRenamed("email", "hr_email")
     return attach_all(people, recovered.withColumnRenamed("email", "recovered_email"), "name")
 
 

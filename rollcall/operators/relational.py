@@ -6,10 +6,10 @@ happens before the shuffle, or else turn the join into an inner one. A side is b
 its size is within the session's limit. Null keys never match.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.session import is_small
@@ -27,9 +27,13 @@ def conform(
     missing = [column for column in required if column not in given]
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
-    return rows.selectExpr(
-        [f"string({name if name in given else 'null'}) AS {name}" for name in (*required, *optional)]
-    )
+    sources = {name: name if name in given else "null" for name in (*required, *optional)}
+    return rows.selectExpr([f"string({source}) AS {name}" for name, source in sources.items()])
+
+
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with no null in the given columns, or in any. Unlike ``dropna``, it is optimised."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns or rows.columns))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -46,8 +50,10 @@ def look_up(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left")
     """
     renamed = {key: f"_{key}" for key in keys}
     same_key = " AND ".join(f"{key} = greatest({other}, {other})" for key, other in renamed.items())
-    joined = rows.join(per_key.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined.drop(*renamed.values())
+    right = per_key.withColumnsRenamed(renamed)
+    # Only in an inner join could Spark broadcast the side with the hot key instead.
+    right = _broadcast_if_small(right) if how == "inner" else right
+    return rows.join(right, F.expr(same_key), how).drop(*renamed.values())
 
 
 def with_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
@@ -69,7 +75,8 @@ def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def occurrences(*keys: str, **tables: DataFrame) -> DataFrame:
     """Each key of any of the tables, with a flag per table that says whether it occurs there."""
     tagged = union_all(
-        table.selectExpr(*keys, f"{number} AS _table") for number, table in enumerate(tables.values())
+        table.selectExpr(*keys, f"{number} AS _table")
+        for number, table in enumerate(tables.values())
     )
     return tagged.groupBy(*keys).agg(
         *(F.expr(f"bool_or(_table = {number}) AS {flag}") for number, flag in enumerate(tables))
@@ -86,7 +93,11 @@ def fan_out(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
 
     If Spark broadcast ``many``, the one task that holds that row would produce all its matches.
     """
-    return (F.broadcast(rows) if is_small(rows) else rows).join(many, list(keys))
+    return _broadcast_if_small(rows).join(many, list(keys))
+
+
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def attach_all(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
@@ -109,7 +120,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
-def _one_per_key(rows, keys, order, extreme) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
     rest = [column for column in rows.columns if column not in (*keys, *order)]
     chosen = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"))
     return chosen.select([name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -9,8 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import look_up
-from rollcall.session import task_count
+from rollcall.operators.relational import fan_out, look_up, not_null, with_match
+from rollcall.session import spread_for_growth
 from rollcall.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -21,17 +21,17 @@ SIGNATURE_WIDTHS = ((25, 5), (150, 2))
 
 
 def close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The pairs of distinct values of two one-column tables within ``MAX_EDITS``, with ``distance``.
+    """The distinct pairs from two one-column tables within ``MAX_EDITS``, with their ``distance``.
 
     Two close texts become equal after at most that many deletions from each. A long text is cut
     into one part more than there are edits instead, and one part must then survive unchanged.
     """
     (a,), (b,) = left.columns, right.columns
-    left, right = _spread(left.dropna().distinct(), a), _spread(right.dropna().distinct(), b)
+    left, right = (spread_for_growth(not_null(texts).distinct()) for texts in (left, right))
     signed_left = _deletions(left, a, SHORT_TEXT).union(_parts(left, a, tolerance=0))
     signed_right = _deletions(right, b, SHORT_TEXT + MAX_EDITS).union(_parts(right, b, MAX_EDITS))
     return (
-        signed_left.join(signed_right, "signature")
+        _same_signature(signed_left, signed_right)
         .select(a, b)
         .distinct()
         .withColumn("distance", F.levenshtein(a, b, MAX_EDITS).cast("long"))
@@ -39,12 +39,14 @@ def close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), key)
+def _same_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Never broadcast: Spark estimates both sides at their size before the signatures were made."""
+    return left.hint("merge").join(right, "signature")
 
 
 def _deletions(texts: DataFrame, text: str, max_length: int) -> DataFrame:
-    variants = texts.where(F.length(text) <= max_length).selectExpr(text, f"{text} AS rest", "1 AS at")
+    short = texts.where(F.length(text) <= max_length)
+    variants = short.selectExpr(text, f"{text} AS rest", "1 AS at")
     for _ in range(MAX_EDITS):
         # The position just past the end deletes nothing.
         variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("rest") + 1)))
@@ -69,7 +71,7 @@ def _parts(texts: DataFrame, text: str, tolerance: int) -> DataFrame:
 
 
 def similar_small_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """The pairs among distinct sets (``id``, array ``elements``) of at least that Jaccard similarity.
+    """The pairs of sets (``id``, array ``elements``) of at least that Jaccard similarity.
 
     With its elements ordered rarest first, a set shares its first few common elements with any
     similar set within a short prefix, so the combinations of that prefix are its signatures.
@@ -79,8 +81,8 @@ def similar_small_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> D
     sets = materialize(sets.where(F.size("elements") >= min_size))
     members = sets.select("id", F.explode("elements").alias("element"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
-    ranked = (
-        _spread(look_up(members, members.groupBy("element").count(), "element"), "id")
+    ranked = spread_for_growth(
+        look_up(members, members.groupBy("element").count(), "element")
         .groupBy("id")
         .agg(rarest_first.alias("elements"), F.count("*").cast("int").alias("size"))
     )
@@ -98,7 +100,7 @@ def similar_small_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> D
     smaller = _combinations(ranked.withColumn("width", width_for(size)), share_of_smaller)
     larger = _combinations(ranked.withColumn("width", partner_widths), threshold)
     candidates = (
-        smaller.join(larger.toDF("other_id", "other_size", "signature"), "signature")
+        _same_signature(smaller, larger.toDF("other_id", "other_size", "signature"))
         .where("size < other_size OR (size = other_size AND id < other_id)")
         .where(_at_least(size, threshold, F.col("other_size")))
         .select(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
@@ -131,34 +133,36 @@ def _combinations(ranked: DataFrame, shared_share: Fraction) -> DataFrame:
     return choices.select("id", "size", "signature")
 
 
-def similar_large_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """The pairs of sets, given as rows (``id``, ``element``), of at least that Jaccard similarity.
+def similar_large_sets(elements: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The pairs of sets of at least that Jaccard similarity, from each ``element``'s array ``ids``.
 
     No set is ever gathered in one place. Each probes for partners of a fitting size with the
     half of its elements that are in the fewest sets, so an element that is in very many causes no
     comparisons. The other elements are counted only for pairs that can still qualify.
     Returns ``id_a``, ``id_b``, ``size_a``, ``size_b``, ``shared`` and ``similarity``.
     """
-    members = members.select("id", "element").distinct()
-    sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    spreads = members.groupBy("element").agg(F.floor(F.log2(F.count("*"))).alias("spread"))
-    members = materialize(look_up(look_up(members, sizes, "id", how="inner"), spreads, "element"))
-
-    cutoffs = (
-        members.groupBy("id", "size", "spread")
+    members = materialize(elements).selectExpr(
+        "element", "int(log2(size(ids))) AS reach", "explode(ids) AS id"
+    )
+    size, of_set = F.col("size"), Window.partitionBy("id")
+    sets = materialize(
+        members.groupBy("id", "reach")
         .count()
-        .withColumn("probes", F.sum("count").over(Window.partitionBy("id").orderBy("spread")))
-        .where(F.col("probes") > F.greatest(F.col("size") / 2, _allowed_misses(F.col("size"), threshold)))
-        .groupBy("id")
-        .agg(F.min("spread").alias("cutoff"), F.min("probes").alias("probes"))
+        .withColumn("size", F.sum("count").over(of_set))
+        .withColumn("probes", F.sum("count").over(of_set.orderBy("reach")))
+        .where(size >= min_size)
+        .where(F.col("probes") > F.greatest(size / 2, _allowed_misses(size, threshold)))
+        .groupBy("id", "size")
+        .agg(F.min("reach").alias("cutoff"), F.min("probes").alias("probes"))
     )
-    side_a = look_up(members, cutoffs, "id").withColumnsRenamed({"id": "id_a", "size": "size_a"})
-    side_b = members.selectExpr("id AS id_b", "size AS size_b", "element")
+    members = look_up(members, sets, "id", how="inner")
+    side_a = members.withColumnsRenamed({"id": "id_a", "size": "size_a"})
+    side_b = members.selectExpr("id AS id_b", "size AS size_b", "element").hint("merge")
 
     pair = ["id_a", "id_b", "size_a", "size_b"]
     best_case = F.col("shared") + F.col("size_a") - F.col("probes")
     candidates = materialize(
-        side_a.where("spread <= cutoff")
+        side_a.where("reach <= cutoff")
         .join(side_b, "element")
         .where("id_a < id_b")
         .where(_at_least(F.least("size_a", "size_b"), threshold, F.greatest("size_a", "size_b")))
@@ -168,8 +172,8 @@ def similar_large_sets(members: DataFrame, threshold: Fraction, min_size: int) -
         .drop("probes")
     )
     rest = (
-        candidates.join(side_a.where("spread > cutoff").select("id_a", "element"), "id_a")
-        .join(side_b, ["id_b", "element"], "left_semi")
+        fan_out(candidates, side_a.where("reach > cutoff").select("id_a", "element"), "id_a")
+        .join(with_match(side_b, candidates, "id_b"), ["id_b", "element"], "left_semi")
         .select(*pair, F.lit(1).alias("shared"))
     )
     counted = candidates.unionByName(rest).groupBy(*pair).agg(F.sum("shared").alias("shared"))

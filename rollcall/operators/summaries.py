@@ -1,39 +1,30 @@
 """The findings of a review, gathered per login, department and supervisor."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
-from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import look_up, mark_matches, union_all
-from rollcall.sources.scratch import materialize_and_measure
+from rollcall.operators.memberships import gained_groups, pooled_memberships
+from rollcall.operators.relational import look_up, mark_matches, not_null, union_all
+from rollcall.sources.scratch import materialize, materialize_and_measure
 
 NONE = "(none)"
 ALL = "(all)"
 
 
-def findings_per_login(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """For each login, the reports that list it. Priority 1 goes to the most findings.
+def findings_per_login(findings: DataFrame) -> DataFrame:
+    """For each ``login``: every ``report`` that lists it, and its distinct added ``group_name``s.
 
-    ``reports`` must include ``group_additions``, whose distinct groups are counted as well.
+    Priority 1 goes to the most findings. There are no more different counts than reports, so they
+    are ranked as a short list and no window spans the ledger.
     """
-    entries = union_all(
-        report.select(
-            "login",
-            F.lit(name).alias("report"),
-            *(["group_name"] if name == "group_additions" else []),
-        )
-        for name, report in reports.items()
-    )
-    listed_in = [F.when(F.some(F.col("report") == name), name) for name in sorted(reports)]
     ledger, measured = materialize_and_measure(
-        entries.where(F.isnotnull("login"))
+        not_null(findings, "login")
+        .select("login", "report", "group_name")
         .distinct()
         .groupBy("login")
         .agg(
-            F.array_compact(F.array(*listed_in)).alias("reports"),
+            F.sort_array(F.collect_set("report")).alias("reports"),
             F.count("group_name").alias("added_groups"),
         ),
         finding_counts=F.collect_set(F.size("reports")),
@@ -83,10 +74,12 @@ def certification_lines(
 ) -> DataFrame:
     """What each supervisor must confirm: their people's logins and groups, new access marked."""
     accounts = look_up(master, supervisors.fillna(NONE, "supervisor"), "name", how="inner")
-    lines = memberships(accounts, "supervisor", "name", "login", separator=separator).distinct()
-    former = memberships(baseline, "name", separator=separator)
-    return mark_matches(lines, "name", "group_name", is_known=former).select(
-        *lines.columns, (~F.col("is_known")).alias("is_new")
+    accounts = materialize(mark_matches(accounts.drop("email", "title"), "name", is_known=baseline))
+    holder = ("supervisor", "name", "login", "is_known")
+    lines = pooled_memberships(accounts, *holder, separator=separator)
+    gained = gained_groups(accounts, baseline, "name", separator)
+    return mark_matches(lines, "name", "group_name", is_gained=gained).selectExpr(
+        "supervisor", "name", "login", "group_name", "is_gained OR NOT is_known AS is_new"
     )
 
 

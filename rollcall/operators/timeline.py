@@ -27,7 +27,9 @@ class Timeline:
     order: Sequence[Column | str]
     is_sliced: bool = True
 
-    def with_previous(self, rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    def with_previous(
+        self, rows: DataFrame, keys: Sequence[str], value: str, name: str
+    ) -> DataFrame:
         """Add the latest non-null ``value`` among the key's earlier rows."""
         rows = rows.withColumn(name, F.last(value, True).over(_earlier(self._in_slice(keys))))
         return self._carry(

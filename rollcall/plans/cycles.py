@@ -54,7 +54,8 @@ def resume_review(
     if started_under.names() not in ([], [digest]):
         raise ValueError(f"{output} holds a review that was started under another policy")
     (started_under / digest).touch()
-    return _both_stages(tables, output, policy, Progress(tables.spark, f"{output}/_progress", on_step))
+    progress = Progress(tables.spark, f"{output}/_progress", on_step)
+    return _both_stages(tables, output, policy, progress)
 
 
 def _both_stages(

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from rollcall.operators.history import account_table, merge_account_updates
 from rollcall.operators.summaries import certification_lines
 from rollcall.plans.review import Review
-from rollcall.policy import Policy
 from rollcall.sources.reports import read_report, write_report
-from rollcall.sources.tables import replace_table
+from rollcall.sources.storage import replaceable_output
 from rollcall.sources.versions import VersionedTable
 
 ACCOUNT_REPORT_COLUMNS = ("name", "login", "title", "member_of", "enabled", "last_logon")
@@ -25,19 +24,24 @@ def write_account_report(
 
 def save_next_baseline(review: Review, folder: str) -> DataFrame:
     """Save a finished review as the next one's baseline, replacing only that of the same date."""
-    return _save_for_date(review.next_baseline, folder, review.policy)
+    spark, sheet = review.tables.spark, review.next_baseline
+    path = replaceable_output(spark, folder, f"review_date={review.policy.as_of.isoformat()}")
+    sheet.write.parquet(path, mode="overwrite")
+    return spark.read.schema(sheet.schema).parquet(path)
 
 
 def save_packets(review: Review, folder: str) -> DataFrame:
-    """Save all certification lines under the review date, each supervisor's together.
+    """Save all certification lines as a new version, each supervisor's together.
 
     They are sorted by person too, so a supervisor with very many people spans several files.
     """
+    review.ignore_repeats()
+    review.reviewed = review.reviewed.distinct()
     lines = certification_lines(
         review.upsert_master, review.supervisors, review.baseline, review.policy.group_separator
     )
     in_order = lines.orderBy("supervisor", "name", "login", "group_name")
-    return _save_for_date(in_order, folder, review.policy)
+    return VersionedTable(review.tables.spark, folder).save(in_order, "lines")
 
 
 def update_account_table(review: Review, folder: str) -> DataFrame:
@@ -49,7 +53,3 @@ def update_account_table(review: Review, folder: str) -> DataFrame:
     if not table.versions():
         table.save(account_table(review.accounts), "exported")
     return table.save(merge_account_updates(table.read(), review.updates), "merged")
-
-
-def _save_for_date(rows: DataFrame, folder: str, policy: Policy) -> DataFrame:
-    return replace_table(rows, folder, f"review_date={policy.as_of.isoformat()}")

@@ -2,13 +2,15 @@
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from rollcall.learning import account_kinds, owner_links
+from rollcall.operators.relational import with_match
 from rollcall.plans.review import Review
 from rollcall.schemas import LABELS
 from rollcall.sources.reports import read_report, write_report
-from rollcall.sources.tables import replace_table
+from rollcall.sources.versions import VersionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -18,16 +20,25 @@ def train_account_kinds(review: Review, output: str, seed: int = 0) -> DataFrame
     predictions, model = account_kinds.learn_account_kinds(
         review.accounts, review.tables[LABELS], review.policy.group_separator, seed
     )
-    model.write().overwrite().save(f"{output}/account_kind_model")
-    predictions = replace_table(predictions, output, "account_kinds")
+    _saved(review, output, "account_kind_model").commit(model.save, "trained")
+    predictions = _saved(review, output, "account_kinds").save(predictions, "held_out")
     _report(account_kinds.accuracy_per_kind(predictions), output, "account_kind_accuracy")
     return predictions
 
 
+def score_account_kinds(review: Review, output: str) -> DataFrame:
+    """Predict the kinds of a later export's logins with the model last trained into the folder."""
+    model = PipelineModel.load(_saved(review, output, "account_kind_model").current().path)
+    predictions = account_kinds.predict_account_kinds(
+        model, review.accounts, review.policy.group_separator
+    )
+    return _saved(review, output, "account_kinds").save(predictions, "scored")
+
+
 def train_owner_links(review: Review, output: str, seed: int = 0) -> DataFrame:
     """Suggest a login for every unmatched name, and save the suggestions and their hit rate."""
-    review.share("unmatched_people", "resolved_reviewed")
-    resolved = review.resolved_reviewed
+    review.share("unmatched_people")
+    resolved = with_match(review.reviewed, review.accounts, "login")
     suggestions = owner_links.suggest_owners(
         review.unmatched_people,
         review.hr,
@@ -37,11 +48,15 @@ def train_owner_links(review: Review, output: str, seed: int = 0) -> DataFrame:
         review.policy.admin_marker,
         seed,
     )
-    suggestions = replace_table(suggestions, output, "owner_links")
+    suggestions = _saved(review, output, "owner_links").save(suggestions, "held_out")
     _report(owner_links.hit_rate(suggestions, resolved), output, "owner_link_hit_rate")
     return suggestions
 
 
+def _saved(review: Review, output: str, name: str) -> VersionedTable:
+    return VersionedTable(review.tables.spark, f"{output}/{name}")
+
+
 def _report(figures: DataFrame, output: str, name: str) -> None:
     """Save and log quality figures, of which there is at most one row per account kind."""
     write_report(figures, output, name)

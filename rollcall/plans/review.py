@@ -15,10 +15,11 @@ from rollcall.operators import (
     prepare,
     reconcile,
 )
-from rollcall.operators.memberships import memberships
+from rollcall.operators.memberships import access_sets, memberships
+from rollcall.operators.relational import conform
 from rollcall.operators.tokens import ADMIN_NAME, SERVICE_LOGIN, TokenList
 from rollcall.policy import Policy
-from rollcall.session import concurrently
+from rollcall.session import concurrently, spread
 from rollcall.sources.scratch import materialize
 from rollcall.sources.tables import Tables
 
@@ -26,8 +27,8 @@ from rollcall.sources.tables import Tables
 class Review:
     """Every table of a review as a lazy DataFrame. Only the inputs that a table needs are opened.
 
-    Assigning to an attribute replaces that table for all that are built afterwards. This is how
-    the second stage starts from a saved master. The operators document what each table holds.
+    Assigning to an attribute replaces that table for all that are built afterwards. The operators
+    document what each table holds.
     """
 
     def __init__(self, tables: Tables, policy: Policy):
@@ -44,6 +45,16 @@ class Review:
         vars(self).update(zip(names, written))
         return self
 
+    def ignore_repeats(self) -> "Review":
+        """Drop repeated people before they multiply in joins, for results that count no rows."""
+        self.roster = self.roster.distinct()
+        return self
+
+    def continue_from(self, saved_master: DataFrame) -> None:
+        """Build everything that follows from a saved master instead of reconciling again."""
+        master = conform(saved_master, "the saved master", schemas.MASTER_COLUMNS)
+        self.access_master = self.master_logins = master
+
     def reports(self, *names: str) -> dict[str, DataFrame]:
         """The named tables."""
         return {name: getattr(self, name) for name in names}
@@ -89,8 +100,12 @@ class Review:
 
     @cached_property
     def login_groups(self) -> DataFrame:
-        with_login = self.accounts.where("login IS NOT NULL")
-        return memberships(with_login, "login", separator=self.policy.group_separator)
+        lists = self.accounts.where("login IS NOT NULL").select("login", "member_of")
+        return memberships(spread(lists), "login", separator=self.policy.group_separator)
+
+    @cached_property
+    def access_sets(self) -> DataFrame:
+        return access_sets(self.accounts, self.policy.group_separator)
 
     @cached_property
     def nesting_links(self) -> DataFrame:
@@ -98,9 +113,13 @@ class Review:
 
     # People and their accounts
 
+    @cached_property
+    def roster(self) -> DataFrame:
+        return self.hr.select("name", "email")
+
     @cached_property
     def unmatched_people(self) -> DataFrame:
-        return reconcile.people_without_account(self.hr, self.accounts)
+        return reconcile.people_without_account(self.roster, self.accounts)
 
     @cached_property
     def recovered_emails(self) -> DataFrame:
@@ -112,7 +131,7 @@ class Review:
 
     @cached_property
     def corrected_roster(self) -> DataFrame:
-        return reconcile.corrected_roster(self.hr, self.recovered_emails)
+        return reconcile.corrected_roster(self.roster, self.recovered_emails)
 
     @cached_property
     def linked_accounts(self) -> DataFrame:
@@ -130,13 +149,18 @@ class Review:
     def access_master(self) -> DataFrame:
         return reconcile.access_master(self.corrected_roster, self.accounts)
 
+    @cached_property
+    def master_logins(self) -> DataFrame:
+        return reconcile.master_logins(self.corrected_roster, self.accounts)
+
     @cached_property
     def review_worklist(self) -> DataFrame:
-        return reconcile.review_worklist(self.unmatched_people, self.access_master)
+        unmatched = self.unmatched_people
+        return reconcile.review_worklist(unmatched, self.corrected_roster, self.accounts)
 
     @cached_property
     def review_population(self) -> DataFrame:
-        return reconcile.review_population(self.hr, self.unmatched_people, self.accounts)
+        return reconcile.review_population(self.roster, self.unmatched_people, self.accounts)
 
     # Changes since the previous review
 
@@ -187,15 +211,17 @@ class Review:
     def admin_accounts(self) -> DataFrame:
         return ownership.admin_accounts(self.accounts, self.policy.admin_marker, self.admin_tokens)
 
+    @cached_property
+    def admins_by_owner(self) -> DataFrame:
+        return ownership.by_owner_login(self.admin_accounts, self.policy.admin_marker)
+
     @cached_property
     def admin_owners(self) -> DataFrame:
-        marker = self.policy.admin_marker
-        return ownership.admin_owners(self.admin_accounts, self.access_master, marker)
+        return ownership.admin_owners(self.admins_by_owner, self.access_master)
 
     @cached_property
     def ownerless_admins(self) -> DataFrame:
-        marker = self.policy.admin_marker
-        return ownership.ownerless_admins(self.admin_accounts, self.access_master, marker)
+        return ownership.ownerless_admins(self.admins_by_owner, self.master_logins)
 
     # Corrections
 
@@ -217,32 +243,29 @@ class Review:
 
     @cached_property
     def next_baseline(self) -> DataFrame:
+        separator = self.policy.group_separator
         return corrections.next_baseline(
-            self.hr,
-            self.upsert_master,
-            self.baseline,
-            self.admin_accounts,
-            self.policy.admin_marker,
-            self.policy.group_separator,
+            self.hr, self.upsert_master, self.baseline, self.admins_by_owner, separator
         )
 
     # Credential audits, on the master from before the corrections
 
     @cached_property
     def password_not_required(self) -> DataFrame:
-        return credentials.password_not_required(self.accounts, self.access_master)
+        return credentials.password_not_required(self.accounts, self.master_logins, self.policy)
 
     @cached_property
     def stale_logons(self) -> DataFrame:
-        as_of, days = self.policy.as_of, self.policy.logon_days
-        return credentials.stale_logons(self.accounts, self.access_master, as_of, days)
+        return credentials.stale_logons(self.accounts, self.access_master, self.policy)
 
     @cached_property
     def stale_passwords(self) -> DataFrame:
-        as_of, days = self.policy.as_of, self.policy.password_days
-        return credentials.stale_passwords(self.accounts, self.access_master, as_of, days)
+        return credentials.stale_passwords(self.accounts, self.access_master, self.policy)
 
     @cached_property
     def password_never_expires(self) -> DataFrame:
-        as_of = self.policy.as_of
-        return credentials.password_never_expires(self.accounts, self.access_master, as_of)
+        return credentials.password_never_expires(self.accounts, self.access_master, self.policy)
+
+    @cached_property
+    def failed_audits(self) -> DataFrame:
+        return credentials.failed_audits(self.accounts, self.policy)

@@ -9,11 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import conform, union_all
+from rollcall.operators.relational import union_all
 from rollcall.plans.progress import Progress
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
-from rollcall.schemas import MASTER_COLUMNS
 from rollcall.sources.reports import ordered_by, read_report, write_report
 from rollcall.sources.tables import Tables
 from rollcall.sources.versions import VersionedTable
@@ -61,7 +60,7 @@ def run_review(
         review.share("unmatched_people").share("corrected_roster", "review_population")
     master = ordered_by(review.access_master, "name")
     progress.run({"reconciled_master": partial(masters.save, master, RECONCILED)})
-    review.access_master = masters.read(RECONCILED)
+    review.continue_from(masters.read(RECONCILED))
     return _write_reports(review, OPENING_REPORTS, output, progress)
 
 
@@ -81,7 +80,7 @@ def close_review(
     review = Review(tables, policy)
     review.check("hr", "accounts", "reviewed")
     masters = VersionedTable(tables.spark, master_folder)
-    review.access_master = conform(masters.read(RECONCILED), "the saved master", MASTER_COLUMNS)
+    review.continue_from(masters.read(RECONCILED))
 
     progress.run({"corrected_master": partial(masters.save, review.upsert_master, CORRECTED)})
     review.upsert_master = masters.read(CORRECTED)
@@ -94,7 +93,7 @@ def _write_reports(
     spark, folder = review.tables.spark, f"{output}/reports"
     reports = review.reports(*orders)
     progress.run(
-        {name: partial(write_report, rows, folder, name, orders[name]) for name, rows in reports.items()}
+        {name: partial(write_report, reports[name], folder, name, orders[name]) for name in orders}
     )
     return {name: read_report(spark, folder, name, rows.columns) for name, rows in reports.items()}
 

@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import access_risk, changes, credentials, ownership, quality, summaries
-from rollcall.operators.relational import union_all
-from rollcall.plans.handover import save_packets
+from rollcall.operators import (
+    access_risk,
+    changes,
+    corrections,
+    credentials,
+    ownership,
+    quality,
+    reconcile,
+    summaries,
+)
+from rollcall.plans import handover, overviews
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from rollcall.sources.scratch import scratch_folder
@@ -28,12 +36,30 @@ def ambiguous_keys(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_PO
     return quality.ambiguous_keys(review.hr, review.accounts, review.baseline)
 
 
+def questionable_corrections(
+    spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
+) -> DataFrame:
+    """Worklist entries that should be checked again before they change the master."""
+    review = open_review(spark, folder, policy).ignore_repeats().share("access_master")
+    return corrections.questionable_corrections(
+        review.reviewed, review.hr, review.accounts, review.access_master
+    )
+
+
+def displaced_namesakes(
+    spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
+) -> DataFrame:
+    """Accounts that employees lose in the master when a namesake's email is recovered."""
+    review = open_review(spark, folder, policy)
+    return reconcile.displaced_namesakes(review.hr, review.recovered_emails, review.accounts)
+
+
 def unaudited_credentials(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Breaches of the credential rules that the four audits do not report."""
     review = open_review(spark, folder, policy)
-    return credentials.unaudited_credentials(review.accounts, review.access_master, policy)
+    return credentials.unaudited_credentials(review.accounts, review.master_logins, policy)
 
 
 def account_ownership(
@@ -66,9 +92,9 @@ def membership_drift(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """All group changes since the previous review, removals and admin groups included."""
-    review = open_review(spark, folder, policy).share("access_master")
+    review = open_review(spark, folder, policy).ignore_repeats().share("access_master")
     return changes.membership_drift(
-        review.access_master, review.admin_owners, review.baseline, policy.group_separator
+        review.access_master, review.admins_by_owner, review.baseline, policy.group_separator
     )
 
 
@@ -94,7 +120,7 @@ def mover_retained_access(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Groups of their old department that people kept when they moved."""
-    review = open_review(spark, folder, policy)
+    review = open_review(spark, folder, policy).ignore_repeats()
     return access_risk.mover_retained_access(
         review.hr, review.baseline, review.access_master, policy.group_separator
     )
@@ -104,17 +130,22 @@ def peer_group_outliers(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Groups that only one person in a team holds."""
-    review = open_review(spark, folder, policy).share("access_master")
+    review = open_review(spark, folder, policy).ignore_repeats()
     return access_risk.peer_group_outliers(
         review.access_master, review.supervisors, policy.group_separator
     )
 
 
+def unused_groups(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
+    """Groups that no account in use holds directly, as candidates for removal."""
+    return access_risk.unused_groups(open_review(spark, folder, policy).accounts, policy)
+
+
 def conflicting_groups(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """People who hold both groups of one of the policy's forbidden pairs."""
-    review = open_review(spark, folder, policy)
+    review = open_review(spark, folder, policy).ignore_repeats()
     return access_risk.conflicting_groups(
         review.access_master, review.baseline, policy.forbidden_pairs, policy.group_separator
     )
@@ -124,43 +155,19 @@ def findings_per_login(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """One ledger of both stages' findings, with the most affected logins first in priority."""
-    review = open_review(spark, folder, policy)
-    review.share("unmatched_people").share("corrected_roster", "review_population")
-    reports = review.share("access_master").reports(
-        "group_additions",
-        "new_hires",
-        "orphan_accounts",
-        "password_never_expires",
-        "password_not_required",
-        "stale_logons",
-        "stale_passwords",
-        "title_changes",
-    )
-    reports["ownerless_admins"] = review.ownerless_admins.withColumnRenamed("admin_login", "login")
-    return summaries.findings_per_login(reports)
+    return overviews.findings_per_login(open_review(spark, folder, policy))
 
 
 def department_scorecard(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """The review in numbers by department and office, with subtotals and a total."""
-    review = open_review(spark, folder, policy)
-    review.share("unmatched_people").share("access_master", "review_population")
-    audits = review.reports("stale_logons", "stale_passwords", "password_never_expires")
-    return summaries.department_scorecard(
-        review.hr,
-        with_account=review.access_master,
-        on_worklist=review.unmatched_people,
-        newly_hired=review.new_hires,
-        with_added_groups=review.group_additions,
-        with_admin=review.admin_owners,
-        with_credential_finding=union_all(audits.values()),
-    )
+    return overviews.department_scorecard(open_review(spark, folder, policy))
 
 
 def supervisor_packets(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """The size of each supervisor's certification list, after all lists are written."""
-    lines = save_packets(open_review(spark, folder, policy), scratch_folder(spark))
+    lines = handover.save_packets(open_review(spark, folder, policy), scratch_folder(spark))
     return summaries.packet_sizes(lines)

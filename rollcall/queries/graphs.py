@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import hierarchy, identity, nesting
 from rollcall.operators.memberships import memberships
+from rollcall.plans import overviews
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 
@@ -19,12 +20,7 @@ def supervisor_rollup(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Each manager's whole organisation, with its people on the worklist or with stale logons."""
-    review = open_review(spark, folder, policy)
-    return hierarchy.supervisor_rollup(
-        review.supervisors,
-        on_worklist=review.unmatched_people,
-        with_stale_logon=review.stale_logons,
-    )
+    return overviews.supervisor_rollup(open_review(spark, folder, policy))
 
 
 def effective_memberships(
@@ -48,6 +44,11 @@ def hidden_admin_access(
     )
 
 
+def nesting_loops(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
+    """Groups that are nested in each other, so that each gives the access of all."""
+    return nesting.nesting_loops(open_review(spark, folder, policy).nesting_links)
+
+
 def identity_clusters(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:

@@ -68,8 +68,8 @@ def review_cycle_from_files(
 ) -> DataFrame:
     """Both stages from raw CSV files, with the person and account behind every reported record."""
     tables = Tables.in_folder(spark, folder)
-    parsed = parse_deliveries(tables[schemas.DELIVERIES])
-    reports = cycles.review_deliveries(parsed, tables[schemas.TOKENS], scratch_folder(spark), policy)
+    parsed, tokens = parse_deliveries(tables[schemas.DELIVERIES]), tables[schemas.TOKENS]
+    reports = cycles.review_deliveries(parsed, tokens, scratch_folder(spark), policy)
     return union_all(_subjects(name, records) for name, records in reports.items())
 
 
@@ -112,7 +112,7 @@ def read_directory_files(
 
 def _saved_masters(review: Review) -> tuple[DataFrame, DataFrame]:
     masters = VersionedTable(review.tables.spark, scratch_folder(review.tables.spark))
-    review.access_master = masters.save(review.access_master, stages.RECONCILED)
+    review.continue_from(masters.save(review.access_master, stages.RECONCILED))
     return review.access_master, masters.save(review.upsert_master, stages.CORRECTED)
 
 

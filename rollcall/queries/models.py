@@ -11,7 +11,7 @@ from rollcall.sources.scratch import scratch_folder
 
 def role_mining(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """Each login's learned role, and how far its groups are from that role's."""
-    return roles.mine_roles(open_review(spark, folder, policy).login_groups)
+    return roles.mine_roles(open_review(spark, folder, policy).access_sets)
 
 
 def account_kind_classifier(
@@ -32,7 +32,7 @@ def new_hire_access_suggestions(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Ten groups for each new employee to start with, learned from comparable staff."""
-    review = open_review(spark, folder, policy).share("access_master")
+    review = open_review(spark, folder, policy).ignore_repeats()
     return starting_access.suggest_access(
         review.hr, review.access_master, review.new_names, policy.group_separator
     )

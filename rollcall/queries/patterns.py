@@ -6,6 +6,7 @@ from rollcall.operators import estimates, group_patterns, identity
 from rollcall.operators.memberships import memberships
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
+from rollcall.session import spread
 
 
 def fuzzy_owner_candidates(
@@ -13,6 +14,7 @@ def fuzzy_owner_candidates(
 ) -> DataFrame:
     """Orphan accounts whose name nearly equals that of an employee without an account."""
     review = open_review(spark, folder, policy).share("corrected_roster")
+    review.share("people_without_account", "orphan_accounts")
     return identity.fuzzy_owner_candidates(review.people_without_account, review.orphan_accounts)
 
 
@@ -20,19 +22,19 @@ def similar_access_sets(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Pairs of logins with nearly the same groups, a sign of copied access."""
-    return group_patterns.similar_access_sets(open_review(spark, folder, policy).login_groups)
+    return group_patterns.similar_access_sets(open_review(spark, folder, policy).access_sets)
 
 
 def redundant_groups(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Pairs of groups with nearly the same members, as candidates for merging."""
-    return group_patterns.redundant_groups(open_review(spark, folder, policy).login_groups)
+    return group_patterns.redundant_groups(open_review(spark, folder, policy).access_sets)
 
 
 def group_bundles(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """Combinations of groups that are often held together, as building blocks for roles."""
-    return group_patterns.group_bundles(open_review(spark, folder, policy).login_groups)
+    return group_patterns.group_bundles(open_review(spark, folder, policy).access_sets)
 
 
 def approx_group_sizes(
@@ -40,7 +42,7 @@ def approx_group_sizes(
 ) -> DataFrame:
     """About how many logins have held each group, in the export or anywhere in the feed."""
     review = open_review(spark, folder, policy)
-    from_feed = memberships(review.updates, "login", separator=policy.group_separator)
+    from_feed = memberships(spread(review.updates), "login", separator=policy.group_separator)
     return estimates.approx_group_sizes(review.login_groups.unionByName(from_feed))
 
 

@@ -1,6 +1,7 @@
 SELECT login, name, email, enabled,
        CASE WHEN EXISTS (SELECT 1 FROM admin_accounts x
-                         WHERE x.login = a.login AND x.name IS NOT DISTINCT FROM a.name) THEN 'admin'
+                         WHERE x.login = a.login AND x.name IS NOT DISTINCT FROM a.name)
+                THEN 'admin'
             WHEN email IN (SELECT email FROM corrected_roster) THEN 'employee'
             WHEN email IN (SELECT email FROM prepare_contractors) THEN 'contractor'
             WHEN EXISTS (SELECT 1 FROM service_tokens

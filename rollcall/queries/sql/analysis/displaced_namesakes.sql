@@ -1,0 +1,4 @@
+SELECT h.name, email, login FROM prepare_hr h JOIN prepare_accounts USING (email)
+WHERE login IS NOT NULL
+EXCEPT
+SELECT name, email, login FROM access_master

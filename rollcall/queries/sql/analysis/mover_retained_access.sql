@@ -5,7 +5,8 @@ WITH former AS (
     SELECT f.department, group_name
     FROM former f JOIN baseline_groups USING (name)
     GROUP BY f.department, group_name
-    HAVING 2 * count(DISTINCT name) >= (SELECT count(*) FROM former x WHERE x.department = f.department)
+    HAVING 2 * count(DISTINCT name)
+        >= (SELECT count(*) FROM former x WHERE x.department = f.department)
 )
 SELECT DISTINCT f.name, g.group_name, f.department AS former_department, p.department
 FROM former f

@@ -1,7 +1,8 @@
 WITH RECURSIVE reaches AS (
     SELECT name AS member, supervisor, supervisor AS manager FROM roster_people
     UNION
-    SELECT member, r.supervisor, p.supervisor FROM reaches r JOIN roster_people p ON p.name = manager
+    SELECT member, r.supervisor, p.supervisor
+    FROM reaches r JOIN roster_people p ON p.name = manager
 )
 SELECT manager AS name, count(*) FILTER (supervisor = manager) AS direct_reports,
        count(*) AS all_reports,

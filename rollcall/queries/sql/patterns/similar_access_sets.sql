@@ -1,6 +1,7 @@
 WITH sets AS (
     SELECT min(login) AS login, held
-    FROM (SELECT login, list(group_name ORDER BY group_name) AS held FROM login_groups GROUP BY login)
+    FROM (SELECT login, list(group_name ORDER BY group_name) AS held
+          FROM login_groups GROUP BY login)
     WHERE len(held) >= 5
     GROUP BY held
 ), members AS (

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -27,17 +28,31 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def once_per_application(build: Callable[..., R]) -> Callable[..., R]:
+    """Remember a function's column expressions, which live in the JVM and are slow to build."""
+    remembered = cache(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's limit for a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread a step over when its work far exceeds the size of its input."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores before costly work. A large one is spread already."""
+    if rows.isStreaming or not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_for_growth(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before a step that multiplies them, which Spark cannot foresee."""
+    spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    return rows.repartition(cores if is_small(rows) else max(cores, shuffle_partitions))
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:

@@ -77,7 +77,7 @@ def read_sheet(spark: SparkSession, location: str, sheet: Sheet) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, location: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """The CSV files that arrive in the kinds' folders below a location, as a stream of deliveries."""
+    """The CSV files that arrive in the kinds' folders, each as one row of a stream."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.load(
         location, "binaryFile", layout, maxBytesPerTrigger=batch_bytes, **_CSV_FILES
@@ -169,7 +169,7 @@ def _with_quote_state(chunks: DataFrame) -> DataFrame:
 
 
 def _numbered_records(chunks: DataFrame) -> DataFrame:
-    """The files' records. A value cut by a chunk's edge is closed for parsing and rejoined after."""
+    """The files' records. A value cut by a chunk's edge is closed for parsing, then rejoined."""
     starts, ends = F.col("starts_inside"), F.col("ends_inside")
     closed = F.concat_ws("", F.when(starts, '"'), "text", F.when(ends, '"'))
     split = chunks.withColumn("pieces", csv.records(closed))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.functions import csv
 from rollcall.functions.text import stripped
 from rollcall.schemas import SHEETS, Sheet
+from rollcall.session import spread
 
 FILE_COLUMNS = ("file_id", "file_path", "file_kind", "delivered_at")
 VERDICT_COLUMNS = ("encoding", "status", "missing_headers")
@@ -29,7 +30,8 @@ def parse_deliveries(files: DataFrame, accept_column_names: bool = False) -> Dat
     """
     content = F.col("content")
     split = (
-        files.withColumn("content", csv.without_byte_order_mark(F.col("file_bytes")))
+        spread(files)
+        .withColumn("content", csv.without_byte_order_mark(F.col("file_bytes")))
         .withColumn("is_utf8", csv.is_utf8(content))
         .withColumn("text", csv.decoded(content, F.col("is_utf8")))
         .withColumn("records", csv.records(without_preamble(F.col("text"))))
@@ -50,7 +52,7 @@ def without_preamble(text: Column) -> Column:
 
 
 def judge_header(files: DataFrame, header: Column, accept_column_names: bool) -> DataFrame:
-    """Add each file's verdict, and its layout: where its sheet's columns are and how many it has."""
+    """Add each file's verdict, the ``positions`` of its sheet's columns and its ``width``."""
 
     def position(header_name: Column, column_name: Column) -> Column:
         found = F.array_position("names", header_name)

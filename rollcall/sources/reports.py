@@ -1,10 +1,12 @@
-"""CSV reports that spreadsheets read correctly. A report is a folder of UTF-8 files with headers."""
+"""CSV reports that spreadsheets read correctly: folders of UTF-8 files, each with a header."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.sources.storage import replaceable_output
+
 # A file stays below the row limit of a spreadsheet, and files can be read back in parallel.
 RECORDS_PER_FILE = 1_000_000
 
@@ -12,9 +14,14 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
 def ordered_by(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in order, nulls last. The other columns break ties, so a hot value spans tasks."""
+    """The rows in order, nulls last.
+
+    Ties go by the other columns and then by the task that a row came from, so that neither a
+    common value nor the copies of one row end up in a single task.
+    """
     others = [other for other in rows.columns if other != column]
-    return rows.orderBy(F.asc_nulls_last(column), *others)
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.orderBy(F.asc_nulls_last(column), *others, "_origin").drop("_origin")
 
 
 def as_text(rows: DataFrame) -> DataFrame:
@@ -40,7 +47,7 @@ def write_report(rows: DataFrame, folder: str, name: str, order_by: str | None =
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,
         **_DIALECT,
-    ).csv(f"{folder}/{name}", mode="overwrite")
+    ).csv(replaceable_output(rows.sparkSession, folder, name), mode="overwrite")
 
 
 def read_report(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:

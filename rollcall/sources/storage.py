@@ -19,18 +19,35 @@ class Location:
         return self._files.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
-        """The sorted names of a folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+        """The sorted names of a folder's entries, or a file's own; none if it does not exist."""
+        entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self) -> None:
         """Create an empty file. Having no content, it cannot be seen half-written."""
         self._files.createNewFile(self._hadoop_path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this entry a new path, creating the folders above it."""
+        self._files.mkdirs(target._hadoop_path.getParent())
+        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
+
+
+def replaceable_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a named output in a folder, if nothing lies there but what Spark has written.
+
+    Spark's overwrite mode empties its target, so a mistyped folder must not reach it.
+    """
+    output = Location(spark, folder) / name
+    foreign = [entry for entry in output.names() if not entry.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"will not replace {output.path}, which holds {foreign[0]}")
+    return output.path

@@ -1,5 +1,6 @@
-"""Tables that are saved as numbered versions, so that an update never endangers what is being read."""
+"""Tables saved as numbered versions, so that an update never endangers what is being read."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -9,7 +10,7 @@ from rollcall.sources.storage import Location
 
 
 class Version(NamedTuple):
-    """One completely written Parquet folder of a table."""
+    """One completely written folder."""
 
     number: int
     label: str
@@ -17,7 +18,7 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A folder of Parquet versions, each of which exists for readers only once it is complete.
+    """A folder of versions, each of which exists for readers only once it is complete.
 
     Every attempt writes to a new folder and then leaves an empty marker in ``_committed``. Nothing
     is ever overwritten or removed, so a failure at any point leaves the earlier versions intact.
@@ -31,23 +32,37 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        names = [(name, *name.split("-")) for name in self._markers.names()]
-        return [Version(int(number), label, f"{self.folder}/{name}") for name, number, label, _ in names]
+        return [self._version(name) for name in self._markers.names()]
+
+    def current(self, label: str | None = None) -> Version:
+        """The newest version, or the newest one with a given label."""
+        wanted = [version for version in self.versions() if label in (None, version.label)]
+        if not wanted:
+            raise FileNotFoundError(f"{self.folder} holds no complete {label or 'saved'} version")
+        return wanted[-1]
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """The rows of the ``current`` version."""
+        return self.spark.read.parquet(self.current(label).path)
 
     def save(self, rows: DataFrame, label: str, number: int | None = None) -> DataFrame:
-        """Save the rows as the next version, or under a given number, and return the saved copy."""
+        """Save rows as the next version, or under a given number, and return the saved copy."""
+        version = self.commit(rows.write.parquet, label, number)
+        return self.spark.read.schema(rows.schema).parquet(version.path)
+
+    def commit(
+        self, write: Callable[[str], None], label: str, number: int | None = None
+    ) -> Version:
+        """Let ``write`` fill a new folder, and make that a version if it succeeds."""
         if not label.isidentifier():
             raise ValueError(f"a version's label must be one word, not {label!r}")
         if number is None:
             number = max((version.number for version in self.versions()), default=0) + 1
         name = f"{number:010d}-{label}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.folder}/{name}")
+        write(f"{self.folder}/{name}")
         (self._markers / name).touch()
-        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
+        return self._version(name)
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The current version, or the newest one with a given label."""
-        wanted = [version for version in self.versions() if label in (None, version.label)]
-        if not wanted:
-            raise FileNotFoundError(f"{self.folder} holds no complete {label or 'saved'} version")
-        return self.spark.read.parquet(wanted[-1].path)
+    def _version(self, name: str) -> Version:
+        number, label, _ = name.split("-")
+        return Version(int(number), label, f"{self.folder}/{name}")

@@ -15,7 +15,7 @@ from rollcall.operators.timeline import SLICE, Timeline
 from rollcall.plans.review import Review
 from rollcall.sources.scratch import materialize
 from rollcall.streaming.monitor import Monitor
-from rollcall.streaming.tables import around
+from rollcall.streaming.tables import narrowed
 
 
 class GroupAdditions(Monitor):
@@ -27,11 +27,12 @@ class GroupAdditions(Monitor):
         self.alerts = self._upsert_table(
             "alerts",
             "login string, group_name string, first_seen timestamp_ntz, last_seen timestamp_ntz",
-            "login", "group_name",
+            keys=["login", "group_name"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return prepare_updates(stream).where("NOT is_deleted").select("login", "member_of", "modified")
+        existing = prepare_updates(stream).where("NOT is_deleted")
+        return existing.select("login", "member_of", "modified")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         lists = batch.groupBy("login", "member_of").agg(
@@ -57,12 +58,13 @@ class OrphanLogons(Monitor):
         self.alerts = self._upsert_table(
             "alerts",
             "login string, logons bigint, first_logon timestamp_ntz, latest_logon timestamp_ntz",
-            "login",
+            keys=["login"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        recent = stream.where(F.col("last_logon") >= time_literal(self.policy.as_of))
-        return prepare_updates(recent.where("NOT is_deleted")).select("login", "email", "last_logon")
+        existing = prepare_updates(stream).where("NOT is_deleted")
+        recent = existing.where(F.col("last_logon") >= time_literal(self.policy.as_of))
+        return recent.select("login", "email", "last_logon")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         logons = without_owner(batch, self._owners, self._service_tokens).drop("email")
@@ -97,7 +99,7 @@ class DormantLogons(Monitor):
             """login string, period bigint, logon_at timestamp_ntz, is_export_only boolean,
             last_logon timestamp_ntz, previous_logon timestamp_ntz, idle_days bigint,
             is_alert boolean""",
-            "login", "period",
+            keys=["login", "period"],
         )
 
     def _as_periods(self, accounts: DataFrame, is_export_only: bool) -> DataFrame:
@@ -159,8 +161,9 @@ class BadPasswordBursts(Monitor):
         self._attempts = self._append_table("attempts", "login string, at timestamp_ntz")
         self.bursts = self._upsert_table(
             "bursts",
-            "login string, first_attempt timestamp_ntz, last_attempt timestamp_ntz, attempts bigint",
-            "login", "first_attempt",
+            """login string, first_attempt timestamp_ntz, last_attempt timestamp_ntz,
+            attempts bigint""",
+            keys=["login", "first_attempt"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -218,7 +221,7 @@ class AdminAfterDisable(Monitor):
             "alerts",
             """update_id bigint, admin_login string, owner_login string, logon_at timestamp_ntz,
             closed_at timestamp_ntz""",
-            "update_id",
+            keys=["update_id"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -241,8 +244,8 @@ class AdminAfterDisable(Monitor):
             F.col("login").alias("admin_login"),
         )
         new = self._events.append(batch_id, union_all([logons, closures]).distinct())
-        nearby = self._events.read().where(around(new, "at", self._within))
-        events = with_match(nearby, new, "owner_login").withColumns(
+        nearby = narrowed(self._events.read(), new, ["owner_login"], "at", self._within)
+        events = nearby.withColumns(
             {
                 SLICE: time_slot("at", timedelta(hours=1)),
                 "closure": F.when(F.isnull("update_id"), F.col("at")),

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import duration
 from rollcall.operators.history import latest_updates
 from rollcall.operators.prepare import prepare_updates
-from rollcall.operators.relational import union_all, with_match, without_match
+from rollcall.operators.relational import mark_matches, with_match
 from rollcall.plans.review import Review
 from rollcall.schemas import ACCOUNT_STATE, FEED_SCHEMA
 from rollcall.streaming.monitor import Monitor
-from rollcall.streaming.tables import around
+from rollcall.streaming.tables import narrowed
 
 
 class AccountState(Monitor):
@@ -25,7 +25,7 @@ class AccountState(Monitor):
 
     def __init__(self, review: Review, folder: str):
         super().__init__(review, folder)
-        self.accounts = self._upsert_table("accounts", FEED_SCHEMA, "login")
+        self.accounts = self._upsert_table("accounts", FEED_SCHEMA, keys=["login"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return prepare_updates(latest_updates(stream))
@@ -54,41 +54,45 @@ class DailyActivity(Monitor):
         flags = ", ".join(f"{flag} boolean" for flag in ("is_late", *self.EVENTS, "deletions"))
         counts = ", ".join(f"{count} bigint" for count in self.COUNTS)
         self._counted = self._append_table(
-            "counted", f"update_id bigint, day date, login string, {flags}"
+            "counted", f"update_id bigint, modified timestamp_ntz, day date, login string, {flags}"
         )
+        self._increments = self._append_table("increments", f"day date, {counts}")
         self.late_updates = self._append_table("late_updates", FEED_SCHEMA)
-        self.days = self._upsert_table("days", f"day date, {counts}", "day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_late = F.col("collected_at") > F.col("modified") + duration(self._late_after)
-        return stream.withColumn("is_late", is_late)
+        modified = F.col("modified")
+        return stream.withColumns(
+            {
+                "day": modified.cast("date"),
+                "is_late": F.col("collected_at") > modified + duration(self._late_after),
+                "deletions": F.col("is_deleted"),
+                **{event: modified.eqNullSafe(F.col(time)) for event, time in self.EVENTS.items()},
+            }
+        )
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        facts = batch.selectExpr(
-            "update_id",
-            "date(modified) AS day",
-            "login",
-            "is_late",
-            *(f"{time} <=> modified AS {event}" for event, time in self.EVENTS.items()),
-            "is_deleted AS deletions",
-        )
-        new = self._counted.append_new(batch_id, facts, ["update_id"], "day")
+        counted_before = self._counted.read(before=batch_id)
+        facts = batch.select(counted_before.columns)
+        new = self._counted.append_new(batch_id, facts, ["update_id"], "modified")
         late = with_match(batch.where("is_late").distinct(), new.where("is_late"), "update_id")
-        self.late_updates.append(batch_id, late)
-
-        timely = new.where("NOT is_late")
-        timely_before = self._counted.read(before=batch_id).where(around(new, "day")).where("NOT is_late")
-        first_seen = without_match(timely.select("day", "login"), timely_before, "day", "login")
-        increments = union_all(
-            [
-                timely.selectExpr(
-                    "day", "1 AS updates", *(f"int({it}) AS {it}" for it in (*self.EVENTS, "deletions"))
-                ),
-                first_seen.distinct().selectExpr("day", "1 AS logins"),
-                new.where("is_late").selectExpr("day", "1 AS late_updates"),
-            ]
-        ).fillna(0)
-        self.days.accumulate(batch_id, increments, **{count: F.sum(count) for count in self.COUNTS})
+
+        visit = ["day", "login"]
+        visits = narrowed(counted_before, new, visit, "modified", timedelta(days=1))
+        is_timely = ~F.col("is_late")
+        new_login = F.when(is_timely & ~F.col("was_seen"), F.col("login"))
+        events = [*self.EVENTS, "deletions"]
+        increments = (
+            mark_matches(new, *visit, was_seen=visits.where(is_timely))
+            .groupBy("day")
+            .agg(
+                F.count_if(is_timely).alias("updates"),
+                F.count_distinct(new_login).alias("logins"),
+                *(F.count_if(is_timely & F.col(event)).alias(event) for event in events),
+                F.count_if("is_late").alias("late_updates"),
+            )
+        )
+        self._append_together(batch_id, {self.late_updates: late, self._increments: increments})
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        totals = (F.sum(count).alias(count) for count in self.COUNTS)
+        return self._increments.read().groupBy("day").agg(*totals)

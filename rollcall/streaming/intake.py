@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rollcall.operators.relational import union_all, without_match
 from rollcall.plans.review import Review
 from rollcall.schemas import DELIVERY_SCHEMA, SHEETS
-from rollcall.session import concurrently
 from rollcall.sources.deliveries import (
     FILE_COLUMNS,
     accepted_records,
@@ -22,7 +21,7 @@ _FILE = "file_id bigint, file_path string, file_kind string, delivered_at timest
 class FileIntake(Monitor):
     """Lands each usable record once in the saved table of its kind, and quarantines the rest.
 
-    A file that an earlier batch has taken in is skipped; the same content under a new id is not.
+    A file that arrives again is skipped; the same content under a new id is not.
     """
 
     input_schema = DELIVERY_SCHEMA
@@ -47,16 +46,15 @@ class FileIntake(Monitor):
             for sheet in SHEETS
         }
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_deliveries(stream)
-
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        new = without_match(batch, self.files.read(before=batch_id), "file_id").persist()
-        writes = {self.files: file_verdicts(new), self.quarantine: quarantined(new)}
+        unseen = without_match(batch, self.files.read(before=batch_id), "file_id")
+        new = parse_deliveries(unseen.dropDuplicates(["file_id"])).persist()
+        writes = {self.quarantine: quarantined(new)}
         for sheet in SHEETS:
             writes[self.sheets[sheet.table]] = accepted_records(new, sheet, *FILE_COLUMNS)
         try:
-            concurrently(self.spark, lambda table: table.append(batch_id, writes[table]), list(writes))
+            self.files.append(batch_id, file_verdicts(new))
+            self._append_together(batch_id, writes)
         finally:
             new.unpersist()
 

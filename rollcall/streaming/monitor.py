@@ -1,6 +1,7 @@
 """What all monitors share: how they start, resume and replay stored history."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.functions.times import time_literal
 from rollcall.plans.review import Review
 from rollcall.schemas import FEED_SCHEMA
+from rollcall.session import concurrently
 from rollcall.sources.scratch import scratch_folder
+from rollcall.sources.storage import Location
 from rollcall.streaming.tables import AppendTable, UpsertTable
 
 
@@ -29,9 +32,9 @@ class Monitor(ABC):
         self.policy = review.policy
         self.folder = folder
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
+        return stream
 
     @abstractmethod
     def save(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,22 +57,28 @@ class Monitor(ABC):
 
     def read_inbox(self, inbox: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream in batches of bounded size."""
-        reader = self.spark.readStream.schema(self.input_schema)
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(self.input_schema).parquet(inbox, recursiveFileLookup=True)
 
     def replay(self, history: DataFrame, waves: int = 3) -> DataFrame:
         """Run over stored history as it arrived, in waves with a stop and a resume between them."""
-        inbox, arrival = scratch_folder(self.spark), F.col(self.arrival_time)
+        staged, inbox = (Location(self.spark, scratch_folder(self.spark)) for _ in range(2))
+        arrival = F.col(self.arrival_time)
         shares = [wave / waves for wave in range(1, waves + 1)]
-        wave_ends = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-        for end in sorted(set(wave_ends)):
-            history.where(arrival <= time_literal(end)).write.parquet(inbox, mode="append")
-            history = history.where(arrival > time_literal(end))
-            self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
+        wave_ends = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+        wave = sum(((arrival > time_literal(end)).cast("int") for end in wave_ends[:-1]), F.lit(0))
+        history.withColumn("wave", wave).write.partitionBy("wave").parquet(staged.path)
+        for name in staged.names():
+            if name.startswith("wave="):
+                (staged / name).move_to(inbox / name)
+                self.start(self.read_inbox(inbox.path), availableNow=True).awaitTermination()
         return self.result()
 
+    def _append_together(self, batch_id: int, rows: Mapping[AppendTable, DataFrame]) -> None:
+        concurrently(self.spark, lambda table: table.append(batch_id, rows[table]), list(rows))
+
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def _upsert_table(self, name: str, schema: str, *keys: str) -> UpsertTable:
+    def _upsert_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys)

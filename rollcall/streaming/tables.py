@@ -6,6 +6,7 @@ executors and can be read by any job. A batch writes only its own changes.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -14,16 +15,19 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import duration, time_literal
 from rollcall.operators.relational import last_per_key, with_match, without_match
+from rollcall.session import is_small
 from rollcall.sources.versions import Version, VersionedTable
 
+PACK_AFTER = 50
+
 _BATCH = "batch"
 _PACKED = "packed"
 
 
-class _BatchTable:
-    """One version per batch. Every ``pack_after`` batches are packed into one, to keep reads short."""
+class _BatchTable(ABC):
+    """One version per batch. To keep reads short, every ``pack_after`` are packed into one."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, pack_after: int = 50):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, pack_after: int = PACK_AFTER):
         self._spark = spark
         self._versions = VersionedTable(spark, folder)
         self._schema = schema
@@ -46,10 +50,13 @@ class _BatchTable:
         return packed, [version for version in earlier if version.number > covered]
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(version.path for version in versions))
+        paths = [version.path for version in versions]
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
+    @abstractmethod
     def _packed(self, before: int) -> DataFrame:
-        raise NotImplementedError
+        """The rows of a version that can stand in for the loose batches before a given one."""
 
 
 class AppendTable(_BatchTable):
@@ -59,13 +66,14 @@ class AppendTable(_BatchTable):
         """Add the rows, unless this batch has added its rows already. Returns the saved copy."""
         return self._write(batch_id, rows)
 
-    def append_new(self, batch_id: int, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    def append_new(
+        self, batch_id: int, rows: DataFrame, keys: Sequence[str], time: str
+    ) -> DataFrame:
         """Add and return the distinct rows whose key no earlier batch had.
 
         Rows with one key must have one ``time``, so only that stretch of the table is searched.
         """
-        earlier = self.read(before=batch_id).where(around(rows, time))
-        seen = with_match(earlier, rows, *keys)
+        seen = narrowed(self.read(before=batch_id), rows, keys, time)
         return self.append(batch_id, without_match(rows.distinct(), seen, *keys))
 
     def read(self, before: float = math.inf) -> DataFrame:
@@ -81,7 +89,12 @@ class UpsertTable(_BatchTable):
     """A table with one row per key: the one that the latest batch wrote."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], pack_after: int = 50
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        pack_after: int = PACK_AFTER,
     ):
         super().__init__(spark, folder, f"{schema}, _batch bigint, _removed boolean", pack_after)
         self.keys = keys
@@ -94,8 +107,8 @@ class UpsertTable(_BatchTable):
     def accumulate(self, batch_id: int, rows: DataFrame, **aggregates: Column) -> None:
         """Upsert each key of the rows with aggregates over those rows and the key's saved row."""
         saved = self.read(before=batch_id, among=rows.select(*self.keys))
-        merged = rows.unionByName(saved).groupBy(*self.keys)
-        self.upsert(batch_id, merged.agg(*(value.alias(name) for name, value in aggregates.items())))
+        merged = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self.upsert(batch_id, rows.unionByName(saved).groupBy(*self.keys).agg(*merged))
 
     def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a given batch, optionally only ``among`` some keys."""
@@ -103,20 +116,33 @@ class UpsertTable(_BatchTable):
 
     def _current(self, before: float, among: DataFrame | None = None) -> DataFrame:
         packed, loose = self._parts(before)
-        changes = self._load(packed[-1:] + loose)
+        versions = packed[-1:] + loose
+        changes = self._load(versions)
         if among is not None:
             changes = with_match(changes, among, *among.columns)
-        return last_per_key(changes, self.keys, ["_batch"]).where("NOT _removed")
+        if len(versions) > 1:
+            changes = last_per_key(changes, self.keys, ["_batch"])
+        return changes.where("NOT _removed")
 
     def _packed(self, before: int) -> DataFrame:
         return self._current(before)
 
 
-def around(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
-    """A filter for the stretch of time that the rows span, which lets Parquet skip the rest."""
+def narrowed(
+    history: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    margin: timedelta = timedelta(0),
+) -> DataFrame:
+    """At least the history that has the rows' keys and lies within a margin of their times.
+
+    The bounds in time let Parquet skip most of a long history. A short one is returned whole.
+    """
+    if is_small(history):
+        return history
     first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
-        return F.lit(False)
-    return F.col(time).between(
-        time_literal(first) - duration(margin), time_literal(last) + duration(margin)
-    )
+        return history.limit(0)
+    bounds = time_literal(first) - duration(margin), time_literal(last) + duration(margin)
+    return with_match(history.where(F.col(time).between(*bounds)), rows, *keys)

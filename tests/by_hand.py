@@ -32,7 +32,8 @@ def parse_file(file: dict) -> ParsedFile:
     header, data = [name.strip() for name in records[0]] if records else [], records[1:]
     missing = ",".join(sorted(set(sheet.required) - set(header)))
     if missing:
-        return ParsedFile(encoding, "missing_columns" if header else "empty", missing, [], len(data))
+        status = "missing_columns" if header else "empty"
+        return ParsedFile(encoding, status, missing, [], len(data))
     named = [dict(zip(header, record)) for record in data if len(record) <= len(header)]
     accepted = [dict(zip(sheet.columns, map(record.get, sheet.headers))) for record in named]
     return ParsedFile(encoding, "ok", None, accepted, len(data) - len(accepted))

@@ -32,6 +32,12 @@ LAYOUTS = {
     schemas.NESTING: "group_name string, member_of string",
     schemas.LABELS: "login string, account_kind string",
 }
+# Makes tiny tables take the paths of huge ones: no broadcast, and hot keys are split.
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+}
 
 
 def arrow_table(layout: str, rows: list[dict]) -> pa.Table:

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.queries import jobs, lookups
@@ -66,7 +67,9 @@ def test_reading_in_chunks_equals_reading_whole(spark, dirty_folder, tmp_path, c
     order = ["file_path", "record_number"]
     whole = csv_folders.parse_folder(spark, location).orderBy(order).collect()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        parsed = csv_folders.parse_folder(spark, location, large_file_bytes=0, chunk_lines=chunk_lines)
+        parsed = csv_folders.parse_folder(
+            spark, location, large_file_bytes=0, chunk_lines=chunk_lines
+        )
     assert parsed.orderBy(order).collect() == whole
     assert len({record.file_path for record in whole}) == len(files)
 
@@ -103,8 +106,9 @@ def test_the_quarantine_says_what_is_wrong(spark, tmp_path, options):
         "invoices/other.csv": b"sum\n",
     }
     parsed = csv_folders.parse_folder(spark, write_files(tmp_path, files), **options)
-    faults = quarantined(parsed).selectExpr(
-        "substring_index(file_path, '/', -1)", "record_number", "reason", "missing_headers", "record"
+    file_name = F.substring_index("file_path", "/", -1)
+    faults = quarantined(parsed).select(
+        file_name, "record_number", "reason", "missing_headers", "record"
     )
     assert set(bag(faults)) == {
         ("lång%20one.csv", 2, "too_many_fields", None, "a,b,c,d"),

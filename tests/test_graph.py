@@ -69,7 +69,7 @@ def links() -> list[tuple[str, str]]:
 def best_routes(links: list[tuple[str, str]], start: str) -> dict[str, list[str]]:
     routes, frontier = {}, [[start]]
     while frontier:
-        found = [route for route in sorted(frontier) if routes.setdefault(route[-1], route) is route]
+        found = [way for way in sorted(frontier) if routes.setdefault(way[-1], way) is way]
         frontier = [[*route, to] for route in found for source, to in links if source == route[-1]]
     return routes
 
@@ -101,6 +101,7 @@ def test_components_of_a_long_path_a_hub_and_loners(spark, links):
     cliques = [list(link) for link in (*links, *chain("path", 400, "end of path").items())]
     cliques += [["hub", f"name{i}", f"login{i}"] for i in range(300)] + [["alone"], []]
     table = frame(spark, "nodes string", [(",".join(clique),) for clique in cliques])
-    labels = graph.connected_components(table.selectExpr("array_remove(split(nodes, ','), '') nodes"))
-    members = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(row[1]) for row in members) == sorted(map(sorted, by_hand.components(cliques)))
+    arrays = table.selectExpr("array_remove(split(nodes, ','), '') AS nodes")
+    members = graph.connected_components(arrays).groupBy("component").agg(F.collect_list("node"))
+    found = [sorted(nodes) for _, nodes in members.collect()]
+    assert sorted(found) == sorted(map(sorted, by_hand.components(cliques)))

@@ -15,7 +15,15 @@ from rollcall.queries.common import EXAMPLE_POLICY as POLICY
 from rollcall.sources.versions import VersionedTable
 from tests import by_hand
 from tests.small_company import write_company
-from tests.support import bag, expected, files_below, plain_sql, report_records, write_tables
+from tests.support import (
+    bag,
+    expected,
+    files_below,
+    plain_sql,
+    read_table,
+    report_records,
+    write_tables,
+)
 
 REPORTS = stages.OPENING_REPORTS | stages.CLOSING_REPORTS
 POLICY_OPTIONS = ["--as-of", "2024-02-01", "--domain", "example.com"]
@@ -34,8 +42,8 @@ def stop_at(failing: str):
     return on_step
 
 
-def logins_in(report: Path) -> list[str]:
-    return sorted(record["login"] for record in report_records(report))
+def values_in(report: Path, column: str = "login") -> list[str]:
+    return sorted(record[column] for record in report_records(report))
 
 
 def test_a_review_that_is_stopped_twice_ends_like_any_other(spark, tables, dirty_folder, tmp_path):
@@ -86,7 +94,7 @@ def test_nothing_is_written_if_a_column_is_missing(spark, tables, dirty_folder,
 
 def test_a_cycle_from_files_equals_a_review_of_their_records(spark, dirty_folder, tmp_path):
     sheets = {sheet.table: by_hand.delivered(dirty_folder, sheet) for sheet in schemas.SHEETS}
-    tokens = by_hand.read_table(dirty_folder, schemas.TOKENS)
+    tokens = read_table(dirty_folder, schemas.TOKENS)
     as_tables = write_tables(tmp_path, **sheets, exclusion_tokens=tokens)
     assert bag(jobs.review_cycle_from_files(spark, dirty_folder)) == Counter(
         (
@@ -124,17 +132,17 @@ def test_both_stages_from_the_command_line_with_an_edited_worklist(spark, tmp_pa
 
     cli.main(["run-review", *options, *POLICY_OPTIONS])
     assert "orphan_accounts" in capsys.readouterr().out
-    assert logins_in(output / "reports/orphan_accounts") == ["ffox", "lleft"]
+    assert values_in(output / "reports/orphan_accounts") == ["ffox", "lleft"]
 
     (worklist,) = (output / "reports/review_worklist").glob("*.csv")
     edited = worklist.read_text().replace("flo@home.test,,", "flo@home.test,,ffox")
     (tmp_path / "edited.csv").write_text(edited)
     cli.main(["close-review", *options, *POLICY_OPTIONS, "--logon-days", "100"])
-    assert "ffox" in logins_in(output / "reports/role_sheet")
-    assert logins_in(output / "reports/stale_logons") == ["ddunn"]
+    assert "ffox" in values_in(output / "reports/role_sheet")
+    assert values_in(output / "reports/stale_logons") == ["ddunn"]
 
     cli.main(["new-names", *options])
-    assert [record["name"] for record in report_records(output / "new_names")] == ["cy cole", "hal hart"]
+    assert values_in(output / "new_names", "name") == ["cy cole", "hal hart"]
 
 
 def test_a_folder_of_files_from_the_command_line(spark, tmp_path):
@@ -148,7 +156,7 @@ def test_a_folder_of_files_from_the_command_line(spark, tmp_path):
 
     cli.main(["review-files", *options, "--tokens", tokens, *POLICY_OPTIONS])
     assert {path.name for path in (output / "reports").iterdir()} == set(REPORTS)
-    assert logins_in(output / "reports/stale_logons") == ["bbaker", "ddunn"]
+    assert values_in(output / "reports/stale_logons") == ["bbaker", "ddunn"]
     assert len(report_records(output / "quarantine")) == 2
 
     cli.main(["monitor", "file_intake", *options, *POLICY_OPTIONS])
@@ -159,4 +167,4 @@ def test_a_folder_of_files_from_the_command_line(spark, tmp_path):
 def test_any_query_from_the_command_line(spark, dirty_folder, tmp_path):
     options = ["--tables", dirty_folder, "--output", str(tmp_path), *POLICY_OPTIONS]
     cli.main(["query", "conflicting_groups", *options, "--forbid", "vpn", "ops"])
-    assert {record["group_b"] for record in report_records(tmp_path / "conflicting_groups")} == {"ops"}
+    assert set(values_in(tmp_path / "conflicting_groups", "group_b")) == {"ops"}

@@ -3,15 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.learning import account_kinds
-from rollcall.plans.models import train_account_kinds, train_owner_links
+from rollcall.plans.models import score_account_kinds, train_account_kinds, train_owner_links
 from rollcall.queries import models
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from tests.support import bag, expected, read_table, report_records, write_tables
@@ -83,13 +83,15 @@ def test_account_kinds_are_accurate_saved_and_blind_to_their_label(spark, sample
     reported = report_records(tmp_path / "account_kind_accuracy")
     assert sum(int(kind["agreeing"]) for kind in reported) == len(labelled) - wrong
 
-    saved = PipelineModel.load(f"{tmp_path}/account_kind_model")
-    rescored = bag(account_kinds.predict_account_kinds(saved, review.accounts))
-    assert {(row.login, *row[2:]) for row in rows if not row.label} <= set(rescored)
+    _, model = account_kinds.learn_account_kinds(review.accounts, review.tables[schemas.LABELS])
+    by_saved_model = bag(score_account_kinds(review, str(tmp_path)))
+    assert by_saved_model == bag(account_kinds.predict_account_kinds(model, review.accounts))
 
     subject = min(row for row in labelled if row.label == "employee")
-    verdicts = [row for row in read_table(sample_folder, schemas.LABELS) if row["login"] != subject.login]
-    verdicts.append({"login": subject.login, "account_kind": "service"})
+    verdicts = [
+        {**row, "account_kind": "service"} if row["login"] == subject.login else row
+        for row in read_table(sample_folder, schemas.LABELS)
+    ]
     relabelled = shuffled_copy(sample_folder, tmp_path / "tables", account_labels=verdicts)
     again = bag(models.account_kind_classifier(spark, relabelled))
     assert (subject.login, "service", *subject[2:]) in again
@@ -123,7 +125,7 @@ def test_suggested_access_beats_the_most_common_groups(spark, sample_folder):
     of_staff = Counter(group for name in held.keys() - newcomers for group in held[name])
     rows = sorted(models.new_hire_access_suggestions(spark, sample_folder).collect())
 
-    assert [row[:2] for row in rows] == [(n, rank) for n in sorted(newcomers) for rank in range(1, 11)]
+    assert [row[:2] for row in rows] == sorted(product(newcomers, range(1, 11)))
     assert rows == sorted(rows, key=lambda row: (row.name, -row.score))
     assert {row.group_name for row in rows} <= set(of_staff)
     most_common = {group for group, _ in of_staff.most_common(10)}

@@ -9,7 +9,7 @@ import pytest
 from rollcall.queries import sql
 from rollcall.queries.catalog import QUERIES
 from tests import by_hand
-from tests.support import bag, plain_sql
+from tests.support import NOTHING_IS_SMALL, bag, plain_sql
 
 WITH_SQL = [name for name in QUERIES if sql.has_statement(name)]
 BY_HAND = [name for name in QUERIES if hasattr(by_hand, name)]
@@ -24,16 +24,23 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark) -> Iterator[Callable[[str, str], pa.Table]]:
-    """Runs the selected tests' queries side by side, since small ones leave most cores idle."""
+def result_of(request, spark, dirty_folder) -> Iterator[Callable[[str, str], pa.Table]]:
+    """Runs the selected tests' queries side by side, since small ones leave most cores idle.
+
+    The dirty tables are treated as if they were huge, so that both kinds of plan are checked.
+    """
+    as_if_huge = spark.newSession()
+    for key, value in NOTHING_IS_SMALL.items():
+        as_if_huge.conf.set(key, value)
 
     def run(name: str, folder: str) -> pa.Table:
-        rows = QUERIES[name](spark, folder)
+        rows = QUERIES[name](as_if_huge if folder == dirty_folder else spark, folder)
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
         return rows.toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
     with ThreadPoolExecutor(max_workers=6) as pool:
         results: dict[tuple[str, str], Future] = {
             (case["name"], case["tables"]): pool.submit(

@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from rollcall.operators import reconcile, relational
 from rollcall.operators.tokens import TokenList
 from rollcall.session import configure
-from tests.support import bag, frame, settings
+from tests.support import NOTHING_IS_SMALL, bag, frame, settings
 
-NOTHING_IS_SMALL = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-}
 JOINS = {
     "left_semi": relational.with_match,
     "left_anti": relational.without_match,
@@ -55,9 +50,10 @@ def test_a_mailbox_with_a_third_of_the_accounts_is_split(spark, join):
 
 
 def test_one_row_per_key_is_chosen_by_the_order(spark):
-    rows = frame(spark, "v string, key string, n bigint", [("b", "x", 1), ("a", "x", 2), ("c", None, 0)])
-    assert set(bag(relational.first_per_key(rows, ["key"], ["n"]))) == {("b", "x", 1), ("c", None, 0)}
-    assert set(bag(relational.last_per_key(rows, ["key"], ["n"]))) == {("a", "x", 2), ("c", None, 0)}
+    first, last, keyless = ("b", "x", 1), ("a", "x", 2), ("c", None, 0)
+    rows = frame(spark, "value string, key string, n bigint", [last, first, keyless])
+    assert set(bag(relational.first_per_key(rows, ["key"], ["n"]))) == {first, keyless}
+    assert set(bag(relational.last_per_key(rows, ["key"], ["n"]))) == {last, keyless}
 
 
 @pytest.mark.parametrize("inline_limit", [1000, 2], ids=["inline", "joined"])

@@ -52,7 +52,8 @@ def tables(spark, tmp_path_factory) -> Tables:
 
 
 def shown(rows, columns: str) -> list[str]:
-    return sorted("/".join(map(str, row)) for row in bag(rows.select(columns.split("/"))).elements())
+    chosen = bag(rows.select(columns.split("/")))
+    return sorted("/".join(map(str, row)) for row in chosen.elements())
 
 
 @pytest.mark.parametrize(("table", "columns", "rows"), BY_HAND, ids=[case[0] for case in BY_HAND])
@@ -76,7 +77,7 @@ def test_the_policy_decides(tables, change, table, logins):
 
 @pytest.mark.parametrize(
     "change",
-    [{"domain": "@example.com"}, {"admin_marker": ""}, {"group_separator": ", "}, {"logon_days": 0}],
+    [{"domain": "@a.test"}, {"admin_marker": ""}, {"group_separator": ", "}, {"logon_days": 0}],
 )
 def test_a_senseless_policy_is_refused(change):
     with pytest.raises(ValueError, match=next(iter(change))):

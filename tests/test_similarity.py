@@ -1,4 +1,4 @@
-"""The similarity joins against a comparison of all pairs, and the estimates against exact counts."""
+"""The similarity joins against comparing all pairs, and the estimates against exact counts."""
 
 import random
 from collections import Counter
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import estimates, group_patterns, similarity
+from rollcall.operators.memberships import access_sets
 from rollcall.queries import patterns
 from tests.by_hand import edit_distance
 from tests.support import bag, frame, plain_sql
@@ -31,7 +32,8 @@ def test_close_texts_of_every_length_are_all_found(spark):
         frame(spark, "a string", [(text,) for text in [*left, None]]),
         frame(spark, "b string", [(text,) for text in right]),
     )
-    compared = ((a, b, edit_distance(a, b)) for a in left for b in right if abs(len(a) - len(b)) < 3)
+    alike_in_length = ((a, b) for a in left for b in right if abs(len(a) - len(b)) <= 2)
+    compared = ((a, b, edit_distance(a, b)) for a, b in alike_in_length)
     assert bag(pairs) == Counter({pair for pair in compared if pair[2] <= 2})
 
 
@@ -43,7 +45,8 @@ def sets() -> dict[str, frozenset[str]]:
         core = chance.sample(range(3 * size), size)
         for _ in range(9):
             kept = chance.sample(core, size - chance.randint(0, size // 5))
-            found.add(frozenset([*kept, *chance.sample(range(600), chance.randint(0, 1 + size // 9))]))
+            added = chance.sample(range(600), chance.randint(0, 1 + size // 9))
+            found.add(frozenset(kept + added))
     ordered = sorted(found, key=sorted)
     chance.shuffle(ordered)
     return {f"s{n}": frozenset(map(str, elements)) for n, elements in enumerate(ordered)}
@@ -66,16 +69,19 @@ def test_both_set_joins_find_exactly_the_similar_pairs(spark, sets, threshold, m
     pairs = similar_pairs(sets, threshold, min_size)
     assert any(similarity == float(threshold) for *_, similarity in pairs)
     assert bag(similarity.similar_small_sets(arrays, threshold, min_size)) == pairs
-    from_rows = similarity.similar_large_sets(members, threshold, min_size)
-    assert bag(from_rows.drop("size_a", "size_b")) == pairs
+    per_element = members.groupBy("element").agg(F.collect_set("id").alias("ids"))
+    from_elements = similarity.similar_large_sets(per_element, threshold, min_size)
+    assert bag(from_elements.drop("size_a", "size_b")) == pairs
 
 
 def test_bundles_of_one_long_shared_list_stop_at_four_groups(spark):
     groups = [f"g{number:02}" for number in range(30)]
     rows = [(f"u{login}", group) for login in range(5) for group in groups] + [("other", "rare")]
-    bundles = group_patterns.group_bundles(frame(spark, "login string, group_name string", rows))
-    assert bag(bundles) == Counter(
-        (",".join(bundle), size, 5, 5 / 6) for size in (2, 3, 4) for bundle in combinations(groups, size)
+    sets = access_sets(frame(spark, "login string, member_of string", rows))
+    assert bag(group_patterns.group_bundles(sets)) == Counter(
+        (",".join(bundle), size, 5, 5 / 6)
+        for size in (2, 3, 4)
+        for bundle in combinations(groups, size)
     )
 
 
@@ -93,7 +99,9 @@ def test_estimated_group_sizes_are_close(request, spark, tables):
 
 
 def test_estimates_of_large_groups_ignore_order_and_repeats(spark):
-    members = spark.range(200_000).selectExpr("string(id) login", "string(int(log2(id + 1))) group_name")
+    members = spark.range(200_000).selectExpr(
+        "string(id) AS login", "string(int(log2(id + 1))) AS group_name"
+    )
     estimated = bag(estimates.approx_group_sizes(members.coalesce(1)))
     assert bag(estimates.approx_group_sizes(members.union(members).repartition(5))) == estimated
     assert dict(estimated.keys())["16"] == pytest.approx(2**16, rel=0.03)

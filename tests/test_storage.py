@@ -49,6 +49,14 @@ def test_a_report_name_cannot_point_elsewhere(spark, tmp_path, name):
         write_report(spark.range(1), str(tmp_path), name)
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "accounts").mkdir()
+    (tmp_path / "accounts/export.csv").write_text("keep")
+    with pytest.raises(FileExistsError, match="export.csv"):
+        write_report(spark.range(1), str(tmp_path), "accounts")
+    assert (tmp_path / "accounts/export.csv").exists()
+
+
 def test_a_failed_save_leaves_the_earlier_version_current(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -16,13 +16,14 @@ from rollcall.streaming.catalog import MONITORS
 from rollcall.streaming.monitor import Monitor
 from rollcall.streaming.tables import AppendTable, UpsertTable
 from tests import by_hand
-from tests.support import arrow_table, bag, expected, frame, read_table
+from tests.support import NOTHING_IS_SMALL, arrow_table, bag, expected, frame, read_table, settings
 
 
 @pytest.fixture
 def monitor_of(spark, dirty_folder, tmp_path):
     review = open_review(spark, dirty_folder, EXAMPLE_POLICY)
-    return lambda name: MONITORS[name](review, str(tmp_path))
+    with settings(spark, NOTHING_IS_SMALL):
+        yield lambda name: MONITORS[name](review, str(tmp_path))
 
 
 def deliver(monitor: Monitor, rows: list[dict]) -> None:
@@ -97,8 +98,8 @@ def test_a_late_attempt_joins_two_bursts(monitor_of):
 
 def test_a_late_closure_raises_an_alert_for_an_earlier_logon(monitor_of):
     monitor, closed = monitor_of("admin_after_disable"), datetime(2024, 3, 5)
-    last_moment = closed + timedelta(weeks=1)
-    logons = [closed - timedelta(seconds=1), closed, last_moment, last_moment + timedelta(seconds=1)]
+    second, last_moment = timedelta(seconds=1), closed + timedelta(weeks=1)
+    logons = [closed - second, closed, last_moment, last_moment + second]
     deliver(monitor, [update(n, "a-ann", last_logon=time) for n, time in enumerate(logons)])
     deliver(monitor, [update(9, "ann", modified=closed, enabled=False)])
     assert set(bag(monitor.result().select("update_id", "closed_at"))) == {(1, closed), (2, closed)}
