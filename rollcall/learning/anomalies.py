@@ -7,10 +7,11 @@ from rollcall.functions.groups import group_names
 from rollcall.functions.text import folded, names_where
 from rollcall.learning.training import SCORE_DIGITS
 from rollcall.operators.credentials import credential_rules
-from rollcall.operators.relational import last_per_key, look_up
+from rollcall.operators.relational import last_per_key, look_up, not_null
 from rollcall.operators.summaries import NONE
 from rollcall.operators.timeline import with_rank
 from rollcall.policy import Policy
+from rollcall.session import spread
 from rollcall.sources.scratch import materialize, materialize_and_measure
 
 FACETS = ("group", "credential", "activity")
@@ -75,9 +76,9 @@ def _surprises(traits: DataFrame, profiles: DataFrame, logins: int) -> DataFrame
 
 
 def _profiles(accounts: DataFrame, hr: DataFrame, updates: DataFrame, policy: Policy) -> DataFrame:
-    """Each login's job, from HR where name and email agree, and an array of traits per facet."""
+    """Each login's job and an array of traits per facet. Admin accounts are each other's peers."""
     rules = {**credential_rules(policy, policy.as_of), "disabled": ~F.col("enabled")}
-    rows = accounts.where(F.isnotnull("login")).select(
+    rows = spread(not_null(accounts, "login")).select(
         "login",
         "modified",
         "name",
@@ -86,15 +87,16 @@ def _profiles(accounts: DataFrame, hr: DataFrame, updates: DataFrame, policy: Po
         group_names(F.coalesce("member_of", F.lit("")), policy.group_separator).alias("groups"),
         F.array_compact(names_where(rules)).alias("credential"),
     )
-    hr_titles = hr.groupBy("name", "email").agg(F.min(folded("title")).alias("hr_title"))
+    hr_titles = hr.groupBy("name").agg(F.min(folded("title")).alias("hr_title"))
     activity = _activity(updates)
     newest = look_up(last_per_key(rows, ["login"], ["modified"]), activity, "login")
 
     held = F.transform("groups", lambda group: F.concat(F.lit("holds "), group))
     levels = [_level(F.col(count), count) for count in activity.columns if count != "login"]
-    return look_up(newest, hr_titles, "name", "email").select(
+    as_admin = F.when(F.col("login").rlike(policy.admin_marker), "(admin)")
+    return look_up(newest, hr_titles, "name").select(
         "login",
-        F.coalesce("hr_title", folded("title"), F.lit(NONE)).alias("job"),
+        F.coalesce(as_admin, "hr_title", folded("title"), F.lit(NONE)).alias("job"),
         F.array_append(held, _level(F.size("groups"), "groups")).alias("group"),
         "credential",
         F.array(*levels).alias("activity"),

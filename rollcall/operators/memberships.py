@@ -27,16 +27,18 @@ def pooled_memberships(rows: DataFrame, *keys: str, separator: str = ",") -> Dat
     )
 
 
-def access_sets(accounts: DataFrame, separator: str = ",") -> DataFrame:
+def access_sets(accounts: DataFrame, *owner: str, separator: str = ",") -> DataFrame:
     """Each login that holds any group, with the sorted array ``groups`` over all its rows.
 
-    However many rows a login has, its array is never longer than the directory's list of groups.
+    Rows that differ in the ``owner`` columns are kept apart. However many rows a login has, its
+    array is never longer than the directory's list of groups.
     """
-    only_lists, other_lists = _by_number_of_lists(accounts, ("login",))
-    pooled = memberships(other_lists, "login", separator=separator).groupBy("login")
+    keys = (*owner, "login")
+    only_lists, other_lists = _by_number_of_lists(accounts, keys)
+    pooled = memberships(other_lists, *keys, separator=separator).groupBy(*keys)
     return (
         only_lists.where(has_groups("member_of", separator))
-        .select("login", group_names("member_of", separator).alias("groups"))
+        .select(*keys, group_names("member_of", separator).alias("groups"))
         .union(pooled.agg(F.collect_set("group_name")))
         .withColumn("groups", F.sort_array("groups"))
     )

@@ -32,7 +32,7 @@ def conform(
 
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with no null in the given columns, or in any. Unlike ``dropna``, it is optimised."""
+    """The rows with no null in the given columns, or in any, as a filter that reaches the scan."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns or rows.columns))
 
 
@@ -72,20 +72,16 @@ def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return key_rows if is_small(key_rows) else key_rows.distinct()
 
 
-def occurrences(*keys: str, **tables: DataFrame) -> DataFrame:
-    """Each key of any of the tables, with a flag per table that says whether it occurs there."""
+def mark_matches(rows: DataFrame, *keys: str, **tables: DataFrame) -> DataFrame:
+    """All rows, with a flag per table that says whether their key occurs there, in one join."""
     tagged = union_all(
         table.selectExpr(*keys, f"{number} AS _table")
         for number, table in enumerate(tables.values())
     )
-    return tagged.groupBy(*keys).agg(
+    flags = tagged.groupBy(*keys).agg(
         *(F.expr(f"bool_or(_table = {number}) AS {flag}") for number, flag in enumerate(tables))
     )
-
-
-def mark_matches(rows: DataFrame, *keys: str, **tables: DataFrame) -> DataFrame:
-    """All rows, with a flag per table that says whether their key occurs there, in one join."""
-    return look_up(rows, occurrences(*keys, **tables), *keys).fillna(False, list(tables))
+    return look_up(rows, flags, *keys).fillna(False, list(tables))
 
 
 def fan_out(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:

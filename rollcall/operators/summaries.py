@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
-from rollcall.operators.memberships import gained_groups, pooled_memberships
+from rollcall.operators.memberships import access_sets, gained_groups
 from rollcall.operators.relational import look_up, mark_matches, not_null, union_all
 from rollcall.sources.scratch import materialize, materialize_and_measure
 
@@ -72,14 +72,26 @@ def department_scorecard(hr: DataFrame, **measures: DataFrame) -> DataFrame:
 def certification_lines(
     master: DataFrame, supervisors: DataFrame, baseline: DataFrame, separator: str = ","
 ) -> DataFrame:
-    """What each supervisor must confirm: their people's logins and groups, new access marked."""
+    """What each supervisor must confirm: their people's logins and groups, new access marked.
+
+    The lines come in order of supervisor and person, so a very large team spans many tasks. It is
+    the accounts that are sorted, before they become about ten lines each.
+    """
     accounts = look_up(master, supervisors.fillna(NONE, "supervisor"), "name", how="inner")
     accounts = materialize(mark_matches(accounts.drop("email", "title"), "name", is_known=baseline))
-    holder = ("supervisor", "name", "login", "is_known")
-    lines = pooled_memberships(accounts, *holder, separator=separator)
-    gained = gained_groups(accounts, baseline, "name", separator)
-    return mark_matches(lines, "name", "group_name", is_gained=gained).selectExpr(
-        "supervisor", "name", "login", "group_name", "is_gained OR NOT is_known AS is_new"
+    held = access_sets(accounts, "supervisor", "name", "is_known", separator=separator)
+    gained = (
+        gained_groups(accounts, baseline, "name", separator)
+        .groupBy("name", "login")
+        .agg(F.collect_set("group_name").alias("gained"))
+    )
+    is_gained = F.array_contains("gained", F.col("group_name")).eqNullSafe(True)
+    return (
+        look_up(held, gained, "name", "login")
+        .orderBy("supervisor", "name", "login")
+        .withColumn("group_name", F.explode_outer("groups"))
+        .withColumn("is_new", is_gained | ~F.col("is_known"))
+        .select("supervisor", "name", "login", "group_name", "is_new")
     )
 
 

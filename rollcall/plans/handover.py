@@ -31,17 +31,13 @@ def save_next_baseline(review: Review, folder: str) -> DataFrame:
 
 
 def save_packets(review: Review, folder: str) -> DataFrame:
-    """Save all certification lines as a new version, each supervisor's together.
-
-    They are sorted by person too, so a supervisor with very many people spans several files.
-    """
+    """Save all certification lines as a new version, each supervisor's together."""
     review.ignore_repeats()
     review.reviewed = review.reviewed.distinct()
     lines = certification_lines(
         review.upsert_master, review.supervisors, review.baseline, review.policy.group_separator
     )
-    in_order = lines.orderBy("supervisor", "name", "login", "group_name")
-    return VersionedTable(review.tables.spark, folder).save(in_order, "lines")
+    return VersionedTable(review.tables.spark, folder).save(lines, "lines")
 
 
 def update_account_table(review: Review, folder: str) -> DataFrame:

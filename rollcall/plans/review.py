@@ -47,7 +47,7 @@ class Review:
 
     def ignore_repeats(self) -> "Review":
         """Drop repeated people before they multiply in joins, for results that count no rows."""
-        self.roster = self.roster.distinct()
+        self.roster = materialize(self.roster.distinct())
         return self
 
     def continue_from(self, saved_master: DataFrame) -> None:
@@ -105,7 +105,7 @@ class Review:
 
     @cached_property
     def access_sets(self) -> DataFrame:
-        return access_sets(self.accounts, self.policy.group_separator)
+        return access_sets(self.accounts, separator=self.policy.group_separator)
 
     @cached_property
     def nesting_links(self) -> DataFrame:

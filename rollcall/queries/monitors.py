@@ -1,5 +1,8 @@
 """What each monitor reports after a replay of the stored feed or deliveries as a stream."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans.review import Review
@@ -15,7 +18,9 @@ def stream_account_state(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """The current accounts, despite late and repeated changes."""
-    return _replay(directory.AccountState, open_review(spark, folder, policy))
+    cores = spark.sparkContext.defaultParallelism
+    monitor = partial(directory.AccountState, state_partitions=cores)
+    return _replay(monitor, open_review(spark, folder, policy))
 
 
 def stream_daily_activity(
@@ -67,5 +72,7 @@ def stream_file_intake(
     return _replay(intake.FileIntake, open_review(spark, folder, policy), DELIVERIES)
 
 
-def _replay(monitor: type[Monitor], review: Review, table: str = FEED) -> DataFrame:
+def _replay(
+    monitor: Callable[[Review, str], Monitor], review: Review, table: str = FEED
+) -> DataFrame:
     return monitor(review, scratch_folder(review.tables.spark)).replay(review.tables[table])

@@ -1,7 +1,8 @@
-"""The Spark settings that the jobs are written for."""
+"""The Spark settings that the jobs are written for, and how they keep all cores busy."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache, wraps
 from typing import TypeVar
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -42,17 +44,31 @@ def is_small(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before costly work. A large one is spread already."""
-    if rows.isStreaming or not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows
 
 
 def spread_for_growth(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step that multiplies them, which Spark cannot foresee."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores if is_small(rows) else max(cores, shuffle_partitions))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shuffle_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return rows.repartition(max(cores, min(shuffle_partitions, 4 * cores)))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:

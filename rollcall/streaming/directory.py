@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.times import duration
 from rollcall.operators.history import latest_updates
@@ -11,6 +12,7 @@ from rollcall.operators.prepare import prepare_updates
 from rollcall.operators.relational import mark_matches, with_match
 from rollcall.plans.review import Review
 from rollcall.schemas import ACCOUNT_STATE, FEED_SCHEMA
+from rollcall.session import SHUFFLE_PARTITIONS, settings
 from rollcall.streaming.monitor import Monitor
 from rollcall.streaming.tables import narrowed
 
@@ -20,13 +22,19 @@ class AccountState(Monitor):
 
     Spark's state store holds each login's newest update, deletions included, so a late update can
     neither overwrite a newer one nor revive a deleted login. That is one entry per login, and a
-    busy login is reduced to one row per task before the shuffle.
+    busy login is reduced to one row per task before the shuffle. The number of
+    ``state_partitions`` is fixed at the first start, by default to that of a shuffle.
     """
 
-    def __init__(self, review: Review, folder: str):
+    def __init__(self, review: Review, folder: str, state_partitions: int | None = None):
         super().__init__(review, folder)
+        self._state_partitions = state_partitions or self.spark.conf.get(SHUFFLE_PARTITIONS)
         self.accounts = self._upsert_table("accounts", FEED_SCHEMA, keys=["login"])
 
+    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        with settings(stream.sparkSession, {SHUFFLE_PARTITIONS: str(self._state_partitions)}):
+            return super().start(stream, **trigger)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return prepare_updates(latest_updates(stream))
 

@@ -48,7 +48,8 @@ class FileIntake(Monitor):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         unseen = without_match(batch, self.files.read(before=batch_id), "file_id")
-        new = parse_deliveries(unseen.dropDuplicates(["file_id"])).persist()
+        per_core = unseen.repartition(self.spark.sparkContext.defaultParallelism, "file_id")
+        new = parse_deliveries(per_core.dropDuplicates(["file_id"])).persist()
         writes = {self.quarantine: quarantined(new)}
         for sheet in SHEETS:
             writes[self.sheets[sheet.table]] = accepted_records(new, sheet, *FILE_COLUMNS)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.queries import jobs, lookups
+from rollcall.session import settings
 from rollcall.sources import csv_folders
 from rollcall.sources.deliveries import accepted_records, quarantined
 from tests import by_hand
-from tests.support import bag, expected, read_table, settings, write_tables
+from tests.support import bag, expected, read_table, write_tables
 
 HEADER = b"TITLE,NAME,EMAIL\n"
 IN_CHUNKS = {"large_file_bytes": 0, "chunk_lines": 1}

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import reconcile, relational
 from rollcall.operators.tokens import TokenList
-from rollcall.session import configure
-from tests.support import NOTHING_IS_SMALL, bag, frame, settings
+from rollcall.session import configure, settings
+from tests.support import NOTHING_IS_SMALL, bag, frame
 
 JOINS = {
     "left_semi": relational.with_match,

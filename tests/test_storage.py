@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from rollcall.session import settings
 from rollcall.sources.reports import read_report, write_report
 from rollcall.sources.scratch import materialize, shared_folder
 from rollcall.sources.versions import VersionedTable
-from tests.support import bag, frame, report_records, settings
+from tests.support import bag, frame, report_records
 
 AWKWARD = [" a ", "#x", "a\r\nb", "a\rb", "\n", "a\\", '"', '"a"', "a,b", "é’", "name", None]
 

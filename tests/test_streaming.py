@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
+from rollcall.session import settings
 from rollcall.streaming.catalog import MONITORS
 from rollcall.streaming.monitor import Monitor
 from rollcall.streaming.tables import AppendTable, UpsertTable
 from tests import by_hand
-from tests.support import NOTHING_IS_SMALL, arrow_table, bag, expected, frame, read_table, settings
+from tests.support import NOTHING_IS_SMALL, arrow_table, bag, expected, frame, read_table
 
 
 @pytest.fixture

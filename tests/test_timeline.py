@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rollcall.operators import history
 from rollcall.operators.timeline import SLICE, per_key_in_order, with_rank
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
-from tests.support import bag, expected, settings
+from rollcall.session import settings
+from tests.support import bag, expected
 
 MANY_SLICES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
