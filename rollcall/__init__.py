@@ -2,6 +2,7 @@
 
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
+from rollcall.schemas import InputError
 from rollcall.sources.tables import Tables
 
-__all__ = ["Policy", "Review", "Tables"]
+__all__ = ["InputError", "Policy", "Review", "Tables"]

@@ -8,13 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
-from rollcall.operators import changes, prepare
-from rollcall.plans import cycles, handover, models, stages
+from rollcall.plans import cycles, handover, intake, models, stages
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.queries.catalog import QUERIES
-from rollcall.sources.csv_folders import parse_folder, stream_folder
-from rollcall.sources.deliveries import file_verdicts
+from rollcall.sources.csv_folders import stream_folder
 from rollcall.sources.reports import write_report
 from rollcall.sources.tables import Tables
 from rollcall.streaming.catalog import MONITORS
@@ -39,6 +37,12 @@ REVIEW_JOBS = {
     "score-account-kinds": models.score_account_kinds,
     "train-owner-links": models.train_owner_links,
 }
+# Jobs that take a folder of CSV files, each with the report that it writes.
+FILE_JOBS = {
+    "check-files": (intake.check_files, "file_verdicts"),
+    "load-rosters": (intake.load_rosters, "roster_records"),
+    "load-accounts": (intake.load_accounts, "account_records"),
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -49,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rollcall").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"rollcall {args.command}").getOrCreate()
-    args.run(spark, args)
+    try:
+        args.run(spark, args)
+    except schemas.InputError as error:
+        raise SystemExit(f"rollcall: {error}") from error
 
 
 def _run_review(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,21 +77,17 @@ def _resume_review(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _review_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Both stages from a folder of CSV deliveries, with bad files and records set aside."""
-    _print_counts(cycles.review_folder(spark, args.files, args.tokens, args.output, _policy(args)))
+    _print_counts(cycles.review_files(spark, args.files, args.tokens, args.output, _policy(args)))
 
 
-def _check_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Report each delivered CSV file's encoding, header faults and usable records."""
-    parsed = cycles.take_in(parse_folder(spark, args.files), args.output)
-    write_report(file_verdicts(parsed), args.output, "file_verdicts", order_by="file_path")
+def _file_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    job, report = FILE_JOBS[args.command]
+    write_report(job(spark, args.files, args.output), args.output, report)
 
 
 def _new_names(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report everyone on the roster whose name is not in the previous role sheet."""
-    tables = _tables(spark, args)
-    hr = prepare.prepare_hr(tables[schemas.ROSTER.table])
-    baseline = prepare.prepare_baseline(tables[schemas.BASELINE.table])
-    write_report(changes.new_names(hr, baseline), args.output, "new_names", order_by="name")
+    stages.check_names(_tables(spark, args), args.output)
 
 
 def _review_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     from_files = command("review-files", _review_files, policy)
     from_files.add_argument("--files", required=True, help=files_help)
     from_files.add_argument("--tokens", required=True, help=f"location of {schemas.TOKENS}")
-    command("check-files", _check_files).add_argument("--files", required=True, help=files_help)
+    for name, (job, _) in FILE_JOBS.items():
+        file_job = command(name, _file_job, doc=job.__doc__)
+        file_job.add_argument("--files", required=True, help="folder of CSV files")
 
     query = command("query", _query, policy)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")

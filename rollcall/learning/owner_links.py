@@ -39,11 +39,11 @@ def suggest_owners(
         .groupBy("name", "login")
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("traits")))).alias("traits"))
     )
-    judged = mark_matches(
-        mark_matches(candidates, "name", is_judged=resolved), "name", "login", is_owner=resolved
+    corrected = mark_matches(
+        mark_matches(candidates, "name", is_corrected=resolved), "name", "login", is_owner=resolved
     )
-    target = F.when(F.col("is_judged"), F.col("is_owner").cast("int"))
-    fit = cross_fit(judged.withColumn("target", target), "name", 2, seed)
+    target = F.when(F.col("is_corrected"), F.col("is_owner").cast("int"))
+    fit = cross_fit(corrected.withColumn("target", target), "name", 2, seed)
     scored = fit.scored.select(
         "name",
         "login",
@@ -56,9 +56,9 @@ def suggest_owners(
 
 def hit_rate(suggestions: DataFrame, resolved: DataFrame) -> DataFrame:
     """The share of corrected names whose held-out suggestion is a login entered for them."""
-    judged = with_match(suggestions, resolved, "name")
+    corrected = with_match(suggestions, resolved, "name")
     return (
-        mark_matches(judged, "name", "login", is_hit=resolved)
+        mark_matches(corrected, "name", "login", is_hit=resolved)
         .agg(F.count("*").alias("names"), F.count_if("is_hit").alias("hits"))
         .withColumn("hit_rate", F.try_divide("hits", "names"))
     )

@@ -12,13 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.schemas import InputError
 from rollcall.session import is_small
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that the review cannot do without."""
-
-
 def conform(
     rows: DataFrame, table: str, required: Iterable[str], optional: Iterable[str] = ()
 ) -> DataFrame:
@@ -26,7 +23,7 @@ def conform(
     required, given = list(required), set(rows.columns)
     missing = [column for column in required if column not in given]
     if missing:
-        raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
+        raise InputError(f"{table} lacks required columns: {', '.join(missing)}")
     sources = {name: name if name in given else "null" for name in (*required, *optional)}
     return rows.selectExpr([f"string({source}) AS {name}" for name, source in sources.items()])
 

@@ -5,40 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall import schemas
+from rollcall.plans.intake import Files, load_sheets
 from rollcall.plans.progress import Progress
 from rollcall.plans.stages import close_review, run_review
 from rollcall.policy import Policy
-from rollcall.sources.csv_folders import parse_folder
-from rollcall.sources.deliveries import accepted_records, quarantined
-from rollcall.sources.reports import write_report
-from rollcall.sources.scratch import materialize
+from rollcall.schemas import TOKENS, InputError
 from rollcall.sources.storage import Location
 from rollcall.sources.tables import Tables
 
 
-def take_in(parsed: DataFrame, output: str) -> DataFrame:
-    """Compute parsed deliveries once, and report what was refused and why as ``quarantine``."""
-    parsed = materialize(parsed)
-    write_report(quarantined(parsed), output, "quarantine")
-    return parsed
-
-
-def review_folder(
-    spark: SparkSession, csv_folder: str, tokens: str | DataFrame, output: str, policy: Policy
+def review_files(
+    spark: SparkSession, files: Files, tokens: DataFrame | str, output: str, policy: Policy
 ) -> dict[str, DataFrame]:
-    """``review_deliveries`` for a folder with one subfolder of CSV files per kind."""
-    return review_deliveries(parse_folder(spark, csv_folder), tokens, output, policy)
-
+    """Both stages on the usable records of delivered files. Returns the sixteen reports.
 
-def review_deliveries(
-    parsed: DataFrame, tokens: str | DataFrame, output: str, policy: Policy
-) -> dict[str, DataFrame]:
-    """Both stages on the usable records of parsed deliveries. Returns the sixteen reports."""
-    parsed = take_in(parsed, output)
-    sheets = {sheet.table: accepted_records(parsed, sheet) for sheet in schemas.SHEETS}
-    tables = Tables(parsed.sparkSession, **sheets, **{schemas.TOKENS: tokens})
-    return _both_stages(tables, output, policy, Progress(tables.spark))
+    ``files`` is a table of deliveries, or a folder with one subfolder of CSV files per kind.
+    """
+    tables = Tables(spark, **load_sheets(spark, files, output), **{TOKENS: tokens})
+    return _both_stages(tables, output, policy, Progress(spark))
 
 
 def resume_review(
@@ -52,7 +36,7 @@ def resume_review(
     started_under = Location(tables.spark, f"{output}/_policy")
     digest = hashlib.sha256(repr(policy).encode()).hexdigest()
     if started_under.names() not in ([], [digest]):
-        raise ValueError(f"{output} holds a review that was started under another policy")
+        raise InputError(f"{output} holds a review that was started under another policy")
     (started_under / digest).touch()
     progress = Progress(tables.spark, f"{output}/_progress", on_step)
     return _both_stages(tables, output, policy, progress)

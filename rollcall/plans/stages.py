@@ -9,10 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.changes import new_names
+from rollcall.operators.prepare import prepare_baseline, prepare_hr
 from rollcall.operators.relational import union_all
 from rollcall.plans.progress import Progress
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
+from rollcall.schemas import BASELINE, ROSTER
 from rollcall.sources.reports import ordered_by, read_report, write_report
 from rollcall.sources.tables import Tables
 from rollcall.sources.versions import VersionedTable
@@ -87,6 +90,12 @@ def close_review(
     return _write_reports(review, CLOSING_REPORTS, output, progress)
 
 
+def check_names(tables: Tables, output: str) -> None:
+    """A quick check before a review: report the roster's names that are not in the baseline."""
+    hr, baseline = prepare_hr(tables[ROSTER.table]), prepare_baseline(tables[BASELINE.table])
+    write_report(new_names(hr, baseline), output, "new_names", order_by="name")
+
+
 def _write_reports(
     review: Review, orders: Mapping[str, str | None], output: str, progress: Progress
 ) -> dict[str, DataFrame]:

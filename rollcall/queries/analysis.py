@@ -15,13 +15,16 @@ from rollcall.operators import (
 from rollcall.plans import handover, overviews
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
+from rollcall.schemas import SHEETS
 from rollcall.sources.scratch import scratch_folder
 from rollcall.sources.tables import Tables
 
 
 def input_profile(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """Missing, padded, unreadable and distinct values in every column of the five sheets."""
-    return quality.input_profile(Tables.in_folder(spark, folder), policy.time_forms)
+    tables = Tables.in_folder(spark, folder)
+    raw = {sheet.table: tables[sheet.table] for sheet in SHEETS}
+    return quality.input_profile(raw, policy.time_forms)
 
 
 def email_coverage(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:

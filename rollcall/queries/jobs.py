@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.text import value_or_null
-from rollcall.operators import corrections, prepare
+from rollcall.operators import corrections
 from rollcall.operators.relational import conform, union_all
-from rollcall.plans import cycles, handover, stages
+from rollcall.plans import cycles, handover, intake, stages
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
-from rollcall.sources.deliveries import accepted_records, file_verdicts, parse_deliveries
 from rollcall.sources.scratch import scratch_folder
 from rollcall.sources.tables import Tables
 from rollcall.sources.versions import VersionedTable
@@ -68,8 +66,8 @@ def review_cycle_from_files(
 ) -> DataFrame:
     """Both stages from raw CSV files, with the person and account behind every reported record."""
     tables = Tables.in_folder(spark, folder)
-    parsed, tokens = parse_deliveries(tables[schemas.DELIVERIES]), tables[schemas.TOKENS]
-    reports = cycles.review_deliveries(parsed, tokens, scratch_folder(spark), policy)
+    files, tokens = tables[schemas.DELIVERIES], tables[schemas.TOKENS]
+    reports = cycles.review_files(spark, files, tokens, scratch_folder(spark), policy)
     return union_all(_subjects(name, records) for name, records in reports.items())
 
 
@@ -89,8 +87,8 @@ def validate_export_files(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """Each delivered file's encoding, header faults and numbers of usable and rejected records."""
-    parsed = parse_deliveries(Tables.in_folder(spark, folder)[schemas.DELIVERIES])
-    verdicts = file_verdicts(cycles.take_in(parsed.drop("values"), scratch_folder(spark)))
+    files = Tables.in_folder(spark, folder)[schemas.DELIVERIES]
+    verdicts = intake.check_files(spark, files, scratch_folder(spark))
     return verdicts.drop("file_path", "file_kind", "delivered_at")
 
 
@@ -98,16 +96,16 @@ def read_roster_files(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """The records of all delivered roster files as text, whatever their encoding and layout."""
-    records = _delivered_records(spark, folder, schemas.ROSTER)
-    return records.withColumns({name: value_or_null(name) for name in schemas.ROSTER.columns})
+    files = Tables.in_folder(spark, folder)[schemas.DELIVERIES]
+    return intake.load_rosters(spark, files, scratch_folder(spark))
 
 
 def read_directory_files(
     spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
 ) -> DataFrame:
     """The records of all delivered directory exports as typed accounts."""
-    records = _delivered_records(spark, folder, schemas.DIRECTORY)
-    return prepare.prepare_accounts(records, policy.time_forms, keep=["file_path"])
+    files = Tables.in_folder(spark, folder)[schemas.DELIVERIES]
+    return intake.load_accounts(spark, files, scratch_folder(spark), policy.time_forms)
 
 
 def _saved_masters(review: Review) -> tuple[DataFrame, DataFrame]:
@@ -126,9 +124,3 @@ def _subjects(report: str, records: DataFrame) -> DataFrame:
 def _stop_at(failing: set[str], step: str) -> None:
     if step in failing:
         raise PlannedStop(step)
-
-
-def _delivered_records(spark: SparkSession, folder: str, sheet: schemas.Sheet) -> DataFrame:
-    files = Tables.in_folder(spark, folder)[schemas.DELIVERIES]
-    parsed = parse_deliveries(files.where(F.col("file_kind") == sheet.kind))
-    return accepted_records(cycles.take_in(parsed, scratch_folder(spark)), sheet, "file_path")

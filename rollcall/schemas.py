@@ -4,6 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
+class InputError(ValueError):
+    """An input is missing, or is not laid out as a job needs it."""
+
+
 @dataclass(frozen=True)
 class Sheet:
     """A table of text that arrives as CSV files.

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import csv
 from rollcall.operators.relational import look_up, union_all, without_match
-from rollcall.schemas import Sheet
+from rollcall.schemas import InputError, Sheet
 from rollcall.sources.deliveries import (
     FILE_COLUMNS,
     LAYOUT_COLUMNS,
     VERDICT_COLUMNS,
     accepted_records,
-    judge_header,
-    judge_records,
+    check_header,
+    check_records,
     parse_deliveries,
     quarantined,
     without_preamble,
@@ -31,10 +31,6 @@ _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 _CHUNK = ("file_path", "block", "chunk")
 
 
-class UnusableFileError(ValueError):
-    """A file that was named as an input lacks required columns or has malformed records."""
-
-
 def parse_folder(
     spark: SparkSession,
     location: str,
@@ -72,7 +68,7 @@ def read_sheet(spark: SparkSession, location: str, sheet: Sheet) -> DataFrame:
     fault = quarantined(parsed).first()
     if fault:
         detail = fault.missing_headers or f"record {fault.record_number}"
-        raise UnusableFileError(f"{fault.file_path}: {fault.reason}: {detail}")
+        raise InputError(f"{fault.file_path}: {fault.reason}: {detail}")
     return accepted_records(parsed, sheet)
 
 
@@ -122,9 +118,9 @@ def _chunks(lines: DataFrame, sheet: Sheet | None, chunk_lines: int) -> DataFram
 
 def _parse_chunks(chunks: DataFrame, accept_column_names: bool) -> DataFrame:
     records = materialize(_numbered_records(_with_quote_state(_decoded(materialize(chunks)))))
-    headers = judge_header(records.where("record_number = 0"), F.col("record"), accept_column_names)
+    headers = check_header(records.where("record_number = 0"), F.col("record"), accept_column_names)
     verdicts = headers.select("file_path", *VERDICT_COLUMNS, *LAYOUT_COLUMNS)
-    return judge_records(look_up(records, verdicts, "file_path"))
+    return check_records(look_up(records, verdicts, "file_path"))
 
 
 def _decoded(chunks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader takes one encoding and one column order for a whole folder. Here the files are
 rows, and each is decoded and matched against its own header in the task that holds it, with no
-shuffle and no job per file. A bad file or record is set aside with a reason and stops nothing.
+job per file. A bad file or record is set aside with a reason and stops nothing.
 """
 
 from collections.abc import Callable
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from rollcall.functions import csv
 from rollcall.functions.text import stripped
 from rollcall.schemas import SHEETS, Sheet
-from rollcall.session import spread
+from rollcall.session import spread, spread_for_growth
 
 FILE_COLUMNS = ("file_id", "file_path", "file_kind", "delivered_at")
 VERDICT_COLUMNS = ("encoding", "status", "missing_headers")
 LAYOUT_COLUMNS = ("positions", "width")
+# The records of a larger file are dealt out to many tasks before their fields are parsed.
+BULKY_FILE_BYTES = 1 << 20
 
 
 def parse_deliveries(files: DataFrame, accept_column_names: bool = False) -> DataFrame:
@@ -31,18 +33,21 @@ def parse_deliveries(files: DataFrame, accept_column_names: bool = False) -> Dat
     content = F.col("content")
     split = (
         spread(files)
+        .withColumn("is_bulky", F.length("file_bytes") > BULKY_FILE_BYTES)
         .withColumn("content", csv.without_byte_order_mark(F.col("file_bytes")))
         .withColumn("is_utf8", csv.is_utf8(content))
         .withColumn("text", csv.decoded(content, F.col("is_utf8")))
         .withColumn("records", csv.records(without_preamble(F.col("text"))))
     )
-    records = judge_header(split, F.get("records", 0), accept_column_names).select(
+    records = check_header(split, F.get("records", 0), accept_column_names).select(
         *FILE_COLUMNS,
         *VERDICT_COLUMNS,
         *LAYOUT_COLUMNS,
+        "is_bulky",
         F.posexplode_outer("records").alias("record_number", "record"),
     )
-    return judge_records(records)
+    of_bulky_files = spread_for_growth(records.where("is_bulky"))
+    return check_records(records.where("NOT is_bulky").union(of_bulky_files))
 
 
 def without_preamble(text: Column) -> Column:
@@ -51,7 +56,7 @@ def without_preamble(text: Column) -> Column:
     return F.when(has_preamble, csv.without_first_line(text)).otherwise(text)
 
 
-def judge_header(files: DataFrame, header: Column, accept_column_names: bool) -> DataFrame:
+def check_header(files: DataFrame, header: Column, accept_column_names: bool) -> DataFrame:
     """Add each file's verdict, the ``positions`` of its sheet's columns and its ``width``."""
 
     def position(header_name: Column, column_name: Column) -> Column:
@@ -93,7 +98,7 @@ def _of_kind(names: Callable[[Sheet], list[str]]) -> Column:
     return F.expr(f"CASE file_kind {' '.join(per_kind)} END")
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame) -> DataFrame:
     """Accept or reject numbered records that carry their file's verdict and layout."""
     reason = F.when(F.col("status") != "ok", F.col("status")).when(
         F.size("fields") > F.col("width"), "too_many_fields"

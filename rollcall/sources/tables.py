@@ -1,16 +1,14 @@
 """Where a job finds its input tables."""
 
-from collections.abc import Iterator, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.schemas import INPUT_TABLES, SHEETS, TOKENS
+from rollcall.schemas import INPUT_TABLES, SHEETS, TOKENS, InputError
 from rollcall.session import configure
 from rollcall.sources.csv_folders import read_sheet
 from rollcall.sources.storage import Location
 
 
-class Tables(Mapping[str, DataFrame]):
+class Tables:
     """Input tables by name, each given as a DataFrame or as a location that is opened on first use.
 
     A location is Parquet. Those of the five sheets and of the tokens may also be a CSV file or a
@@ -28,23 +26,20 @@ class Tables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._sources:
-            raise KeyError(f"no location was given for the input table {name}")
+            raise InputError(f"no location was given for the input table {name}")
         if not isinstance(self._sources[name], DataFrame):
             self._sources[name] = self._open(name, str(self._sources[name]))
         return self._sources[name]
 
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._sources)
-
-    def __len__(self) -> int:
-        return len(self._sources)
-
     def _open(self, name: str, location: str) -> DataFrame:
         if not self._holds_csv(location):
             return self.spark.read.parquet(location)
         if name == TOKENS:
             return self.spark.read.csv(location, header=True, escape='"')
-        return read_sheet(self.spark, location, {sheet.table: sheet for sheet in SHEETS}[name])
+        for sheet in SHEETS:
+            if sheet.table == name:
+                return read_sheet(self.spark, location, sheet)
+        raise InputError(f"{name} must be Parquet, but {location} holds CSV")
 
     def _holds_csv(self, location: str) -> bool:
         if location.endswith(".parquet"):

@@ -77,7 +77,7 @@ def test_reading_in_chunks_equals_reading_whole(spark, dirty_folder, tmp_path, c
 
 @pytest.mark.parametrize("options", [{}, IN_CHUNKS], ids=["whole", "chunks"])
 def test_awkward_values_survive(spark, tmp_path, options):
-    long_value = 'x""' * 100_000
+    long_value = 'x""' * 400_000
     lines = [
         b'5" disk,#hash,back\\\r\n',
         b'"a\r\n\r\nb,""\n""c",",\n",\x80 \x92\n',
@@ -91,7 +91,7 @@ def test_awkward_values_survive(spark, tmp_path, options):
         ('5" disk', "#hash", "back\\"),
         ('a\r\n\r\nb,"\n"c', ",\n", "€ ’"),
         (" ", None, None),
-        ('x"' * 100_000, None, None),
+        ('x"' * 400_000, None, None),
         ("never closed", "b", None),
         ("last", None, None),
     }
@@ -123,5 +123,5 @@ def test_the_quarantine_says_what_is_wrong(spark, tmp_path, options):
 
 def test_a_sheet_named_as_an_input_must_be_usable(spark, tmp_path):
     location = write_files(tmp_path, {"list.csv": b"TITLE,NAME\na,b\n"})
-    with pytest.raises(csv_folders.UnusableFileError, match="list.csv: missing_columns: EMAIL"):
+    with pytest.raises(schemas.InputError, match="list.csv: missing_columns: EMAIL"):
         csv_folders.read_sheet(spark, location, schemas.CONTRACTORS)

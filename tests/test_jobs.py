@@ -5,10 +5,10 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from rollcall import Review, Tables, cli, schemas
-from rollcall.operators.relational import MissingColumnsError
+from rollcall import InputError, Review, Tables, cli, schemas
 from rollcall.plans import cycles, handover, stages
 from rollcall.queries import jobs
 from rollcall.queries.common import EXAMPLE_POLICY as POLICY
@@ -71,7 +71,7 @@ def test_a_review_that_is_stopped_twice_ends_like_any_other(spark, tables, dirty
 
     cycles.resume_review(tables, str(tmp_path), POLICY)
     assert files_below(tmp_path) == finished
-    with pytest.raises(ValueError, match="another policy"):
+    with pytest.raises(InputError, match="another policy"):
         cycles.resume_review(tables, str(tmp_path), replace(POLICY, logon_days=30))
 
 
@@ -87,7 +87,7 @@ def test_closing_twice_applies_the_corrections_once(spark, tables, dirty_folder,
 def test_nothing_is_written_if_a_column_is_missing(spark, tables, dirty_folder, tmp_path):
     contractors = tables[schemas.CONTRACTORS.table].drop("email")
     broken = Tables.in_folder(spark, dirty_folder, contractor_list=contractors)
-    with pytest.raises(MissingColumnsError, match="contractor_list.*email"):
+    with pytest.raises(InputError, match="contractor_list.*email"):
         stages.run_review(broken, str(tmp_path), POLICY)
     assert not files_below(tmp_path)
 
@@ -113,10 +113,18 @@ def test_the_next_baseline_is_kept_per_date_and_readable_as_one(spark, tables, t
     for policy in (POLICY, later, later):
         saved = handover.save_next_baseline(Review(tables, policy), str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == 2 * saved.count()
-    next_tables = Tables(spark, **{**tables, "role_baseline": f"{tmp_path}/review_date=2024-05-01"})
+    next_tables = Tables(spark, role_baseline=f"{tmp_path}/review_date=2024-05-01")
     assert Review(next_tables, later).baseline.count() == saved.count()
 
 
+def test_each_supervisors_lines_are_saved_together(tables, tmp_path):
+    handover.save_packets(Review(tables, POLICY), str(tmp_path))
+    files = sorted(tmp_path.glob("*/part-*"))
+    supervisors = [name for file in files for name in pq.read_table(file)["supervisor"].to_pylist()]
+    assert len(set(supervisors)) > 1
+    assert supervisors == sorted(supervisors)
+
+
 def test_merging_the_same_feed_again_changes_nothing(tables, dirty_folder, tmp_path):
     for _ in range(2):
         merged = handover.update_account_table(Review(tables, POLICY), str(tmp_path))
@@ -154,6 +162,9 @@ def test_a_folder_of_files_from_the_command_line(spark, tmp_path):
     verdicts = Counter(record["status"] for record in report_records(output / "file_verdicts"))
     assert verdicts == {"ok": 5, "missing_columns": 1}
 
+    cli.main(["load-rosters", "--files", str(tmp_path / "files/hr"), "--output", str(output)])
+    assert "O’Neil" in values_in(output / "roster_records", "last_name")
+
     cli.main(["review-files", *options, "--tokens", tokens, *POLICY_OPTIONS])
     assert {path.name for path in (output / "reports").iterdir()} == set(REPORTS)
     assert values_in(output / "reports/stale_logons") == ["bbaker", "ddunn"]
@@ -164,6 +175,11 @@ def test_a_folder_of_files_from_the_command_line(spark, tmp_path):
     assert sum(int(day["landed_records"]) for day in days) == 9 + 14 + 8 + 3 + 3
 
 
+def test_the_command_line_names_a_missing_input(spark, tmp_path):
+    with pytest.raises(SystemExit, match="hr_roster"):
+        cli.main(["new-names", "--output", str(tmp_path)])
+
+
 def test_any_query_from_the_command_line(spark, dirty_folder, tmp_path):
     options = ["--tables", dirty_folder, "--output", str(tmp_path), *POLICY_OPTIONS]
     cli.main(["query", "conflicting_groups", *options, "--forbid", "vpn", "ops"])

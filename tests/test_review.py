@@ -5,9 +5,8 @@ from datetime import date
 
 import pytest
 
-from rollcall import Policy, Review, Tables
+from rollcall import InputError, Policy, Review, Tables
 from rollcall.operators import prepare
-from rollcall.operators.relational import MissingColumnsError
 from tests.small_company import write_company
 from tests.support import bag, frame
 
@@ -85,7 +84,7 @@ def test_a_senseless_policy_is_refused(change):
 
 
 def test_a_missing_required_column_is_named_at_once(spark):
-    with pytest.raises(MissingColumnsError, match="hr_roster lacks required columns: email, title"):
+    with pytest.raises(InputError, match="hr_roster lacks required columns: email, title"):
         prepare.prepare_hr(frame(spark, "first_name string, last_name string", []))
 
 
