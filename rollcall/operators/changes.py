@@ -79,7 +79,7 @@ def membership_drift(
             lists(baseline, "admin_member_of", "admin", False),
         ]
     )
-    in_both = with_match(master.select("name"), baseline, "name")
+    in_both = with_match(master.select("name").distinct(), baseline, "name")
     covered = with_match(all_lists, in_both, "name")
     return (
         memberships(covered, "name", "scope", "is_present", separator=separator)

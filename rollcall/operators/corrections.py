@@ -7,6 +7,7 @@ from rollcall.functions.groups import group_list
 from rollcall.functions.text import names_where
 from rollcall.operators.memberships import memberships
 from rollcall.operators.relational import (
+    fan_out,
     look_up,
     mark_matches,
     not_null,
@@ -77,7 +78,7 @@ def role_sheet(hr: DataFrame, master: DataFrame) -> DataFrame:
     """Each employee's HR details beside those of each of their accounts."""
     people = hr.withColumnsRenamed({"title": "hr_title", "email": "hr_email"})
     accounts = master.withColumnsRenamed({"title": "account_title", "email": "account_email"})
-    return people.join(accounts, "name").select(
+    return fan_out(people, accounts, "name").select(
         "name",
         "login",
         "last_name",
@@ -108,7 +109,7 @@ def next_baseline(
         .agg(group_list(F.collect_set("group_name"), separator).alias("admin_member_of"))
     )
     people = look_up(hr.select("name", "department", "office"), roles, "name")
-    return people.join(look_up(master, admin_lists, "login"), "name").select(
+    return fan_out(people, look_up(master, admin_lists, "login"), "name").select(
         F.col("name").alias("full_name"),
         "email",
         "login",

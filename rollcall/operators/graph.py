@@ -171,7 +171,7 @@ def connected_components(cliques: DataFrame) -> DataFrame:
         one_end = look_up(ties.where("node != lowest.node"), leaders, "node").selectExpr(
             "lowest.node", "component AS other_end"
         )
-        both_ends = look_up(one_end, leaders, "node").where("component != other_end")
+        both_ends = look_up(one_end.distinct(), leaders, "node").where("component != other_end")
         cliques = both_ends.select(F.array("component", "other_end").alias("nodes"))
 
     labels = levels.pop()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import normalized, value_or_null
 from rollcall.operators.graph import reachable, shortest_routes
 from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import conform, first_per_key, with_match, without_match
+from rollcall.operators.relational import conform, fan_out, first_per_key, with_match, without_match
 from rollcall.schemas import NESTING
 
 
@@ -25,7 +25,7 @@ def effective_memberships(login_groups: DataFrame, links: DataFrame) -> DataFram
     The walk runs on the groups alone; the far more numerous memberships are joined once.
     """
     paths = reachable(links).withColumnRenamed("source", "group_name")
-    inherited = login_groups.join(paths, "group_name").select("login", "target", "hops")
+    inherited = fan_out(paths, login_groups, "group_name").select("login", "target", "hops")
     direct = login_groups.select("login", "group_name", F.lit(0).alias("hops"))
     return direct.union(inherited).groupBy("login", "group_name").agg(F.min("hops").alias("hops"))
 
@@ -35,10 +35,9 @@ def hidden_admin_access(
 ) -> DataFrame:
     """Logins outside the admin report that reach an admin group, with the shortest route."""
     routes = shortest_routes(links, admin_groups.selectExpr("group_name AS target"))
-    ways = login_groups.join(routes.withColumnRenamed("source", "group_name"), "group_name").select(
-        "login", F.col("target").alias("admin_group"), "hops", "route"
-    )
-    hidden = without_match(ways, admins, "login")
+    routes = routes.withColumnsRenamed({"source": "group_name", "target": "admin_group"})
+    ways = fan_out(routes, login_groups, "group_name")
+    hidden = without_match(ways.select("login", "admin_group", "hops", "route"), admins, "login")
     shortest = first_per_key(hidden, ["login", "admin_group"], ["hops", "route"])
     return shortest.withColumn("route", F.array_join("route", ","))
 

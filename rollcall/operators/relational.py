@@ -38,18 +38,19 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join a table that has at most one row per key, such as the result of an aggregation.
+def look_up(rows: DataFrame, few: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join a table that has one or few rows per key, such as the result of an aggregation.
 
     Spark splits a hot key only if both sides come straight from a shuffle, and it would skip the
-    shuffle of a side that was just aggregated by that key. ``greatest(key, key)`` is the key
-    itself, but is not recognised as such, so that side is shuffled and the split stays possible.
+    shuffle of a side that was just grouped by that key. ``greatest(key, key)`` is the key itself,
+    but is not recognised as such, so that side is shuffled and the split stays possible.
     """
     renamed = {key: f"_{key}" for key in keys}
     same_key = " AND ".join(f"{key} = greatest({other}, {other})" for key, other in renamed.items())
-    right = per_key.withColumnsRenamed(renamed)
-    # Only in an inner join could Spark broadcast the side with the hot key instead.
-    right = _broadcast_if_small(right) if how == "inner" else right
+    right = few.withColumnsRenamed(renamed)
+    # In an inner join Spark might broadcast ``rows`` instead, and one task would get the hot key.
+    if how == "inner" and is_small(right):
+        right = F.broadcast(right)
     return rows.join(right, F.expr(same_key), how).drop(*renamed.values())
 
 
@@ -82,15 +83,9 @@ def mark_matches(rows: DataFrame, *keys: str, **tables: DataFrame) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
-    """An inner join in which one row may match a large part of ``many``.
-
-    If Spark broadcast ``many``, the one task that holds that row would produce all its matches.
-    """
-    return _broadcast_if_small(rows).join(many, list(keys))
-
-
-def _broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if is_small(rows) else rows
+    """An inner join in which one row may match a large part of ``many``."""
+    added = [column for column in many.columns if column not in keys]
+    return look_up(many, rows, *keys, how="inner").selectExpr(*rows.columns, *added)
 
 
 def attach_all(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -20,8 +22,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names of a folder's entries, or a file's own; none if it does not exist."""
-        entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def count(self) -> int:
+        """The number of ``names``, without fetching each from the JVM."""
+        return len(self._entries())
 
     def touch(self) -> None:
         """Create an empty file. Having no content, it cannot be seen half-written."""
@@ -40,6 +45,9 @@ class Location:
         self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
 
+    def _entries(self) -> Sequence:
+        return self._files.listStatus(self._hadoop_path) if self.exists() else []
+
 
 def replaceable_output(spark: SparkSession, folder: str, name: str) -> str:
     """The path of a named output in a folder, if nothing lies there but what Spark has written.

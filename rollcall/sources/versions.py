@@ -29,10 +29,13 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self._markers = Location(spark, f"{folder}/_committed")
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        return [self._version(name) for name in self._markers.names()]
+        if self._markers.count() != len(self._known):
+            self._known = [self._version(name) for name in self._markers.names()]
+        return sorted(self._known)
 
     def current(self, label: str | None = None) -> Version:
         """The newest version, or the newest one with a given label."""
@@ -61,7 +64,8 @@ class VersionedTable:
         name = f"{number:010d}-{label}-{uuid4().hex[:8]}"
         write(f"{self.folder}/{name}")
         (self._markers / name).touch()
-        return self._version(name)
+        self._known.append(self._version(name))
+        return self._known[-1]
 
     def _version(self, name: str) -> Version:
         number, label, _ = name.split("-")

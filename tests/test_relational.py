@@ -28,12 +28,15 @@ def test_helper_equals_the_plain_join(spark, how, session_settings):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda people, accounts: reconcile.access_master(people, accounts),
-        lambda people, accounts: reconcile.link_accounts(people, accounts),
+        reconcile.access_master,
+        reconcile.link_accounts,
+        lambda people, accounts: relational.fan_out(
+            people.groupBy("email").count(), accounts, "email"
+        ),
         lambda people, accounts: relational.without_match(accounts, people, "email"),
         lambda people, accounts: relational.mark_matches(accounts, "email", is_owned=people),
     ],
-    ids=["inner", "left", "anti", "mark"],
+    ids=["inner", "left", "after grouping", "anti", "mark"],
 )
 def test_a_mailbox_with_a_third_of_the_accounts_is_split(spark, join):
     people = spark.range(30_000).selectExpr("md5(string(id)) AS name", "string(id) AS email")
