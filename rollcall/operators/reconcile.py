@@ -48,11 +48,16 @@ def corrected_roster(hr: DataFrame, recovered: DataFrame) -> DataFrame:
     return replace_by_key(hr.select("name", "email"), recovered, "name")
 
 
-def displaced_namesakes(hr: DataFrame, recovered: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts that people lose because a namesake's recovered email replaced their rows."""
+def replaced_emails(hr: DataFrame, recovered: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The HR emails that recovery replaced, each with any login that is lost to the master.
+
+    A login is lost when a person's own email matched, but a namesake's was recovered.
+    """
     people = hr.select("name", "email")
     replaced = without_match(with_match(people, recovered, "name"), recovered, "name", "email")
-    return access_master(replaced.distinct(), accounts).select("name", "email", "login").distinct()
+    logins = accounts.where(F.isnotnull("login")).select("email", "login")
+    with_logins = attach_all(replaced.distinct(), logins, "email")
+    return with_logins.distinct().toDF("name", "hr_email", "lost_login")
 
 
 def link_accounts(roster: DataFrame, accounts: DataFrame) -> DataFrame:

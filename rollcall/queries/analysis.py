@@ -49,12 +49,10 @@ def questionable_corrections(
     )
 
 
-def displaced_namesakes(
-    spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
-) -> DataFrame:
-    """Accounts that employees lose in the master when a namesake's email is recovered."""
-    review = open_review(spark, folder, policy)
-    return reconcile.displaced_namesakes(review.hr, review.recovered_emails, review.accounts)
+def replaced_emails(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
+    """The emails that HR should correct, and any account that a namesake lost through recovery."""
+    review = open_review(spark, folder, policy).share("recovered_emails")
+    return reconcile.replaced_emails(review.hr, review.recovered_emails, review.accounts)
 
 
 def unaudited_credentials(

@@ -1,12 +1,15 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from rollcall.queries.catalog import QUERIES
 from tests.dirty_tables import dirty_tables
-from tests.support import write_tables
+from tests.support import NOTHING_IS_SMALL, write_tables
 
 # Tiny inputs spend their time on start-up and bookkeeping. These settings change no plan.
 QUICK_START = {
@@ -59,3 +62,33 @@ def dirty_folder(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows and plans of the selected tests' queries, by query ``name`` and ``tables``.
+
+    Small queries leave most cores idle, so they run side by side while the other tests proceed.
+    The dirty tables are treated as if they were huge, so that both kinds of plan are checked.
+    """
+    plain, as_if_huge = spark.newSession(), spark.newSession()
+    for key, value in NOTHING_IS_SMALL.items():
+        as_if_huge.conf.set(key, value)
+
+    def run(name: str, tables: str, folder: str) -> tuple[pa.Table, str]:
+        rows = QUERIES[name](as_if_huge if tables == "dirty_folder" else plain, folder)
+        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+
+    waiting = [test.callspec.params for test in request.session.items if _waits_for_query(test)]
+    cases = [(params["name"], params["tables"]) for params in waiting]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_waits_for_query)
+
+
+def _waits_for_query(test: pytest.Item) -> bool:
+    return "result" in test.fixturenames

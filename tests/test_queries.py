@@ -1,15 +1,12 @@
 """Every query against its plain SQL or a brute-force version, on sample, dirty and empty tables."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 
 from rollcall.queries import sql
 from rollcall.queries.catalog import QUERIES
 from tests import by_hand
-from tests.support import NOTHING_IS_SMALL, bag, plain_sql
+from tests.support import bag, plain_sql
 
 WITH_SQL = [name for name in QUERIES if sql.has_statement(name)]
 BY_HAND = [name for name in QUERIES if hasattr(by_hand, name)]
@@ -23,40 +20,17 @@ ROWS_WITHOUT_INPUT = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture(scope="module")
-def result_of(request, spark, dirty_folder) -> Iterator[Callable[[str, str], pa.Table]]:
-    """Runs the selected tests' queries side by side, since small ones leave most cores idle.
-
-    The dirty tables are treated as if they were huge, so that both kinds of plan are checked.
-    """
-    as_if_huge = spark.newSession()
-    for key, value in NOTHING_IS_SMALL.items():
-        as_if_huge.conf.set(key, value)
-
-    def run(name: str, folder: str) -> pa.Table:
-        rows = QUERIES[name](as_if_huge if folder == dirty_folder else spark, folder)
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
-        return rows.toArrow()
-
-    selected = [test for test in request.session.items if test.module is request.module]
-    cases = [test.callspec.params for test in selected]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        results: dict[tuple[str, str], Future] = {
-            (case["name"], case["tables"]): pool.submit(
-                run, case["name"], request.getfixturevalue(case["tables"])
-            )
-            for case in cases
-        }
-        yield lambda name, tables: results[name, tables].result()
-        pool.shutdown(cancel_futures=True)
+@pytest.fixture
+def result(query_runs, name, tables) -> pa.Table:
+    rows, plan = query_runs[name, tables].result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return rows
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "dirty_folder"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_plain_sql(request, result_of, name, tables):
+def test_query_equals_its_plain_sql(request, result, name, tables):
     stated = plain_sql(request.getfixturevalue(tables), f"SELECT * FROM {name}")
-    result = result_of(name, tables)
     assert result.column_names == stated.column_names
     assert result.schema.types == stated.schema.types
     assert bag(result) == bag(stated)
@@ -64,11 +38,11 @@ def test_query_equals_its_plain_sql(request, result_of, name, tables):
 
 @pytest.mark.parametrize("tables", ["sample_folder", "dirty_folder"])
 @pytest.mark.parametrize("name", BY_HAND)
-def test_query_equals_brute_force(request, result_of, name, tables):
-    assert bag(result_of(name, tables)) == getattr(by_hand, name)(request.getfixturevalue(tables))
+def test_query_equals_brute_force(request, result, name, tables):
+    assert bag(result) == getattr(by_hand, name)(request.getfixturevalue(tables))
 
 
 @pytest.mark.parametrize("tables", ["empty_folder"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(result_of, name, tables):
-    assert result_of(name, tables).num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(result, name, tables):
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from rollcall import InputError, Policy, Review, Tables
-from rollcall.operators import prepare
+from rollcall.operators import prepare, reconcile
 from tests.small_company import write_company
 from tests.support import bag, frame
 
@@ -83,6 +83,18 @@ def test_a_senseless_policy_is_refused(change):
         replace(POLICY, **change)
 
 
+def test_a_namesake_loses_their_account_when_the_other_is_recovered(spark):
+    people = "name string, email string"
+    hr = frame(spark, people, [("di dunn", "di@home.test"), ("di dunn", "di2@example.com")])
+    recovered = frame(spark, people, [("di dunn", "di@example.com")])
+    accounts = frame(spark, "email string, login string", [("di2@example.com", "ddunn2")])
+    assert bag(reconcile.corrected_roster(hr, recovered)) == bag(recovered)
+    assert set(bag(reconcile.replaced_emails(hr, recovered, accounts))) == {
+        ("di dunn", "di@home.test", None),
+        ("di dunn", "di2@example.com", "ddunn2"),
+    }
+
+
 def test_a_missing_required_column_is_named_at_once(spark):
     with pytest.raises(InputError, match="hr_roster lacks required columns: email, title"):
         prepare.prepare_hr(frame(spark, "first_name string, last_name string", []))
