@@ -22,9 +22,9 @@ SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SETTINGS`` for which the session's owner has made no choice."""
-    for key, value in SETTINGS.items():
+def configure(spark: SparkSession, defaults: Mapping[str, str] = SETTINGS) -> SparkSession:
+    """Apply those of the settings for which the session's owner has made no choice."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -52,7 +52,7 @@ def spread_for_growth(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step that multiplies them, which Spark cannot foresee."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shuffle_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return rows.repartition(max(cores, min(shuffle_partitions, 4 * cores)))
+    return rows.repartition(cores if is_small(rows) else max(cores, shuffle_partitions))
 
 
 @contextmanager
