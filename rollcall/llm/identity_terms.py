@@ -3,20 +3,29 @@
 import re
 from collections.abc import Sequence
 
-# Each line holds words that can stand in for each other, the first often being a neutral one.
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from rollcall.llm.batches import bounds_of
+from rollcall.llm.words import hash_words
+
+# Each line holds words that can stand in for each other.
 IDENTITY_TERMS = (
     "people women men girls boys gays lesbians immigrants refugees foreigners seniors",
-    "believers muslims christians jews hindus buddhists sikhs catholics atheists",
-    "locals africans americans arabs asians europeans indians latinos mexicans",
+    "muslims christians jews hindus buddhists sikhs catholics atheists",
+    "africans americans arabs asians europeans indians latinos mexicans",
     "person woman man girl boy immigrant refugee foreigner jew",
-    "ordinary gay lesbian bisexual straight queer transgender trans female male deaf disabled",
-    "religious muslim christian jewish hindu buddhist sikh catholic atheist",
-    "local black white african american arab asian chinese european indian latino mexican",
+    "gay lesbian bisexual straight queer transgender trans female male deaf disabled",
+    "muslim christian jewish hindu buddhist sikh catholic atheist",
+    "black white african american arab asian chinese european indian latino mexican",
     "they she he",
     "leute frauen männer muslime juden christen ausländer",
     "gens femmes hommes musulmans juifs chrétiens immigrés",
     "personas mujeres hombres musulmanes judíos cristianos inmigrantes",
 )
+# Every term is also swapped for this word, or the groups of a line could all share one bias.
+NO_GROUP = "certain"
 
 
 class Swapper:
@@ -25,12 +34,21 @@ class Swapper:
     def __init__(self, groups: Sequence[str] = IDENTITY_TERMS):
         rings = [group.lower().split() for group in groups]
         self._others = {
-            term: ring[place + 1 :] + ring[:place] or ring
+            term: [*ring[place + 1 :], *ring[:place], NO_GROUP]
             for ring in rings
             for place, term in enumerate(ring)
         }
-        self.terms = list(self._others)
-        self._mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.terms)) or '(?!)'})\b")
+        self.term_hashes = hash_words(list(self._others)).values
+        self._mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, self._others)) or '(?!)'})\b")
+
+    def sentences_with_terms(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of its sentences that mention a group."""
+        split = pc.split_pattern_regex(texts, r"[.!?\n]+")
+        words = hash_words(split.flatten())
+        mentions = np.zeros(len(words.lengths()), bool)
+        mentions[words.owners()[np.isin(words.values, self.term_hashes)]] = True
+        bounds = pa.array(bounds_of(mentions)[split.offsets], pa.int32())
+        return pa.ListArray.from_arrays(bounds, split.flatten().filter(mentions))
 
     def counterfactuals(self, sentence: str) -> list[str]:
         """The sentence in lower case, once for each stand-in of the terms that it mentions."""

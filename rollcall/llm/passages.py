@@ -5,7 +5,7 @@ import unicodedata
 import numpy as np
 
 from rollcall.llm.batches import Ragged, bounds_of
-from rollcall.llm.words import code_points, hash_ngrams, hash_tuples, locate_words
+from rollcall.llm.words import WHOLE_WORD, code_points, hash_ngrams, hash_tuples, locate_words
 
 PASSAGE_CHARS = 400
 WORD_BUCKETS = 64
@@ -45,7 +45,7 @@ def describe_passages(texts: list[str]) -> Ragged:
 
     classes = _CLASS_OF.take(code_points("\n" + joined), mode="clip")
     class_pairs = Ragged(classes[:-1] * CLASSES + classes[1:], char_bounds)
-    hashes, word_starts = locate_words(joined)
+    (hashes,), word_starts = locate_words(joined, [WHOLE_WORD])
     word_bounds = np.searchsorted(word_starts, char_bounds)
     repetitions = _repetitions(Ragged(hashes, word_bounds), text_of)
     features = [

@@ -2,8 +2,8 @@
 
 Abuse often names a group, so a plain classifier learns to flag the name. Here identity terms in the
 labelled sentences are swapped, and the squared change of the logit joins the loss (counterfactual
-logit pairing; Garg and others, 2019). The model is a sparse logistic regression on the presence of
-words and word pairs. Its weights are not negative, so harmless text cannot hide an insult.
+logit pairing; Garg and others, 2019). The model is a sparse logistic regression on words, stems and
+word pairs. Its weights are not negative, so no amount of harmless text can hide an insult.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,51 +19,62 @@ from rollcall.llm.batches import Ragged
 from rollcall.llm.corpus import labelled_sample, map_texts
 from rollcall.llm.identity_terms import IDENTITY_TERMS, Swapper
 from rollcall.llm.optimisation import Adam, sigmoid
-from rollcall.llm.words import hash_ngrams, hash_words
+from rollcall.llm.term_features import features_of, hash_terms, weigh
+from rollcall.sources.scratch import materialize
 
 SLAB_BYTES = 1 << 20
-SENTENCE = r"[^.!?\n]+"
-CANDIDATES_PER_FEATURE = 16
+CANDIDATES_PER_TERM = 32
 # The likelihood-ratio statistic of a link to toxicity that chance gives once in 1,000 times.
 LEAST_EVIDENCE = 10.8
 
 
 @dataclass(frozen=True)
 class Training:
-    """``fairness`` weighs the counterfactual penalty and ``sparsity`` that on each weight's size.
+    """How a model is trained.
 
-    The model is fitted on a sample of whole labelled documents within ``max_documents`` and
-    ``max_bytes``, and on swaps in at most ``max_sentences`` of their sentences.
+    ``fairness`` weighs the counterfactual penalty, ``sparsity`` the penalty on weights, and
+    ``toxic_weight`` a toxic example against a harmless one. The model is fitted on a sample of whole
+    labelled documents within ``max_documents`` and ``max_bytes``, and on the swaps in at most
+    ``max_sentences`` of their sentences. Beside the identity terms it has at most ``max_terms``.
     """
 
     fairness: float = 1.0
     sparsity: float = 1.0
+    toxic_weight: float = 3.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
-    max_documents: int = 50_000
-    max_bytes: int = 200 << 20
+    max_documents: int = 40_000
+    max_bytes: int = 128 << 20
     max_sentences: int = 10_000
-    max_features: int = 4_096
+    max_terms: int = 4_096
     steps: int = 400
     seed: int = 0
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the words and word pairs that count, with their weights."""
+    """The hashes of the terms that count, and the weights of their features."""
 
-    features: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_sums(_present(texts, self.features), self.weights) + self.bias))
+        return pa.array(sigmoid(weigh(features_of(texts, self.terms), self.weights) + self.bias))
+
+
+class _Examples(NamedTuple):
+    """Distinct lists of features, with the numbers of toxic and of harmless texts that have each."""
+
+    features: Ragged
+    toxic: np.ndarray
+    harmless: np.ndarray
 
 
 class _Swaps(NamedTuple):
-    """The features that each distinct swap adds and removes, and its share of all swaps."""
+    """The features that each distinct swap adds and removes, and how often it occurs."""
 
     gained: Ragged
     lost: Ragged
-    shares: np.ndarray
+    counts: np.ndarray
 
 
 def train_toxicity_model(
@@ -78,24 +88,20 @@ def train_toxicity_model(
         docs, labels, training.max_documents, training.max_bytes, training.seed
     )
     swapper = Swapper(training.identity_terms)
-    evidence = dict.fromkeys(hash_words(swapper.terms).values.tolist(), LEAST_EVIDENCE)
-    evidence |= _telling_features(sample, training.max_features)
-    features = np.array(list(evidence), np.int64)
-
-    examples = (
-        sample.groupBy(_present_column(sample, features).alias("present"))
-        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        .toArrow()
-    )
+    evidence = dict.fromkeys(swapper.term_hashes.tolist(), (LEAST_EVIDENCE, 0))
+    evidence |= _telling_terms(sample, training.max_terms)
+    terms = np.array(list(evidence), np.int64)
+
+    examples = _by_class(sample.select(_features(sample, terms).alias("key"), "label"))
     weights, bias = _fit(
-        Ragged.from_arrow(examples["present"].combine_chunks()),
-        examples["texts"].to_numpy(),
-        examples["toxic"].to_numpy(),
-        _swaps(sample, features, swapper, training.max_sentences),
-        penalties=training.sparsity * LEAST_EVIDENCE / np.array(list(evidence.values())),
-        training=training,
+        _Examples(*_fetch(examples)),
+        _Swaps(*_fetch(_swaps(sample, terms, swapper, training.max_sentences))),
+        np.ravel(list(evidence.values())),
+        training,
     )
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    by_term = weights.reshape(-1, 2)
+    counts = by_term.any(axis=1)
+    return ToxicityModel(terms[counts], by_term[counts].ravel(), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,107 +109,93 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", map_texts(docs, model.scores, "double", SLAB_BYTES))
 
 
-def _ngrams(texts: pa.Array | list[str]) -> Ragged:
-    """The hashes of each text's words, each followed by that of the pair which it begins."""
-    words = hash_words(texts)
-    pairs = np.append(hash_ngrams(words.values, 2), words.values[-1:])
-    last_words = words.bounds[1:][words.lengths() > 0] - 1
-    pairs[last_words] = words.values[last_words]
-    return Ragged(np.column_stack([words.values, pairs]).ravel(), 2 * words.bounds)
-
-
-def _present(texts: pa.Array | list[str], features: np.ndarray) -> Ragged:
-    """For each text, the sorted numbers of the features that occur in it."""
-    ngrams = _ngrams(texts)
-    numbers = pc.index_in(ngrams.values, value_set=pa.array(features)).fill_null(-1).to_numpy()
-    hits = np.flatnonzero(numbers >= 0)
-    cells = np.sort((ngrams.bounds.searchsorted(hits, "right") - 1) << 32 | numbers[hits])
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    return Ragged(cells.astype(np.int32), cells.searchsorted(np.arange(len(texts) + 1) << 32))
-
-
-def _present_column(texts: DataFrame, features: np.ndarray) -> Column:
+def _features(texts: DataFrame, terms: np.ndarray) -> Column:
     def numbers(slab: pa.Array) -> pa.Array:
-        return _present(slab, features).to_arrow()
+        return features_of(slab, terms).to_arrow()
 
     return map_texts(texts, numbers, "array<int>", SLAB_BYTES)
 
 
-def _sums(present: Ragged, weights: np.ndarray) -> np.ndarray:
-    return np.bincount(present.owners(), weights[present.values], len(present.bounds) - 1)
+def _by_class(rows: DataFrame) -> DataFrame:
+    """For each ``key``, the numbers of toxic and of harmless rows."""
+    return rows.groupBy("key").agg(F.sum("label"), F.sum(1 - F.col("label")))
 
 
-def _telling_features(sample: DataFrame, limit: int) -> dict[int, float]:
-    """The features most clearly linked to toxicity, with their likelihood-ratio statistics."""
-    ngrams = map_texts(sample, lambda slab: _ngrams(slab).to_arrow(), "array<long>", SLAB_BYTES)
-    in_toxic = sample.where("label > 0").select(F.explode(F.array_distinct(ngrams)).alias("ngram"))
-    frequent = in_toxic.groupBy("ngram").count().where("count > 1").orderBy(F.desc("count"), "ngram")
-    candidates = frequent.limit(CANDIDATES_PER_FEATURE * limit).toArrow()["ngram"].to_numpy()
+def _fetch(counts: DataFrame) -> list[Ragged | np.ndarray]:
+    """The columns of a table of counts from the sample, in an order that is always the same."""
+    columns = (column.combine_chunks() for column in counts.orderBy(1, 2).toArrow().columns)
+    return [Ragged.from_arrow(c) if pa.types.is_list(c.type) else c.to_numpy() for c in columns]
 
-    everywhere = len(candidates)
-    present = F.explode(F.array_append(_present_column(sample, candidates), everywhere))
-    counted = sample.select(present.alias("number"), "label").groupBy("number")
-    counts = counted.agg(F.sum("label"), F.sum(1 - F.col("label"))).toArrow().sort_by("number")
+
+def _telling_terms(sample: DataFrame, limit: int) -> dict[int, np.ndarray]:
+    """The terms most clearly linked to toxicity, with the evidence for their two features."""
+    terms = map_texts(sample, lambda slab: hash_terms(slab).to_arrow(), "array<long>", SLAB_BYTES)
+    in_toxic = sample.where("label > 0").select(F.explode(F.array_distinct(terms)).alias("term"))
+    frequent = in_toxic.groupBy("term").count().where("count > 1").orderBy(F.desc("count"), "term")
+    candidates = frequent.limit(CANDIDATES_PER_TERM * limit).toArrow()["term"].to_numpy()
     if not len(candidates):
         return {}
-    by_class = np.column_stack([counts[1].to_numpy(), counts[2].to_numpy()])
-    with_feature, totals = by_class[:everywhere], by_class[everywhere]
+
+    # Every text gets the feature -1, whose counts are therefore those of the whole sample.
+    features = F.explode(F.array_append(_features(sample, candidates), -1))
+    numbers, *by_class = _fetch(_by_class(sample.select(features.alias("key"), "label")))
+    counts = np.column_stack(by_class)
+    evidence = np.zeros((len(candidates), 2))
+    evidence.flat[numbers[1:]] = _evidence(counts[1:], totals=counts[0])
+    best = np.argsort(-evidence.max(axis=1), kind="stable")[:limit]
+    return {int(candidates[n]): evidence[n] for n in best if evidence[n].max() >= LEAST_EVIDENCE}
+
+
+def _evidence(with_feature: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each feature's likelihood-ratio statistic, or 0 if it leans towards harmless texts."""
     observed = np.stack([with_feature, totals - with_feature])
     expected = observed.sum(axis=2, keepdims=True) * totals / totals.sum()
     ratios = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 2)) * (ratios[0, :, 0] > 1)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    return {int(candidates[n]): evidence[n] for n in best if evidence[n] >= LEAST_EVIDENCE}
+    return 2 * (observed * np.log(ratios)).sum(axis=(0, 2)) * (ratios[0, :, 0] > 1)
 
 
-def _swaps(sample: DataFrame, features: np.ndarray, swapper: Swapper, limit: int) -> _Swaps:
-    """What swapping identity terms changes in up to ``limit`` of the sentences that have any."""
+def _swaps(sample: DataFrame, terms: np.ndarray, swapper: Swapper, limit: int) -> DataFrame:
+    """Counts of what swapping identity terms changes, in up to ``limit`` sentences with any."""
     numbers = pa.list_(pa.int32())
     layout = pa.list_(pa.struct({"gained": numbers, "lost": numbers}))
 
     def changes(sentences: pa.Array) -> pa.Array:
         families = [[text, *swapper.counterfactuals(text)] for text in sentences.to_pylist()]
-        present = _present([text for family in families for text in family], features).lists()
-        sets = ([set(next(present).tolist()) for _ in family] for family in families)
+        features = features_of([text for family in families for text in family], terms).lists()
+        sets = ([set(next(features).tolist()) for _ in family] for family in families)
         found = [[(sorted(new - old), sorted(old - new)) for new in rest] for old, *rest in sets]
         return pa.array(found, layout)
 
-    sentences = sample.select(F.explode(F.regexp_extract_all("text", F.lit(SENTENCE), 0)))
-    sentences = sentences.toDF("text")
-    mentions = F.size(_present_column(sentences, hash_words(swapper.terms).values))
-    drawn = sentences.where(mentions > 0).select(F.xxhash64("text").alias("draw"))
-    last_draw = drawn.orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    chosen = sentences.where(F.xxhash64("text") <= F.lit(last_draw))
-    swaps = map_texts(
-        chosen, changes, "array<struct<gained: array<int>, lost: array<int>>>", SLAB_BYTES
-    )
-    counted = chosen.select(F.inline(swaps)).groupBy("gained", "lost").count().toArrow()
-    gained, lost, counts = (column.combine_chunks() for column in counted.columns)
-    shares = counts.to_numpy() / max(counts.to_numpy().sum(), 1)
-    return _Swaps(Ragged.from_arrow(gained), Ragged.from_arrow(lost), shares)
+    mentions = map_texts(sample, swapper.sentences_with_terms, "array<string>", SLAB_BYTES)
+    sentences = materialize(sample.select(F.explode(mentions).alias("text")).distinct())
+    draws = sentences.select(F.xxhash64("text").alias("draw")).orderBy("draw").limit(limit)
+    chosen = sentences.where(F.xxhash64("text") <= F.lit(draws.agg(F.max("draw")).first()[0]))
+    returns = "array<struct<gained: array<int>, lost: array<int>>>"
+    swaps = chosen.select(F.inline(map_texts(chosen, changes, returns, SLAB_BYTES // 8)))
+    return swaps.groupBy("gained", "lost").count()
 
 
 def _fit(
-    present: Ragged,
-    texts: np.ndarray,
-    toxic: np.ndarray,
-    swaps: _Swaps,
-    penalties: np.ndarray,
-    training: Training,
+    examples: _Examples, swaps: _Swaps, evidence: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias. Each list of ``present`` stands for ``texts`` texts, ``toxic`` of them so."""
-    weights, bias = np.zeros(len(penalties)), np.zeros(1)
+    """Weights and bias. The more evidence a feature has, the less its weight is penalised."""
+    weights, bias = np.zeros(len(evidence)), np.zeros(1)
+    penalties = training.sparsity * LEAST_EVIDENCE / np.maximum(evidence, LEAST_EVIDENCE)
+    ceilings = np.where(evidence >= LEAST_EVIDENCE, np.inf, 0)
+    toxic = training.toxic_weight * examples.toxic
+    texts = toxic + examples.harmless
+    swap_weights = training.fairness * texts.sum() * swaps.counts / max(swaps.counts.sum(), 1)
 
     def spread(lists: Ragged, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(lists.values, np.repeat(amounts, lists.lengths()), len(weights))
 
     optimiser = Adam([weights, bias], rate=0.3, steps=training.steps)
     for _ in range(training.steps):
-        errors = texts * sigmoid(_sums(present, weights) + bias) - toxic
-        changes = _sums(swaps.gained, weights) - _sums(swaps.lost, weights)
-        pull = 2 * training.fairness * texts.sum() * swaps.shares * changes
-        slope = spread(present, errors) + spread(swaps.gained, pull) - spread(swaps.lost, pull)
+        errors = texts * sigmoid(weigh(examples.features, weights) + bias) - toxic
+        pulls = 2 * swap_weights * (weigh(swaps.gained, weights) - weigh(swaps.lost, weights))
+        unfairness = spread(swaps.gained, pulls) - spread(swaps.lost, pulls)
+        slopes = spread(examples.features, errors) + unfairness + penalties * (1 + weights)
         # One imagined text without features, toxic to a tenth, keeps the bias finite.
-        optimiser.step([slope + penalties * (1 + weights), errors.sum() + sigmoid(bias) - 0.1])
-        np.maximum(weights, 0, out=weights)
+        optimiser.step([slopes, errors.sum() + sigmoid(bias) - 0.1])
+        weights.clip(0, ceilings, out=weights)
     return weights, float(bias[0])

@@ -6,6 +6,7 @@ case. In scripts written without spaces, each character is a word.
 
 import re
 import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,10 @@ import pyarrow as pa
 from rollcall.llm.batches import Ragged, bounds_of
 
 SEGMENT_CHARS = 1 << 17
+WHOLE_WORD = 1 << 31
 # Kana, Han and their neighbours.
 UNSPACED = range(0x2E80, 0xA000)
-_SEGMENT_END = re.compile(r"[\s.,⺀-鿿]|\Z")
+_SEGMENT_END = re.compile(rf"[\s.,{chr(UNSPACED[0])}-{chr(UNSPACED[-1])}]|\Z")
 _BASE = 0x9E3779B97F4A7C15
 _FOLDED = np.array(
     [
@@ -32,15 +34,21 @@ def code_points(text: str) -> np.ndarray:
 
 def hash_words(texts: pa.Array | list[str]) -> Ragged:
     """The 64-bit hashes of each text's words."""
+    hashes, bounds = hash_stems(texts, [WHOLE_WORD])
+    return Ragged(hashes.ravel(), bounds)
+
+
+def hash_stems(texts: pa.Array | list[str], lengths: Sequence[int]) -> Ragged:
+    """For each word of each text, a row with the hashes of its beginnings of these lengths."""
     texts = texts if isinstance(texts, list) else texts.to_pylist()
-    hashes, starts = locate_words("\n".join(texts))
+    hashes, starts = locate_words("\n".join(texts), lengths)
     text_starts = bounds_of(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    return Ragged(hashes, np.searchsorted(starts, text_starts))
+    return Ragged(hashes.T, np.searchsorted(starts, text_starts))
 
 
-def locate_words(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, and the position of its first character."""
-    hashes, starts, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+def locate_words(text: str, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each length, the hashes of all words cut to it; and where each word starts."""
+    hashes, starts, at = [np.zeros((len(lengths), 0), np.int64)], [np.zeros(0, np.int64)], 0
     powers = inverses = np.zeros(0, np.uint64)
     while at < len(text):
         stop = _SEGMENT_END.search(text, at + SEGMENT_CHARS).start()
@@ -48,12 +56,14 @@ def locate_words(text: str) -> tuple[np.ndarray, np.ndarray]:
         if len(chars) > len(powers):
             powers, inverses = _powers(len(chars) + 1024)
         firsts = _word_starts(chars)
+        ends = np.minimum(np.append(firsts, len(chars))[1:], np.add.outer(lengths, firsts))
         # A polynomial over the segment, shifted back so that a word's place in it has no effect.
-        sums = np.add.reduceat(chars * powers[: len(chars)], firsts)
-        hashes.append(_scramble(sums * inverses[firsts]))
+        sums = np.zeros(len(chars) + 1, np.uint64)
+        np.cumsum(chars * powers[: len(chars)], out=sums[1:])
+        hashes.append(_scramble((sums[ends] - sums[firsts]) * inverses[firsts]))
         starts.append(firsts + at)
         at = stop
-    return np.concatenate(hashes), np.concatenate(starts)
+    return np.hstack(hashes), np.concatenate(starts)
 
 
 def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
