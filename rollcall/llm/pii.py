@@ -30,11 +30,15 @@ TRAIT_VALUES = (len(KINDS), *[3] * len(LABELERS), 2, LENGTH_CLASSES, DIGIT_CLASS
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A weight for each value of each trait, and the accuracies by kind and labeler behind them."""
+    """A weight for each value of each trait, and the accuracies by kind and labeler behind them.
+
+    The ``threshold`` lies above one half, so that two equally trusted labelers who disagree add no
+    span.
+    """
 
     weights: Sequence[Sequence[float]]
     accuracies: dict[str, dict[str, float]]
-    threshold: float = 0.5
+    threshold: float = 0.6
 
     def probability(self, traits: Column) -> Column:
         logit = sum(F.lit(list(values))[traits[n]] for n, values in enumerate(self.weights))
