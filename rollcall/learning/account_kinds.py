@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.groups import group_names
 from rollcall.functions.text import folded
 from rollcall.learning.training import SCORE_DIGITS, cross_fit, score
-from rollcall.operators.relational import conform, last_per_key, look_up, not_null
+from rollcall.operators.relational import conform, last_per_key, not_null
 from rollcall.schemas import ACCOUNT_FLAGS, LABELS
 from rollcall.session import spread
 
@@ -30,7 +30,7 @@ def learn_account_kinds(
     accounts: DataFrame, verdicts: DataFrame, separator: str = ",", seed: int = 0
 ) -> tuple[DataFrame, PipelineModel]:
     """Every login's predicted kind, made without its own label, and a model for later exports."""
-    labelled = look_up(_traits(accounts, separator), agreed_labels(verdicts), "login")
+    labelled = _traits(accounts, separator).join(agreed_labels(verdicts), "login", "left")
     target = F.array_position(F.lit(KINDS), F.col("label")) - 1
     rows = labelled.withColumn("target", target)
     fit = cross_fit(rows, "login", len(KINDS), seed, with_full_model=True)

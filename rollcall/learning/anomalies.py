@@ -3,23 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.groups import group_names
 from rollcall.functions.text import folded, names_where
 from rollcall.learning.training import SCORE_DIGITS
 from rollcall.operators.credentials import credential_rules
+from rollcall.operators.memberships import access_sets
 from rollcall.operators.relational import last_per_key, look_up, not_null
 from rollcall.operators.summaries import NONE
 from rollcall.operators.timeline import with_rank
 from rollcall.policy import Policy
-from rollcall.session import spread
 from rollcall.sources.scratch import materialize, materialize_and_measure
 
 FACETS = ("group", "credential", "activity")
+HOLDS = "holds "
 WORKING_HOURS = (6, 21)
 # A job's own accounts outweigh the whole company once there are more of them than this.
 COMPANY_WEIGHT = 10
-# Team and project groups are rare in every job, so below this share only their number counts.
-MIN_GROUP_SHARE = 0.005
+# A team's own groups are rare in every job, but no surprise among these other peers.
+TEAMS = ("supervisor", "department")
 
 
 def account_anomaly_scores(
@@ -27,23 +27,28 @@ def account_anomaly_scores(
 ) -> DataFrame:
     """Each login's surprise in bits, per facet and in all, with its oddest trait and its rank.
 
-    A login's traits are its groups, the credential rules that it breaks and its levels of activity
-    in the feed. A trait surprises by the negative logarithm of its share among the other accounts
-    of the same job, smoothed towards its share in the company.
+    A login's traits are the groups on any of its rows, the credential rules that it breaks and its
+    levels of activity in the feed. A trait surprises by the negative logarithm of its share among
+    the other accounts of the same job, smoothed towards its share in the company. For a group, its
+    share under the same supervisor or in the same department counts instead if that is higher.
     """
     profiles, measured = materialize_and_measure(
         _profiles(accounts, hr, updates, policy), logins=F.count("*")
     )
     traits = (
-        profiles.unpivot(["login", "job"], list(FACETS), "facet", "traits")
+        profiles.unpivot(["login", "job", *TEAMS], list(FACETS), "facet", "traits")
         .withColumn("trait", F.explode("traits"))
         .drop("traits")
     )
-    surprises = _surprises(traits, profiles, max(measured["logins"], 1))
+    job_shares = _job_shares(traits, profiles, max(measured["logins"], 1))
+    shares = look_up(traits, job_shares, "job", "facet", "trait")
+    for team in TEAMS:
+        shares = look_up(shares, _team_shares(traits, profiles, team), team, "trait")
+    likeliest = F.greatest("job_share", *(f"{team}_share" for team in TEAMS))
     # Decimal sums are exact, so the scores do not depend on the order of the rows.
     bits = F.col("bits").cast(f"decimal(12, {SCORE_DIGITS})")
     scores = (
-        look_up(traits, surprises, "job", "facet", "trait", how="inner")
+        shares.withColumn("bits", -F.log2(likeliest))
         .groupBy("login", "job")
         .agg(
             *(
@@ -59,45 +64,53 @@ def account_anomaly_scores(
     return with_rank(materialize(scores), [F.desc("anomaly_score"), "login"], "anomaly_rank")
 
 
-def _surprises(traits: DataFrame, profiles: DataFrame, logins: int) -> DataFrame:
+def _job_shares(traits: DataFrame, profiles: DataFrame, logins: int) -> DataFrame:
     in_job = materialize(traits.groupBy("job", "facet", "trait").agg(F.count("*").alias("holders")))
-    in_company = (
-        in_job.groupBy("facet", "trait")
-        .agg((F.sum("holders") / logins).alias("company_share"))
-        .where(~F.col("trait").startswith("holds ") | (F.col("company_share") >= MIN_GROUP_SHARE))
-    )
+    company_share = (F.sum("holders") / logins).alias("company_share")
+    in_company = in_job.groupBy("facet", "trait").agg(company_share)
     jobs = profiles.groupBy("job").agg(F.count("*").alias("peers"))
     share = (F.col("holders") - 1 + COMPANY_WEIGHT * F.col("company_share")) / (
         F.col("peers") - 1 + COMPANY_WEIGHT
     )
-    return look_up(look_up(in_job, in_company, "facet", "trait", how="inner"), jobs, "job").select(
-        "job", "facet", "trait", (-F.log2(share)).alias("bits")
+    return look_up(look_up(in_job, in_company, "facet", "trait"), jobs, "job").select(
+        "job", "facet", "trait", share.alias("job_share")
+    )
+
+
+def _team_shares(traits: DataFrame, profiles: DataFrame, team: str) -> DataFrame:
+    """For each group that a team holds more than once, the share that any holder sees around it."""
+    groups = not_null(traits, team).where(F.col("trait").startswith(HOLDS))
+    holders = groups.groupBy(team, "trait").agg(F.count("*").alias("holders")).where("holders > 1")
+    sizes = profiles.groupBy(team).agg(F.count("*").alias("peers"))
+    return look_up(holders, sizes, team).selectExpr(
+        team, "trait", f"(holders - 1) / peers AS {team}_share"
     )
 
 
 def _profiles(accounts: DataFrame, hr: DataFrame, updates: DataFrame, policy: Policy) -> DataFrame:
-    """Each login's job and an array of traits per facet. Admin accounts are each other's peers."""
+    """Each login's job, teams and an array of traits per facet. Admins are each other's peers."""
     rules = {**credential_rules(policy, policy.as_of), "disabled": ~F.col("enabled")}
-    rows = spread(not_null(accounts, "login")).select(
-        "login",
-        "modified",
-        "name",
-        "email",
-        "title",
-        group_names(F.coalesce("member_of", F.lit("")), policy.group_separator).alias("groups"),
-        F.array_compact(names_where(rules)).alias("credential"),
-    )
-    hr_titles = hr.groupBy("name").agg(F.min(folded("title")).alias("hr_title"))
+    credential = F.array_compact(names_where(rules)).alias("credential")
+    rows = not_null(accounts, "login").select("login", "modified", "name", "title", credential)
     activity = _activity(updates)
-    newest = look_up(last_per_key(rows, ["login"], ["modified"]), activity, "login")
+    logins = (
+        last_per_key(rows, ["login"], ["modified"])
+        .join(access_sets(accounts, separator=policy.group_separator), "login", "left")
+        .join(activity, "login", "left")
+    )
+    people = hr.groupBy("name").agg(
+        F.min(folded("title")).alias("hr_title"), *(F.min(folded(t)).alias(t) for t in TEAMS)
+    )
 
-    held = F.transform("groups", lambda group: F.concat(F.lit("holds "), group))
+    groups = F.coalesce("groups", F.array())
+    held = F.transform(groups, lambda group: F.concat(F.lit(HOLDS), group))
     levels = [_level(F.col(count), count) for count in activity.columns if count != "login"]
     as_admin = F.when(F.col("login").rlike(policy.admin_marker), "(admin)")
-    return look_up(newest, hr_titles, "name").select(
+    return look_up(logins, people, "name").select(
         "login",
         F.coalesce(as_admin, "hr_title", folded("title"), F.lit(NONE)).alias("job"),
-        F.array_append(held, _level(F.size("groups"), "groups")).alias("group"),
+        *TEAMS,
+        F.array_append(held, _level(F.size(groups), "groups")).alias("group"),
         "credential",
         F.array(*levels).alias("activity"),
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import folded
 from rollcall.learning.training import SCORE_DIGITS, cross_fit
 from rollcall.operators.relational import (
-    last_per_key,
+    fan_out,
+    first_per_key,
     look_up,
     mark_matches,
     not_null,
@@ -18,9 +19,13 @@ from rollcall.operators.relational import (
     with_match,
 )
 from rollcall.session import spread
+from rollcall.sources.scratch import materialize
 
+# A key that more people and more accounts than this share is no clue without a second field.
+CROWD = 20
 
-def suggest_owners(
+
+def score_candidates(
     unmatched: DataFrame,
     hr: DataFrame,
     accounts: DataFrame,
@@ -29,29 +34,30 @@ def suggest_owners(
     admin_marker: str,
     seed: int = 0,
 ) -> DataFrame:
-    """Each unmatched name's likeliest login, if any, found without that name's own corrections."""
-    names = not_null(unmatched.select("name")).distinct()
-    candidates = (
-        _clues_of_people(with_match(hr, unmatched, "name"), with_match(baseline, unmatched, "name"))
-        .distinct()
-        .hint("merge")
-        .join(_clues_of_accounts(accounts, hr, admin_marker), ["clue", "key"])
-        .groupBy("name", "login")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("traits")))).alias("traits"))
-    )
+    """Each unmatched ``name`` with every ``login`` that ``clues`` point at, and its ``score``.
+
+    A score never depends on that name's own corrections.
+    """
+    people = _clues_of_people(*(with_match(sheet, unmatched, "name") for sheet in (hr, baseline)))
+    candidates = _candidates(people, _clues_of_accounts(accounts, hr, admin_marker))
     corrected = mark_matches(
         mark_matches(candidates, "name", is_corrected=resolved), "name", "login", is_owner=resolved
     )
     target = F.when(F.col("is_corrected"), F.col("is_owner").cast("int"))
-    fit = cross_fit(corrected.withColumn("target", target), "name", 2, seed)
-    scored = fit.scored.select(
+    return cross_fit(corrected.withColumn("target", target), "name", 2, seed).scored.select(
         "name",
         "login",
         F.round(F.get("probabilities", 1), SCORE_DIGITS).alias("score"),
         F.size("traits").alias("clues"),
     )
-    best = last_per_key(scored, ["name"], ["score", "clues", "login"])
-    return look_up(names, best, "name").select("name", "login", "score")
+
+
+def suggest_owners(unmatched: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each unmatched name's likeliest candidate, if any; of equally likely ones, the smallest."""
+    doubt = F.struct(-F.col("score"), -F.col("clues"))
+    best = first_per_key(scored.withColumn("doubt", doubt), ["name"], ["doubt", "login"])
+    names = not_null(unmatched.select("name")).distinct()
+    return names.join(best, "name", "left").select("name", "login", "score")
 
 
 def hit_rate(suggestions: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -79,10 +85,7 @@ def _clues_of_people(hr: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def _clues_of_accounts(accounts: DataFrame, hr: DataFrame, admin_marker: str) -> DataFrame:
-    """What each clue points at. Of accounts that a clue cannot tell apart, it names the first.
-
-    So a key that many accounts share is one weak pointer, not a pairing of all with all.
-    """
+    """Each ``login`` with its ``standing`` and its holder's name, once per ``clue`` and ``key``."""
     login = _letters(folded("login"))
     clues = _clues(
         same_name=_letters("name"),
@@ -96,18 +99,48 @@ def _clues_of_accounts(accounts: DataFrame, hr: DataFrame, admin_marker: str) ->
     )
     standing = F.array(
         F.when(F.col("login").rlike(admin_marker), "admin").otherwise("ordinary"),
-        F.when(F.col("enabled"), "enabled").otherwise("disabled"),
+        F.when(~F.col("enabled"), "disabled").otherwise("enabled"),
         F.when(F.isnull("email"), "no email").when(F.col("is_taken"), "taken").otherwise("free"),
     )
-    strength = F.when(F.col("login") == F.col("last_login"), " alone").otherwise(" among others")
     used = accounts.select("login", "name", "email", "title", "enabled")
     return (
         mark_matches(spread(not_null(used, "login")), "email", is_taken=hr)
-        .select("login", standing.alias("standing"), clues)
+        .select("login", F.col("name").alias("holder"), standing.alias("standing"), clues)
         .where("key != ''")
-        .groupBy("clue", "key", "standing")
-        .agg(F.min("login").alias("login"), F.max("login").alias("last_login"))
-        .withColumn("traits", F.array_append("standing", F.concat("clue", strength)))
+    )
+
+
+def _candidates(people: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every ``name`` and ``login`` with a clue in common, and as ``traits`` how telling those are.
+
+    Where a crowd of people shares a key with a crowd of accounts, the names have to agree as well,
+    so the number of pairs stays in proportion to the number of rows.
+    """
+    people = materialize(people.distinct())
+    pointers = materialize(with_match(accounts, people, "clue", "key").distinct())
+
+    def crowds(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("clue", "key").count().where(F.col("count") > CROWD)
+
+    crowded = materialize(crowds(people).join(crowds(pointers), ["clue", "key"], "left_semi"))
+
+    def refined(rows: DataFrame, name: str) -> DataFrame:
+        has_surname = F.col("clue") == "initial_and_surname_as_login"
+        lacking = F.when(has_surname, F.substring_index(name, " ", 1)).otherwise(F.col(name))
+        second_field = F.when(F.isnotnull("count"), _letters(lacking))
+        marked = look_up(rows, crowded, "clue", "key")
+        return marked.withColumn("key", F.concat_ws(" ", "key", second_field)).drop("count")
+
+    pointers = refined(pointers, "holder")
+    sharers = pointers.groupBy("clue", "key").agg(F.count_distinct("login").alias("sharers"))
+    band = F.least(F.ceil(F.log(4.0, "sharers")), F.lit(3))
+    strength = F.lit(["alone", "among few", "among several", "among many"])[band]
+    traits = F.array_append("standing", F.concat_ws(" ", "clue", strength))
+    weighed = look_up(pointers, sharers, "clue", "key").withColumn("traits", traits)
+    return (
+        fan_out(refined(people, "name"), weighed, "clue", "key")
+        .groupBy("name", "login")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("traits")))).alias("traits"))
     )
 
 

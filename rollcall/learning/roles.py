@@ -1,37 +1,46 @@
-"""Role mining: a few typical sets of groups, and how far each login is from its own."""
+"""Role mining: a few typical sets of groups, and how far each login is from its own.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+Roles are learned by k-modes over all groups and all logins. Each pass gives every distinct set of
+groups its nearest role and makes each role the majority of its members, which can only lower the
+total distance. The passes end when it no longer falls.
+"""
+
+import json
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_list
-from rollcall.learning.training import Examples
+from rollcall.session import spread
 from rollcall.sources.scratch import materialize
 
-# Roles are told apart by the most widely held groups, which keeps the model's size fixed.
-FEATURE_GROUPS = 256
+# The roles start from the best of this many sets per role, judged against a larger sample.
+STARTS_PER_ROLE = 8
+SAMPLE_PER_ROLE = 50
+
+# A role has under twice the groups of its average member, so a list of roles is small.
+Roles = list[list[str]]
 
 
 def mine_roles(access_sets: DataFrame, max_roles: int = 30, seed: int = 0) -> DataFrame:
-    """Each login's role by k-means, with the groups it holds beyond the role and those it lacks.
+    """Each login's role, with the numbers of groups that it holds beyond the role and lacks.
 
-    A role consists of all groups, widely held or not, that more than half of its logins hold.
+    A role consists of the groups that more than half of its logins hold.
     """
-    members = materialize(_with_role(materialize(access_sets), max_roles, seed))
-    # There are at most ``max_roles`` roles, each with under twice its average login's groups.
-    sizes = members.groupBy("role_id").agg(F.count("*").alias("logins"))
-    roles = (
-        members.select("role_id", F.explode("groups").alias("group_name"))
-        .groupBy("role_id", "group_name")
-        .count()
-        .join(F.broadcast(sizes), "role_id")
-        .where("2 * count > logins")
-        .groupBy("role_id")
-        .agg(F.collect_list("group_name").alias("typical"))
-    )
-    typical = F.coalesce("typical", F.array())
-    return members.join(F.broadcast(roles), "role_id", "left").select(
+    logins = materialize(access_sets)
+    sets = materialize(spread(logins.groupBy("groups").agg(F.count("*").alias("logins"))))
+    (everyone,), _ = _improved(sets, [[]])
+    roles, distance = _first_roles(sets, everyone, max_roles, seed), math.inf
+    while True:
+        majorities, lowered = _improved(sets, roles)
+        if majorities == roles or lowered >= distance:
+            break
+        roles, distance = majorities, lowered
+
+    typical = _constant(majorities)[F.col("role_id")]
+    return logins.withColumn("role_id", _nearest(roles)).select(
         "login",
         "role_id",
         group_list(typical).alias("role_groups"),
@@ -40,17 +49,67 @@ def mine_roles(access_sets: DataFrame, max_roles: int = 30, seed: int = 0) -> Da
     )
 
 
-def _with_role(sets: DataFrame, max_roles: int, seed: int) -> DataFrame:
-    holders = sets.select(F.explode("groups").alias("group_name")).groupBy("group_name").count()
-    widest = holders.orderBy(F.desc("count"), "group_name").take(FEATURE_GROUPS)
-    if not widest:
-        return sets.withColumn("role_id", F.lit(0))
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row.group_name for row in widest], inputCol="groups", outputCol="features"
+def _constant(roles: Roles) -> Column:
+    return F.from_json(F.lit(json.dumps(roles)), "array<array<string>>")
+
+
+def _distance(role: Column) -> Column:
+    return F.size("groups") + F.size(role) - 2 * F.size(F.array_intersect("groups", role))
+
+
+def _nearest(roles: Roles) -> Column:
+    ranked = F.transform(_constant(roles), lambda role, n: F.struct(_distance(role), n.alias("id")))
+    return F.array_min(ranked)["id"]
+
+
+def _improved(sets: DataFrame, roles: Roles) -> tuple[Roles, int]:
+    """The majority of each role's members, and their total distance less all their memberships."""
+    # Every set also holds the null group, whose holders are therefore all members of the role.
+    with_null = F.array_append("groups", F.lit(None).cast("string"))
+    holders = (
+        sets.withColumn("role_id", _nearest(roles))
+        .select("role_id", "logins", F.explode(with_null).alias("group_name"))
+        .groupBy("role_id", "group_name")
+        .agg(F.sum("logins").alias("holders"))
+    )
+    holders = materialize(holders)
+    sizes = holders.where("group_name IS NULL").selectExpr("role_id", "holders AS members")
+    typical = (
+        holders.join(F.broadcast(sizes), "role_id")
+        .selectExpr("group_name", "role_id", "2 * holders - members AS saving")
+        .where("group_name IS NOT NULL AND saving > 0")
+        .collect()
     )
-    vectors = vectorizer.transform(sets)
-    examples = Examples.of(vectors.select("features"))
-    clustering = KMeans(
-        k=max_roles, seed=seed, maxIter=12, weightCol="weight", predictionCol="role_id"
+    majorities = [[] for _ in roles]
+    for group_name, role_id, _ in sorted(typical):
+        majorities[role_id].append(group_name)
+    return majorities, -sum(row.saving for row in typical)
+
+
+def _first_roles(sets: DataFrame, everyone: list[str], count: int, seed: int) -> Roles:
+    """The majority of all, and then one by one the sets that explain most of what is left.
+
+    Sets are drawn in proportion to their logins' total distance from that majority, by priority
+    sampling, so a small role that is far from all others has its chance.
+    """
+    burden = F.col("logins") * _distance(_constant([everyone])[0])
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "groups"), F.lit(1 << 52)) + 1) / (1 << 52)
+    sample = (
+        sets.select("groups", burden.alias("burden"), (burden / uniform).alias("priority"))
+        .where("burden > 0")
+        .orderBy(F.desc("priority"), "groups")
+        .take(SAMPLE_PER_ROLE * count)
     )
-    return clustering.fit(examples.arranged()).transform(vectors).drop("features")
+    roles = [everyone]
+    if not sample:
+        return roles
+    drawn = [set(row.groups) for row in sample]
+    left = np.array([len(groups.symmetric_difference(everyone)) for groups in drawn])
+    floor = sample[-1].priority if len(sample) == SAMPLE_PER_ROLE * count else 0
+    logins = np.maximum([row.burden for row in sample], floor) / left
+    starts = drawn[: STARTS_PER_ROLE * count]
+    distances = np.array([[len(start ^ groups) for groups in drawn] for start in starts])
+    while len(roles) < count and (savings := (left - distances).clip(0) @ logins).any():
+        roles.append(sorted(starts[savings.argmax()]))
+        left = np.minimum(left, distances[savings.argmax()])
+    return roles

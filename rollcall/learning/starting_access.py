@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
 from rollcall.operators.memberships import pooled_memberships
-from rollcall.operators.relational import look_up, mark_matches, not_null
+from rollcall.operators.relational import fan_out, look_up, mark_matches, not_null
 from rollcall.sources.scratch import materialize
 
+ALL_STAFF = "staff=all"
+
 
 def suggest_access(
     hr: DataFrame, master: DataFrame, newcomers: DataFrame, separator: str = ",", count: int = 10
@@ -46,14 +48,23 @@ def suggest_access(
         .groupBy("circle", "group_name")
         .agg(F.count("*").alias("holders"))
     )
-    favourites = look_up(_best(holders, "circle", "holders", count), sizes, "circle")
+    best = look_up(_best(holders, "circle", "holders", count), sizes, "circle")
+    favourites = materialize(
+        best.selectExpr("circle", "group_name", "holders / (members + 1) AS score")
+    )
 
+    # The favourites of all staff, ``count`` rows at most, go to every newcomer without a join.
+    of_all_staff = favourites.where(F.col("circle") == ALL_STAFF).collect()
+    names = F.lit([row.group_name for row in of_all_staff]).cast("array<string>")
+    shares = F.lit([row.score for row in of_all_staff]).cast("array<double>")
+    new = people.where("is_newcomer")
+    own_circles = new.select("name", circle).where(F.col("circle") != ALL_STAFF)
     scores = (
-        people.where("is_newcomer")
-        .select("name", circle)
-        .join(favourites, "circle")
+        fan_out(favourites, own_circles, "circle")
+        .select("name", "group_name", "score")
+        .union(new.select("name", F.inline(F.arrays_zip(names, shares))))
         .groupBy("name", "group_name")
-        .agg(F.max(F.col("holders") / (F.col("members") + 1)).alias("score"))
+        .agg(F.max("score").alias("score"))
     )
     return _best(scores, "name", "score", count).select(
         "name", F.col("rank").cast("long").alias("suggestion_rank"), "group_name", "score"

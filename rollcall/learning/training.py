@@ -17,6 +17,8 @@ from rollcall.sources.scratch import materialize, materialize_and_measure
 EXAMPLES_PER_TASK = 20_000
 MAX_TASKS = 10_000
 FOLDS = 3
+# Training goes on until the loss improves by less than this share of it.
+TOLERANCE = 1e-3
 # Distributed sums differ in their last bits from run to run; scores are cut well above that.
 SCORE_DIGITS = 4
 
@@ -84,7 +86,12 @@ def _fit(examples: Examples, classes: int) -> PipelineModel:
     training = examples._replace(rows=examples.rows.unionByName(prior)).arranged()
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=4096, binary=True)
     regression = LogisticRegression(
-        labelCol="target", weightCol="weight", regParam=0.003, standardization=False, maxIter=25
+        labelCol="target",
+        weightCol="weight",
+        regParam=0.003,
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=2**31 - 1,
     ).fit(hashing.transform(training))
     # The training summary holds the session, which cannot always be sent to executors.
     regression._java_obj.setSummary(spark._jvm.scala.Option.empty())

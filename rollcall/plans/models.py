@@ -39,7 +39,7 @@ def train_owner_links(review: Review, output: str, seed: int = 0) -> DataFrame:
     """Suggest a login for every unmatched name, and save the suggestions and their hit rate."""
     review.share("unmatched_people")
     resolved = with_match(review.reviewed, review.accounts, "login")
-    suggestions = owner_links.suggest_owners(
+    scored = owner_links.score_candidates(
         review.unmatched_people,
         review.hr,
         review.accounts,
@@ -48,6 +48,7 @@ def train_owner_links(review: Review, output: str, seed: int = 0) -> DataFrame:
         review.policy.admin_marker,
         seed,
     )
+    suggestions = owner_links.suggest_owners(review.unmatched_people, scored)
     suggestions = _saved(review, output, "owner_links").save(suggestions, "held_out")
     _report(owner_links.hit_rate(suggestions, resolved), output, "owner_link_hit_rate")
     return suggestions

@@ -4,17 +4,19 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import product
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.learning import account_kinds
+from rollcall.learning import account_kinds, owner_links
 from rollcall.plans.models import score_account_kinds, train_account_kinds, train_owner_links
 from rollcall.queries import models
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
-from tests.support import bag, expected, read_table, report_records, write_tables
+from rollcall.session import settings
+from tests.support import NOTHING_IS_SMALL, bag, expected, read_table, report_records, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -74,6 +76,23 @@ def test_roles_explain_access_better_than_a_single_role(spark, sample_folder):
     assert sum(row.extra_groups + row.lacking_groups for row in rows) <= 0.8 * with_one_role
 
 
+def test_roles_are_found_behind_hundreds_of_common_groups(spark, tmp_path):
+    def groups(login: int) -> str:
+        common = [f"all{n}" for n in range(256) if n != login]
+        return ",".join(common + [f"job{login % 4}-{n}" for n in range(10)])
+
+    accounts = [{"login": f"u{n}", "member_of": groups(n)} for n in range(160)]
+    rows = models.role_mining(spark, write_tables(tmp_path, directory_accounts=accounts)).collect()
+    assert sum(row.extra_groups + row.lacking_groups for row in rows) <= 160
+
+
+@pytest.mark.parametrize("lists", [["staff,vpn"], ["staff,vpn", "staff"]])
+def test_each_of_few_distinct_sets_is_a_role(spark, tmp_path, lists):
+    accounts = [{"login": f"u{n}", "member_of": groups} for n, groups in enumerate(lists * 5)]
+    roles = models.role_mining(spark, write_tables(tmp_path, directory_accounts=accounts))
+    assert bag(roles.drop("login", "role_id")) == {(groups, 0, 0): 5 for groups in lists}
+
+
 def test_account_kinds_are_accurate_saved_and_blind_to_their_label(spark, sample_folder, tmp_path):
     review = open_review(spark, sample_folder, EXAMPLE_POLICY)
     rows = train_account_kinds(review, str(tmp_path)).collect()
@@ -119,6 +138,43 @@ def test_owner_links_beat_equal_names_and_are_blind_to_their_answer(spark, sampl
     assert tuple(subject) in bag(models.owner_link_model(spark, misled))
 
 
+def scored_logins(spark, folder: str) -> dict[str, set[str]]:
+    review = open_review(spark, folder, EXAMPLE_POLICY)
+    sheets = review.hr, review.accounts, review.baseline, review.reviewed
+    scored = owner_links.score_candidates(review.unmatched_people, *sheets, admin_marker="a-")
+    return sets_of(bag(scored.select("name", "login")))
+
+
+def test_all_namesakes_are_scored_but_a_crowd_is_not_paired_with_a_crowd(spark, tmp_path):
+    def person(first: str, last: str) -> dict:
+        return {"first_name": first, "last_name": last, "given_name": first, "surname": last}
+
+    crowd = [person("J" + "o" * n, "Kim") for n in range(1, 31)]
+    accounts = [{**person("Jo", "Lee"), "login": f"jlee{n}"} for n in range(50)]
+    accounts += [{**member, "login": f"jkim{n}"} for n, member in enumerate(crowd, start=1)]
+    roster = [person("Jo", "Lee"), *crowd]
+    folder = write_tables(tmp_path, hr_roster=roster, directory_accounts=accounts)
+    scored = scored_logins(spark, folder)
+    assert scored.pop("jo lee") == {f"jlee{n}" for n in range(50)}
+    assert scored == {f"j{'o' * n} kim": {f"jkim{n}"} for n in range(1, 31)}
+
+
+def test_newcomers_who_share_a_circle_are_spread_over_tasks(spark, tmp_path):
+    roster = [{"first_name": uuid4().hex, "title": "Clerk"} for _ in range(6000)]
+    roster.append({"first_name": "Ann", "title": "Clerk", "email": "a@x"})
+    folder = write_tables(
+        tmp_path,
+        hr_roster=roster,
+        role_baseline=[{"full_name": "ann"}],
+        directory_accounts=[{"login": "ann", "email": "a@x", "member_of": "staff"}],
+    )
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NOTHING_IS_SMALL | many_tasks):
+        suggestions = models.new_hire_access_suggestions(spark, folder)
+        assert len(suggestions.collect()) == 6000
+    assert "(skew=true) [circle" in suggestions._jdf.queryExecution().executedPlan().toString()
+
+
 def test_suggested_access_beats_the_most_common_groups(spark, sample_folder):
     held = sets_of(expected(sample_folder, "master_groups", "name, group_name"))
     newcomers = {name for (name,) in expected(sample_folder, "new_names", "name") if name}
@@ -151,3 +207,21 @@ def test_what_is_odd_for_the_job_ranks_first(spark, tmp_path):
         ("clerk7", "1+ night_logons"),
         ("paying clerk", "holds payments"),
     ]
+
+
+@pytest.mark.parametrize("clerks", [100, 10_000])
+def test_a_rare_group_ranks_first_and_a_team_group_does_not(spark, tmp_path, clerks):
+    roster = [
+        {"first_name": f"c{n}", "title": "Clerk", "supervisor": f"s{n // 5}"} for n in range(clerks)
+    ]
+    accounts = [
+        {"login": f"c{n}", "given_name": f"c{n}", "member_of": f"staff,team{n // 5}"}
+        for n in range(clerks)
+    ]
+    accounts[7]["modified"] = "2024-01-31 00:00:00"
+    accounts.append({"login": "c7", "member_of": "Domain Admins"})
+    folder = write_tables(tmp_path, hr_roster=roster, directory_accounts=accounts)
+
+    first, second = models.account_anomaly_scores(spark, folder).orderBy("anomaly_rank").take(2)
+    assert (first.login, first.main_reason) == ("c7", "holds domain admins")
+    assert second.anomaly_score < 1
