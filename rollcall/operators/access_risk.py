@@ -108,9 +108,12 @@ def peer_group_outliers(
 
 
 def unused_groups(accounts: DataFrame, policy: Policy) -> DataFrame:
-    """The groups whose direct members are all disabled, stale or never used."""
+    """The groups whose direct members are all disabled, stale or never used.
+
+    An account is disabled only if the export says so, not if the flag is missing or unreadable.
+    """
     is_stale = older_than("last_logon", policy.logon_days, policy.as_of)
-    in_use = F.coalesce(F.col("enabled") & ~is_stale, F.lit(False))
+    in_use = ~F.col("enabled").eqNullSafe(False) & is_stale.eqNullSafe(False)
     members = not_null(accounts, "login").withColumn("in_use", in_use)
     held = memberships(members, "login", "last_logon", "in_use", separator=policy.group_separator)
     used = held.where("in_use").select("group_name").distinct()

@@ -6,4 +6,4 @@ FROM (
 )
 WHERE group_name <> '' AND login IS NOT NULL
 GROUP BY group_name
-HAVING count(*) FILTER (enabled AND logon >= TIMESTAMP '2023-12-18') = 0
+HAVING count(*) FILTER (enabled IS NOT false AND logon >= TIMESTAMP '2023-12-18') = 0
