@@ -3,19 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
-from rollcall.plans import cycles, handover, intake, models, stages
+from rollcall.functions.times import TIME_FORMS, TimeForm
+from rollcall.plans import cycles, follow_up, handover, intake, models, stages
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.queries.catalog import QUERIES
-from rollcall.sources.csv_folders import stream_folder
 from rollcall.sources.reports import write_report
 from rollcall.sources.tables import Tables
 from rollcall.streaming.catalog import MONITORS
+from rollcall.streaming.intake import FolderIntake
 
 # The option that gives the location of each input table.
 INPUT_OPTIONS = {
@@ -41,7 +43,6 @@ REVIEW_JOBS = {
 FILE_JOBS = {
     "check-files": (intake.check_files, "file_verdicts"),
     "load-rosters": (intake.load_rosters, "roster_records"),
-    "load-accounts": (intake.load_accounts, "account_records"),
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -77,12 +78,43 @@ def _resume_review(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _review_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Both stages from a folder of CSV deliveries, with bad files and records set aside."""
-    _print_counts(cycles.review_files(spark, args.files, args.tokens, args.output, _policy(args)))
+    site = _policy(args), _sheets(args)
+    _print_counts(cycles.review_files(spark, args.files, args.tokens, args.output, *site))
 
 
 def _file_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, report = FILE_JOBS[args.command]
-    write_report(job(spark, args.files, args.output), args.output, report)
+    write_report(job(spark, args.files, args.output, _sheets(args)), args.output, report)
+
+
+def _load_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """The records of all directory exports as typed accounts, each with its file's path."""
+    site = _sheets(args), _time_forms(args)
+    accounts = intake.load_accounts(spark, args.files, args.output, *site)
+    write_report(accounts, args.output, "account_records")
+
+
+def _land_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the usable records of CSV files in one table per kind, and quarantine the rest."""
+    intake.land_files(spark, args.files, args.output, _sheets(args))
+
+
+def _replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the quarantined files that are usable with the headers given by --header."""
+    intake.replay_quarantine(spark, args.output, _sheets(args))
+
+
+def _repeat_findings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Review again on a later date, and report which findings are new, repeated or gone."""
+    review = Review(_tables(spark, args), _policy(args))
+    findings = follow_up.repeat_findings(review, args.next_date, args.output)
+    write_report(findings, args.output, "repeat_findings", order_by="login")
+
+
+def _access_as_of(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the groups that each login held at a moment after the export."""
+    held = follow_up.access_as_of(Review(_tables(spark, args), _policy(args)), args.moment)
+    write_report(held, args.output, "access_as_of", order_by="login")
 
 
 def _new_names(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,8 +133,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process what has arrived since a monitor last stopped, then write its result as a report."""
-    monitor = MONITORS[args.name](Review(_tables(spark, args), _policy(args)), args.output)
-    stream = stream_folder(spark, args.files) if args.files else monitor.read_inbox(args.inbox)
+    review = Review(_tables(spark, args), _policy(args))
+    if args.inbox:
+        monitor = MONITORS[args.name](review, args.output)
+        stream = monitor.read_inbox(args.inbox)
+    elif args.name == "file_intake":
+        monitor = FolderIntake(review, args.output, args.files)
+        stream = monitor.read_arrivals()
+    else:
+        raise schemas.InputError(f"{args.name} reads the change feed, so it needs --inbox")
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     monitor.start(stream, **trigger).awaitTermination()
     write_report(monitor.result(), f"{args.output}/reports", args.name)
@@ -114,7 +153,20 @@ def _print_counts(reports: dict[str, DataFrame]) -> None:
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     given = {table: vars(args)[table] for table in INPUT_OPTIONS.values() if vars(args)[table]}
-    return Tables.in_folder(spark, args.tables, **given) if args.tables else Tables(spark, **given)
+    if args.tables:
+        return Tables.in_folder(spark, args.tables, _sheets(args), **given)
+    return Tables(spark, _sheets(args), **given)
+
+
+def _sheets(args: argparse.Namespace) -> Sequence[schemas.Sheet]:
+    header_map = {}
+    for kind, own, standard in args.header:
+        header_map.setdefault(kind, {})[own] = standard
+    return schemas.site_sheets(header_map)
+
+
+def _time_forms(args: argparse.Namespace) -> tuple[TimeForm, ...]:
+    return tuple(args.time_form) or TIME_FORMS
 
 
 def _policy(args: argparse.Namespace) -> Policy:
@@ -126,6 +178,7 @@ def _policy(args: argparse.Namespace) -> Policy:
         logon_days=args.logon_days,
         password_days=args.password_days,
         forbidden_pairs=tuple(map(tuple, args.forbid)),
+        time_forms=_time_forms(args),
     )
 
 
@@ -138,6 +191,14 @@ def _input_options() -> argparse.ArgumentParser:
     return parser
 
 
+def _format_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = partial(parser.add_argument_group("formats").add_argument, action="append", default=[])
+    add("--header", nargs=3, metavar=("KIND", "OWN", "STANDARD"), help="another name for a header")
+    add("--time-form", type=TimeForm.of, metavar="PATTERN", help="such as 'dd/MM/yyyy HH:mm:ss'")
+    return parser
+
+
 def _policy_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     add = parser.add_argument_group("policy").add_argument
@@ -154,22 +215,27 @@ def _policy_options() -> argparse.ArgumentParser:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollcall", description="User-access reviews on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    inputs, policy = _input_options(), _policy_options()
+    inputs, formats, policy = _input_options(), _format_options(), _policy_options()
 
     def command(
         name: str, run: Command, *options: argparse.ArgumentParser, doc: str | None = None
     ) -> argparse.ArgumentParser:
         summary = (doc or run.__doc__).splitlines()[0]
-        added = commands.add_parser(name, parents=options, help=summary, description=summary)
+        parents = [*options, formats]
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.add_argument("--output", required=True, help="folder to write to")
         added.set_defaults(run=run)
         return added
 
     command("run-review", _run_review, inputs, policy)
     closing = command("close-review", _close_review, inputs, policy)
-    closing.add_argument("--master", help="the master that stage 1 saved (default: OUTPUT/master)")
+    closing.add_argument("--master", help="stage 1's master, or CSV of it (default: OUTPUT/master)")
     command("resume-review", _resume_review, inputs, policy)
     command("new-names", _new_names, inputs)
+    repeat = command("repeat-findings", _repeat_findings, inputs, policy)
+    repeat.add_argument("--next-date", required=True, type=date.fromisoformat, help="as 2024-05-01")
+    held = command("access-as-of", _access_as_of, inputs, policy)
+    held.add_argument("--moment", required=True, type=datetime.fromisoformat, help="without zone")
     for name, job in REVIEW_JOBS.items():
         command(name, _review_job, inputs, policy, doc=job.__doc__)
 
@@ -177,9 +243,11 @@ def _parser() -> argparse.ArgumentParser:
     from_files = command("review-files", _review_files, policy)
     from_files.add_argument("--files", required=True, help=files_help)
     from_files.add_argument("--tokens", required=True, help=f"location of {schemas.TOKENS}")
-    for name, (job, _) in FILE_JOBS.items():
-        file_job = command(name, _file_job, doc=job.__doc__)
+    file_jobs = [command(name, _file_job, doc=job.__doc__) for name, (job, _) in FILE_JOBS.items()]
+    file_jobs += [command("load-accounts", _load_accounts), command("land-files", _land_files)]
+    for file_job in file_jobs:
         file_job.add_argument("--files", required=True, help="folder of CSV files")
+    command("replay-quarantine", _replay_quarantine)
 
     query = command("query", _query, policy)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")

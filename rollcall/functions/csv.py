@@ -57,6 +57,11 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def closes_quotes(text: Column) -> Column:
+    """Whether a quoted value that is open at the start of the text ends within it."""
+    return ~F.rlike(text, F.lit(rf"\A{_INSIDE_QUOTES}\z"))
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that begins with a record breaks off inside a quoted value."""
     return F.rlike(text, F.lit(_ENDS_INSIDE_QUOTES))

@@ -1,5 +1,6 @@
 """Wall-clock times, which neither the session's zone nor clock changes may move."""
 
+import re
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -14,14 +15,36 @@ class TimeForm(NamedTuple):
     shape: str
     pattern: str
 
-
-TIME_FORMS = (TimeForm(r"\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d [AP]M", "M/d/yyyy h:mm:ss a"),)
-_ISO_SHAPE = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+    @classmethod
+    def of(cls, pattern: str) -> "TimeForm":
+        """The form of a pattern like ``dd/MM/yyyy HH:mm:ss``; other letters need single quotes."""
+
+        def shape(part: re.Match) -> str:
+            text = part[0]
+            if not text[0].isalpha():
+                return re.escape(text.strip("'"))
+            if text not in _FIELD_SHAPES:
+                raise ValueError(f"{text!r} is not supported in a time form")
+            return _FIELD_SHAPES[text]
+
+        return cls(re.sub(r"'[^']*'|([A-Za-z])\1*|.", shape, pattern), pattern)
+
+
+_FIELD_SHAPES = {
+    **{letter: r"\d\d?" for letter in "MdHhms"},
+    **{letter * 2: r"\d\d" for letter in "MdHhms"},
+    **{"S" * digits: rf"\d{{{digits}}}" for digits in range(1, 10)},
+    "yyyy": r"\d{4}",
+    "MMM": "[A-Za-z]{3}",
+    "a": "[AP]M",
+}
+_PLAIN_FORM = TimeForm.of("yyyy-MM-dd HH:mm:ss")
+TIME_FORMS = (_PLAIN_FORM, TimeForm.of("M/d/yyyy h:mm:ss a"))
 _EPOCH = date(1970, 1, 1)
 
 
 def parse_time(text: Column | str, forms: Sequence[TimeForm] = TIME_FORMS) -> Column:
-    """A time like ``2024-01-31 21:05:09`` or in one of the forms; null for anything else.
+    """A time in the first of the forms that can read it; null for anything else.
 
     Spark's only forgiving parser of patterns yields an instant, so such text is read as UTC, which
     has no clock changes, and turned back into a wall-clock time by counting from the epoch.
@@ -32,11 +55,13 @@ def parse_time(text: Column | str, forms: Sequence[TimeForm] = TIME_FORMS) -> Co
 
     def by_pattern(form: TimeForm) -> Column:
         found = of_shape(form.shape)
+        if form == _PLAIN_FORM:
+            return found.try_cast("timestamp_ntz")
         in_utc = F.when(found != "", F.concat(found, F.lit("Z")))
         micros = F.unix_micros(F.try_to_timestamp(in_utc, F.lit(f"{form.pattern}X")))
         return time_literal(_EPOCH) + micros * F.expr("INTERVAL 0.000001 SECONDS")
 
-    return F.coalesce(of_shape(_ISO_SHAPE).try_cast("timestamp_ntz"), *map(by_pattern, forms))
+    return F.coalesce(*map(by_pattern, forms))
 
 
 def time_literal(time: date) -> Column:

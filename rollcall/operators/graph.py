@@ -104,22 +104,30 @@ def _push_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def reachable(links: DataFrame) -> DataFrame:
-    """Every other ``target`` that a ``source`` reaches, with the fewest links as ``hops``."""
-    paths = links.withColumn("hops", F.lit(1).cast("long"))
+def reachable(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every other ``target`` that each of ``sources`` reaches, with the fewest links as ``hops``.
+
+    From any other node only walks of exactly one stride are kept, and only for as long as the
+    sources' own paths grow.
+    """
+    paths = mark_matches(links, "source", is_wanted=sources).selectExpr(
+        "source", "is_wanted", "target", "1L AS hops"
+    )
     stride = 1
     while True:
-        shortest = paths.where("source != target").groupBy("source", "target")
+        shortest = paths.where("source != target").groupBy("source", "is_wanted", "target")
         paths, measured = materialize_and_measure(
             shortest.agg(F.min("hops").alias("hops")),
-            extensible=F.count_if(F.col("hops") == stride),
+            extensible=F.count_if(F.col("is_wanted") & (F.col("hops") == stride)),
         )
         if not measured["extensible"]:
-            return paths
-        # A longer shortest path begins with a shortest path of exactly one stride.
-        heads = paths.where(F.col("hops") == stride).selectExpr("source", "target AS via")
-        longer = heads.join(paths.withColumnRenamed("source", "via"), "via")
-        paths = paths.union(longer.select("source", "target", F.col("hops") + stride))
+            return paths.where("is_wanted").drop("is_wanted")
+        # A longer shortest path ends with a shortest path of exactly one stride.
+        tails = paths.where(F.col("hops") == stride).selectExpr("source AS via", "target")
+        longer = paths.withColumnRenamed("target", "via").join(tails, "via")
+        paths = paths.where("is_wanted").union(
+            longer.select("source", "is_wanted", "target", F.col("hops") + stride)
+        )
         stride *= 2
 
 
@@ -166,7 +174,7 @@ def connected_components(cliques: DataFrame) -> DataFrame:
         )
         if levels and not measured["ties"]:
             break
-        leaders = ties.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+        leaders = materialize(ties.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
         levels.append(leaders)
         one_end = look_up(ties.where("node != lowest.node"), leaders, "node").selectExpr(
             "lowest.node", "component AS other_end"

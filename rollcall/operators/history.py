@@ -1,13 +1,16 @@
 """The directory over time, from its change feed. Updates are ordered by time, then by id."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_list, group_names
 from rollcall.functions.text import folded
-from rollcall.functions.times import days_since, seconds_between
+from rollcall.functions.times import days_since, seconds_between, time_literal
 from rollcall.operators.credentials import credential_rules
-from rollcall.operators.relational import last_per_key, look_up, union_all
+from rollcall.operators.memberships import memberships
+from rollcall.operators.relational import last_per_key, look_up, not_null, union_all
 from rollcall.operators.timeline import HOT_KEY_ROWS, SLICE, Timeline, per_key_in_order
 from rollcall.policy import Policy
 from rollcall.schemas import ACCOUNT_FLAGS, ACCOUNT_STATE
@@ -38,10 +41,36 @@ def merge_account_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(changed.select(table.columns))
 
 
+def updated_accounts(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Prepared accounts after the updates. A changed login keeps its smallest exported name."""
+    names = accounts.groupBy("login").agg(*(F.min(n).alias(n) for n in ("name", "display_name")))
+    named = latest_updates(updates).join(names, "login", "left")
+    merged = merge_account_updates(accounts.withColumn("origin", F.lit("export")), named)
+    return merged.drop("origin")
+
+
+def access_as_of(
+    accounts: DataFrame, updates: DataFrame, moment: datetime, separator: str = ","
+) -> DataFrame:
+    """The groups that each login held directly at a moment after the export.
+
+    Changes count by when they were made, however late they were collected. Of several rows that
+    list a group, one enabled row makes it ``enabled``, and ``modified`` is their latest.
+    """
+    so_far = updates.where(F.col("modified") <= time_literal(moment))
+    directory = not_null(merge_account_updates(account_table(accounts), so_far), "login")
+    facts = ("enabled", "origin", "modified")
+    return (
+        memberships(directory, "login", *facts, separator=separator)
+        .groupBy("login", "group_name")
+        .agg(*(F.max(fact).alias(fact) for fact in facts))
+    )
+
+
 def _not_outdated(updates: DataFrame, accounts: DataFrame) -> DataFrame:
     known = accounts.groupBy("login").agg(F.max("modified").alias("known_as_of"))
     return (
-        look_up(updates, known, "login")
+        updates.join(known, "login", "left")
         .where("known_as_of IS NULL OR modified >= known_as_of")
         .drop("known_as_of")
     )

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import normalized, value_or_null
 from rollcall.operators.graph import reachable, shortest_routes
+from rollcall.operators.loops import loops
 from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import conform, fan_out, first_per_key, with_match, without_match
+from rollcall.operators.relational import conform, fan_out, first_per_key, look_up, without_match
 from rollcall.schemas import NESTING
+from rollcall.sources.scratch import materialize
 
 
 def nesting_links(raw: DataFrame, separator: str = ",") -> DataFrame:
@@ -24,7 +26,8 @@ def effective_memberships(login_groups: DataFrame, links: DataFrame) -> DataFram
 
     The walk runs on the groups alone; the far more numerous memberships are joined once.
     """
-    paths = reachable(links).withColumnRenamed("source", "group_name")
+    held = login_groups.selectExpr("group_name AS source")
+    paths = reachable(links, held).withColumnRenamed("source", "group_name")
     inherited = fan_out(paths, login_groups, "group_name").select("login", "target", "hops")
     direct = login_groups.select("login", "group_name", F.lit(0).alias("hops"))
     return direct.union(inherited).groupBy("login", "group_name").agg(F.min("hops").alias("hops"))
@@ -34,26 +37,89 @@ def hidden_admin_access(
     login_groups: DataFrame, links: DataFrame, admin_groups: DataFrame, admins: DataFrame
 ) -> DataFrame:
     """Logins outside the admin report that reach an admin group, with the shortest route."""
-    routes = shortest_routes(links, admin_groups.selectExpr("group_name AS target"))
-    routes = routes.withColumnsRenamed({"source": "group_name", "target": "admin_group"})
-    ways = fan_out(routes, login_groups, "group_name")
+    ways = fan_out(_routes_to(admin_groups, links), login_groups, "group_name")
     hidden = without_match(ways.select("login", "admin_group", "hops", "route"), admins, "login")
     shortest = first_per_key(hidden, ["login", "admin_group"], ["hops", "route"])
     return shortest.withColumn("route", F.array_join("route", ","))
 
 
+def admin_choke_points(
+    login_groups: DataFrame, links: DataFrame, admin_groups: DataFrame, admins: DataFrame
+) -> DataFrame:
+    """For each link, how much of ``hidden_admin_access`` would end if it alone were cut.
+
+    ``access_ended`` counts pairs of login and admin group, ``logins_affected`` their logins, and
+    ``logins_cleared`` the logins left with no hidden access at all. A login loses an admin group
+    only if each of its direct groups that leads there needs the link.
+    """
+    links = materialize(links.distinct())
+    routes = _routes_to(admin_groups, links)
+    ways = fan_out(routes.select("group_name", "admin_group"), login_groups, "group_name")
+    ways = materialize(without_match(ways, admins, "login").distinct())
+    access = ways.groupBy("login", "admin_group").agg(F.count("*").alias("ways"))
+    totals = access.groupBy("login").agg(F.count("*").alias("held"))
+    ended = (
+        fan_out(_unavoidable_links(routes, links), ways, "group_name", "admin_group")
+        .groupBy("login", "admin_group", "link")
+        .agg(F.count("*").alias("ways"))
+        .join(access, ["login", "admin_group", "ways"], "left_semi")
+        .groupBy("link.source", "link.target", "login")
+        .agg(F.count("*").alias("ended"))
+    )
+    effects = (
+        look_up(ended, totals, "login")
+        .groupBy("source", "target")
+        .agg(
+            F.sum("ended").alias("access_ended"),
+            F.count("*").alias("logins_affected"),
+            F.count_if(F.col("ended") == F.col("held")).alias("logins_cleared"),
+        )
+    )
+    judged = links.join(effects, ["source", "target"], "left").fillna(0)
+    return judged.withColumnsRenamed({"source": "group_name", "target": "parent_group"})
+
+
+def _routes_to(admin_groups: DataFrame, links: DataFrame) -> DataFrame:
+    routes = shortest_routes(links, admin_groups.selectExpr("group_name AS target"))
+    return routes.withColumnsRenamed({"source": "group_name", "target": "admin_group"})
+
+
+def _unavoidable_links(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``link`` that lies on all ways from a ``group_name`` to an ``admin_group``.
+
+    Only the links of the shortest route can. A group is freed of one if it also leads to a group
+    that does not need it, and with it every group whose route passes through. So the number of
+    passes is that of the detours that a way has to take, however long they are.
+    """
+    steps = F.expr(
+        "arrays_zip(slice(route, 1, size(route) - 1), slice(route, 2, size(route) - 1))"
+    ).cast("array<struct<source: string, target: string>>")
+    on_route = materialize(routes.withColumn("link", F.explode(steps)).drop("hops", "route"))
+    passers = on_route.selectExpr("group_name", "admin_group", "link.source AS source")
+    onward = routes.selectExpr("group_name AS target", "admin_group")
+    first_steps = on_route.where("link.source = group_name").select("link.*", "admin_group")
+    detours = without_match(fan_out(onward, links, "target"), first_steps, *first_steps.columns)
+    detours = materialize(detours.withColumnRenamed("target", "group_name"))
+
+    needed = on_route
+    while True:
+        of_source = needed.withColumnRenamed("group_name", "source")
+        tried = fan_out(detours, of_source, "source", "admin_group")
+        freed = without_match(tried, needed, *needed.columns).drop("group_name")
+        freed = materialize(freed.distinct())
+        if freed.isEmpty():
+            return needed
+        with_passers = fan_out(freed, passers, "source", "admin_group")
+        needed = materialize(without_match(needed, with_passers, *needed.columns))
+
+
 def nesting_loops(links: DataFrame) -> DataFrame:
     """The groups that reach themselves through others, so that all of a loop give equal access.
 
     A loop is named by its smallest group, and ``loop_size`` is its number of groups.
     """
-    paths = reachable(links)
-    back = paths.selectExpr("target AS source", "source AS target")
-    return (
-        with_match(paths, back, "source", "target")
-        .groupBy(F.col("source").alias("group_name"))
-        .agg(
-            F.min(F.least("source", "target")).alias("loop_id"),
-            (F.count("*") + 1).alias("loop_size"),
-        )
+    members = materialize(loops(links))
+    named = members.groupBy("loop").agg(
+        F.min("node").alias("loop_id"), F.count("*").alias("loop_size")
     )
+    return look_up(members, named, "loop").selectExpr("node AS group_name", "loop_id", "loop_size")

@@ -1,14 +1,16 @@
 """Raw sheets to canonical tables: placeholders become null, names and emails become match keys.
 
 No row is dropped here, however repeated or empty. A missing required column raises at once.
+Further columns named in ``keep`` come first, unchanged.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.text import full_name, normalized, parse_flag, value_or_null
+from rollcall.functions.text import full_name, has_value, normalized, parse_flag, value_or_null
 from rollcall.functions.times import TIME_FORMS, TimeForm, parse_time
 from rollcall.operators.relational import conform
 from rollcall.session import once_per_application
@@ -16,12 +18,13 @@ from rollcall.session import once_per_application
 
 def conform_sheet(raw: DataFrame, sheet: schemas.Sheet, keep: Sequence[str] = ()) -> DataFrame:
     """The declared columns of a sheet, still as raw text, after any further columns to ``keep``."""
-    return conform(raw, sheet.table, [*keep, *sheet.required.values()], sheet.optional.values())
+    return conform(raw, sheet.table, sheet.required.values(), sheet.optional.values(), keep)
 
 
-def prepare_hr(raw: DataFrame) -> DataFrame:
+def prepare_hr(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The roster of current employees."""
-    return conform_sheet(raw, schemas.ROSTER).select(
+    return conform_sheet(raw, schemas.ROSTER, keep).select(
+        *keep,
         _name_from("first_name", "last_name"),
         *_as_given("first_name", "last_name"),
         _key("email", "email"),
@@ -32,7 +35,7 @@ def prepare_hr(raw: DataFrame) -> DataFrame:
 def prepare_accounts(
     raw: DataFrame, time_forms: Sequence[TimeForm] = TIME_FORMS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The directory's accounts with real flags and times, after any text columns to ``keep``."""
+    """The directory's accounts with real flags and times."""
     return conform_sheet(raw, schemas.DIRECTORY, keep).select(
         *keep,
         *_as_given("login"),
@@ -44,10 +47,26 @@ def prepare_accounts(
     )
 
 
-def prepare_baseline(raw: DataFrame) -> DataFrame:
+def unreadable_times(raw: DataFrame, time_forms: Sequence[TimeForm] = TIME_FORMS) -> DataFrame:
+    """For each time column of a raw export, how many values it has and how many fit no form."""
+
+    def counts(column: str) -> Column:
+        is_unreadable = has_value(column) & F.isnull(parse_time(column, time_forms))
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count_if(has_value(column)).alias("filled"),
+            F.count_if(is_unreadable).alias("unreadable"),
+        )
+
+    by_column = F.array(*map(counts, schemas.ACCOUNT_TIMES)).alias("by_column")
+    return conform_sheet(raw, schemas.DIRECTORY).agg(by_column).select(F.inline("by_column"))
+
+
+def prepare_baseline(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The role sheet of the previous review."""
-    sheet = conform_sheet(raw, schemas.BASELINE).withColumnRenamed("job_role", "role")
+    sheet = conform_sheet(raw, schemas.BASELINE, keep).withColumnRenamed("job_role", "role")
     return sheet.select(
+        *keep,
         _key("full_name", "name"),
         _key("email", "email"),
         *_as_given("login", "title", "role", "department", "office"),
@@ -55,17 +74,17 @@ def prepare_baseline(raw: DataFrame) -> DataFrame:
     )
 
 
-def prepare_contractors(raw: DataFrame) -> DataFrame:
+def prepare_contractors(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The external staff, as their agencies list them."""
-    return conform_sheet(raw, schemas.CONTRACTORS).select(
-        *_as_given("title"), _key("full_name", "name"), _key("email", "email")
+    return conform_sheet(raw, schemas.CONTRACTORS, keep).select(
+        *keep, *_as_given("title"), _key("full_name", "name"), _key("email", "email")
     )
 
 
-def prepare_reviewed(raw: DataFrame) -> DataFrame:
+def prepare_reviewed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The hand-corrected worklist. Its names and logins are used exactly as typed."""
-    sheet = conform_sheet(raw, schemas.REVIEWED).withColumnRenamed("full_name", "name")
-    return sheet.select(*_as_given("name", "login"))
+    sheet = conform_sheet(raw, schemas.REVIEWED, keep).withColumnRenamed("full_name", "name")
+    return sheet.select(*keep, *_as_given("name", "login"))
 
 
 def prepare_updates(feed: DataFrame) -> DataFrame:

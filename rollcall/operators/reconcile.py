@@ -81,9 +81,12 @@ def _access(accounts: DataFrame) -> DataFrame:
     return accounts.select("email", "login", "title", "member_of")
 
 
-def backfill_logins(linked: DataFrame, baseline: DataFrame) -> DataFrame:
+def backfill_logins(roster: DataFrame, accounts: DataFrame, baseline: DataFrame) -> DataFrame:
     """What the baseline knows about people linked to no login. It never feeds the master."""
-    without_login = linked.where(F.isnull("login")).select("name", "email")
+    people, loginless = roster.select("name", "email"), accounts.where(F.isnull("login"))
+    without_login = people_without_account(people, accounts).union(
+        fan_out(people, loginless.select("email"), "email")
+    )
     return without_login.join(baseline.drop("name"), "email").select(
         "role", "name", "email", "login", "title", "department", "office"
     )

@@ -17,15 +17,19 @@ from rollcall.session import is_small
 
 
 def conform(
-    rows: DataFrame, table: str, required: Iterable[str], optional: Iterable[str] = ()
+    rows: DataFrame,
+    table: str,
+    required: Iterable[str],
+    optional: Iterable[str] = (),
+    keep: Iterable[str] = (),
 ) -> DataFrame:
-    """Exactly the given columns as text. An absent optional column is null."""
+    """The columns to ``keep``, then the given ones as text. An absent optional column is null."""
     required, given = list(required), set(rows.columns)
     missing = [column for column in required if column not in given]
     if missing:
         raise InputError(f"{table} lacks required columns: {', '.join(missing)}")
     sources = {name: name if name in given else "null" for name in (*required, *optional)}
-    return rows.selectExpr([f"string({source}) AS {name}" for name, source in sources.items()])
+    return rows.selectExpr(*keep, *(f"string({text}) AS {name}" for name, text in sources.items()))
 
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,27 +1,31 @@
 """Whole review cycles: from raw files to reports, and resumable after a stop."""
 
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.plans.intake import Files, load_sheets
+from rollcall.plans.intake import Files, land_files
 from rollcall.plans.progress import Progress
 from rollcall.plans.stages import close_review, run_review
 from rollcall.policy import Policy
-from rollcall.schemas import TOKENS, InputError
-from rollcall.sources.storage import Location
+from rollcall.schemas import SHEETS, TOKENS, Sheet
 from rollcall.sources.tables import Tables
 
 
 def review_files(
-    spark: SparkSession, files: Files, tokens: DataFrame | str, output: str, policy: Policy
+    spark: SparkSession,
+    files: Files,
+    tokens: DataFrame | str,
+    output: str,
+    policy: Policy,
+    sheets: Sequence[Sheet] = SHEETS,
 ) -> dict[str, DataFrame]:
     """Both stages on the usable records of delivered files. Returns the sixteen reports.
 
     ``files`` is a table of deliveries, or a folder with one subfolder of CSV files per kind.
     """
-    tables = Tables(spark, **load_sheets(spark, files, output), **{TOKENS: tokens})
+    landing = land_files(spark, files, output, sheets)
+    tables = Tables(spark, **{s.table: landing.records(s) for s in sheets}, **{TOKENS: tokens})
     return _both_stages(tables, output, policy, Progress(spark))
 
 
@@ -30,14 +34,10 @@ def resume_review(
 ) -> dict[str, DataFrame]:
     """Both stages, keeping whatever an earlier start into the same folder has completed.
 
-    Starting a finished review again changes nothing. A folder that was started under another
-    policy is refused, since its reports would not fit together. Returns the sixteen reports.
+    Starting a finished review again changes nothing. A folder that was started with another
+    policy or other inputs is refused, since its reports would not fit together; the worklist may
+    change until stage 2 begins. Returns the sixteen reports.
     """
-    started_under = Location(tables.spark, f"{output}/_policy")
-    digest = hashlib.sha256(repr(policy).encode()).hexdigest()
-    if started_under.names() not in ([], [digest]):
-        raise InputError(f"{output} holds a review that was started under another policy")
-    (started_under / digest).touch()
     progress = Progress(tables.spark, f"{output}/_progress", on_step)
     return _both_stages(tables, output, policy, progress)
 

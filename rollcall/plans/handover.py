@@ -8,7 +8,6 @@ from rollcall.operators.history import account_table, merge_account_updates
 from rollcall.operators.summaries import certification_lines
 from rollcall.plans.review import Review
 from rollcall.sources.reports import read_report, write_report
-from rollcall.sources.storage import replaceable_output
 from rollcall.sources.versions import VersionedTable
 
 ACCOUNT_REPORT_COLUMNS = ("name", "login", "title", "member_of", "enabled", "last_logon")
@@ -22,12 +21,17 @@ def write_account_report(
     return read_report(accounts.sparkSession, folder, "accounts", columns)
 
 
+def dated_table(review: Review, folder: str) -> VersionedTable:
+    """The table that a folder holds for the date of a review."""
+    return VersionedTable(review.tables.spark, f"{folder}/review_date={review.policy.as_of}")
+
+
 def save_next_baseline(review: Review, folder: str) -> DataFrame:
-    """Save a finished review as the next one's baseline, replacing only that of the same date."""
-    spark, sheet = review.tables.spark, review.next_baseline
-    path = replaceable_output(spark, folder, f"review_date={review.policy.as_of.isoformat()}")
-    sheet.write.parquet(path, mode="overwrite")
-    return spark.read.schema(sheet.schema).parquet(path)
+    """Save a finished review as the next one's baseline, replacing only that of the same date.
+
+    The earlier sheet of that date stays the current one until the new one is complete.
+    """
+    return dated_table(review, folder).save(review.share_recovery().next_baseline, "baseline")
 
 
 def save_packets(review: Review, folder: str) -> DataFrame:

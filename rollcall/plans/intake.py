@@ -1,7 +1,7 @@
 """Batch jobs on delivered CSV files.
 
 Each takes the ``files`` as a table of deliveries or as a folder, and reports what it refused and
-why as ``quarantine`` in its output folder.
+why as ``quarantine`` in its output folder. ``sheets`` may know a site's own header names.
 """
 
 from collections.abc import Sequence
@@ -15,47 +15,73 @@ from rollcall.operators.prepare import prepare_accounts
 from rollcall.schemas import DIRECTORY, ROSTER, SHEETS, Sheet
 from rollcall.sources import deliveries
 from rollcall.sources.csv_folders import parse_folder
+from rollcall.sources.landing import Landing
 from rollcall.sources.reports import write_report
 from rollcall.sources.scratch import materialize
 
 Files = DataFrame | str
 
 
-def check_files(spark: SparkSession, files: Files, output: str) -> DataFrame:
+def check_files(
+    spark: SparkSession, files: Files, output: str, sheets: Sequence[Sheet] = SHEETS
+) -> DataFrame:
     """Each file's encoding, header faults and numbers of usable and rejected records."""
-    return deliveries.file_verdicts(_take_in(_parse(spark, files).drop("values"), output))
+    parsed = materialize(_parse(spark, files, sheets).drop("values"))
+    write_report(deliveries.quarantined(parsed), output, "quarantine")
+    return deliveries.file_verdicts(parsed)
+
+
+def land_files(
+    spark: SparkSession, files: Files, output: str, sheets: Sequence[Sheet] = SHEETS
+) -> Landing:
+    """Save the usable records in ``landed``, in one table per kind, and quarantine the rest."""
+    landing = Landing(spark, f"{output}/landed")
+    landing.take_in(_parse(spark, files, sheets))
+    write_report(landing.quarantine(), output, "quarantine")
+    return landing
+
+
+def replay_quarantine(spark: SparkSession, output: str, sheets: Sequence[Sheet]) -> Landing:
+    """Land the files that were refused for their headers and that a header map makes usable.
 
+    The files themselves are not needed again, and a second replay changes nothing.
+    """
+    landing = Landing(spark, f"{output}/landed")
+    landing.replay(sheets)
+    write_report(landing.quarantine(), output, "quarantine")
+    return landing
 
-def load_rosters(spark: SparkSession, files: Files, output: str) -> DataFrame:
+
+def load_rosters(
+    spark: SparkSession, files: Files, output: str, sheets: Sequence[Sheet] = SHEETS
+) -> DataFrame:
     """The records of all roster files as text, each with its file's path."""
-    parsed = _take_in(_parse(spark, files, ROSTER), output)
-    records = deliveries.accepted_records(parsed, ROSTER, "file_path")
+    records = _load(spark, files, output, sheets, ROSTER.kind)
     return records.withColumns({column: value_or_null(column) for column in ROSTER.columns})
 
 
 def load_accounts(
-    spark: SparkSession, files: Files, output: str, time_forms: Sequence[TimeForm] = TIME_FORMS
+    spark: SparkSession,
+    files: Files,
+    output: str,
+    sheets: Sequence[Sheet] = SHEETS,
+    time_forms: Sequence[TimeForm] = TIME_FORMS,
 ) -> DataFrame:
     """The records of all directory exports as typed accounts, each with its file's path."""
-    parsed = _take_in(_parse(spark, files, DIRECTORY), output)
-    records = deliveries.accepted_records(parsed, DIRECTORY, "file_path")
+    records = _load(spark, files, output, sheets, DIRECTORY.kind)
     return prepare_accounts(records, time_forms, keep=["file_path"])
 
 
-def load_sheets(spark: SparkSession, files: Files, output: str) -> dict[str, DataFrame]:
-    """The five raw sheets by table name, each pooled over the files of its kind."""
-    parsed = _take_in(_parse(spark, files), output)
-    return {sheet.table: deliveries.accepted_records(parsed, sheet) for sheet in SHEETS}
+def _load(
+    spark: SparkSession, files: Files, output: str, sheets: Sequence[Sheet], kind: str
+) -> DataFrame:
+    (sheet,) = (sheet for sheet in sheets if sheet.kind == kind)
+    of_kind = files if isinstance(files, str) else files.where(F.col("file_kind") == kind)
+    landing = land_files(spark, of_kind, output, [sheet])
+    return landing.records(sheet).select("file_path", *sheet.columns)
 
 
-def _parse(spark: SparkSession, files: Files, only: Sheet | None = None) -> DataFrame:
+def _parse(spark: SparkSession, files: Files, sheets: Sequence[Sheet]) -> DataFrame:
     if isinstance(files, str):
-        return parse_folder(spark, files, only)
-    wanted = files.where(F.col("file_kind") == only.kind) if only else files
-    return deliveries.parse_deliveries(wanted)
-
-
-def _take_in(parsed: DataFrame, output: str) -> DataFrame:
-    parsed = materialize(parsed)
-    write_report(deliveries.quarantined(parsed), output, "quarantine")
-    return parsed
+        return parse_folder(spark, files, sheets)
+    return deliveries.parse_deliveries(files, sheets)

@@ -12,8 +12,8 @@ from rollcall.operators.relational import union_all, with_match
 from rollcall.plans.review import Review
 
 
-def findings_per_login(review: Review) -> DataFrame:
-    """The ledger of the nine reports that are about logins."""
+def login_findings(review: Review) -> DataFrame:
+    """``report``, ``login`` and any ``group_name`` of the nine reports that are about logins."""
     review.ignore_repeats().share("unmatched_people").share("corrected_roster", "review_population")
     retitled = changes.with_unknown_title(review.review_population, review.baseline)
     reports = {
@@ -22,8 +22,13 @@ def findings_per_login(review: Review) -> DataFrame:
         "title_changes": with_match(retitled, review.baseline, "name"),
     }
     findings = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
-    audits = with_match(review.failed_audits, review.master_logins, "login")
-    return summaries.findings_per_login(union_all([*findings, audits.toDF("login", "report")]))
+    audits = with_match(review.failed_audits, review.master_logins, "login").toDF("login", "report")
+    return union_all([*findings, audits]).select("report", "login", "group_name")
+
+
+def findings_per_login(review: Review) -> DataFrame:
+    """The ledger of ``login_findings``."""
+    return summaries.findings_per_login(login_findings(review))
 
 
 def department_scorecard(review: Review) -> DataFrame:

@@ -1,9 +1,12 @@
 """Which outputs of a job are complete, so that a job that stopped can be resumed."""
 
 from collections.abc import Callable, Mapping
+from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollcall.schemas import InputError
 from rollcall.session import concurrently
 from rollcall.sources.storage import Location
 
@@ -25,6 +28,21 @@ class Progress:
         self._markers = Location(spark, folder) if folder else None
         self._on_step = on_step
 
+    def pin(self, **inputs: object) -> None:
+        """Note tables and settings that steps depend on, and refuse any that have changed since.
+
+        A table is known by its rows in any order, so it may be copied or moved between starts.
+        """
+
+        def check(name: str) -> None:
+            noted, digest = self._markers / "_inputs" / name, _digest(inputs[name])
+            if noted.names() not in ([], [digest]):
+                raise InputError(f"this job was started with another {name}; use a new folder")
+            (noted / digest).touch()
+
+        if self._markers:
+            concurrently(self._spark, check, list(inputs))
+
     def pending(self, *steps: str) -> list[str]:
         """Those of the steps that are not complete."""
         complete = self._markers.names() if self._markers else []
@@ -41,3 +59,10 @@ class Progress:
                 (self._markers / name).touch()
 
         concurrently(self._spark, run_one, self.pending(*steps))
+
+
+def _digest(value: object) -> str:
+    if isinstance(value, DataFrame):
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+        value = tuple(value.agg(F.count("*"), F.sum(row_hash)).first())
+    return sha256(repr(value).encode()).hexdigest()

@@ -34,6 +34,7 @@ class Review:
     def __init__(self, tables: Tables, policy: Policy):
         self.tables = tables
         self.policy = policy
+        self._shared: dict[str, DataFrame] = {}
 
     def check(self, *inputs: str) -> None:
         """Open the named inputs now, so that a missing column stops a job before it writes."""
@@ -41,10 +42,17 @@ class Review:
 
     def share(self, *names: str) -> "Review":
         """Compute the named tables now, side by side, because several results will read them."""
-        written = concurrently(self.tables.spark, materialize, list(self.reports(*names).values()))
-        vars(self).update(zip(names, written))
+        tables = self.reports(*names)
+        lazy = {name: rows for name, rows in tables.items() if rows is not self._shared.get(name)}
+        written = concurrently(self.tables.spark, materialize, list(lazy.values()))
+        self._shared.update(zip(lazy, written))
+        vars(self).update(zip(lazy, written))
         return self
 
+    def share_recovery(self) -> "Review":
+        """Recover emails now, because most tables that follow read the outcome more than once."""
+        return self.share("unmatched_people").share("corrected_roster")
+
     def ignore_repeats(self) -> "Review":
         """Drop repeated people before they multiply in joins, for results that count no rows."""
         self.roster = materialize(self.roster.distinct())
@@ -111,6 +119,11 @@ class Review:
     def nesting_links(self) -> DataFrame:
         return nesting.nesting_links(self.tables[schemas.NESTING], self.policy.group_separator)
 
+    @cached_property
+    def admin_groups(self) -> DataFrame:
+        separator = self.policy.group_separator
+        return memberships(self.baseline, listed_in="admin_member_of", separator=separator)
+
     # People and their accounts
 
     @cached_property
@@ -143,7 +156,7 @@ class Review:
 
     @cached_property
     def backfilled_logins(self) -> DataFrame:
-        return reconcile.backfill_logins(self.linked_accounts, self.baseline)
+        return reconcile.backfill_logins(self.corrected_roster, self.accounts, self.baseline)
 
     @cached_property
     def access_master(self) -> DataFrame:

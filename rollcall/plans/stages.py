@@ -3,6 +3,7 @@
 An output folder holds ``reports/<name>`` and the versions of the access master in ``master``.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -10,16 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.changes import new_names
-from rollcall.operators.prepare import prepare_baseline, prepare_hr
+from rollcall.operators.prepare import prepare_baseline, prepare_hr, unreadable_times
 from rollcall.operators.relational import union_all
 from rollcall.plans.progress import Progress
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
-from rollcall.schemas import BASELINE, ROSTER
+from rollcall.schemas import (
+    ACCOUNT_TIMES,
+    BASELINE,
+    CONTRACTORS,
+    DIRECTORY,
+    MASTER,
+    REVIEWED,
+    ROSTER,
+    TOKENS,
+)
+from rollcall.sources.csv_folders import holds_csv, read_sheet
 from rollcall.sources.reports import ordered_by, read_report, write_report
 from rollcall.sources.tables import Tables
 from rollcall.sources.versions import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 # The labels of the master before and after the corrections.
 RECONCILED = "reconciled"
 CORRECTED = "corrected"
@@ -57,9 +70,13 @@ def run_review(
     progress = progress or Progress(tables.spark)
     review = Review(tables, policy)
     review.check("hr", "accounts", "baseline", "contractors", "service_tokens")
+    inputs = (ROSTER.table, DIRECTORY.table, BASELINE.table, CONTRACTORS.table, TOKENS)
+    progress.pin(policy=policy, **{name: tables[name] for name in inputs})
     masters = VersionedTable(tables.spark, f"{output}/master")
 
     if progress.pending("reconciled_master", *OPENING_REPORTS):
+        review.accounts = review.accounts.drop(*ACCOUNT_TIMES)
+        review.share("roster", "accounts", "baseline")
         review.share("unmatched_people").share("corrected_roster", "review_population")
     master = ordered_by(review.access_master, "name")
     progress.run({"reconciled_master": partial(masters.save, master, RECONCILED)})
@@ -69,23 +86,33 @@ def run_review(
 
 def close_review(
     tables: Tables,
-    master_folder: str,
+    master: str,
     output: str,
     policy: Policy,
     progress: Progress | None = None,
 ) -> dict[str, DataFrame]:
     """Stage 2: make the corrected master the current one and write six reports.
 
-    It always starts from the master that stage 1 saved, so a second run never applies the
-    corrections twice. Returns the reports as read back.
+    ``master`` is the folder of versions that stage 1 saved, or its report ``access_master`` as CSV,
+    which is left as it is and saved below ``output``. A second run starts from the same master, so
+    it never applies the corrections twice. The audits pass over times that they cannot read, which
+    ``unreadable_times`` counts. Returns the reports as read back.
     """
     progress = progress or Progress(tables.spark)
     review = Review(tables, policy)
     review.check("hr", "accounts", "reviewed")
-    masters = VersionedTable(tables.spark, master_folder)
+    progress.pin(**{REVIEWED.table: tables[REVIEWED.table]})
+    masters = _open_masters(tables, master, output)
     review.continue_from(masters.read(RECONCILED))
 
-    progress.run({"corrected_master": partial(masters.save, review.upsert_master, CORRECTED)})
+    if progress.pending("corrected_master", *CLOSING_REPORTS):
+        review.share("accounts")
+    progress.run(
+        {
+            "corrected_master": partial(masters.save, review.upsert_master, CORRECTED),
+            "unreadable_times": partial(_report_unreadable_times, review, output),
+        }
+    )
     review.upsert_master = masters.read(CORRECTED)
     return _write_reports(review, CLOSING_REPORTS, output, progress)
 
@@ -96,6 +123,23 @@ def check_names(tables: Tables, output: str) -> None:
     write_report(new_names(hr, baseline), output, "new_names", order_by="name")
 
 
+def _open_masters(tables: Tables, master: str, output: str) -> VersionedTable:
+    if not holds_csv(tables.spark, master):
+        return VersionedTable(tables.spark, master)
+    records = read_sheet(tables.spark, master, MASTER)
+    masters = VersionedTable(tables.spark, f"{output}/master")
+    masters.save(records.replace("", None), RECONCILED)
+    return masters
+
+
+def _report_unreadable_times(review: Review, output: str) -> None:
+    counts = unreadable_times(review.tables[DIRECTORY.table], review.policy.time_forms)
+    write_report(counts, output, "unreadable_times")
+    written = read_report(review.tables.spark, output, "unreadable_times", counts.columns)
+    for column, filled, unreadable in written.where("unreadable != '0'").collect():
+        _log.info("%s: %s of %s values fit no time form", column, unreadable, filled)
+
+
 def _write_reports(
     review: Review, orders: Mapping[str, str | None], output: str, progress: Progress
 ) -> dict[str, DataFrame]:

@@ -19,7 +19,7 @@ class Policy:
         logon_days: A logon more than this many days before the review date is stale.
         password_days: A password set more than this many days before the review date is stale.
         forbidden_pairs: Pairs of normalised group names that nobody may hold together.
-        time_forms: The ways in which the export writes times, besides ``2024-01-31 21:05:09``.
+        time_forms: The ways in which the export writes times. Any other text is no time.
     """
 
     as_of: date
@@ -38,5 +38,7 @@ class Policy:
             raise ValueError("an empty admin_marker would make every account an admin account")
         if len(self.group_separator) != 1:
             raise ValueError("group_separator must be one character")
+        if not self.time_forms:
+            raise ValueError("time_forms must not be empty")
         if min(self.logon_days, self.password_days) < 1:
             raise ValueError("logon_days and password_days must be at least 1")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import hierarchy, identity, nesting
-from rollcall.operators.memberships import memberships
 from rollcall.plans import overviews
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
@@ -36,11 +35,18 @@ def hidden_admin_access(
 ) -> DataFrame:
     """Logins outside the admin report that reach an admin group, and the way there."""
     review = open_review(spark, folder, policy)
-    admin_groups = memberships(
-        review.baseline, listed_in="admin_member_of", separator=policy.group_separator
-    )
     return nesting.hidden_admin_access(
-        review.login_groups, review.nesting_links, admin_groups, review.admin_accounts
+        review.login_groups, review.nesting_links, review.admin_groups, review.admin_accounts
+    )
+
+
+def admin_choke_points(
+    spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
+) -> DataFrame:
+    """How much hidden admin access the cut of each single nesting link would end."""
+    review = open_review(spark, folder, policy)
+    return nesting.admin_choke_points(
+        review.login_groups, review.nesting_links, review.admin_groups, review.admin_accounts
     )
 
 

@@ -1,11 +1,16 @@
 """The directory over time, from the stored change feed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import history
+from rollcall.plans import follow_up
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 
+EXAMPLE_MOMENT = datetime(2024, 3, 15, 12)
+
 
 def account_history(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """Dated versions of each account's access."""
@@ -27,3 +32,20 @@ def weekly_credential_trend(
     """The credential rules counted on the directory as it stood each week after the review."""
     review = open_review(spark, folder, policy)
     return history.weekly_credential_trend(review.accounts, review.updates, policy)
+
+
+def access_as_of(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = EXAMPLE_POLICY,
+    moment: datetime = EXAMPLE_MOMENT,
+) -> DataFrame:
+    """The groups that each login held at a moment, from the export and the change feed."""
+    return follow_up.access_as_of(open_review(spark, folder, policy), moment)
+
+
+def revocation_follow_up(
+    spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
+) -> DataFrame:
+    """Which of the review's findings were fixed, after how many days, and which came back."""
+    return follow_up.revocation_follow_up(open_review(spark, folder, policy))

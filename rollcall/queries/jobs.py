@@ -1,15 +1,14 @@
 """The jobs that write, run into scratch folders. Each returns what is read back from its output."""
 
-from contextlib import suppress
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.operators import corrections
+from rollcall.operators import corrections, prepare
 from rollcall.operators.relational import conform, union_all
-from rollcall.plans import cycles, handover, intake, stages
+from rollcall.plans import cycles, follow_up, handover, intake, stages
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
@@ -17,9 +16,11 @@ from rollcall.sources.scratch import scratch_folder
 from rollcall.sources.tables import Tables
 from rollcall.sources.versions import VersionedTable
 
-
-class PlannedStop(Exception):
-    """Interrupts a review during the restart drill."""
+EXAMPLE_NEXT_DATE = date(2024, 5, 1)
+# A spreadsheet numbers a column that is pasted in a second time.
+EXAMPLE_HEADER_MAP = {
+    sheet.kind: {f"{header} 2": header for header in sheet.required} for sheet in schemas.SHEETS
+}
 
 
 def run_review(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
@@ -71,16 +72,15 @@ def review_cycle_from_files(
     return union_all(_subjects(name, records) for name, records in reports.items())
 
 
-def review_cycle_restart(
-    spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY
+def repeat_findings(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = EXAMPLE_POLICY,
+    next_date: date = EXAMPLE_NEXT_DATE,
 ) -> DataFrame:
-    """A restart drill: the master left by a review that is stopped once in each stage."""
-    tables, output = Tables.in_folder(spark, folder), scratch_folder(spark)
-    audits = {"password_not_required", "stale_logons", "stale_passwords", "password_never_expires"}
-    for failing in ({"group_additions", "orphan_accounts"}, audits, set()):
-        with suppress(PlannedStop):
-            cycles.resume_review(tables, output, policy, on_step=partial(_stop_at, failing))
-    return VersionedTable(spark, f"{output}/master").read()
+    """Which findings are new, repeated or gone in the review that follows this one."""
+    review = open_review(spark, folder, policy)
+    return follow_up.repeat_findings(review, next_date, scratch_folder(spark))
 
 
 def validate_export_files(
@@ -105,7 +105,28 @@ def read_directory_files(
 ) -> DataFrame:
     """The records of all delivered directory exports as typed accounts."""
     files = Tables.in_folder(spark, folder)[schemas.DELIVERIES]
-    return intake.load_accounts(spark, files, scratch_folder(spark), policy.time_forms)
+    return intake.load_accounts(spark, files, scratch_folder(spark), time_forms=policy.time_forms)
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    folder: str,
+    policy: Policy = EXAMPLE_POLICY,
+    header_map: schemas.HeaderMap = EXAMPLE_HEADER_MAP,
+) -> DataFrame:
+    """All landed records, after the files refused for their headers were tried under a map."""
+    files, output = Tables.in_folder(spark, folder)[schemas.DELIVERIES], scratch_folder(spark)
+    intake.land_files(spark, files, output)
+    landing = intake.replay_quarantine(spark, output, schemas.site_sheets(header_map))
+    origin = ["file_id", "file_kind", "replayed"]
+    prepared = [
+        prepare.prepare_hr(landing.records(schemas.ROSTER), origin),
+        prepare.prepare_accounts(landing.records(schemas.DIRECTORY), policy.time_forms, origin),
+        prepare.prepare_baseline(landing.records(schemas.BASELINE), origin),
+        prepare.prepare_contractors(landing.records(schemas.CONTRACTORS), origin),
+        prepare.prepare_reviewed(landing.records(schemas.REVIEWED), origin),
+    ]
+    return union_all(prepared).select(*origin, "name", "login", "email", "title", "member_of")
 
 
 def _saved_masters(review: Review) -> tuple[DataFrame, DataFrame]:
@@ -119,8 +140,3 @@ def _subjects(report: str, records: DataFrame) -> DataFrame:
     email = "hr_email" if "hr_email" in records.columns else "email"
     subjects = conform(records, report, required=[], optional=["name", login, email])
     return subjects.select(F.lit(report), "*").toDF("report", "name", "login", "email")
-
-
-def _stop_at(failing: set[str], step: str) -> None:
-    if step in failing:
-        raise PlannedStop(step)

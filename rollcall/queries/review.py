@@ -60,7 +60,7 @@ def corrected_roster(
 
 def link_accounts(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """Every employee beside each account with their email, or beside none."""
-    return open_review(spark, folder, policy).linked_accounts
+    return open_review(spark, folder, policy).share_recovery().linked_accounts
 
 
 def people_without_account(
@@ -72,7 +72,7 @@ def people_without_account(
 
 def backfill_logins(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """Logins that the previous role sheet suggests for employees who are linked to none."""
-    return open_review(spark, folder, policy).backfilled_logins
+    return open_review(spark, folder, policy).share_recovery().backfilled_logins
 
 
 def access_master(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
@@ -82,7 +82,7 @@ def access_master(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POL
 
 def review_worklist(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """The people to check by hand, beside any account that was recovered for them."""
-    return open_review(spark, folder, policy).review_worklist
+    return open_review(spark, folder, policy).share_recovery().review_worklist
 
 
 def review_population(
@@ -178,7 +178,7 @@ def unresolved_reviewed(
 
 def role_sheet(spark: SparkSession, folder: str, policy: Policy = EXAMPLE_POLICY) -> DataFrame:
     """Each employee's HR details beside their account's, after the corrections."""
-    return open_review(spark, folder, policy).role_sheet
+    return open_review(spark, folder, policy).share_recovery().role_sheet
 
 
 def password_not_required(

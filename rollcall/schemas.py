@@ -1,7 +1,7 @@
 """The layout of every input: the five hand-kept sheets and the typed tables beside them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 class InputError(ValueError):
@@ -18,6 +18,7 @@ class Sheet:
         required: CSV header to column, for the columns without which the sheet is refused.
         optional: CSV header to column, for the columns that are null when absent.
         has_preamble: Whether its files carry a line of free text above the header.
+        aliases: Another header to the standard header that it stands for where that is absent.
     """
 
     table: str
@@ -25,6 +26,7 @@ class Sheet:
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
     has_preamble: bool = False
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def headers(self) -> list[str]:
@@ -34,6 +36,22 @@ class Sheet:
     def columns(self) -> list[str]:
         return [*self.required.values(), *self.optional.values()]
 
+    @property
+    def spellings(self) -> list[list[str]]:
+        """For each column, the headers that give it, by precedence."""
+        return [
+            [header, *(alias for alias, meant in self.aliases.items() if meant == header)]
+            for header in self.headers
+        ]
+
+    def with_aliases(self, aliases: Mapping[str, str]) -> "Sheet":
+        """The same sheet with further names for its headers."""
+        unknown = sorted(set(aliases.values()) - set(self.headers))
+        if unknown:
+            raise InputError(f"{self.kind} files have no header {unknown[0]!r}")
+        added = {alias.strip(): header for alias, header in aliases.items()}
+        return replace(self, aliases={**self.aliases, **added})
+
 
 # The headers are spelt as the HR system, the directory and the hand-kept sheets export them.
 ROSTER = Sheet(
@@ -104,6 +122,18 @@ REVIEWED = Sheet(
 )
 SHEETS = (ROSTER, DIRECTORY, BASELINE, CONTRACTORS, REVIEWED)
 
+# For each kind of file, a site's own headers and the standard headers that they stand for.
+HeaderMap = Mapping[str, Mapping[str, str]]
+
+
+def site_sheets(header_map: HeaderMap) -> tuple[Sheet, ...]:
+    """``SHEETS`` that also accept a site's own headers."""
+    unknown = sorted(header_map.keys() - {sheet.kind for sheet in SHEETS})
+    if unknown:
+        raise InputError(f"there are no files of the kind {unknown[0]!r}")
+    return tuple(sheet.with_aliases(header_map.get(sheet.kind, {})) for sheet in SHEETS)
+
+
 TOKENS = "exclusion_tokens"
 DELIVERIES = "export_files"
 FEED = "account_updates"
@@ -116,6 +146,8 @@ ACCOUNT_TIMES = ("last_logon", "password_last_set", "last_bad_password", "modifi
 # What the export and the change feed both say about an account.
 ACCOUNT_STATE = ("email", "title", "member_of", *ACCOUNT_FLAGS, *ACCOUNT_TIMES)
 MASTER_COLUMNS = ("name", "email", "login", "title", "member_of")
+# The access master as a CSV report, which is headed by its column names.
+MASTER = Sheet("access_master", "master", required={column: column for column in MASTER_COLUMNS})
 
 FEED_SCHEMA = """
     update_id bigint, login string, modified timestamp_ntz, collected_at timestamp_ntz,
@@ -123,7 +155,5 @@ FEED_SCHEMA = """
     password_never_expires boolean, password_not_required boolean, last_logon timestamp_ntz,
     password_last_set timestamp_ntz, last_bad_password timestamp_ntz
 """
-DELIVERY_SCHEMA = """
-    file_id bigint, file_path string, file_kind string, delivered_at timestamp_ntz,
-    file_bytes binary
-"""
+FILE_SCHEMA = "file_id bigint, file_path string, file_kind string, delivered_at timestamp_ntz"
+DELIVERY_SCHEMA = f"{FILE_SCHEMA}, file_bytes binary"

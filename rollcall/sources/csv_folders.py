@@ -5,58 +5,64 @@ although a quoted value may run across any chunk boundary: each chunk notes how
 began inside or outside quotes, and these notes alone settle where every chunk really begins.
 """
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions import csv
-from rollcall.operators.relational import look_up, union_all, without_match
-from rollcall.schemas import InputError, Sheet
+from rollcall.operators.relational import union_all, without_match
+from rollcall.schemas import SHEETS, InputError, Sheet
 from rollcall.sources.deliveries import (
     FILE_COLUMNS,
-    LAYOUT_COLUMNS,
-    VERDICT_COLUMNS,
     accepted_records,
-    check_header,
-    check_records,
     parse_deliveries,
+    parse_records,
     quarantined,
     without_preamble,
 )
 from rollcall.sources.scratch import materialize
+from rollcall.sources.storage import Location, listed_files
 
 LARGE_FILE_BYTES = 32 << 20
 CHUNK_LINES = 10_000
 
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+# A file that is copied in keeps its old time of change, and must not be passed over for it.
+_ANY_AGE = "36500d"
 _CHUNK = ("file_path", "block", "chunk")
 
 
 def parse_folder(
     spark: SparkSession,
     location: str,
-    sheet: Sheet | None = None,
+    sheets: Sequence[Sheet] = SHEETS,
     *,
-    accept_column_names: bool = False,
+    only: Sequence[str] | None = None,
     large_file_bytes: int = LARGE_FILE_BYTES,
     chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
     """The CSV files at or below a location, as ``parse_deliveries`` returns them.
 
-    Without a ``sheet``, a file's kind is the name of the folder that it lies in.
+    Given one sheet, all files are of its kind; given several, a file's kind is the name of the
+    folder that it lies in. Of the files with content, ``only`` can name those to be read.
     """
-    files = spark.read.load(location, "binaryFile", **_CSV_FILES)
+    sheet = sheets[0] if len(sheets) == 1 else None
+    everything = spark.read.load(location, "binaryFile", **_CSV_FILES)
+    is_wanted = F.lit(True) if only is None else F.col("_metadata.file_path").isin(only)
     is_large = F.col("_metadata.file_size") > large_file_bytes
-    # A scan yields no row for a file of zero bytes, but it must be reported as empty.
-    unscanned = without_match(_listed(files, sheet), _as_deliveries(files, sheet), "file_path")
-    whole = union_all([_as_deliveries(files.where(~is_large), sheet), unscanned])
+    files = everything.where(is_wanted)
+    whole = [_as_deliveries(files.where(~is_large), sheet), *_empty_files(everything, sheet)]
     if files.where(is_large).isEmpty():
-        return parse_deliveries(whole, accept_column_names)
+        return parse_deliveries(union_all(whole), sheets)
 
-    lines = spark.read.text(location, lineSep="\n", **_CSV_FILES).where(is_large)
-    chunked = _parse_chunks(_chunks(lines, sheet, chunk_lines), accept_column_names)
+    lines = spark.read.text(location, lineSep="\n", **_CSV_FILES).where(is_wanted & is_large)
+    chunks = _with_quote_state(_decoded(materialize(_chunks(lines, sheet, chunk_lines))))
+    chunked = parse_records(materialize(_numbered_records(chunks)), sheets)
     emptied = _as_deliveries(files.where(is_large), sheet).withColumn("file_bytes", F.lit(b""))
     blank = without_match(emptied, chunked.where("record_number = 0"), "file_path")
-    return chunked.unionByName(parse_deliveries(union_all([whole, blank]), accept_column_names))
+    return chunked.unionByName(parse_deliveries(union_all([*whole, blank]), sheets))
 
 
 def read_sheet(spark: SparkSession, location: str, sheet: Sheet) -> DataFrame:
@@ -64,7 +70,8 @@ def read_sheet(spark: SparkSession, location: str, sheet: Sheet) -> DataFrame:
 
     Columns may also be headed by their own names, so a report can be edited and read back in.
     """
-    parsed = materialize(parse_folder(spark, location, sheet, accept_column_names=True))
+    lenient = sheet.with_aliases(dict(zip(sheet.columns, sheet.headers)))
+    parsed = materialize(parse_folder(spark, location, [lenient]))
     fault = quarantined(parsed).first()
     if fault:
         detail = fault.missing_headers or f"record {fault.record_number}"
@@ -72,34 +79,48 @@ def read_sheet(spark: SparkSession, location: str, sheet: Sheet) -> DataFrame:
     return accepted_records(parsed, sheet)
 
 
-def stream_folder(spark: SparkSession, location: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """The CSV files that arrive in the kinds' folders, each as one row of a stream."""
+def holds_csv(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a CSV file, or a folder with one in it."""
+    if location.endswith(".parquet"):
+        return False
+    return any(name.lower().endswith(".csv") for name in Location(spark, location).names())
+
+
+def stream_arrivals(spark: SparkSession, location: str, batch_files: int) -> DataFrame:
+    """A stream with the ``uri`` of each CSV file that arrives, as ``parse_folder`` takes them.
+
+    No content is read. A file of zero bytes starts a batch like any other, but has no row in it.
+    """
     layout = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(
-        location, "binaryFile", layout, maxBytesPerTrigger=batch_bytes, **_CSV_FILES
-    )
-    return _as_deliveries(files, sheet=None)
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=_ANY_AGE)
+    files = reader.load(location, "binaryFile", layout, **_CSV_FILES)
+    return files.selectExpr("_metadata.file_path AS uri")
 
 
 def _as_deliveries(files: DataFrame, sheet: Sheet | None) -> DataFrame:
     return files.select(*_file_columns(sheet), F.col("content").alias("file_bytes"))
 
 
-def _listed(files: DataFrame, sheet: Sheet | None) -> DataFrame:
-    """Every file in the listing that Spark has made for a scan, as a delivery without content."""
-    paths = files.sparkSession.createDataFrame(files.inputFiles(), "string")
-    as_scanned = F.regexp_replace("value", r"^(\w+:)///", "$1/")
-    return paths.select(*_named_by(as_scanned, sheet), F.lit(b"").alias("file_bytes"))
+def _empty_files(files: DataFrame, sheet: Sheet | None) -> list[DataFrame]:
+    """Any files of zero bytes as deliveries. They are listed for a scan, but yield no row."""
+    spark = files.sparkSession
+    listed = listed_files(files).select(F.regexp_replace("uri", r"^(\w+:)///", "$1/").alias("uri"))
+    unscanned = listed.join(files.selectExpr("_metadata.file_path AS uri"), "uri", "left_anti")
+    uris = [row.uri for row in unscanned.collect()]
+    found = [((uri, Location(spark, unquote(uri)).modified()), b"") for uri in uris]
+    layout = "_metadata struct<file_path string, file_modification_time timestamp>, content binary"
+    return [_as_deliveries(spark.createDataFrame(found, layout), sheet)] if found else []
 
 
 def _file_columns(sheet: Sheet | None) -> list[Column]:
-    delivered_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return [*_named_by(F.col("_metadata.file_path"), sheet), delivered_at.alias("delivered_at")]
-
-
-def _named_by(path: Column, sheet: Sheet | None) -> list[Column]:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     kind = F.lit(sheet.kind) if sheet else F.element_at(F.split(path, "/"), -2)
-    return [F.xxhash64(path).alias("file_id"), path.alias("file_path"), kind.alias("file_kind")]
+    return [
+        F.xxhash64(path).alias("file_id"),
+        path.alias("file_path"),
+        kind.alias("file_kind"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+    ]
 
 
 def _chunks(lines: DataFrame, sheet: Sheet | None, chunk_lines: int) -> DataFrame:
@@ -116,13 +137,6 @@ def _chunks(lines: DataFrame, sheet: Sheet | None, chunk_lines: int) -> DataFram
     )
 
 
-def _parse_chunks(chunks: DataFrame, accept_column_names: bool) -> DataFrame:
-    records = materialize(_numbered_records(_with_quote_state(_decoded(materialize(chunks)))))
-    headers = check_header(records.where("record_number = 0"), F.col("record"), accept_column_names)
-    verdicts = headers.select("file_path", *VERDICT_COLUMNS, *LAYOUT_COLUMNS)
-    return check_records(look_up(records, verdicts, "file_path"))
-
-
 def _decoded(chunks: DataFrame) -> DataFrame:
     """Each chunk as ``text`` in the encoding of its whole file, without the file's preamble."""
     content = F.col("content")
@@ -145,20 +159,22 @@ def _with_quote_state(chunks: DataFrame) -> DataFrame:
     """Add ``starts_inside`` and ``ends_inside``: whether a quoted value crosses the chunk's edges.
 
     A chunk keeps the state, flips it, or ends the same way from both. So the state is that of the
-    last chunk of the third sort, flipped once for every flipping chunk since.
+    last chunk of the third sort, flipped once for every flipping chunk since. A quote that no later
+    chunk closes is an ordinary character.
     """
     notes = chunks.select(
         *_CHUNK,
         csv.ends_inside_quotes(F.col("text")).alias("from_outside"),
         csv.ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
+        csv.closes_quotes(F.col("text")).alias("closes"),
     )
     outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
     anchor = F.last(F.when(outside == inside, outside != flipped), True).over(_along_file())
-    is_never_closed = F.bool_and("is_open").over(_along_file(descending=True))
+    is_closed_later = F.count_if("closes").over(_along_file(last=-1, descending=True)) > 0
     states = (
         notes.withColumn("flipped", F.count_if(outside & ~inside).over(_along_file()) % 2 == 1)
         .withColumn("is_open", F.coalesce(anchor, F.lit(False)) != flipped)
-        .withColumn("ends_inside", F.col("is_open") & ~is_never_closed)
+        .withColumn("ends_inside", F.col("is_open") & is_closed_later)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(_chunk_order()))
     )
     return chunks.join(states.select(*_CHUNK, "starts_inside", "ends_inside"), list(_CHUNK))

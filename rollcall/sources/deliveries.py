@@ -5,49 +5,62 @@ rows, and each is decoded and matched against its own header in the task that ho
 job per file. A bad file or record is set aside with a reason and stops nothing.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import csv
 from rollcall.functions.text import stripped
-from rollcall.schemas import SHEETS, Sheet
-from rollcall.session import spread, spread_for_growth
+from rollcall.operators.relational import look_up
+from rollcall.schemas import FILE_SCHEMA, SHEETS, Sheet
+from rollcall.session import spread
 
 FILE_COLUMNS = ("file_id", "file_path", "file_kind", "delivered_at")
 VERDICT_COLUMNS = ("encoding", "status", "missing_headers")
 LAYOUT_COLUMNS = ("positions", "width")
-# The records of a larger file are dealt out to many tasks before their fields are parsed.
-BULKY_FILE_BYTES = 1 << 20
+QUARANTINE_SCHEMA = (
+    f"{FILE_SCHEMA}, record_number bigint, reason string, missing_headers string, record string"
+)
 
 
-def parse_deliveries(files: DataFrame, accept_column_names: bool = False) -> DataFrame:
+def parse_deliveries(files: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> DataFrame:
     """One row per record, and one per file for its header, each with the file's verdict.
 
     ``record_number`` is 0 for the header, which exists even for an empty file. ``reason`` says why
     a file or record is refused and is otherwise null. ``values`` holds an accepted record's
-    fields in the order of its sheet's columns, and ``record`` a refused one's text.
-    With ``accept_column_names``, a column's own name may stand in for its header.
+    fields in the order of its sheet's columns, and ``record`` a refused one's text. A file is one
+    row and so the work of one task; ``parse_folder`` shares out larger ones.
     """
     content = F.col("content")
     split = (
         spread(files)
-        .withColumn("is_bulky", F.length("file_bytes") > BULKY_FILE_BYTES)
         .withColumn("content", csv.without_byte_order_mark(F.col("file_bytes")))
         .withColumn("is_utf8", csv.is_utf8(content))
         .withColumn("text", csv.decoded(content, F.col("is_utf8")))
         .withColumn("records", csv.records(without_preamble(F.col("text"))))
     )
-    records = check_header(split, F.get("records", 0), accept_column_names).select(
+    records = _check_header(split, F.get("records", 0), sheets).select(
         *FILE_COLUMNS,
         *VERDICT_COLUMNS,
         *LAYOUT_COLUMNS,
-        "is_bulky",
         F.posexplode_outer("records").alias("record_number", "record"),
     )
-    of_bulky_files = spread_for_growth(records.where("is_bulky"))
-    return check_records(records.where("NOT is_bulky").union(of_bulky_files))
+    return _check_records(records)
+
+
+def parse_records(records: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """``parse_deliveries`` for files that are already cut into a row per numbered ``record``."""
+    headers = _check_header(records.where("record_number = 0"), F.col("record"), sheets)
+    verdicts = headers.select("file_id", *VERDICT_COLUMNS, *LAYOUT_COLUMNS)
+    return _check_records(look_up(records, verdicts, "file_id"))
+
+
+def judged_again(quarantine: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """``parse_deliveries`` for whole files in quarantine, whose text is decoded already."""
+    records = quarantine.selectExpr(*FILE_COLUMNS, "record_number", "record", "true AS is_utf8")
+    return parse_records(records, sheets)
 
 
 def without_preamble(text: Column) -> Column:
@@ -56,21 +69,21 @@ def without_preamble(text: Column) -> Column:
     return F.when(has_preamble, csv.without_first_line(text)).otherwise(text)
 
 
-def check_header(files: DataFrame, header: Column, accept_column_names: bool) -> DataFrame:
+def _check_header(files: DataFrame, header: Column, sheets: Sequence[Sheet]) -> DataFrame:
     """Add each file's verdict, the ``positions`` of its sheet's columns and its ``width``."""
 
-    def position(header_name: Column, column_name: Column) -> Column:
-        found = F.array_position("names", header_name)
-        if accept_column_names:
-            found = F.when(found > 0, found).otherwise(F.array_position("names", column_name))
-        return (found - 1).cast("int")
+    def of_kind(value: Callable[[Sheet], list], layout: str) -> Column:
+        by_kind = json.dumps({sheet.kind: value(sheet) for sheet in sheets})
+        return F.from_json(F.lit(by_kind), f"map<string, {layout}>")[F.col("file_kind")]
+
+    def position(spellings: Column) -> Column:
+        places = F.transform(spellings, lambda spelling: F.array_position("names", spelling) - 1)
+        return F.coalesce(F.get(F.array_remove(places, -1), 0), F.lit(-1)).cast("int")
 
     names = F.transform(csv.fields(header), lambda field: stripped(csv.unquoted(field)))
-    positions = F.zip_with(
-        _of_kind(lambda sheet: sheet.headers), _of_kind(lambda sheet: sheet.columns), position
-    )
+    positions = F.transform(of_kind(lambda s: s.spellings, "array<array<string>>"), position)
     missing = F.filter(
-        _of_kind(lambda sheet: list(sheet.required)), lambda _, i: F.get("positions", i) < 0
+        of_kind(lambda s: list(s.required), "array<string>"), lambda _, i: F.get("positions", i) < 0
     )
     status = (
         F.when(F.isnull("missing"), "unknown_kind")
@@ -93,12 +106,7 @@ def check_header(files: DataFrame, header: Column, accept_column_names: bool) ->
     )
 
 
-def _of_kind(names: Callable[[Sheet], list[str]]) -> Column:
-    per_kind = (f"WHEN {sheet.kind!r} THEN array{tuple(names(sheet))!r}" for sheet in SHEETS)
-    return F.expr(f"CASE file_kind {' '.join(per_kind)} END")
-
-
-def check_records(records: DataFrame) -> DataFrame:
+def _check_records(records: DataFrame) -> DataFrame:
     """Accept or reject numbered records that carry their file's verdict and layout."""
     reason = F.when(F.col("status") != "ok", F.col("status")).when(
         F.size("fields") > F.col("width"), "too_many_fields"

@@ -1,8 +1,10 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -24,6 +26,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def modified(self) -> datetime:
+        """When the entry was last changed."""
+        milliseconds = self._files.getFileStatus(self._hadoop_path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries, or a file's own; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -53,6 +60,13 @@ class Location:
         return self._files.listStatus(self._hadoop_path) if self.exists() else []
 
 
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = rows.sparkSession
+    uris = Column(spark._jvm.org.apache.spark.sql.functions.lit(rows._jdf.inputFiles()))
+    return spark.range(1, numPartitions=1).select(F.explode(uris).alias("uri"))
+
+
 def replaceable_output(spark: SparkSession, folder: str, name: str) -> str:
     """The path of a named output in a folder, if nothing lies there but what Spark has written.
 

@@ -1,28 +1,40 @@
 """Where a job finds its input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.schemas import INPUT_TABLES, SHEETS, TOKENS, InputError
+from rollcall.schemas import INPUT_TABLES, SHEETS, TOKENS, InputError, Sheet
 from rollcall.session import configure
-from rollcall.sources.csv_folders import read_sheet
-from rollcall.sources.storage import Location
+from rollcall.sources.csv_folders import holds_csv, read_sheet
+from rollcall.sources.versions import VersionedTable
 
 
 class Tables:
     """Input tables by name, each given as a DataFrame or as a location that is opened on first use.
 
-    A location is Parquet. Those of the five sheets and of the tokens may also be a CSV file or a
-    folder of CSV files.
+    A location is Parquet, or a table that a job has saved in versions. Those of the five ``sheets``
+    and of the tokens may also be a CSV file or a folder of CSV files.
     """
 
-    def __init__(self, spark: SparkSession, **sources: str | DataFrame):
+    def __init__(
+        self, spark: SparkSession, sheets: Sequence[Sheet] = SHEETS, **sources: str | DataFrame
+    ):
         self.spark = configure(spark)
+        self.sheets = sheets
         self._sources = sources
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, **elsewhere: str | DataFrame) -> "Tables":
+    def in_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        sheets: Sequence[Sheet] = SHEETS,
+        **elsewhere: str | DataFrame,
+    ) -> "Tables":
         """The tables that lie in a folder as ``<table name>.parquet``, unless given elsewhere."""
-        return cls(spark, **{name: f"{folder}/{name}.parquet" for name in INPUT_TABLES} | elsewhere)
+        usual = {name: f"{folder}/{name}.parquet" for name in INPUT_TABLES}
+        return cls(spark, sheets, **usual | elsewhere)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._sources:
@@ -32,16 +44,12 @@ class Tables:
         return self._sources[name]
 
     def _open(self, name: str, location: str) -> DataFrame:
-        if not self._holds_csv(location):
-            return self.spark.read.parquet(location)
+        if not holds_csv(self.spark, location):
+            saved = VersionedTable(self.spark, location)
+            return saved.read() if saved.versions() else self.spark.read.parquet(location)
         if name == TOKENS:
             return self.spark.read.csv(location, header=True, escape='"')
-        for sheet in SHEETS:
+        for sheet in self.sheets:
             if sheet.table == name:
                 return read_sheet(self.spark, location, sheet)
         raise InputError(f"{name} must be Parquet, but {location} holds CSV")
-
-    def _holds_csv(self, location: str) -> bool:
-        if location.endswith(".parquet"):
-            return False
-        return any(name.lower().endswith(".csv") for name in Location(self.spark, location).names())

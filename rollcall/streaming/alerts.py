@@ -1,4 +1,8 @@
-"""Monitors that raise alerts from the change feed, between one review and the next."""
+"""Monitors that raise alerts from the change feed, between one review and the next.
+
+Spark's state store removes repeats and keeps the first and last times, so a batch costs about the
+same after any length of history.
+"""
 
 from datetime import timedelta
 
@@ -7,23 +11,28 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import base_login
 from rollcall.functions.times import duration, time_literal, time_slot
-from rollcall.operators.memberships import gained_groups
+from rollcall.operators.memberships import access_sets, memberships
 from rollcall.operators.ownership import without_owner
 from rollcall.operators.prepare import prepare_updates
-from rollcall.operators.relational import union_all, with_match
+from rollcall.operators.relational import not_null, union_all
 from rollcall.operators.timeline import SLICE, Timeline
 from rollcall.plans.review import Review
 from rollcall.sources.scratch import materialize
-from rollcall.streaming.monitor import Monitor
-from rollcall.streaming.tables import narrowed
+from rollcall.sources.versions import VersionedTable
+from rollcall.streaming.monitor import Monitor, first_sightings
+from rollcall.streaming.tables import narrowed, touches_days
 
 
 class GroupAdditions(Monitor):
     """A reviewed login shows a group that the baseline did not give it. The alert outlives it."""
 
+    caches_batches = True
+
     def __init__(self, review: Review, folder: str):
         super().__init__(review, folder)
-        self._baseline = review.baseline
+        reviewed = review.baseline.select("login").distinct()
+        given = access_sets(review.baseline, separator=self.policy.group_separator)
+        self._given = materialize(reviewed.join(given, "login", "left"))
         self.alerts = self._upsert_table(
             "alerts",
             "login string, group_name string, first_seen timestamp_ntz, last_seen timestamp_ntz",
@@ -32,16 +41,14 @@ class GroupAdditions(Monitor):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         existing = prepare_updates(stream).where("NOT is_deleted")
-        return existing.select("login", "member_of", "modified")
-
-    def save(self, batch: DataFrame, batch_id: int) -> None:
-        lists = batch.groupBy("login", "member_of").agg(
+        shown = memberships(existing, "login", "modified", separator=self.policy.group_separator)
+        return shown.groupBy("login", "group_name").agg(
             F.min("modified").alias("first_seen"), F.max("modified").alias("last_seen")
         )
-        gained = gained_groups(lists, self._baseline, "login", self.policy.group_separator)
-        self.alerts.accumulate(
-            batch_id, gained, first_seen=F.min("first_seen"), last_seen=F.max("last_seen")
-        )
+
+    def save(self, batch: DataFrame, batch_id: int) -> None:
+        is_given = F.array_contains("groups", F.col("group_name")).eqNullSafe(True)
+        self.alerts.upsert(batch_id, batch.join(self._given, "login").where(~is_given))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -50,95 +57,97 @@ class GroupAdditions(Monitor):
 class OrphanLogons(Monitor):
     """An account that no employee, contractor or service owns is used after the review date."""
 
+    caches_batches = True
+
     def __init__(self, review: Review, folder: str):
         super().__init__(review, folder)
         self._owners = materialize(review.owner_emails)
         self._service_tokens = review.service_tokens
-        self._logons = self._append_table("logons", "login string, last_logon timestamp_ntz")
-        self.alerts = self._upsert_table(
-            "alerts",
-            "login string, logons bigint, first_logon timestamp_ntz, latest_logon timestamp_ntz",
-            keys=["login"],
+        self.alerts = self._append_table(
+            "alerts", "login string, email string, last_logon timestamp_ntz"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         existing = prepare_updates(stream).where("NOT is_deleted")
         recent = existing.where(F.col("last_logon") >= time_literal(self.policy.as_of))
-        return recent.select("login", "email", "last_logon")
+        return first_sightings(recent.select("login", "email", "last_logon"))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        logons = without_owner(batch, self._owners, self._service_tokens).drop("email")
-        new = self._logons.append_new(batch_id, logons, ["login", "last_logon"], "last_logon")
-        self.alerts.accumulate(
-            batch_id,
-            new.selectExpr(
-                "login", "1 AS logons", "last_logon AS first_logon", "last_logon AS latest_logon"
-            ),
-            logons=F.sum("logons"),
-            first_logon=F.min("first_logon"),
-            latest_logon=F.max("latest_logon"),
-        )
+        logons = without_owner(batch, self._owners, self._service_tokens)
+        self.alerts.append(batch_id, logons)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return (
+            self.alerts.read()
+            .groupBy("login")
+            .agg(
+                F.count_distinct("last_logon").alias("logons"),
+                F.min("last_logon").alias("first_logon"),
+                F.max("last_logon").alias("latest_logon"),
+            )
+        )
 
 
 class DormantLogons(Monitor):
     """An account is used again after more than the policy's ``logon_days`` without a logon.
 
     Such a gap cannot lie inside a period of that length, so the first and last logon of each
-    period are all that is kept: a few rows per login and year. A late logon that falls into a gap
-    corrects or withdraws its alert.
+    period are all that a batch saves: a few rows per login and year. A gap may reach back any
+    distance, so the saved alerts are brought up to date when the result is asked for. A late logon
+    that falls into a gap then corrects or withdraws its alert.
     """
 
     def __init__(self, review: Review, folder: str):
         super().__init__(review, folder)
-        self._export_logons = materialize(self._as_periods(review.accounts, is_export_only=True))
+        self._exported = self._as_periods(review.accounts)
         self.periods = self._upsert_table(
             "periods",
-            """login string, period bigint, logon_at timestamp_ntz, is_export_only boolean,
-            last_logon timestamp_ntz, previous_logon timestamp_ntz, idle_days bigint,
-            is_alert boolean""",
+            "login string, period bigint, logon_at timestamp_ntz, last_logon timestamp_ntz",
             keys=["login", "period"],
         )
-
-    def _as_periods(self, accounts: DataFrame, is_export_only: bool) -> DataFrame:
-        return accounts.where(F.isnotnull("last_logon")).select(
-            "login",
-            time_slot("last_logon", timedelta(days=self.policy.logon_days)).alias("period"),
-            F.col("last_logon").alias("logon_at"),
-            F.lit(is_export_only).alias("is_export_only"),
-            "last_logon",
+        self.alerts = VersionedTable(self.spark, f"{folder}/alerts")
+
+    def _as_periods(self, accounts: DataFrame) -> DataFrame:
+        period = time_slot("last_logon", timedelta(days=self.policy.logon_days))
+        return (
+            not_null(accounts, "login", "last_logon")
+            .groupBy("login", period.alias("period"))
+            .agg(F.min("last_logon").alias("logon_at"), F.max("last_logon").alias("last_logon"))
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self._as_periods(stream, is_export_only=False)
+        return self._as_periods(stream)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self.periods.read(before=batch_id, among=batch.select("login"))
-        exported = with_match(self._export_logons, batch, "login")
+        self.periods.upsert(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        batches = self.periods.batches()
+        if batches not in (version.number for version in self.alerts.versions()):
+            self.alerts.save(self._gaps(), "gaps", batches)
+        return self.alerts.read()
+
+    def _gaps(self) -> DataFrame:
+        fed = self.periods.read().withColumn("is_export_only", F.lit(False))
+        exported = self._exported.withColumn("is_export_only", F.lit(True))
         previous = F.lag("last_logon").over(Window.partitionBy("login").orderBy("period"))
         is_alert = (
             (F.col("idle_days") > self.policy.logon_days)
             & (F.col("logon_at") >= time_literal(self.policy.as_of))
             & ~F.col("is_export_only")
         )
-        periods = (
-            union_all([batch, saved, exported])
+        return (
+            union_all([fed, exported])
             .groupBy("login", "period")
             .agg(
                 F.min(F.struct("logon_at", "is_export_only")).alias("first"),
                 F.max("last_logon").alias("last_logon"),
             )
-            .select("login", "period", "first.*", "last_logon", previous.alias("previous_logon"))
-            .withColumn("idle_days", F.datediff("logon_at", "previous_logon"))
-            .withColumn("is_alert", is_alert)
+            .select("login", "first.*", previous.alias("previous_logon"))
+            .withColumn("idle_days", F.datediff("logon_at", "previous_logon").cast("long"))
+            .where(is_alert)
+            .drop("is_export_only")
         )
-        self.periods.upsert(batch_id, periods)
-
-    def result(self) -> DataFrame:
-        alerts = self.periods.read().where("is_alert")
-        return alerts.select("login", "logon_at", "previous_logon", "idle_days")
 
 
 class BadPasswordBursts(Monitor):
@@ -146,8 +155,11 @@ class BadPasswordBursts(Monitor):
 
     Attempts within one slot as long as the gap always belong together, so they are counted per
     slot first. A login's window then holds at most a row per slot, however many attempts it has.
+    Of the saved bursts, a batch reads only those on the days of its new attempts.
     """
 
+    caches_batches = True
+
     def __init__(
         self,
         review: Review,
@@ -158,7 +170,6 @@ class BadPasswordBursts(Monitor):
         super().__init__(review, folder)
         self._gap = gap
         self._min_attempts = min_attempts
-        self._attempts = self._append_table("attempts", "login string, at timestamp_ntz")
         self.bursts = self._upsert_table(
             "bursts",
             """login string, first_attempt timestamp_ntz, last_attempt timestamp_ntz,
@@ -167,16 +178,16 @@ class BadPasswordBursts(Monitor):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("login", "last_bad_password AS at").where(F.isnotnull("at"))
+        return first_sightings(not_null(stream.selectExpr("login", "last_bad_password AS at")))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._attempts.append_new(batch_id, batch, ["login", "at"], "at")
-        new_runs = new.groupBy("login", time_slot("at", self._gap).alias("slot")).agg(
+        new_runs = batch.groupBy("login", time_slot("at", self._gap).alias("slot")).agg(
             F.min("at").alias("first_attempt"),
             F.max("at").alias("last_attempt"),
             F.count("*").alias("attempts"),
         )
-        saved_runs = self.bursts.read(before=batch_id, among=new.select("login"))
+        is_near = touches_days(batch, "at", self._gap, "first_attempt", "last_attempt")
+        saved_runs = self.bursts.read(before=batch_id, among=batch.select("login"), where=is_near)
 
         in_order = Window.partitionBy("login").orderBy("first_attempt")
         reach = F.max("last_attempt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import union_all, without_match
+from rollcall.operators.relational import union_all, with_match, without_match
 from rollcall.plans.review import Review
-from rollcall.schemas import DELIVERY_SCHEMA, SHEETS
+from rollcall.schemas import DELIVERY_SCHEMA, FILE_SCHEMA, SHEETS
+from rollcall.sources.csv_folders import parse_folder, stream_arrivals
 from rollcall.sources.deliveries import (
     FILE_COLUMNS,
+    QUARANTINE_SCHEMA,
     accepted_records,
     file_verdicts,
     parse_deliveries,
     quarantined,
 )
+from rollcall.sources.scratch import materialize
 from rollcall.streaming.monitor import Monitor
 
-_FILE = "file_id bigint, file_path string, file_kind string, delivered_at timestamp_ntz"
-
 
 class FileIntake(Monitor):
     """Lands each usable record once in the saved table of its kind, and quarantines the rest.
@@ -29,35 +30,39 @@ class FileIntake(Monitor):
 
     def __init__(self, review: Review, folder: str):
         super().__init__(review, folder)
+        self._layouts = review.tables.sheets
         self.files = self._append_table(
             "files",
-            f"""{_FILE}, encoding string, status string, missing_headers string,
+            f"""{FILE_SCHEMA}, encoding string, status string, missing_headers string,
             accepted_records bigint, rejected_records bigint""",
         )
-        self.quarantine = self._append_table(
-            "quarantine",
-            f"{_FILE}, record_number bigint, reason string, missing_headers string, record string",
-        )
+        self.quarantine = self._append_table("quarantine", QUARANTINE_SCHEMA)
         self.sheets = {
             sheet.table: self._append_table(
                 sheet.table,
-                ", ".join([_FILE, *(f"{column} string" for column in sheet.columns)]),
+                ", ".join([FILE_SCHEMA, *(f"{column} string" for column in sheet.columns)]),
             )
             for sheet in SHEETS
         }
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = without_match(batch, self.files.read(before=batch_id), "file_id")
-        per_core = unseen.repartition(self.spark.sparkContext.defaultParallelism, "file_id")
-        new = parse_deliveries(per_core.dropDuplicates(["file_id"])).persist()
-        writes = {self.quarantine: quarantined(new)}
-        for sheet in SHEETS:
-            writes[self.sheets[sheet.table]] = accepted_records(new, sheet, *FILE_COLUMNS)
+        parsed = self._parse_unseen(batch, seen=self.files.read(before=batch_id)).persist()
+        is_repeated = batch_id < self.files.batches()
         try:
-            self.files.append(batch_id, file_verdicts(new))
+            verdicts = self.files.append(batch_id, file_verdicts(parsed))
+            # A repeated batch is about the files of its first attempt, whatever has come since.
+            new = with_match(parsed, verdicts, "file_id") if is_repeated else parsed
+            writes = {self.quarantine: quarantined(new)}
+            for sheet in SHEETS:
+                writes[self.sheets[sheet.table]] = accepted_records(new, sheet, *FILE_COLUMNS)
             self._append_together(batch_id, writes)
         finally:
-            new.unpersist()
+            parsed.unpersist()
+
+    def _parse_unseen(self, batch: DataFrame, seen: DataFrame) -> DataFrame:
+        unseen = without_match(batch, seen, "file_id")
+        per_core = unseen.repartition(self.spark.sparkContext.defaultParallelism, "file_id")
+        return parse_deliveries(per_core.dropDuplicates(["file_id"]), self._layouts)
 
     def result(self) -> DataFrame:
         """Per kind and day: the files, and their records as counted in the saved tables."""
@@ -73,3 +78,27 @@ class FileIntake(Monitor):
                 F.sum("rejected_records").alias("rejected_records"),
             )
         )
+
+
+class FolderIntake(FileIntake):
+    """``FileIntake`` for CSV files of any size, zero included, that arrive in the kinds' folders.
+
+    The stream carries only the files' names. Each batch reads them as a batch job would.
+    """
+
+    def __init__(self, review: Review, folder: str, location: str, **reading: int):
+        """``reading`` holds further arguments for ``parse_folder``."""
+        super().__init__(review, folder)
+        self._location = location
+        self._reading = reading
+
+    def read_arrivals(self, batch_files: int = 10_000) -> DataFrame:
+        """The stream to start this monitor on."""
+        return stream_arrivals(self.spark, self._location, batch_files)
+
+    def _parse_unseen(self, batch: DataFrame, seen: DataFrame) -> DataFrame:
+        uris = [row.uri for row in batch.collect()]
+        parsed = parse_folder(self.spark, self._location, self._layouts, only=uris, **self._reading)
+        # The stream names no file twice, but those of zero bytes are found anew in every batch.
+        found_before = seen.where("status = 'empty'")
+        return without_match(parsed, materialize(found_before.select("file_id")), "file_id")

@@ -10,22 +10,38 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.functions.times import time_literal
 from rollcall.plans.review import Review
 from rollcall.schemas import FEED_SCHEMA
-from rollcall.session import concurrently
+from rollcall.session import SHUFFLE_PARTITIONS, concurrently, is_small, settings
 from rollcall.sources.scratch import scratch_folder
 from rollcall.sources.storage import Location
 from rollcall.streaming.tables import AppendTable, UpsertTable
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it, however late.
+
+    The clock stands still within a batch, so a row is new if all its sightings have one time.
+    Unlike ``dropDuplicates``, an aggregation reduces a much repeated row before the shuffle.
+    """
+    now = F.current_timestamp()
+    sighted = stream.withColumn("seen_at", now).groupBy(stream.columns)
+    spans = sighted.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    return spans.where("is_new").drop("is_new")
+
+
 class Monitor(ABC):
     """A streaming job that keeps its checkpoint and its saved tables in one folder.
 
     It takes its policy, and any tables to compare the stream with, from the last review. A new
     instance on the same folder resumes where the last one stopped. Neither repeats, arrival order,
     batch boundaries nor restarts change its result.
+
+    Spark's state store has as many partitions as a shuffle had at the first start.
     """
 
     input_schema = FEED_SCHEMA
     arrival_time = "collected_at"
+    # The state store must see each batch whole and once, but joins may skip or repeat their input.
+    caches_batches = False
 
     def __init__(self, review: Review, folder: str):
         self.spark = review.tables.spark
@@ -49,7 +65,7 @@ class Monitor(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.save)
+            .foreachBatch(self._save_batch)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,12 +84,25 @@ class Monitor(ABC):
         wave_ends = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
         wave = sum(((arrival > time_literal(end)).cast("int") for end in wave_ends[:-1]), F.lit(0))
         history.withColumn("wave", wave).write.partitionBy("wave").parquet(staged.path)
+        # A replay's state is short-lived, and every partition of it costs a commit in each batch.
+        per_core = {SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
         for name in staged.names():
             if name.startswith("wave="):
                 (staged / name).move_to(inbox / name)
-                self.start(self.read_inbox(inbox.path), availableNow=True).awaitTermination()
+                with settings(self.spark, per_core if is_small(history) else {}):
+                    running = self.start(self.read_inbox(inbox.path), availableNow=True)
+                running.awaitTermination()
         return self.result()
 
+    def _save_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.caches_batches:
+            return self.save(batch, batch_id)
+        try:
+            batch.persist().count()
+            self.save(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     def _append_together(self, batch_id: int, rows: Mapping[AppendTable, DataFrame]) -> None:
         concurrently(self.spark, lambda table: table.append(batch_id, rows[table]), list(rows))
 

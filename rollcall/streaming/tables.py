@@ -1,8 +1,7 @@
 """Saved tables that a stream updates exactly once per batch.
 
-The feed can be late by any amount, so no watermark could ever release state. What the monitors
-must remember therefore lies in Parquet on shared storage, where it can grow, survives the loss of
-executors and can be read by any job. A batch writes only its own changes.
+They lie in Parquet on shared storage, where they survive the loss of executors and can be read by
+any job. A batch writes only its own changes.
 """
 
 import math
@@ -33,6 +32,10 @@ class _BatchTable(ABC):
         self._schema = schema
         self._pack_after = pack_after
 
+    def batches(self) -> int:
+        """How many batches have been saved."""
+        return max((version.number + 1 for version in self._versions.versions()), default=0)
+
     def _write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         _, loose = self._parts(before=batch_id + 1)
         if loose and loose[-1].number == batch_id:
@@ -104,20 +107,21 @@ class UpsertTable(_BatchTable):
         is_removed = F.lit(False) if removed is None else removed
         self._write(batch_id, rows.withColumns({"_batch": F.lit(batch_id), "_removed": is_removed}))
 
-    def accumulate(self, batch_id: int, rows: DataFrame, **aggregates: Column) -> None:
-        """Upsert each key of the rows with aggregates over those rows and the key's saved row."""
-        saved = self.read(before=batch_id, among=rows.select(*self.keys))
-        merged = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        self.upsert(batch_id, rows.unionByName(saved).groupBy(*self.keys).agg(*merged))
+    def read(
+        self, before: float = math.inf, among: DataFrame | None = None, where: str = "true"
+    ) -> DataFrame:
+        """The current rows, or those before a given batch, optionally only ``among`` some keys.
 
-    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a given batch, optionally only ``among`` some keys."""
-        return self._current(before, among).drop("_batch", "_removed")
+        The filter ``where`` reaches the scan. Once true for a key, it must stay true.
+        """
+        return self._current(before, among, where).drop("_batch", "_removed")
 
-    def _current(self, before: float, among: DataFrame | None = None) -> DataFrame:
+    def _current(
+        self, before: float, among: DataFrame | None = None, where: str = "true"
+    ) -> DataFrame:
         packed, loose = self._parts(before)
         versions = packed[-1:] + loose
-        changes = self._load(versions)
+        changes = self._load(versions).where(where)
         if among is not None:
             changes = with_match(changes, among, *among.columns)
         if len(versions) > 1:
@@ -128,6 +132,21 @@ class UpsertTable(_BatchTable):
         return self._current(before)
 
 
+def touches_days(rows: DataFrame, time: str, margin: timedelta, start: str, end: str) -> str:
+    """A filter for the spans that come within a margin of a day on which the rows have a time."""
+    days = {day for (day,) in rows.select(F.col(time).cast("date")).distinct().collect()}
+    numbers = {day.toordinal() for day in days}
+    firsts = sorted(day for day in days if day.toordinal() - 1 not in numbers)
+    lasts = sorted(day for day in days if day.toordinal() + 1 not in numbers)
+    slack = f"INTERVAL {int(margin.total_seconds())} SECONDS"
+    stretches = (
+        f"{end} >= TIMESTAMP_NTZ '{first}' - {slack} "
+        f"AND {start} <= TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY + {slack}"
+        for first, last in zip(firsts, lasts)
+    )
+    return " OR ".join(stretches) or "false"
+
+
 def narrowed(
     history: DataFrame,
     rows: DataFrame,
