@@ -7,6 +7,7 @@ from collections import Counter
 from typing import NamedTuple
 
 from rollcall import schemas
+from rollcall.functions.text import PLACEHOLDERS
 from tests.support import expected, read_table
 
 SHEET_OF_KIND = {sheet.kind: sheet for sheet in schemas.SHEETS}
@@ -20,7 +21,7 @@ class ParsedFile(NamedTuple):
     rejected: int
 
 
-def parse_file(file: dict) -> ParsedFile:
+def parse_file(file: dict, alias_suffix: str = "") -> ParsedFile:
     sheet = SHEET_OF_KIND[file["file_kind"]]
     try:
         encoding, text = "utf-8", file["file_bytes"].decode("utf-8-sig")
@@ -30,6 +31,8 @@ def parse_file(file: dict) -> ParsedFile:
         text = re.sub(r"\A[\r\n]*[^\r\n]*", "", text)
     records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
     header, data = [name.strip() for name in records[0]] if records else [], records[1:]
+    for standard in set(sheet.required) - set(header):
+        header = [standard if name == standard + alias_suffix else name for name in header]
     missing = ",".join(sorted(set(sheet.required) - set(header)))
     if missing:
         status = "missing_columns" if header else "empty"
@@ -60,6 +63,26 @@ def validate_export_files(folder: str) -> Counter:
     )
 
 
+def quarantine_replay(folder: str) -> Counter:
+    def value(text: str | None) -> str | None:
+        return None if text is None or text.strip() in PLACEHOLDERS else text
+
+    def key(*parts: str | None) -> str | None:
+        return " ".join(filter(None, map(value, parts))).strip().lower() or None
+
+    result = Counter()
+    for file, first in parsed_files(folder):
+        origin = file["file_id"], file["file_kind"], first.status != "ok"
+        for record in parse_file(file, alias_suffix=" 2").accepted:
+            names = ("full_name", "first_name", "last_name", "given_name", "surname")
+            name = key(*map(record.get, names))
+            if file["file_kind"] == "reviewed":
+                name = value(record["full_name"])
+            login, title, groups = (value(record.get(c)) for c in ("login", "title", "member_of"))
+            result[(*origin, name, login, key(record.get("email")), title, groups)] += 1
+    return result
+
+
 def stream_file_intake(folder: str) -> Counter:
     days: dict[tuple, list[tuple]] = {}
     for file, parsed in parsed_files(folder):

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rollcall.queries.catalog import QUERIES
 from tests.dirty_tables import dirty_tables
-from tests.support import NOTHING_IS_SMALL, write_tables
+from tests.support import NOTHING_IS_SMALL, plan_of, write_tables
 
 # Tiny inputs spend their time on start-up and bookkeeping. These settings change no plan.
 QUICK_START = {
@@ -23,6 +23,7 @@ QUICK_START = {
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="session")
@@ -66,22 +67,35 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session", autouse=True)
 def query_runs(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The rows and plans of the selected tests' queries, by query ``name`` and ``tables``.
+    """The rows of the selected tests' queries, by query ``name`` and ``tables``.
 
     Small queries leave most cores idle, so they run side by side while the other tests proceed.
-    The dirty tables are treated as if they were huge, so that both kinds of plan are checked.
+    The dirty tables are treated as if they were huge, so that both kinds of plan are checked. With
+    them, the plan of every table that a query writes on its way is checked as well.
     """
     plain, as_if_huge = spark.newSession(), spark.newSession()
     for key, value in NOTHING_IS_SMALL.items():
         as_if_huge.conf.set(key, value)
 
-    def run(name: str, tables: str, folder: str) -> tuple[pa.Table, str]:
+    def check_plan(rows: DataFrame) -> None:
+        plan = plan_of(rows)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    def check_and_write(writer: DataFrameWriter, *args, write=DataFrameWriter.parquet, **options):
+        if writer._df.sparkSession is as_if_huge:
+            check_plan(writer._df)
+        write(writer, *args, **options)
+
+    def run(name: str, tables: str, folder: str) -> pa.Table:
         rows = QUERIES[name](as_if_huge if tables == "dirty_folder" else plain, folder)
-        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+        fetched = rows.toArrow()
+        check_plan(rows)
+        return fetched
 
     waiting = [test.callspec.params for test in request.session.items if _waits_for_query(test)]
     cases = [(params["name"], params["tables"]) for params in waiting]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
         yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
         pool.shutdown(cancel_futures=True)
 

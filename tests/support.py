@@ -66,6 +66,16 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def shown(rows: DataFrame, columns: str) -> list[str]:
+    """The sorted rows as text, with slashes between the values as between the ``columns``."""
+    chosen = bag(rows.select(columns.split("/")))
+    return sorted("/".join(map(str, row)) for row in chosen.elements())
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_sql(folder: str, select: str) -> pa.Table:
     """The result in DuckDB of a SELECT over the queries' plain statements."""
     with duckdb.connect() as database:

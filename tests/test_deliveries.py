@@ -1,5 +1,6 @@
 """CSV deliveries against Python's own CSV reader. The faulty files are made up for the tests."""
 
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -75,6 +76,19 @@ def test_reading_in_chunks_equals_reading_whole(spark, dirty_folder, tmp_path, c
     assert len({record.file_path for record in whole}) == len(files)
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 2])
+def test_broken_quoting_is_read_alike_whole_and_in_chunks(spark, tmp_path, chunk_lines):
+    # Deliberately corrupted files, made up for the test.
+    chance, pieces = random.Random(chunk_lines), [b'"', b'"', b'""', b",", b"\n", b"\r\n", b"a"]
+    bodies = [b"".join(chance.choices(pieces, k=chance.randint(1, 30))) for _ in range(150)]
+    bodies.append(b'"a\nb",c,"d\ne,f,g\nh,i,j\n')
+    files = {f"contractors/{n}.csv": HEADER + body for n, body in enumerate(bodies)}
+    location = write_files(tmp_path, files)
+    chunked = csv_folders.parse_folder(spark, location, large_file_bytes=0, chunk_lines=chunk_lines)
+    whole = csv_folders.parse_folder(spark, location)
+    assert sorted(map(str, chunked.collect())) == sorted(map(str, whole.collect()))
+
+
 @pytest.mark.parametrize("options", [{}, IN_CHUNKS], ids=["whole", "chunks"])
 def test_awkward_values_survive(spark, tmp_path, options):
     long_value = 'x""' * 400_000
@@ -100,10 +114,10 @@ def test_awkward_values_survive(spark, tmp_path, options):
 @pytest.mark.parametrize("options", [{}, IN_CHUNKS], ids=["whole", "chunks"])
 def test_the_quarantine_says_what_is_wrong(spark, tmp_path, options):
     files = {
-        "contractors/lång one.csv": HEADER + b"a,b,c\na,b,c,d\n",
+        "contractors/lång 100%+1.csv": HEADER + b"a,b,c\na,b,c,d\n",
         "contractors/headers.csv": b"name,TITLE\nx,y",
         "contractors/blank.csv": b"\r\n",
-        "contractors/nothing.csv": b"",
+        "contractors/no thing.csv": b"",
         "invoices/other.csv": b"sum\n",
     }
     parsed = csv_folders.parse_folder(spark, write_files(tmp_path, files), **options)
@@ -112,11 +126,11 @@ def test_the_quarantine_says_what_is_wrong(spark, tmp_path, options):
         file_name, "record_number", "reason", "missing_headers", "record"
     )
     assert set(bag(faults)) == {
-        ("lång%20one.csv", 2, "too_many_fields", None, "a,b,c,d"),
+        ("lång 100%+1.csv", 2, "too_many_fields", None, "a,b,c,d"),
         ("headers.csv", 0, "missing_columns", "EMAIL,NAME", "name,TITLE"),
         ("headers.csv", 1, "missing_columns", "EMAIL,NAME", "x,y"),
         ("blank.csv", 0, "empty", "EMAIL,NAME,TITLE", None),
-        ("nothing.csv", 0, "empty", "EMAIL,NAME,TITLE", None),
+        ("no thing.csv", 0, "empty", "EMAIL,NAME,TITLE", None),
         ("other.csv", 0, "unknown_kind", None, "sum"),
     }
 

@@ -81,10 +81,16 @@ def test_times_are_read_in_two_forms_and_never_shifted(spark):
     assert mapping(spark, times.parse_time("x"), cases) == cases
 
 
-def test_further_time_forms_can_be_added(spark):
-    dotted = times.TimeForm(r"\d\d\.\d\d\.\d{4} \d\d:\d\d", "dd.MM.yyyy HH:mm")
-    cases = {"31.01.2024 21:05": datetime(2024, 1, 31, 21, 5)}
-    assert mapping(spark, times.parse_time("x", [dotted]), cases) == cases
+def test_other_time_forms_can_be_chosen(spark):
+    forms = map(times.TimeForm.of, ["dd.MM.yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss"])
+    cases = {
+        "31.01.2024 21:05": datetime(2024, 1, 31, 21, 5),
+        "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
+        **dict.fromkeys(["30.02.2024 21:05", "31x01x2024 21:05", "2024-01-31 21:05:09"]),
+    }
+    assert mapping(spark, times.parse_time("x", list(forms)), cases) == cases
+    with pytest.raises(ValueError, match="not supported"):
+        times.TimeForm.of("yyyy-MM-dd z")
 
 
 def test_a_time_exactly_on_the_cutoff_is_not_older(spark):

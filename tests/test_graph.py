@@ -74,10 +74,14 @@ def best_routes(links: list[tuple[str, str]], start: str) -> dict[str, list[str]
     return routes
 
 
-def test_reachable_equals_breadth_first_search(spark, links):
-    assert bag(graph.reachable(frame(spark, "source string, target string", links))) == Counter(
+@pytest.mark.parametrize("every", [1, 9])
+def test_reachable_equals_breadth_first_search(spark, links, every):
+    sources = list(dict(links))[::every]
+    wanted = frame(spark, "source string", [(source,) for source in sources])
+    paths = graph.reachable(frame(spark, "source string, target string", links), wanted)
+    assert bag(paths) == Counter(
         (source, target, len(route) - 1)
-        for source in dict(links)
+        for source in sources
         for target, route in best_routes(links, source).items()
         if target != source
     )

@@ -12,6 +12,7 @@ from rollcall import InputError, Review, Tables, cli, schemas
 from rollcall.plans import cycles, handover, stages
 from rollcall.queries import jobs
 from rollcall.queries.common import EXAMPLE_POLICY as POLICY
+from rollcall.sources.landing import Landing
 from rollcall.sources.versions import VersionedTable
 from tests import by_hand
 from tests.small_company import write_company
@@ -73,6 +74,10 @@ def test_a_review_that_is_stopped_twice_ends_like_any_other(spark, tables, dirty
     assert files_below(tmp_path) == finished
     with pytest.raises(InputError, match="another policy"):
         cycles.resume_review(tables, str(tmp_path), replace(POLICY, logon_days=30))
+    for name in (schemas.ROSTER.table, schemas.REVIEWED.table):
+        edited = Tables.in_folder(spark, dirty_folder, **{name: tables[name].limit(3)})
+        with pytest.raises(InputError, match=f"another {name}"):
+            cycles.resume_review(edited, str(tmp_path), POLICY)
 
 
 def test_closing_twice_applies_the_corrections_once(spark, tables, dirty_folder, tmp_path):
@@ -108,13 +113,18 @@ def test_a_cycle_from_files_equals_a_review_of_their_records(spark, dirty_folder
     )
 
 
-def test_the_next_baseline_is_kept_per_date_and_readable_as_one(spark, tables, tmp_path):
+def test_each_dates_baseline_outlives_a_failed_rerun(spark, tables, dirty_folder, tmp_path):
     later = replace(POLICY, as_of=date(2024, 5, 1))
     for policy in (POLICY, later, later):
-        saved = handover.save_next_baseline(Review(tables, policy), str(tmp_path))
-    assert spark.read.parquet(str(tmp_path)).count() == 2 * saved.count()
-    next_tables = Tables(spark, role_baseline=f"{tmp_path}/review_date=2024-05-01")
-    assert Review(next_tables, later).baseline.count() == saved.count()
+        handover.save_next_baseline(Review(tables, policy), str(tmp_path))
+    failing = Review(tables, later)
+    failing.next_baseline = spark.range(1).selectExpr("string(raise_error('disk full')) AS login")
+    with pytest.raises(Exception, match="disk full"):
+        handover.save_next_baseline(failing, str(tmp_path))
+
+    for day in ("2024-02-01", "2024-05-01"):
+        sheet = Tables(spark, role_baseline=f"{tmp_path}/review_date={day}")["role_baseline"]
+        assert bag(sheet) == expected(dirty_folder, "next_baseline")
 
 
 def test_each_supervisors_lines_are_saved_together(tables, tmp_path):
@@ -175,6 +185,62 @@ def test_a_folder_of_files_from_the_command_line(spark, tmp_path):
     assert sum(int(day["landed_records"]) for day in days) == 9 + 14 + 8 + 3 + 3
 
 
+def test_stage_2_from_a_sites_own_files_on_the_command_line(spark, tmp_path):
+    locations, output = write_company(tmp_path), tmp_path / "out"
+    master = "login,name,email,title,member_of\nzb,Zoë B ,NA,,staff\nyc,y c,y@x,Clerk,\n"
+    (tmp_path / "master.csv").write_bytes(master.encode("cp1252"))
+    headers = ",".join(schemas.DIRECTORY.required).replace("LastLogonDate", "Seen")
+    (tmp_path / "export.csv").write_text(
+        f"export\n{headers}\nzb,,,,,,,,01.11.2023 08:00,\nyc,,,,,,,,2023-11-01 08:00:00,\n"
+    )
+    cli.main(
+        ["close-review", "--output", str(output), "--master", f"{tmp_path}/master.csv"]
+        + ["--roster", locations["hr_roster"], "--reviewed", locations["reviewed_worklist"]]
+        + ["--accounts", f"{tmp_path}/export.csv", "--time-form", "dd.MM.yyyy HH:mm"]
+        + ["--header", "accounts", "Seen", "LastLogonDate", *POLICY_OPTIONS]
+    )
+    (stale,) = report_records(output / "reports/stale_logons")
+    assert list(stale.values()) == ["Zoë B ", "zb", "NA", "", "2023-11-01 08:00:00", "92"]
+    counts = [list(record.values()) for record in report_records(output / "unreadable_times")]
+    assert ["last_logon", "2", "1"] in counts
+    assert (tmp_path / "master.csv").read_bytes() == master.encode("cp1252")
+
+
+def test_a_master_in_csv_must_have_all_columns(spark, tables, tmp_path):
+    (tmp_path / "master.csv").write_text("name,login\nann,a\n")
+    with pytest.raises(InputError, match="missing_columns: email,member_of,title"):
+        stages.close_review(tables, f"{tmp_path}/master.csv", f"{tmp_path}/out", POLICY)
+
+
+def test_a_replay_lands_files_with_other_headers_once(spark, tmp_path):
+    files = {
+        "plain.csv": "TITLE,NAME,EMAIL\nt,plain,e\nt,wide,e,x\n",
+        "own.csv": "Who ,Job,EMAIL,TITLE\nown,ignored,e,t\nown wide,j,e,t,x\n",
+        "hopeless.csv": "Who\nlost\n",
+    }
+    (tmp_path / "contractors").mkdir()
+    for name, content in files.items():
+        (tmp_path / "contractors" / name).write_text(content)
+    output = ["--output", f"{tmp_path}/out"]
+    cli.main(["land-files", "--files", f"{tmp_path}/contractors", *output])
+    headers = ["--header", "contractors", "Who", "NAME", "--header", "contractors", "Job", "TITLE"]
+    for _ in range(2):
+        cli.main(["replay-quarantine", *output, *headers])
+        landed = Landing(spark, f"{tmp_path}/out/landed").records(schemas.CONTRACTORS)
+        assert bag(landed["full_name", "title", "replayed"]) == Counter(
+            [("plain", "t", False), ("own", "t", True)]
+        )
+        left = report_records(tmp_path / "out/quarantine")
+        assert sorted((r["record"], r["reason"], r["missing_headers"]) for r in left) == [
+            ("Who", "missing_columns", "EMAIL,TITLE"),
+            ("lost", "missing_columns", "EMAIL,TITLE"),
+            ("own wide,j,e,t,x", "too_many_fields", ""),
+            ("t,wide,e,x", "too_many_fields", ""),
+        ]
+    with pytest.raises(SystemExit, match="no header 'Name'"):
+        cli.main(["replay-quarantine", *output, "--header", "contractors", "Who", "Name"])
+
+
 def test_the_command_line_names_a_missing_input(spark, tmp_path):
     with pytest.raises(SystemExit, match="hr_roster"):
         cli.main(["new-names", "--output", str(tmp_path)])

@@ -6,7 +6,7 @@ import pytest
 from rollcall.queries import sql
 from rollcall.queries.catalog import QUERIES
 from tests import by_hand
-from tests.support import bag, plain_sql
+from tests.support import bag, plain_sql, plan_of
 
 WITH_SQL = [name for name in QUERIES if sql.has_statement(name)]
 BY_HAND = [name for name in QUERIES if hasattr(by_hand, name)]
@@ -17,14 +17,11 @@ ROWS_WITHOUT_INPUT = {
     "department_scorecard": 1,
     "weekly_credential_trend": 14,
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture
 def result(query_runs, name, tables) -> pa.Table:
-    rows, plan = query_runs[name, tables].result()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    return rows
+    return query_runs[name, tables].result()
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "dirty_folder"])
@@ -46,3 +43,17 @@ def test_query_equals_brute_force(request, result, name, tables):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(result, name, tables):
     assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [("link_accounts", 4), ("backfill_logins", 5), ("review_worklist", 8), ("role_sheet", 7)],
+)
+def test_email_recovery_is_not_repeated_within_a_query(spark, dirty_folder, query, scans):
+    assert plan_of(QUERIES[query](spark, dirty_folder)).count("FileScan") <= scans
+
+
+def test_the_sorted_roster_is_in_order_with_nameless_rows_last(spark, dirty_folder):
+    names = [row.name for row in QUERIES["roster_by_name"](spark, dirty_folder).collect()]
+    assert names == sorted(filter(None, names)) + [None] * names.count(None)
+    assert None in names

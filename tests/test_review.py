@@ -8,7 +8,7 @@ import pytest
 from rollcall import InputError, Policy, Review, Tables
 from rollcall.operators import prepare, reconcile
 from tests.small_company import write_company
-from tests.support import bag, frame
+from tests.support import bag, frame, shown
 
 POLICY = Policy(as_of=date(2024, 2, 1), domain="example.com")
 
@@ -50,11 +50,6 @@ def tables(spark, tmp_path_factory) -> Tables:
     return Tables(spark, **write_company(tmp_path_factory.mktemp("company")))
 
 
-def shown(rows, columns: str) -> list[str]:
-    chosen = bag(rows.select(columns.split("/")))
-    return sorted("/".join(map(str, row)) for row in chosen.elements())
-
-
 @pytest.mark.parametrize(("table", "columns", "rows"), BY_HAND, ids=[case[0] for case in BY_HAND])
 def test_table_is_as_worked_out_by_hand(tables, table, columns, rows):
     assert shown(getattr(Review(tables, POLICY), table), columns) == sorted(rows.split(", "))

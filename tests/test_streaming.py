@@ -14,6 +14,7 @@ from rollcall import schemas
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from rollcall.session import settings
 from rollcall.streaming.catalog import MONITORS
+from rollcall.streaming.intake import FolderIntake
 from rollcall.streaming.monitor import Monitor
 from rollcall.streaming.tables import AppendTable, UpsertTable
 from tests import by_hand
@@ -106,6 +107,63 @@ def test_a_late_closure_raises_an_alert_for_an_earlier_logon(monitor_of):
     assert set(bag(monitor.result().select("update_id", "closed_at"))) == {(1, closed), (2, closed)}
 
 
+@pytest.mark.parametrize("name", ["group_additions", "orphan_logons", "dormant_logons"])
+def test_a_batch_reads_nothing_that_earlier_batches_saved(monitor_of, dirty_folder, tmp_path, name):
+    rows = read_table(dirty_folder, schemas.FEED)
+    monitor = monitor_of(name)
+    deliver(monitor, rows[5:])
+    saved = {path: path.read_bytes() for path in tmp_path.glob("*/*-batch-*/part-*")}
+    assert saved
+    for path in saved:
+        path.write_bytes(b"unreadable for the length of a batch")
+    deliver(monitor, rows[:10])
+    for path, content in saved.items():
+        path.write_bytes(content)
+    assert bag(monitor.result()) == expected(dirty_folder, f"stream_{name}")
+
+
+def test_only_the_bursts_near_new_attempts_are_read_again(monitor_of):
+    monitor, looked_at = monitor_of("bad_password_bursts"), []
+    times = [datetime(2024, 3, day, 23, 55) for day in range(1, 30)]
+    attempts = [update(n, "ann", last_bad_password=time) for n, time in enumerate(times)]
+    deliver(monitor, attempts)
+    read = monitor.bursts.read
+
+    def noting_read(**options):
+        looked_at.extend(row.first_attempt for row in read(**options).collect())
+        return read(**options)
+
+    monitor.bursts.read = noting_read
+    deliver(monitor, [*attempts, update(99, "ann", last_bad_password=datetime(2024, 3, 30))])
+    assert looked_at == times[-1:]
+    assert ("ann", times[-1], datetime(2024, 3, 30), 2) in bag(read())
+
+
+def test_files_of_any_size_in_a_folder_are_taken_in_once(spark, dirty_folder, tmp_path):
+    inbox = tmp_path / "files/contractors"
+    inbox.mkdir(parents=True)
+
+    def take_in(files: dict[str, bytes], prepare=lambda monitor: monitor) -> FolderIntake:
+        for name, content in files.items():
+            (inbox / name).write_bytes(content)
+        review = open_review(spark, dirty_folder, EXAMPLE_POLICY)
+        monitor = FolderIntake(review, f"{tmp_path}/out", str(inbox.parent), large_file_bytes=99)
+        prepare(monitor).start(monitor.read_arrivals(), availableNow=True).awaitTermination()
+        return monitor
+
+    header = b"TITLE,NAME,EMAIL\n"
+    with pytest.raises(StreamingQueryException, match="lost before"):
+        take_in({"a b.csv": header + b"x\n", "large.csv": header + b"y\n" * 70}, crash_after_saving)
+    take_in({"nothing.csv": b""})
+    monitor = take_in({"nor this.csv": b""})
+
+    name = F.substring_index("file_path", "/", -1)
+    landed = monitor.sheets[schemas.CONTRACTORS.table].read()
+    assert bag(landed.select(name)) == {("a b.csv",): 1, ("large.csv",): 70}
+    refused = monitor.quarantine.read().select(name, "reason", F.isnotnull("delivered_at"))
+    assert bag(refused) == {("nothing.csv", "empty", True): 1, ("nor this.csv", "empty", True): 1}
+
+
 def test_packing_and_repeated_batches_change_no_table(spark, tmp_path):
     layout = "key string, total bigint"
     log = AppendTable(spark, f"{tmp_path}/log", layout, pack_after=2)
@@ -113,7 +171,8 @@ def test_packing_and_repeated_batches_change_no_table(spark, tmp_path):
     for batch_id in (0, 1, 2, 2, 3, 4, 4):
         rows = frame(spark, layout, [("always", 1), (f"only {batch_id}", 1)])
         log.append(batch_id, rows)
-        totals.accumulate(batch_id, rows, total=F.sum("total"))
+        saved = totals.read(before=batch_id, among=rows.select("key"))
+        totals.upsert(batch_id, rows.union(saved).groupBy("key").agg(F.sum("total").alias("total")))
     totals.upsert(5, frame(spark, layout, [("only 0", 0)]), removed=F.lit(True))
 
     assert log.read().count() == 10
