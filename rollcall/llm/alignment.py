@@ -13,7 +13,7 @@ _START_BITS = 12
 
 
 class Alignments(NamedTuple):
-    """Each pair's best score, and the words ``start`` up to ``stop`` of the passage that earn it."""
+    """Each pair's best score, and the passage's words ``start`` up to ``stop`` that earn it."""
 
     score: np.ndarray
     start: np.ndarray

@@ -53,7 +53,8 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     """
     configure_for_text(docs.sparkSession)
     candidates = docs.select(F.explode(_candidates()["traits"]).alias("traits"))
-    seen = [*sorted(candidates.groupBy("traits").count().collect()), *_imagined_candidates()]
+    seen = sorted(candidates.groupBy("traits").count().collect())
+    seen += [(imagined, 1) for imagined in _imagined_traits()]
     traits, counts = (np.array(column) for column in zip(*seen))
     votes = traits[:, 1 : 1 + len(LABELERS)] - 1
 
@@ -80,7 +81,8 @@ def find_pii(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
 
     def sortable(span: Column) -> Column:
         shown = (span[name].alias(name) for name in ("start", "end", "is_base", "probability"))
-        return F.struct(span["traits"][0], F.struct(_kind(span).alias("kind"), *shown).alias("span"))
+        kind = span["traits"][0]
+        return F.struct(kind, F.struct(F.lit([*KINDS])[kind].alias("kind"), *shown).alias("span"))
 
     ordered = F.sort_array(F.transform(_accepted(classifier), sortable))
     return docs.withColumn("spans", ordered["span"])
@@ -96,7 +98,7 @@ def redact_pii(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
         def up_to_mark(span: Column, n: Column) -> Column:
             done = F.coalesce(F.get(ends, n - 1), F.lit(0))
             kept = F.substring(data, done + 1, span["byte_start"] - done).cast("string")
-            mark = F.format_string("[%s]", F.lit([kind.upper() for kind in KINDS])[span["traits"][0]])
+            mark = F.lit([f"[{kind.upper()}]" for kind in KINDS])[span["traits"][0]]
             return F.when(span["byte_start"] >= done, F.concat(kept, mark))
 
         rest = F.substring(data, F.coalesce(F.array_max(ends), F.lit(0)) + 1, F.length(data))
@@ -111,20 +113,17 @@ def redact_pii(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     return docs.withColumn("text", let(_accepted(classifier), with_spans))
 
 
-def _imagined_candidates() -> list[tuple[list[int], int]]:
-    lone_votes = [*np.eye(len(LABELERS), dtype=int), *-np.eye(len(LABELERS), dtype=int)]
-    patterns = [np.zeros(len(LABELERS), int), *lone_votes]
+def _imagined_traits() -> list[list[int]]:
+    """For each kind, a span without votes and one for each lone vote, in shapes that take turns."""
+    lone_votes = np.eye(len(LABELERS), dtype=int)
+    patterns = [np.zeros(len(LABELERS), int), *lone_votes, *-lone_votes]
     return [
-        ([kind, *(votes + 1), int(votes.max() > 0), (kind + n) % LENGTH_CLASSES, n % DIGIT_CLASSES], 1)
+        [kind, *(votes + 1), int(votes.max() > 0), (kind + n) % LENGTH_CLASSES, n % DIGIT_CLASSES]
         for kind in range(len(KINDS))
         for n, votes in enumerate(patterns)
     ]
 
 
-def _kind(span: Column) -> Column:
-    return F.lit(list(KINDS))[span["traits"][0]]
-
-
 def _accepted(classifier: SpanClassifier) -> Column:
     """The spans of ``text`` by start, longer ones first."""
 
@@ -182,8 +181,8 @@ def _spans(text: Column, detector: Detector) -> Column:
                 let(votes, lambda cast: _traits(detector.kind, value, cast)).alias("traits"),
             )
 
-        both = F.arrays_zip(ends_in(F.length).alias("chars"), ends_in(F.octet_length).alias("bytes"))
-        return F.transform(both, span)
+        both = ends_in(F.length).alias("chars"), ends_in(F.octet_length).alias("bytes")
+        return F.transform(F.arrays_zip(*both), span)
 
     def of_matches(values: Column) -> Column:
         described = let(F.split(text, detector.pattern), lambda gaps: describe(values, gaps))

@@ -57,9 +57,9 @@ def _is_ip(value: Column) -> Column:
 
 def _is_card(value: Column) -> Column:
     """13 to 19 digits that pass Luhn's check."""
-    digits = _digits(value)
-    plain = F.regexp_replace(F.reverse(digits), "(.).?", "$1")
-    doubled = F.translate(F.regexp_replace(F.reverse(digits), ".(.?)", "$1"), "12345678", "24681357")
+    digits = F.reverse(_digits(value))
+    plain = F.regexp_replace(digits, "(.).?", "$1")
+    doubled = F.translate(F.regexp_replace(digits, ".(.?)", "$1"), "12345678", "24681357")
     total = _fold_digits(F.concat(plain, doubled), lambda so_far, digit: so_far + digit)
     return F.when(F.length(digits).between(13, 19), total % 10 == 0).otherwise(False)
 

@@ -112,6 +112,7 @@ def calibrate(
         return F.sum(F.when(F.col("exceeded") > F.col("step"), F.col(documents)).otherwise(0))
 
     allowed = max_false_rejection / F.col("parts")
+    p_value = binomial_lower_tail(F.col("good_rejected"), F.col("n_good"), allowed)
     certified = (
         histogram.repartition("stratum")
         .withColumn("step", F.explode(F.lit(list(range(len(FACTORS))))))
@@ -124,7 +125,7 @@ def calibrate(
         .withColumn("gain", F.col("bad_rejected") - F.col("good_rejected"))
         .where("gain > 0")
         .withColumn("parts", F.explode(F.lit(list(range(1, len(rules) + 1)))))
-        .withColumn("p_value", binomial_lower_tail(F.col("good_rejected"), F.col("n_good"), allowed))
+        .withColumn("p_value", p_value)
         .where(F.col("p_value") <= significance)
     )
     number = F.col("number")

@@ -47,7 +47,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 16 shards of near-equal bytes, with equal texts kept together."""
     docs = table(spark, folder, "documents").withColumn("text_crc32", F.crc32(whole_text()))
     return assign_shards(docs, SHARDS, keep=["text_crc32"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(null) AS grown_shard",
     )
 
 

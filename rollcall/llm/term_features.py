@@ -1,7 +1,7 @@
 """Yes-or-no features of texts: which terms occur, and which of them occur again.
 
-The terms of a text are its words, their stems and its pairs of words. Given a list of terms, feature
-``2 * n`` says that term ``n`` occurs, and feature ``2 * n + 1`` that it occurs at least twice.
+The terms of a text are its words, their stems and its pairs of words. Given a list of terms,
+feature ``2 * n`` says that term ``n`` occurs, and ``2 * n + 1`` that it occurs at least twice.
 """
 
 import numpy as np

@@ -33,8 +33,8 @@ class Training:
     """How a model is trained.
 
     ``fairness`` weighs the counterfactual penalty, ``sparsity`` the penalty on weights, and
-    ``toxic_weight`` a toxic example against a harmless one. The model is fitted on a sample of whole
-    labelled documents within ``max_documents`` and ``max_bytes``, and on the swaps in at most
+    ``toxic_weight`` a toxic example against a harmless one. The model is fitted on a sample of
+    whole labelled documents within ``max_documents`` and ``max_bytes``, and on the swaps in at most
     ``max_sentences`` of their sentences. Beside the identity terms it has at most ``max_terms``.
     """
 
@@ -62,7 +62,7 @@ class ToxicityModel(NamedTuple):
 
 
 class _Examples(NamedTuple):
-    """Distinct lists of features, with the numbers of toxic and of harmless texts that have each."""
+    """Distinct lists of features, each with its numbers of toxic and of harmless texts."""
 
     features: Ragged
     toxic: np.ndarray

@@ -173,7 +173,7 @@ def _with_features(urls: DataFrame, statistics: DataFrame, base_rate: float) ->
     urls = urls.withColumns(_suffixes())
     values = [F.array(*(feature.cast("double") for feature in lexical_features().values()))]
     for part in SUFFIXES:
-        known = statistics.where(F.col("part") == part)
-        urls = look_up(urls, known.selectExpr(f"suffix AS {part}", f"statistics AS of_{part}"), part)
+        known = statistics.where(F.col("part") == part).select("suffix", "statistics")
+        urls = look_up(urls, known.toDF(part, f"of_{part}"), part)
         values.append(F.coalesce(f"of_{part}", F.lit([base_rate, 0.0])))
     return urls.withColumn("features", array_to_vector(F.concat(*values)))
