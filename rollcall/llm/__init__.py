@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They work on a table of documents with the columns ``doc_id`` and ``text``. Unless an operator says
+They work on a table of documents with an integer ``doc_id`` and a ``text``. Unless an operator says
 otherwise, a null text counts as empty, a null or repeated id is carried along like any other, an
 empty table gives an empty result, and an input column named like a result column is replaced.
 """

@@ -134,6 +134,16 @@ _EMAIL = Detector(
     is_valid=lambda _: F.lit(True),
     is_base=True,
 )
+_CARD = Detector(
+    "card",
+    trigger=_DIGIT,
+    pattern=r"[0-9](?:[\x20-]?[0-9]){12,}+",
+    cues="amex card carte karte mastercard tarjeta visa",
+    layout=r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5}",
+    personal=rf"^{any_of(CARD_ISSUER_PREFIXES)}.{{11,18}}\z",
+    is_valid=_is_card,
+    is_base=True,
+)
 _PHONE = Detector(
     "phone",
     trigger=_DIGIT,
@@ -168,20 +178,14 @@ DETECTORS = (
         is_valid=_is_ip,
         is_base=True,
     ),
-    Detector(
-        "card",
-        trigger=_DIGIT,
-        pattern=r"[0-9](?:[\x20-]?[0-9]){12,}+",
-        cues="amex card carte karte mastercard tarjeta visa",
-        layout=r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5}",
-        personal=rf"^{any_of(CARD_ISSUER_PREFIXES)}.{{11,18}}\z",
-        is_valid=_is_card,
-        is_base=True,
-    ),
+    _CARD,
+    # The base patterns run on into any number that follows, and then miss a card or phone number.
+    _CARD._replace(pattern=r"\b[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}\b", is_base=False),
     _PHONE,
     _PHONE._replace(
-        pattern=r"(?<![0-9.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-][0-9]{3,4}\b",
-        layout=r"\([0-9]+\).*|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[1-9].*",
+        pattern=r"(?<![0-9.-])(?:\+[0-9]{1,3} )?"
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-][0-9]{3,4}\b",
+        layout=r"[+(].*|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[1-9].*",
         is_valid=lambda _: F.lit(False),
         is_base=False,
     ),
