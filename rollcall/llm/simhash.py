@@ -26,6 +26,7 @@ HASH_SEED = 42
 SLAB_BYTES = 1 << 20
 SHINGLES_PER_STEP = 1 << 15
 SAMPLE_PER_SHARD = 32
+PARCELS_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -92,14 +93,15 @@ def close_links(points: DataFrame, count: int, method: SimHash) -> DataFrame:
     trees = [ShardTree.fit(search, sample, SAMPLE_PER_SHARD, first=0) for search in searches]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signed = batch[0].to_numpy()
-            parcels = [
-                (number, shard, signed[members.residents], signed[members.visitors])
-                for number, tree in enumerate(trees)
-                for shard, members in tree.route(signed.view(np.uint64))
-            ]
-            columns = [pa.array(column) for column in zip(*parcels)]
+        # A task's fingerprints take little room, and a deep tree is walked once for all of them.
+        signed = pa.chunked_array([batch[0] for batch in batches], pa.int64()).to_numpy()
+        parcels = (
+            (number, shard, signed[members.residents], signed[members.visitors])
+            for number, tree in enumerate(trees)
+            for shard, members in tree.route(signed.view(np.uint64))
+        )
+        while some := list(islice(parcels, PARCELS_PER_BATCH)):
+            columns = [pa.array(column) for column in zip(*some)]
             yield pa.record_batch(columns, ["tree", "shard", "residents", "visitors"])
 
     def link(parcels: pa.Table) -> pa.Table:
