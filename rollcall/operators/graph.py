@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.relational import first_per_key, look_up, mark_matches, with_match
+from rollcall.operators.relational import (
+    first_per_key,
+    look_up,
+    mark_matches,
+    with_match,
+    without_match,
+)
 from rollcall.sources.scratch import materialize, materialize_and_measure
 
 
@@ -104,6 +110,36 @@ def _push_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
+def links_towards(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """At least the links that lead on to a ``target``, so that a costlier walk can skip the rest.
+
+    The search goes backwards from the targets and jumps over nodes with a single way out, so it
+    never holds more rows than there are links. A graph that is too deep for it is returned whole.
+    """
+    links, measured = materialize_and_measure(links, links=F.count("*"))
+    arrived, unsettled = targets, links
+    for _ in range(measured["links"].bit_length() + 1):
+        unsettled = without_match(unsettled, arrived.toDF("source"), "source")
+        ways_out = unsettled.groupBy("source").agg(F.min("target"), F.max("target"))
+        marked = mark_matches(unsettled.select("source", "target"), "target", arrives=arrived)
+        unsettled, step = materialize_and_measure(
+            look_up(marked, ways_out.toDF("target", "next", "last"), "target")
+            .where("arrives OR next IS NOT NULL")
+            .selectExpr("source", "if(next = last, next, target) AS target", "arrives"),
+            arrivals=F.count_if("arrives"),
+        )
+        if not step["arrivals"]:
+            return with_match(links, arrived, "target")
+        arrived = arrived.union(unsettled.where("arrives").select("source"))
+    return links
+
+
+def links_from(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """At least the links that a ``source`` reaches; the mirror image of ``links_towards``."""
+    turned = ("target AS source", "source AS target")
+    return links_towards(links.selectExpr(*turned), sources.toDF("target")).selectExpr(*turned)
+
+
 def reachable(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Every other ``target`` that each of ``sources`` reaches, with the fewest links as ``hops``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import normalized, value_or_null
-from rollcall.operators.graph import reachable, shortest_routes
+from rollcall.operators.graph import links_from, links_towards, reachable, shortest_routes
 from rollcall.operators.loops import loops
 from rollcall.operators.memberships import memberships
 from rollcall.operators.relational import conform, fan_out, first_per_key, look_up, without_match
@@ -26,8 +26,8 @@ def effective_memberships(login_groups: DataFrame, links: DataFrame) -> DataFram
 
     The walk runs on the groups alone; the far more numerous memberships are joined once.
     """
-    held = login_groups.selectExpr("group_name AS source")
-    paths = reachable(links, held).withColumnRenamed("source", "group_name")
+    held = materialize(login_groups.selectExpr("group_name AS source").distinct())
+    paths = reachable(links_from(links, held), held).withColumnRenamed("source", "group_name")
     inherited = fan_out(paths, login_groups, "group_name").select("login", "target", "hops")
     direct = login_groups.select("login", "group_name", F.lit(0).alias("hops"))
     return direct.union(inherited).groupBy("login", "group_name").agg(F.min("hops").alias("hops"))
@@ -80,7 +80,8 @@ def admin_choke_points(
 
 
 def _routes_to(admin_groups: DataFrame, links: DataFrame) -> DataFrame:
-    routes = shortest_routes(links, admin_groups.selectExpr("group_name AS target"))
+    targets = materialize(admin_groups.selectExpr("group_name AS target").distinct())
+    routes = shortest_routes(links_towards(links, targets), targets)
     return routes.withColumnsRenamed({"source": "group_name", "target": "admin_group"})
 
 

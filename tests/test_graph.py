@@ -87,6 +87,17 @@ def test_reachable_equals_breadth_first_search(spark, links, every):
     )
 
 
+def test_links_that_lead_to_no_target_are_left_out_of_a_walk(spark, links):
+    elsewhere = [(f"x{a}", f"x{b}") for a in range(30) for b in range(30)] + [("t0", "x0")]
+    table = frame(spark, "source string, target string", links + elsewhere)
+    kept = graph.links_towards(table, frame(spark, "target string", [("t0",), ("end",)]))
+    assert bag(kept) == Counter(
+        (source, target)
+        for source, target in links
+        if best_routes(links, target).keys() & {"t0", "end"}
+    )
+
+
 def test_shortest_routes_are_the_smallest_of_their_length(spark, links):
     targets = ["end", "t3", "t7", "c35", "ring5", "unlinked"]
     routes = graph.shortest_routes(
