@@ -38,7 +38,7 @@ class Swapper:
             for ring in rings
             for place, term in enumerate(ring)
         }
-        self.term_hashes = hash_words(list(self._others)).values
+        self._hashes = hash_words(list(self._others)).values
         self._mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, self._others)) or '(?!)'})\b")
 
     def sentences_with_terms(self, texts: pa.Array) -> pa.Array:
@@ -46,7 +46,7 @@ class Swapper:
         split = pc.split_pattern_regex(texts, r"[.!?\n]+")
         words = hash_words(split.flatten())
         mentions = np.zeros(len(words.lengths()), bool)
-        mentions[words.owners()[np.isin(words.values, self.term_hashes)]] = True
+        mentions[words.owners()[np.isin(words.values, self._hashes)]] = True
         bounds = pa.array(bounds_of(mentions)[split.offsets], pa.int32())
         return pa.ListArray.from_arrays(bounds, split.flatten().filter(mentions))
 

@@ -35,7 +35,7 @@ class Training:
     ``fairness`` weighs the counterfactual penalty, ``sparsity`` the penalty on weights, and
     ``toxic_weight`` a toxic example against a harmless one. The model is fitted on a sample of
     whole labelled documents within ``max_documents`` and ``max_bytes``, and on the swaps in at most
-    ``max_sentences`` of their sentences. Beside the identity terms it has at most ``max_terms``.
+    ``max_sentences`` of their sentences. It has at most ``max_terms`` terms.
     """
 
     fairness: float = 1.0
@@ -88,8 +88,7 @@ def train_toxicity_model(
         docs, labels, training.max_documents, training.max_bytes, training.seed
     )
     swapper = Swapper(training.identity_terms)
-    evidence = dict.fromkeys(swapper.term_hashes.tolist(), (LEAST_EVIDENCE, 0))
-    evidence |= _telling_terms(sample, training.max_terms)
+    evidence = _telling_terms(sample, training.max_terms)
     terms = np.array(list(evidence), np.int64)
 
     examples = _by_class(sample.select(_features(sample, terms).alias("key"), "label"))
