@@ -27,7 +27,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 # The candidate cutoffs, as multiples of a rule's customary limit.
-FACTORS = [2 ** (step / 4) for step in range(-12, 13)]
+FACTORS = [2 ** (step / 4) for step in range(-12, 25)]
 
 
 class Rule(NamedTuple):
