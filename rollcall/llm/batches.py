@@ -50,8 +50,8 @@ class Ragged(NamedTuple):
 
     def to_binary(self) -> pa.Array:
         """Lists of bytes as binary values, without a copy."""
-        buffers = [None, pa.py_buffer(self.bounds.astype(np.int64)), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+        buffers = [None, pa.py_buffer(self.bounds.astype(np.int32)), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.bounds) - 1, buffers)
 
     def expand(self, choices: "Ragged") -> "Ragged":
         """For each list of list numbers in ``choices``, those lists joined into one."""

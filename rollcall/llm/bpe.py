@@ -1,22 +1,23 @@
 """Byte-level BPE encoding and decoding of a corpus, without a shuffle.
 
-A task splits its texts into words, and merges all distinct words of a batch together through one
+A task splits its texts into words, and merges all new words of a batch together through one
 pair occurrence index. The tokenizer's file supplies only the vocabulary and the ranked merges.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import Ragged, bounds_of
-from rollcall.llm.chunks import check_byte_level, encode_by_chunks
-from rollcall.llm.corpus import BATCH_BYTES, configure_for_text, map_texts
+from rollcall.llm.chunks import ChunkEncoder, check_byte_level
+from rollcall.llm.corpus import BATCH_BYTES, configure_for_text, map_texts, per_worker
 from rollcall.llm.pair_index import Merges, PairIndex
 
 # The standard split pattern of byte-level tokenizers.
@@ -57,16 +58,13 @@ class Vocabulary:
             special_ids,
         )
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text. The string of a special token becomes its id."""
-        return encode_by_chunks(texts, self._encode_chunks)
-
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each list of ids, with U+FFFD for bytes that are not UTF-8."""
         spelled = self.spellings.expand(ids).to_binary().to_pylist()
         return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
-    def _encode_chunks(self, chunks: list[str]) -> Ragged:
+    def encode(self, chunks: pa.Array) -> Ragged:
+        """The ids of each text or chunk of text. The string of a special token becomes its id."""
         by_length = sorted(self.special_ids, key=len, reverse=True)
         special = regex.compile(f"({'|'.join(map(regex.escape, by_length)) or '(?!)'})")
 
@@ -76,7 +74,8 @@ class Vocabulary:
             parts = enumerate(special.split(chunk))
             return [word for n, part in parts for word in ([part] if n % 2 else WORD.findall(part))]
 
-        split_chunks = pa.array(map(split, chunks), pa.list_(pa.string()), size=len(chunks))
+        word_lists = map(split, chunks.to_pylist())
+        split_chunks = pa.array(word_lists, pa.list_(pa.string()), size=len(chunks))
         words = split_chunks.flatten().dictionary_encode()
         merged = PairIndex(self._unmerged(words.dictionary), self.merges).merge_all()
         return merged.expand(Ragged(words.indices.to_numpy(), split_chunks.offsets.to_numpy()))
@@ -102,10 +101,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the array ``ids`` to every row; it is empty for a null or empty text."""
-    ids = map_texts(
-        docs, lambda texts: vocabulary.encode(texts).to_arrow(), "array<int>", BATCH_BYTES
-    )
-    return docs.withColumn("ids", ids)
+    return docs.withColumn("ids", _from_ids(docs, vocabulary, Ragged.to_arrow, "array<int>"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -123,10 +119,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the struct ``tokens`` of ``ids`` and ``decoded``: ``encode`` and ``decode`` in one go."""
 
-    def both(texts: pa.Array) -> pa.Array:
-        ids = vocabulary.encode(texts)
+    def both(ids: Ragged) -> pa.Array:
         parts = [ids.to_arrow(), vocabulary.decode(ids)]
         return pa.StructArray.from_arrays(parts, ["ids", "decoded"])
 
-    tokens = map_texts(docs, both, "ids array<int>, decoded string", BATCH_BYTES)
+    tokens = _from_ids(docs, vocabulary, both, "ids array<int>, decoded string")
     return docs.withColumn("tokens", tokens)
+
+
+def _from_ids(
+    docs: DataFrame, vocabulary: Vocabulary, finish: Callable[[Ragged], pa.Array], returns: str
+) -> Column:
+    """A column that ``finish`` makes of the ids of the texts."""
+    encoder = per_worker(docs.sparkSession, ChunkEncoder(vocabulary.encode))
+
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([finish(ids) for _, ids in encoder().encode(texts)])
+
+    return map_texts(docs, compute, returns, BATCH_BYTES)

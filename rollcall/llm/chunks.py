@@ -1,18 +1,21 @@
-"""Tokenising each distinct stretch of a batch only once.
+"""Tokenising each distinct stretch of text only once.
 
 Byte-level tokenizers first split a text by a pattern, and no token crosses these splits. Some of
 them can be told from two neighbouring characters alone, so a whole batch can be cut there with
 array operations, and its repeated chunks need not be tokenised again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from rollcall.llm.batches import Ragged
+from rollcall.llm.batches import Ragged, slabs
 
+CACHE_BYTES = 48 << 20
+SLAB_BYTES = 1 << 20
 _GAPS = b" \n"
 _STOPS = b".,;:!?"
 
@@ -47,20 +50,65 @@ def check_byte_level(definition: Mapping) -> None:
         raise ValueError("only byte-level BPE with the standard split pattern is supported")
 
 
-def encode_by_chunks(texts: pa.Array, encode: Callable[[list[str]], Ragged]) -> Ragged:
-    """The ids of each text, given a function that finds the ids of each distinct chunk."""
+class ChunkEncoder:
+    """Encodes texts, given a function that finds the ids of chunks.
+
+    It remembers the chunks that it has met, and starts afresh when they exceed ``cache_bytes``.
+    """
+
+    def __init__(self, encode_chunks: Callable[[pa.Array], Ragged], cache_bytes: int = CACHE_BYTES):
+        self._encode_chunks = encode_chunks
+        self._cache_bytes = cache_bytes
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        """One run of the texts after another, with the ids of each text in it."""
+        runs = list(slabs(texts, SLAB_BYTES))
+        chunks, text_bounds = zip(*(_cut(texts[run]) for run in runs))
+        numbers = self._learn(pa.chunked_array(chunks).dictionary_encode().combine_chunks())
+        numbers_by_run = np.split(numbers, np.cumsum([len(each) for each in chunks]))
+        known = Ragged.from_arrow(self._ids)
+        for run, *choices in zip(runs, numbers_by_run, text_bounds):
+            yield run, known.expand(Ragged(*choices))
+
+    def _forget(self) -> None:
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _learn(self, chunks: pa.DictionaryArray) -> np.ndarray:
+        """Each chunk's place in the cache, to which the unknown ones are added."""
+        if self._chunks.nbytes + self._ids.nbytes > self._cache_bytes:
+            self._forget()
+        among_distinct = pc.index_in(self._chunks, value_set=chunks.dictionary)
+        places = np.full(len(chunks.dictionary), -1, np.int32)
+        places[among_distinct.drop_null()] = np.flatnonzero(among_distinct.is_valid())
+        new = chunks.dictionary.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        new_ids = self._encode_chunks(new.cast(pa.string())).to_arrow()
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return places[chunks.indices]
+
+
+def joined_where_harmless(chunks: pa.Array, at_most: int) -> list[str]:
+    """Fewer texts with the same tokens: neighbours are joined if the pattern parts them anyway."""
+    data, bounds = Ragged.from_bytes(chunks)
+    stays_cut = ~np.isin(bounds, _certain_splits(data))
+    stays_cut[::at_most] = True
+    return Ragged(data, bounds[stays_cut]).to_binary().cast(pa.string()).to_pylist()
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All chunks of the texts, and the number of each text's first."""
     data, text_bounds = Ragged.from_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[_certain_splits(data)] = is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = Ragged(data, cuts).to_binary().dictionary_encode()
-    distinct = encode(chunks.dictionary.cast(pa.large_string()).to_pylist())
-    return distinct.expand(Ragged(chunks.indices.to_numpy(), np.searchsorted(cuts, text_bounds)))
+    return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, text_bounds)
 
 
 def _certain_splits(data: np.ndarray) -> np.ndarray:
     """Places before a gap that follows no white space, and before a stop that follows a letter."""
-    places = np.flatnonzero(_MAY_BEGIN_CHUNK[data[3:]]).astype(np.int32)
+    places = np.flatnonzero(_MAY_BEGIN_CHUNK[data[3:]])
     third_last, second_last, last, here = (data[back:][places] for back in range(4))
     # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
     may_be_wide_space = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))

@@ -1,8 +1,10 @@
 """What all corpus operators share: the text column, batch sizes and samples for training."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from rollcall.operators.relational import not_null
 from rollcall.session import SETTINGS, configure
 from rollcall.sources.scratch import materialize
 
+T = TypeVar("T")
+
 BATCH_BYTES = 16 << 20
 # Spark counts batches in rows by default, which says little about the size of documents.
 TEXT_SETTINGS = SETTINGS | {
@@ -40,6 +44,19 @@ def map_texts(
     return F.arrow_udf(by_slabs, returns)(whole_text())
 
 
+def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Gives tasks their Python worker's own copy of a small object, which outlasts each task."""
+    # A broadcast variable is pickled by reference to its class, which executors need not have.
+    holder = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def own_copy() -> T:
+        if "copy" not in holder.value:
+            holder.value["copy"] = cloudpickle.loads(holder.value["pickled"])
+        return holder.value["copy"]
+
+    return own_copy
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, seed: int
 ) -> DataFrame:

@@ -46,7 +46,8 @@ def pack(blocks: np.ndarray, percentile: float) -> Ragged:
     low_starts = bounds[:-1] + _HEADER.itemsize
     for width in set(headers["width"].tolist()) - {0}:
         chosen = headers["width"] == width
-        bits = np.unpackbits(offsets[chosen].view(np.uint8), bitorder="little").reshape(-1, 32)
+        narrow = offsets[chosen].astype(_narrowest(width))
+        bits = np.unpackbits(narrow.view(np.uint8), bitorder="little").reshape(narrow.size, -1)
         lows = np.packbits(bits[:, :width], bitorder="little").reshape(chosen.sum(), -1)
         _rows(data, lows.shape[1])[low_starts[chosen]] = lows
 
@@ -68,9 +69,10 @@ def unpack(packed: Ragged) -> np.ndarray:
     for width in set(headers["width"].tolist()) - {0}:
         chosen = headers["width"] == width
         lows = _rows(data, BLOCK * width // 8)[low_starts[chosen]]
-        bits = np.zeros((len(lows) * BLOCK, 32), np.uint8)
+        bits = np.zeros((len(lows) * BLOCK, 8 * _narrowest(width).itemsize), np.uint8)
         bits[:, :width] = np.unpackbits(lows, bitorder="little").reshape(-1, width)
-        offsets[chosen] = np.packbits(bits, bitorder="little").view("<u4").reshape(-1, BLOCK)
+        narrow = np.packbits(bits, bitorder="little").view(_narrowest(width))
+        offsets[chosen] = narrow.reshape(-1, BLOCK)
 
     owners, starts = _exception_starts(headers, low_starts + _section_sizes(headers)[0])
     highs = np.zeros(len(starts), np.uint32)
@@ -85,6 +87,10 @@ def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1]
 
 
+def _narrowest(width: int) -> np.dtype:
+    return np.min_scalar_type((1 << width) - 1).newbyteorder("<")
+
+
 def _rows(data: np.ndarray, length: int) -> np.ndarray:
     """A view whose row ``i`` is the ``length`` bytes from position ``i``."""
     return np.lib.stride_tricks.sliding_window_view(data, length, writeable=data.flags.writeable)

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollcall.llm.batches import Ragged, bounds_of, slabs
-from rollcall.llm.chunks import check_byte_level, encode_by_chunks
-from rollcall.llm.corpus import BATCH_BYTES, configure_for_text, whole_text
+from rollcall.llm.chunks import ChunkEncoder, check_byte_level, joined_where_harmless
+from rollcall.llm.corpus import BATCH_BYTES, configure_for_text, per_worker, whole_text
 from rollcall.llm.ordering import totals_before
 from rollcall.llm.pfor import TokenFile, TokenFileWriter
 from rollcall.sources.scratch import materialize
 from rollcall.sources.storage import Location
 
 MANIFEST = "manifest"
-CHUNKS_PER_CALL = 4096
+CHUNKS_PER_CALL = 256
 TOKENS_PER_BATCH = 1 << 21
 
 
@@ -53,20 +53,14 @@ def write_token_files(
     target = Location(spark, folder)
     if (target / MANIFEST).exists():
         raise FileExistsError(f"{folder} already holds token files")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    check_byte_level(json.loads(definition))
-    shared_tokenizer = spark.sparkContext.broadcast(_whole_text_tokenizer(definition))
+    encoder = per_worker(spark, ChunkEncoder(_Library(tokenizer_path).encode_chunks))
     uri = target.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _open_folder(uri)
         files.create_dir(path)
         task = TaskContext.get().partitionId()
-        encoded = (
-            (batch[0][slab], _encode(batch[1][slab], shared_tokenizer.value, end_id))
-            for batch in batches
-            for slab in slabs(batch[1], BATCH_BYTES)
-        )
+        encoded = _encoded(batches, encoder(), end_id)
         for number, first in enumerate(encoded):
             name = f"tokens-{task:06}-{number:04}-{uuid4().hex}.pfor"
             with files.open_output_stream(f"{path}/{name}") as stream:
@@ -108,29 +102,43 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, layout)
 
 
-def _whole_text_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+class _Library:
+    """A tokenizer of the ``tokenizers`` library."""
+
+    def __init__(self, path: str):
+        definition = Path(path).read_text(encoding="utf-8")
+        check_byte_level(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, special in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(special.content.encode())
+        self._token_bytes = np.array([sizes.get(n, 0) for n in range(max(sizes) + 1)])
+
+    def encode_chunks(self, chunks: pa.Array) -> Ragged:
+        """A call costs more than a chunk, so many go in one, and their ids are parted by size."""
+        encodings = (
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+            for text in joined_where_harmless(chunks, CHUNKS_PER_CALL)
+        )
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+        token_starts = bounds_of(self._token_bytes[ids])
+        return Ragged(ids, token_starts.searchsorted(Ragged.from_bytes(chunks).bounds))
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder, end_id: int
+) -> Iterator[tuple[pa.Array, Ragged]]:
+    """Runs of documents, as their ``doc_id`` and their token ids with the end id."""
+    for docs in (batch[slab] for batch in batches for slab in slabs(batch["text"], BATCH_BYTES)):
+        for run, ids in encoder.encode(docs["text"]):
+            ended = np.insert(ids.values, ids.bounds[1:], end_id)
+            yield docs["doc_id"][run], Ragged(ended, bounds_of(ids.lengths() + 1))
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> Ragged:
-    def encode_chunks(chunks: list[str]) -> Ragged:
-        parts = [Ragged.from_lists([])]
-        for at in range(0, len(chunks), CHUNKS_PER_CALL):
-            some = chunks[at : at + CHUNKS_PER_CALL]
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(Ragged.from_lists([encoding.ids for encoding in encodings]))
-        lengths = np.concatenate([part.lengths() for part in parts])
-        return Ragged(np.concatenate([part.values for part in parts]), bounds_of(lengths))
-
-    ids = encode_by_chunks(texts, encode_chunks)
-    return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths() + 1))
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def _documents(file: TokenFile, file_start: int, packed: bool) -> Iterator[pa.RecordBatch]:
@@ -140,7 +148,7 @@ def _documents(file: TokenFile, file_start: int, packed: bool) -> Iterator[pa.Re
         end = min(int(file.bounds.searchsorted(start + TOKENS_PER_BATCH)), len(file.doc_ids))
         values, bounds = file.ids(start, file.bounds[end]), file.bounds[first : end + 1] - start
         if packed:
-            ids = Ragged(values.astype("<u4"), 4 * bounds).to_binary().cast(pa.binary())
+            ids = Ragged(values.astype("<u4"), 4 * bounds).to_binary()
         else:
             ids = Ragged(values.view(np.int32), bounds).to_arrow()
         columns = [file.doc_ids[first:end], file_start + file.bounds[first:end], ids]

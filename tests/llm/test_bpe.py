@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from rollcall.llm import bpe, queries
 from rollcall.llm.batches import Ragged
+from rollcall.llm.chunks import ChunkEncoder, joined_where_harmless
 from tests.llm.documents import ODD_ROWS
 from tests.support import bag, read_table
 
@@ -23,14 +24,29 @@ def vocabulary() -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(queries.tokenizer_path())
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary) -> ChunkEncoder:
+    """Its cache is so small that it fills and starts afresh many times."""
+    return ChunkEncoder(vocabulary.encode, cache_bytes=3000)
+
+
 @settings(deadline=None, max_examples=300, derandomize=True)
 @given(texts=st.lists(awkward_texts | runs | st.text(max_size=30), max_size=8))
-def test_encoding_equals_the_tokenizers_library(vocabulary, tokenizer, texts):
-    ids = vocabulary.encode(pa.array(texts, pa.string()))
+def test_encoding_equals_the_tokenizers_library(vocabulary, encoder, tokenizer, texts):
+    ((_, ids),) = encoder.encode(pa.array(texts, pa.string()))
     assert ids.to_arrow().to_pylist() == [tokenizer.encode(text).ids for text in texts]
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
+@settings(deadline=None)
+@given(chunks=st.lists(awkward_texts.filter(bool), max_size=8))
+def test_joining_chunks_changes_no_token(tokenizer, chunks):
+    def ids(texts: list[str]) -> list[int]:
+        return [token for text in texts for token in tokenizer.encode(text).ids]
+
+    assert ids(joined_where_harmless(pa.array(chunks, pa.string()), 5)) == ids(chunks)
+
+
 @settings(deadline=None)
 @given(ids=st.lists(st.integers(94, 255) | st.integers(0, 50_256), max_size=12))
 def test_broken_bytes_decode_as_in_the_tokenizers_library(vocabulary, tokenizer, ids):

@@ -43,7 +43,7 @@ def test_every_stage_takes_effect_and_clean_texts_arrive_unchanged(spark, folder
 
 
 @pytest.mark.parametrize(
-    ("stage", "rows_left"), zip(dict(corpus_pipeline.STAGES).values(), [7, 9, 14, 14, 14])
+    ("stage", "rows_left"), [*zip(dict(corpus_pipeline.STAGES).values(), [7, 9, 14, 14, 14])]
 )
 def test_each_stage_takes_odd_rows_and_empty_tables(
     spark, folder, odd_docs, no_docs, stage, rows_left
