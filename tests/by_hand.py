@@ -4,11 +4,14 @@ import csv
 import io
 import re
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
 
 from rollcall import schemas
 from rollcall.functions.text import PLACEHOLDERS
-from tests.support import expected, read_table
+from tests.support import expected, plain_sql, read_table, write_tables
 
 SHEET_OF_KIND = {sheet.kind: sheet for sheet in schemas.SHEETS}
 
@@ -92,6 +95,37 @@ def stream_file_intake(folder: str) -> Counter:
     return Counter((*day, *map(sum, zip(*counts))) for day, counts in days.items())
 
 
+def findings(folder: str) -> set[tuple]:
+    ledger = expected(folder, "findings_per_login", "login, findings")
+    found = {(report, login, "(none)") for login, listed in ledger for report in listed.split(",")}
+    added = expected(folder, "group_additions", "'group_additions', login, group_name")
+    return {row for row in found if row[0] != "group_additions"} | set(filter(all, added))
+
+
+def repeat_findings(folder: str) -> Counter:
+    """The later review is one of the earlier date, on an export with all times 90 days earlier."""
+    later_export = """
+        SELECT login, if(name = 'nan', 'Nan', name) AS given_name, email, title, member_of,
+               COLUMNS('enabled|password_n')::TEXT, (COLUMNS('last_') - INTERVAL 90 DAY)::TEXT
+        FROM (
+            SELECT * FROM prepare_accounts WHERE login IS NULL
+                OR login IN (SELECT login FROM merge_account_updates WHERE origin = 'export')
+            UNION ALL BY NAME
+            SELECT *, (SELECT min(name) FROM prepare_accounts a WHERE a.login = m.login) AS name
+            FROM merge_account_updates m WHERE origin = 'feed'
+        )
+    """
+    tables = {name: read_table(folder, name) for name in schemas.INPUT_TABLES}
+    tables[schemas.FEED] = [u for u in tables[schemas.FEED] if u["modified"] < datetime(2024, 5, 1)]
+    with TemporaryDirectory() as scratch:
+        so_far = write_tables(Path(scratch, "so_far"), **tables)
+        tables["directory_accounts"] = plain_sql(so_far, later_export).to_pylist()
+        tables["role_baseline"] = plain_sql(folder, "SELECT * FROM next_baseline").to_pylist()
+        first, second = findings(folder), findings(write_tables(Path(scratch, "later"), **tables))
+    statuses = {"repeated": first & second, "gone": first - second, "new": second - first}
+    return Counter((*finding, status) for status, found in statuses.items() for finding in found)
+
+
 def edit_distance(a: str, b: str) -> int:
     above = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
