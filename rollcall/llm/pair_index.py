@@ -8,6 +8,7 @@ import numpy as np
 from rollcall.llm.batches import Ragged, bounds_of
 
 NOWHERE = -1
+POSITIONS_PER_STEP = 1 << 17
 
 
 class Merges(NamedTuple):
@@ -47,9 +48,10 @@ class PairIndex:
         places = np.arange(len(self._ids), dtype=np.int32)
         self._next, self._previous = places + 1, places - 1
         self._next[words.bounds[1:] - 1] = self._previous[words.bounds[:-1]] = NOWHERE
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._positions: dict[int, bytearray] = {}
         self._active_ranks: list[int] = []
-        self._index_pairs_at(places)
+        for at in range(0, len(places), POSITIONS_PER_STEP):
+            self._index_pairs_at(places[at : at + POSITIONS_PER_STEP])
 
     def merge_all(self) -> Ragged:
         """The ids of each word once no pair is left to merge."""
@@ -60,7 +62,7 @@ class PairIndex:
 
     def _apply(self, rank: int) -> None:
         left, right, merged = self._merges.rules[rank].tolist()
-        firsts = np.concatenate(self._positions.pop(rank))
+        firsts = np.frombuffer(self._positions.pop(rank), np.int32)
         seconds = self._next[firsts]
         firsts = firsts[(self._ids[firsts] == left) & (self._ids[seconds] == right)]
         if not len(firsts):
@@ -91,10 +93,10 @@ class PairIndex:
         if not len(ranks):
             return
         order = ranks.argsort()
-        firsts, ranks = firsts[is_known][order], ranks[order]
+        positions, ranks = firsts[is_known][order].data, ranks[order]
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
             if rank not in self._positions:
-                self._positions[rank] = []
+                self._positions[rank] = bytearray()
                 heapq.heappush(self._active_ranks, rank)
-            self._positions[rank].append(firsts[start:stop])
+            self._positions[rank] += positions[start:stop]
