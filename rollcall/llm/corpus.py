@@ -97,8 +97,6 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A join key that sorts by id, nulls last, and tells apart different texts under one id."""
-    return F.struct(
-        F.isnull("doc_id").alias("lacks_id"),
-        F.coalesce("doc_id", F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text"))
+    # With the nullable type of a written key, a join needs no cast and its partitioning is reused.
+    return key.cast("struct<lacks_id: boolean, id: bigint, text_hash: bigint>")
