@@ -4,7 +4,7 @@ An output folder holds ``reports/<name>`` and the versions of the access master
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -107,14 +107,10 @@ def close_review(
 
     if progress.pending("corrected_master", *CLOSING_REPORTS):
         review.share("accounts")
-    progress.run(
-        {
-            "corrected_master": partial(masters.save, review.upsert_master, CORRECTED),
-            "unreadable_times": partial(_report_unreadable_times, review, output),
-        }
-    )
+    progress.run({"corrected_master": partial(masters.save, review.upsert_master, CORRECTED)})
     review.upsert_master = masters.read(CORRECTED)
-    return _write_reports(review, CLOSING_REPORTS, output, progress)
+    count_times = partial(_report_unreadable_times, review, output)
+    return _write_reports(review, CLOSING_REPORTS, output, progress, unreadable_times=count_times)
 
 
 def check_names(tables: Tables, output: str) -> None:
@@ -141,12 +137,17 @@ def _report_unreadable_times(review: Review, output: str) -> None:
 
 
 def _write_reports(
-    review: Review, orders: Mapping[str, str | None], output: str, progress: Progress
+    review: Review,
+    orders: Mapping[str, str | None],
+    output: str,
+    progress: Progress,
+    **alongside: Callable[[], None],
 ) -> dict[str, DataFrame]:
     spark, folder = review.tables.spark, f"{output}/reports"
     reports = review.reports(*orders)
     progress.run(
         {name: partial(write_report, reports[name], folder, name, orders[name]) for name in orders}
+        | alongside
     )
     return {name: read_report(spark, folder, name, rows.columns) for name, rows in reports.items()}
 

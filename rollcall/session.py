@@ -36,10 +36,15 @@ def once_per_application(build: Callable[..., R]) -> Callable[..., R]:
     return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a stored table is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's limit for a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:
