@@ -18,8 +18,11 @@ from rollcall.llm.sharding import assign_shards
 from rollcall.llm.simhash import SimHash, near_duplicate_classes
 from rollcall.llm.token_files import read_token_files, write_token_files
 from rollcall.llm.toxicity import score_toxicity, train_toxicity_model
+from rollcall.session import estimated_bytes
 from rollcall.sources.scratch import materialize, scratch_folder
 
+# Spark gives a task that scans files at least this much.
+SCAN_TASK_BYTES = 4 << 20
 SHARDS = 16
 NEAR_DUPLICATES = SimHash(shingle_words=4, max_distance=4)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,6 +36,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure_for_text(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``documents``, dealt out to all cores if its scan is too small to use them."""
+    docs, cores = table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * SCAN_TASK_BYTES else docs
+
+
 def labels_of(spark: SparkSession, folder: str, aspect: str) -> DataFrame:
     """``doc_id``, and as ``label`` one column of the table ``labels``."""
     return table(spark, folder, "labels").select("doc_id", F.col(aspect).alias("label"))
@@ -59,18 +68,18 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its class of near duplicates."""
-    classes = near_duplicate_classes(table(spark, folder, "documents"), NEAR_DUPLICATES)
+    classes = near_duplicate_classes(documents(spark, folder), NEAR_DUPLICATES)
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how closely it is copied."""
-    return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return find_contamination(documents(spark, folder), table(spark, folder, "benchmark"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoding."""
-    return tokens_with_digests(table(spark, folder, "documents"), with_ids=False)
+    return tokens_with_digests(documents(spark, folder), with_ids=False)
 
 
 def tokens_with_digests(docs: DataFrame, with_ids: bool) -> DataFrame:
@@ -96,7 +105,7 @@ def tokens_with_digests(docs: DataFrame, with_ids: bool) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, learned without the labels of one fifth of the ids."""
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     model = train_quality_model(docs, labels_of(spark, folder, "quality").where(~_is_held_out()))
     return _with_prediction(score_quality(docs, model), QUALITY_THRESHOLD)
 
@@ -111,7 +120,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     base = F.filter("spans", lambda span: span["is_base"])
     return find_pii(docs, train_span_classifier(docs)).select(
         "doc_id",
@@ -123,7 +132,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and its verdict by quality rules calibrated for its language."""
-    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = documents(spark, folder).select("doc_id", "text", "lang")
     measured = materialize(quality_rules.measure(docs).drop("text"))
     cutoffs = quality_rules.calibrate(measured, labels_of(spark, folder, "quality"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -134,7 +143,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score, learned without the labels of one fifth of the ids."""
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     model = train_toxicity_model(docs, labels_of(spark, folder, "toxic").where(~_is_held_out()))
     return _with_prediction(score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
