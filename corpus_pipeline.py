@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.decontamination import drop_contaminated
 from rollcall.llm.pii import redact_pii, train_span_classifier
 from rollcall.llm.quality_rules import drop_low_quality
-from rollcall.llm.queries import NEAR_DUPLICATES, labels_of, table, tokens_with_digests
+from rollcall.llm.queries import NEAR_DUPLICATES, documents, labels_of, table, tokens_with_digests
 from rollcall.llm.simhash import drop_near_duplicates
 from rollcall.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the folder's ``documents``, each written to shared storage and read again."""
-    docs = table(spark, sf_dir, "documents")
+    docs = documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
