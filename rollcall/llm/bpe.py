@@ -14,6 +14,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from rollcall.llm.batches import Ragged, bounds_of
 from rollcall.llm.chunks import ChunkEncoder, check_byte_level
@@ -24,6 +26,8 @@ from rollcall.llm.pair_index import Merges, PairIndex
 WORD = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# From the first gap in Unicode on, what is a letter depends on an engine's version of the standard.
+_UNSETTLED = regex.compile(r"[^\x00-\u0377]")
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
@@ -67,12 +71,13 @@ class Vocabulary:
         """The ids of each text or chunk of text. The string of a special token becomes its id."""
         by_length = sorted(self.special_ids, key=len, reverse=True)
         special = regex.compile(f"({'|'.join(map(regex.escape, by_length)) or '(?!)'})")
+        words_of = _word_splitter()
 
         def split(chunk: str) -> list[str]:
             if not special.search(chunk):
-                return WORD.findall(chunk)
+                return words_of(chunk)
             parts = enumerate(special.split(chunk))
-            return [word for n, part in parts for word in ([part] if n % 2 else WORD.findall(part))]
+            return [word for n, part in parts for word in ([part] if n % 2 else words_of(part))]
 
         word_lists = map(split, chunks.to_pylist())
         split_chunks = pa.array(word_lists, pa.list_(pa.string()), size=len(chunks))
@@ -92,6 +97,18 @@ class Vocabulary:
         return Ragged(ids[is_kept], bounds_of(lengths))
 
 
+def _word_splitter() -> Callable[[str], list[str]]:
+    """Splits by ``WORD``. Where engines may disagree, the slower one of ``tokenizers`` decides."""
+    theirs = Split(Regex(WORD.pattern), "isolated")
+
+    def words_of(text: str) -> list[str]:
+        if text.isascii() or not _UNSETTLED.search(text):
+            return WORD.findall(text)
+        return [word for word, _ in theirs.pre_tokenize_str(text)]
+
+    return words_of
+
+
 def _byte_alphabet() -> dict[str, int]:
     """Vocabularies spell a visible Latin-1 byte as itself, and the others as U+0100 and onwards."""
     hidden = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]

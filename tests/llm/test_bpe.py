@@ -1,10 +1,13 @@
 import os
+import sys
+import unicodedata
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,6 +41,15 @@ def test_encoding_equals_the_tokenizers_library(vocabulary, encoder, tokenizer,
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
+def test_the_newest_letters_and_digits_split_as_in_the_tokenizers_library(vocabulary, tokenizer):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    newest = [char for char in known if unicodedata.category(char) == "Cn"]
+    # After a letter or digit, 's is one token. Any other character takes the apostrophe with it.
+    texts = [f"{char}'s" for char in [*newest, *map(chr, range(0x400))]]
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts)]
+    assert vocabulary.encode(pa.array(texts)).to_arrow().to_pylist() == expected
+
+
 @settings(deadline=None)
 @given(chunks=st.lists(awkward_texts.filter(bool), max_size=8))
 def test_joining_chunks_changes_no_token(tokenizer, chunks):
