@@ -13,11 +13,15 @@ _START_BITS = 12
 
 
 class Alignments(NamedTuple):
-    """Each pair's best score, and the passage's words ``start`` up to ``stop`` that earn it."""
+    """Each pair's best score, and the passage's words ``start`` up to ``stop`` that earn it.
+
+    ``longest_run`` is the greatest number of words in a row that the two have in common.
+    """
 
     score: np.ndarray
     start: np.ndarray
     stop: np.ndarray
+    longest_run: np.ndarray
 
 
 def align(items: Ragged, passages: Ragged) -> Alignments:
@@ -31,6 +35,7 @@ def align(items: Ragged, passages: Ragged) -> Alignments:
     slope = fresh * gap
     row = np.repeat(fresh, len(items.lengths()), axis=1)
     best = row.copy()
+    runs, longest = np.zeros((2, *row.shape), np.int16)
     for word, is_word in zip(item_words, in_item):
         is_equal = (passage_words == word) & in_passage & is_word
         diagonal = row[:-1] + (is_equal * (match + mismatch) - mismatch)
@@ -39,10 +44,13 @@ def align(items: Ragged, passages: Ragged) -> Alignments:
         # With a linear gap cost, skipping passage words is a running maximum along the row.
         row = np.maximum.accumulate(row + slope, axis=0) - slope
         np.maximum(best, row, out=best)
+        runs[1:] = (runs[:-1] + 1) * is_equal
+        np.maximum(longest, runs, out=longest)
 
     stop = (best >> _START_BITS).argmax(axis=0)
     cells = best[stop, np.arange(len(stop))].astype(np.int64)
-    return Alignments(cells >> _START_BITS, cells & ((1 << _START_BITS) - 1), stop)
+    score, start = np.divmod(cells, 1 << _START_BITS)
+    return Alignments(score, start, stop, longest.max(axis=0).astype(np.int64))
 
 
 def _padded(lists: Ragged) -> tuple[np.ndarray, np.ndarray]:

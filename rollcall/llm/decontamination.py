@@ -2,7 +2,8 @@
 
 1. Items are cut into overlapping pieces, and the pieces' word n-grams are counted in the corpus.
 2. Each piece takes its rarest n-grams as seeds: one more than edits can destroy before a copy
-   falls below the passing score. So no passing copy is lost, however often it is repeated.
+   falls below the passing score, and one in every stretch as long as an excerpt. So no passing
+   copy and no excerpt is lost, however often it is repeated.
 3. The passages around seeds are joined to the pieces on the seed, and aligned with them.
 
 Scans test n-grams against a bitmap of fixed size, so hardly any of the corpus is shuffled and the
@@ -18,11 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.alignment import GAP, MATCH, MISMATCH, align
+from rollcall.llm.alignment import GAP, MATCH, MISMATCH, Alignments, align
 from rollcall.llm.batches import Ragged, bounds_of, slabs
 from rollcall.llm.corpus import configure_for_text, row_key, whole_text, with_row_key
 from rollcall.llm.words import hash_ngrams, hash_words
-from rollcall.operators.relational import look_up
+from rollcall.operators.relational import look_up, not_null
 from rollcall.sources.scratch import materialize
 
 PIECE_WORDS = 64
@@ -39,14 +40,22 @@ class Contamination:
 
     Its alignment must earn ``min_share`` of a perfect copy's score, and at least that of
     ``min_words`` matching words; a shorter item has to be copied whole. The default admits a
-    quarter of the words replaced. With seeds of three words and a share from 0.6 up, the result
-    equals that of aligning every piece with every document. With longer seeds or a lower share, a
-    copy must also have kept one run of ``seed_words`` words.
+    quarter of the words replaced. An unchanged excerpt of ``excerpt_words`` counts too, however
+    small a part of its item it is, such as a question without its answers.
+
+    With seeds of three words and a share from 0.6 up, the result equals that of aligning every
+    piece with every document. With longer seeds or a lower share, a copy must also have kept one
+    run of ``seed_words`` words.
     """
 
     seed_words: int = 3
     min_share: float = 0.6
     min_words: int = 8
+    excerpt_words: int = 13
+
+    def __post_init__(self):
+        if not self.seed_words <= self.excerpt_words <= PIECE_WORDS // 2:
+            raise ValueError(f"excerpt_words must lie between seed_words and {PIECE_WORDS // 2}")
 
     def passing_score(self, words: Column) -> Column:
         by_share = F.ceil(F.round(self.min_share * MATCH * words, 6))
@@ -99,7 +108,8 @@ def _passing_alignments(docs: DataFrame, benchmark: DataFrame, rule: Contaminati
         passages.drop("ngrams").join(pairs, "passage"), pieces.drop("ngrams"), "piece", how="inner"
     )
     aligned = _align(candidates.withColumn("length", F.size("item_words")))
-    return aligned.where(F.col("score") >= rule.passing_score(F.col("length"))).select(
+    is_copy = F.col("score") >= rule.passing_score(F.col("length"))
+    return aligned.where(is_copy | (F.col("longest_run") >= rule.excerpt_words)).select(
         "row_key",
         "item_id",
         "score",
@@ -131,7 +141,7 @@ def _pieces(benchmark: DataFrame, n: int) -> DataFrame:
 def _rarest_seeds(pieces: DataFrame, texts: DataFrame, rule: Contamination) -> DataFrame:
     """Rows of ``piece`` and ``ngram``, by the n-grams' counts in the whole corpus."""
     needed = rule.seeds_needed(F.size("item_words")).alias("needed")
-    ngrams = pieces.select("piece", needed, F.explode("ngrams").alias("ngram"))
+    ngrams = pieces.select("piece", needed, F.posexplode("ngrams").alias("place", "ngram"))
     bitmap, n = _bitmap(ngrams), rule.seed_words
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +150,16 @@ def _rarest_seeds(pieces: DataFrame, texts: DataFrame, rule: Contamination) -> D
 
     counts = texts.mapInArrow(count, "ngram long, uses long").groupBy("ngram").sum("uses")
     by_rarity = Window.partitionBy("piece").orderBy(F.asc_nulls_first("uses"), "ngram")
-    return (
-        look_up(ngrams, counts.toDF("ngram", "uses"), "ngram")
-        .withColumn("rarity", F.row_number().over(by_rarity))
-        .where("rarity <= needed")
-        .select("piece", "ngram")
-        .distinct()
+    ranked = look_up(ngrams, counts.toDF("ngram", "uses"), "ngram").withColumn(
+        "rarity", F.row_number().over(by_rarity)
+    )
+    # An n-gram too common to be a seed gives way to the rarest of the excerpt that ends with it.
+    reach = rule.excerpt_words - n
+    excerpt = Window.partitionBy("piece").orderBy("place").rowsBetween(-reach, 0)
+    seed = F.when(F.col("rarity") <= F.col("needed"), F.col("ngram")).when(
+        F.col("place") >= reach, F.min_by("ngram", "rarity").over(excerpt)
     )
+    return not_null(ranked.select("piece", seed.alias("ngram"))).distinct()
 
 
 def _bitmap(ngrams: DataFrame) -> Broadcast:
@@ -201,7 +214,7 @@ def _passages(texts: DataFrame, bitmap: Broadcast, n: int) -> DataFrame:
 
 
 def _align(candidates: DataFrame) -> DataFrame:
-    """Replace ``item_words`` and ``words`` by the ``score``, ``start`` and ``stop`` they give."""
+    """Replace ``item_words`` and ``words`` by the fields of their ``Alignments``."""
     sides = ["item_words", "words"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,4 +226,5 @@ def _align(candidates: DataFrame) -> DataFrame:
                 yield pa.record_batch(dict(zip(rest.schema.names, rest.columns)) | found._asdict())
 
     rest = candidates.drop(*sides).schema.toDDL()
-    return candidates.mapInArrow(score, f"{rest}, score long, start long, stop long")
+    added = ", ".join(f"{name} long" for name in Alignments._fields)
+    return candidates.mapInArrow(score, f"{rest}, {added}")

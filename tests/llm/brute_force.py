@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from difflib import SequenceMatcher
 from functools import cache
 from itertools import accumulate
 
@@ -47,6 +48,10 @@ def smallest_reachable(fingerprints: dict[int, int], max_distance: int) -> dict[
     return labels
 
 
+def longest_common_run(one: list, other: list) -> int:
+    return SequenceMatcher(None, one, other, autojunk=False).find_longest_match().size
+
+
 def smith_waterman(item: list, passage: list) -> int:
     best, above = 0, [0] * (len(passage) + 1)
     for word in item:

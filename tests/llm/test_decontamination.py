@@ -4,14 +4,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rollcall.llm import queries, words
 from rollcall.llm.alignment import align
 from rollcall.llm.batches import Ragged
-from rollcall.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.brute_force import smith_waterman
+from rollcall.llm.decontamination import Contamination, drop_contaminated, find_contamination
+from tests.llm.brute_force import longest_common_run, smith_waterman
 from tests.llm.documents import ODD_ROWS, documents, ids_and_texts, prose
 from tests.support import bag, frame, read_table
 
@@ -31,7 +32,8 @@ def edited(item: list[str], share: float, chance: random.Random) -> list[str]:
 @given(st.lists(st.tuples(sequences, sequences), min_size=1, max_size=5))
 def test_alignments_equal_brute_force(pairs):
     found = align(*(Ragged.from_lists(side) for side in zip(*pairs)))
-    for (item, passage), score, start, stop in zip(pairs, *found):
+    for (item, passage), score, start, stop, run in zip(pairs, *found):
+        assert run == longest_common_run(item, passage)
         assert score == smith_waterman(item, passage) == smith_waterman(item, passage[start:stop])
 
 
@@ -62,9 +64,10 @@ def test_rare_seeds_lose_no_copy_that_aligning_everything_finds(spark):
         texts[doc_id] = around[:cut] + copy + around[cut:]
     scores = {(d, i): smith_waterman(items[i], texts[d]) for d in texts for i in items}
     passing = {
-        (*pair, score)
-        for pair, score in scores.items()
-        if score >= max(16, math.ceil(6 * len(items[pair[1]]) / 5))
+        (d, i, score)
+        for (d, i), score in scores.items()
+        if score >= max(16, math.ceil(6 * len(items[i]) / 5))
+        or longest_common_run(items[i], texts[d]) >= 13
     }
 
     docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
@@ -83,6 +86,26 @@ def test_a_copy_is_located_and_found_however_common_it_is(spark):
     assert bag(found) == Counter((n, 1, 60, 30 / 37, 300, 330) for n in range(100))
 
 
+def test_every_excerpt_is_found_even_one_made_of_the_commonest_phrases(spark):
+    items = {1: prose(1, 150).split(), 2: prose(2, 64).split()}
+    excerpts = [(1, at, size) for at in range(138) for size in (12, 13)] + [(2, 20, 13)] * 30
+    rows = [
+        (n, " ".join(["0", *items[item][at : at + size], "0"]))
+        for n, (item, at, size) in enumerate(excerpts)
+    ]
+    benchmark = frame(spark, ITEMS, [(n, " ".join(item)) for n, item in items.items()])
+    found = find_contamination(documents(spark, rows), benchmark)
+    assert bag(found["doc_id", "item_id", "start_word", "end_word"]) == Counter(
+        (n, item, 1, 14) for n, (item, _, size) in enumerate(excerpts) if size == 13
+    )
+
+
+@pytest.mark.parametrize("length", [2, 33])
+def test_an_excerpt_length_that_seeds_could_miss_is_refused(length):
+    with pytest.raises(ValueError, match="excerpt_words"):
+        Contamination(excerpt_words=length)
+
+
 def test_the_sample_corpus_has_its_copies_found_and_nothing_else(spark, sample_folder):
     def plain(rows: list[dict], key: str) -> dict[int, str]:
         return {row[key]: " ".join(re.findall(r"\w+", row["text"].lower())) for row in rows}
