@@ -8,6 +8,7 @@ from rollcall.functions.text import names_where
 from rollcall.operators.memberships import memberships
 from rollcall.operators.relational import (
     fan_out,
+    likely_matches,
     look_up,
     mark_matches,
     not_null,
@@ -21,7 +22,8 @@ from rollcall.schemas import MASTER_COLUMNS
 
 def resolve_reviewed(reviewed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Master rows for the entered logins: the name as typed, everything else from the account."""
-    return reviewed.join(accounts.drop("name"), "login").select(*MASTER_COLUMNS)
+    entered = likely_matches(accounts.drop("name"), reviewed, "login")
+    return reviewed.join(entered, "login").select(*MASTER_COLUMNS)
 
 
 def unresolved_reviewed(reviewed: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import names_where
 from rollcall.functions.times import days_since, older_than
-from rollcall.operators.relational import mark_matches, not_null, with_match
+from rollcall.operators.relational import likely_matches, mark_matches, not_null, with_match
 from rollcall.policy import Policy
 
 
@@ -41,7 +41,8 @@ def audit_conditions(policy: Policy) -> dict[str, Column]:
 def password_not_required(accounts: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
     """Employees' accounts that may have no password."""
     breaches = accounts.where(audit_conditions(policy)["password_not_required"])
-    return with_match(breaches, master, "login").select(
+    logins = likely_matches(master.select("login"), breaches, "login")
+    return with_match(breaches, logins, "login").select(
         "login",
         "last_bad_password",
         "last_logon",
@@ -82,7 +83,8 @@ def _password_audit(name: str, accounts: DataFrame, master: DataFrame, policy: P
 
 def _with_holder(breaches: DataFrame, master: DataFrame) -> DataFrame:
     details = [column for column in breaches.columns if column != "login"]
-    return breaches.join(master, "login").select("name", "login", "email", "title", *details)
+    holders = likely_matches(master, breaches, "login")
+    return breaches.join(holders, "login").select("name", "login", "email", "title", *details)
 
 
 def failed_audits(accounts: DataFrame, policy: Policy) -> DataFrame:

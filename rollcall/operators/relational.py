@@ -3,7 +3,8 @@
 Adaptive execution splits a hot key on either side of an inner join, but only on the left side of
 a left, semi or anti join. So these helpers reduce the right side to one row per key, which
 happens before the shuffle, or else turn the join into an inner one. A side is broadcast only if
-its size is within the session's limit. Null keys never match.
+its size is within the session's limit; a sieve, whose size is bounded, always is. Null keys never
+match.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from rollcall.schemas import InputError
 from rollcall.session import is_small
 
+# A sieve has at most this many words of 64 bits. A million keys let 3% of the other rows through.
+SIEVE_WORDS = 1 << 19
+
 
 def conform(
     rows: DataFrame,
@@ -74,6 +78,36 @@ def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return key_rows if is_small(key_rows) else key_rows.distinct()
 
 
+def sift(rows: DataFrame, few: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``few``, and the rest, whose key surely does not.
+
+    The rows are not shuffled: a bitmap of the hashed keys of ``few`` is sent to them. All rows of a
+    key fall on the same side. The first side can hold other keys too, and holds all of a small
+    table, so an exact step must follow.
+    """
+    if is_small(rows) or rows.select(*keys).dtypes != few.select(*keys).dtypes:
+        return rows, rows.limit(0)
+    place = f"pmod(xxhash64({', '.join(keys)}), {64 * SIEVE_WORDS})"
+    word, bit = f"{place} DIV 64", f"shiftleft(1L, int({place} % 64))"
+    sieve = few.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    probed = rows.join(F.broadcast(sieve), F.expr(f"{word} = _word"), "left")
+    passes = F.expr(f"coalesce(_bits, 0) & {bit} != 0")
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
+def likely_matches(rows: DataFrame, few: DataFrame, *keys: str) -> DataFrame:
+    """The rows that are worth shuffling for a join with ``few``: every match, and some others."""
+    return rows if is_small(few) else sift(rows, few, *keys)[0]
+
+
+def without_few(rows: DataFrame, few: DataFrame, *keys: str) -> DataFrame:
+    """``without_match`` where most rows have no match, and so can stay where they are."""
+    if is_small(few.select(*keys)):
+        return without_match(rows, few, *keys)
+    doubtful, unmatched = sift(rows, few, *keys)
+    return without_match(doubtful, few, *keys).union(unmatched)
+
+
 def mark_matches(rows: DataFrame, *keys: str, **tables: DataFrame) -> DataFrame:
     """All rows, with a flag per table that says whether their key occurs there, in one join."""
     tagged = union_all(
@@ -99,7 +133,7 @@ def attach_all(rows: DataFrame, many: DataFrame, *keys: str) -> DataFrame:
 
 def replace_by_key(rows: DataFrame, replacements: DataFrame, *keys: str) -> DataFrame:
     """The replacements, plus the rows whose key is not among them."""
-    return without_match(rows, replacements, *keys).unionByName(replacements)
+    return without_few(rows, replacements, *keys).unionByName(replacements)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

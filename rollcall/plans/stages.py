@@ -17,6 +17,7 @@ from rollcall.plans.progress import Progress
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.schemas import (
+    ACCOUNT_FLAGS,
     ACCOUNT_TIMES,
     BASELINE,
     CONTRACTORS,
@@ -105,10 +106,13 @@ def close_review(
     masters = _open_masters(tables, master, output)
     review.continue_from(masters.read(RECONCILED))
 
-    if progress.pending("corrected_master", *CLOSING_REPORTS):
-        review.share("accounts")
+    if progress.pending("corrected_master"):
+        review.share("resolved_reviewed")
     progress.run({"corrected_master": partial(masters.save, review.upsert_master, CORRECTED)})
     review.upsert_master = masters.read(CORRECTED)
+    review.accounts = review.accounts.select("login", *ACCOUNT_FLAGS, *ACCOUNT_TIMES)
+    if progress.pending(*CLOSING_REPORTS):
+        review.share("accounts")
     count_times = partial(_report_unreadable_times, review, output)
     return _write_reports(review, CLOSING_REPORTS, output, progress, unreadable_times=count_times)
 

@@ -3,23 +3,26 @@
 A small file is parsed whole, as one row. A large one is read in chunks of lines by many tasks,
 although a quoted value may run across any chunk boundary: each chunk notes how it would end if it
 began inside or outside quotes, and these notes alone settle where every chunk really begins.
+The chunks are written once and stay where they are; it is the notes that travel to them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions import csv
-from rollcall.operators.relational import union_all, without_match
+from rollcall.operators.relational import look_up, union_all, without_match
 from rollcall.schemas import SHEETS, InputError, Sheet
 from rollcall.sources.deliveries import (
     FILE_COLUMNS,
-    accepted_records,
+    in_columns,
     parse_deliveries,
     parse_records,
-    quarantined,
     without_preamble,
 )
 from rollcall.sources.scratch import materialize
@@ -32,6 +35,8 @@ _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 # A file that is copied in keeps its old time of change, and must not be passed over for it.
 _ANY_AGE = "36500d"
 _CHUNK = ("file_path", "block", "chunk")
+_ENCODING = ("is_utf8", "is_opening")
+_QUOTE_STATE = ("starts_inside", "ends_inside")
 
 
 def parse_folder(
@@ -58,10 +63,15 @@ def parse_folder(
         return parse_deliveries(union_all(whole), sheets)
 
     lines = spark.read.text(location, lineSep="\n", **_CSV_FILES).where(is_wanted & is_large)
-    chunks = _with_quote_state(_decoded(materialize(_chunks(lines, sheet, chunk_lines))))
-    chunked = parse_records(materialize(_numbered_records(chunks)), sheets)
+    chunks = materialize(_chunks(lines, sheet, chunk_lines))
+    notes = materialize(_encodings(chunks))
+    notes = materialize(_quote_states(_decoded(chunks, notes)))
+    notes = materialize(_first_numbers(_decoded(chunks, notes)))
+    openings = _decoded(chunks, notes.where("first_number = 0"))
+    headers = materialize(_numbered_records(openings).where("record_number = 0"))
+    chunked = parse_records(_numbered_records(_decoded(chunks, notes)), sheets, headers)
     emptied = _as_deliveries(files.where(is_large), sheet).withColumn("file_bytes", F.lit(b""))
-    blank = without_match(emptied, chunked.where("record_number = 0"), "file_path")
+    blank = without_match(emptied, headers, "file_path")
     return chunked.unionByName(parse_deliveries(union_all([*whole, blank]), sheets))
 
 
@@ -71,12 +81,14 @@ def read_sheet(spark: SparkSession, location: str, sheet: Sheet) -> DataFrame:
     Columns may also be headed by their own names, so a report can be edited and read back in.
     """
     lenient = sheet.with_aliases(dict(zip(sheet.columns, sheet.headers)))
-    parsed = materialize(parse_folder(spark, location, [lenient]))
-    fault = quarantined(parsed).first()
+    parsed = parse_folder(spark, location, [lenient])
+    verdict = ("file_path", "record_number", "reason", "missing_headers")
+    records = materialize(in_columns(parsed, sheet, *verdict))
+    fault = records.where("reason IS NOT NULL").select(*verdict).first()
     if fault:
         detail = fault.missing_headers or f"record {fault.record_number}"
         raise InputError(f"{fault.file_path}: {fault.reason}: {detail}")
-    return accepted_records(parsed, sheet)
+    return records.where("record_number > 0").select(sheet.columns)
 
 
 def holds_csv(spark: SparkSession, location: str) -> bool:
@@ -124,39 +136,50 @@ def _file_columns(sheet: Sheet | None) -> list[Column]:
 
 
 def _chunks(lines: DataFrame, sheet: Sheet | None, chunk_lines: int) -> DataFrame:
-    """The bytes of runs of consecutive lines."""
+    """The bytes of runs of consecutive lines, joined in the task that reads them."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            file, block, line = (batch[name].to_numpy() for name in ("file_id", "block", "chunk"))
+            breaks = np.diff([file, block, line // chunk_lines]).any(axis=0)
+            edges = np.flatnonzero(np.r_[True, breaks, True])
+            runs = pa.ListArray.from_arrays(edges, batch["content"])
+            content = pc.binary_join(runs, pa.scalar(b"", batch["content"].type))
+            yield batch.drop_columns("content").take(edges[:-1]).append_column("content", content)
+
     numbered = lines.select(
         *_file_columns(sheet),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat("value", F.lit("\n")).alias("value"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    return numbered.groupBy(*FILE_COLUMNS, "block", F.expr(f"line DIV {chunk_lines} AS chunk")).agg(
-        F.array_join(in_order, "").cast("binary").alias("content")
+        F.monotonically_increasing_id().alias("chunk"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("content"),
     )
+    return numbered.mapInArrow(joined, numbered.schema)
 
 
-def _decoded(chunks: DataFrame) -> DataFrame:
-    """Each chunk as ``text`` in the encoding of its whole file, without the file's preamble."""
+def _encodings(chunks: DataFrame) -> DataFrame:
+    """Notes on each chunk: whether its whole file is UTF-8, and whether no text comes before it."""
     content = F.col("content")
     notes = chunks.select(
         *_CHUNK,
         csv.is_utf8(content).alias("is_valid"),
         content.cast("string").rlike(r"[^\r\n]").alias("is_filled"),
     )
-    settled = notes.select(
+    return notes.select(
         *_CHUNK,
         F.bool_and("is_valid").over(Window.partitionBy("file_path")).alias("is_utf8"),
         (F.count_if("is_filled").over(_along_file(last=-1)) == 0).alias("is_opening"),
     )
-    text = csv.decoded(content, F.col("is_utf8"))
+
+
+def _decoded(chunks: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each chunk with its notes, as ``text`` in its file's encoding and without the preamble."""
+    text = csv.decoded(F.col("content"), F.col("is_utf8"))
     body = F.when(F.col("is_opening"), without_preamble(text)).otherwise(text)
-    return materialize(chunks.join(settled, list(_CHUNK)).withColumn("text", body).drop("content"))
+    return look_up(chunks, notes, *_CHUNK, how="inner").withColumn("text", body).drop("content")
 
 
-def _with_quote_state(chunks: DataFrame) -> DataFrame:
-    """Add ``starts_inside`` and ``ends_inside``: whether a quoted value crosses the chunk's edges.
+def _quote_states(chunks: DataFrame) -> DataFrame:
+    """Note ``starts_inside`` and ``ends_inside``: whether a quoted value crosses a chunk's edges.
 
     A chunk keeps the state, flips it, or ends the same way from both. So the state is that of the
     last chunk of the third sort, flipped once for every flipping chunk since. A quote that no later
@@ -164,6 +187,7 @@ def _with_quote_state(chunks: DataFrame) -> DataFrame:
     """
     notes = chunks.select(
         *_CHUNK,
+        *_ENCODING,
         csv.ends_inside_quotes(F.col("text")).alias("from_outside"),
         csv.ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
         csv.closes_quotes(F.col("text")).alias("closes"),
@@ -177,35 +201,51 @@ def _with_quote_state(chunks: DataFrame) -> DataFrame:
         .withColumn("ends_inside", F.col("is_open") & is_closed_later)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(_chunk_order()))
     )
-    return chunks.join(states.select(*_CHUNK, "starts_inside", "ends_inside"), list(_CHUNK))
+    return states.select(*_CHUNK, *_ENCODING, *_QUOTE_STATE)
+
+
+def _first_numbers(chunks: DataFrame) -> DataFrame:
+    """Note ``first_number``: the number of the record that each chunk begins or continues."""
+    continued = F.col("starts_inside").cast("int")
+    begun = (F.size(_pieces()) - continued).alias("begun")
+    before = F.coalesce(F.sum("begun").over(_along_file(last=-1)), F.lit(0))
+    notes = chunks.select(*_CHUNK, *_ENCODING, *_QUOTE_STATE, begun)
+    return notes.withColumn("first_number", before - continued).drop("begun")
+
+
+def _pieces() -> Column:
+    """A chunk's records, whole or in part. A value cut by an edge is closed for parsing."""
+    opening, closing = (F.when(F.col(edge), '"') for edge in _QUOTE_STATE)
+    return csv.records(F.concat_ws("", opening, "text", closing))
 
 
 def _numbered_records(chunks: DataFrame) -> DataFrame:
-    """The files' records. A value cut by a chunk's edge is closed for parsing, then rejoined."""
+    """The files' records. Only those cut by a chunk's edge are shuffled, to be rejoined."""
     starts, ends = F.col("starts_inside"), F.col("ends_inside")
-    closed = F.concat_ws("", F.when(starts, '"'), "text", F.when(ends, '"'))
-    split = chunks.withColumn("pieces", csv.records(closed))
-    begun = split.select(*_CHUNK, (F.size("pieces") - starts.cast("int")).alias("begun"))
-    offsets = begun.select(*_CHUNK, F.sum("begun").over(_along_file(last=-1)).alias("before"))
-
     piece, number = F.col("piece"), F.col("number")
     opened = (starts & (number == 0)).cast("int")
-    shut = (ends & (number == F.size("pieces") - 1)).cast("int")
-    pieces = (
-        split.join(offsets, list(_CHUNK))
-        .select("*", F.posexplode("pieces").alias("number", "piece"))
-        .withColumns(
-            {
-                "record_number": F.coalesce("before", F.lit(0)) + number - starts.cast("int"),
-                "record": piece.substr(opened + 1, F.length(piece) - opened - shut),
-                "is_cut": opened + shut > 0,
-            }
+    shut = (ends & (number == F.col("last"))).cast("int")
+    numbered = {
+        "record_number": F.col("first_number") + number,
+        "record": piece.substr(opened + 1, F.length(piece) - opened - shut),
+        "is_cut": opened + shut > 0,
+    }
+
+    def split(some: DataFrame) -> DataFrame:
+        # A plain explode would first test the array for emptiness, and so split the text again.
+        return (
+            some.withColumn("pieces", _pieces())
+            .withColumn("last", F.size("pieces") - 1)
+            .select("*", F.posexplode_outer("pieces").alias("number", "piece"))
+            .where(F.isnotnull(number))
+            .withColumns(numbered)
         )
-    )
+
     identity = [*FILE_COLUMNS, "is_utf8", "record_number"]
     in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "record")))["record"]
-    rejoined = pieces.where("is_cut").groupBy(identity).agg(F.array_join(in_order, ""))
-    return pieces.where("NOT is_cut").select(*identity, "record").union(rejoined)
+    cut = split(chunks.where(starts | ends)).where("is_cut")
+    rejoined = cut.groupBy(identity).agg(F.array_join(in_order, ""))
+    return split(chunks).where("NOT is_cut").select(*identity, "record").union(rejoined)
 
 
 def _chunk_order(descending: bool = False) -> WindowSpec:

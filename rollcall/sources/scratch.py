@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from rollcall.sources.storage import Location
+from rollcall.sources.storage import PARQUET_CODEC, Location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a written table."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

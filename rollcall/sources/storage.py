@@ -6,6 +6,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Names and group lists take about a third less room than with Spark's default.
+PARQUET_CODEC = "zstd"
+
 
 class Location:
     """A file or folder in the storage that the session is set up for."""

@@ -1,12 +1,13 @@
 """Tables saved as numbered versions, so that an update never endangers what is being read."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.sources.storage import Location
+from rollcall.sources.storage import PARQUET_CODEC, Location
 
 
 class Version(NamedTuple):
@@ -50,7 +51,7 @@ class VersionedTable:
 
     def save(self, rows: DataFrame, label: str, number: int | None = None) -> DataFrame:
         """Save rows as the next version, or under a given number, and return the saved copy."""
-        version = self.commit(rows.write.parquet, label, number)
+        version = self.commit(partial(rows.write.parquet, compression=PARQUET_CODEC), label, number)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def commit(

@@ -2,7 +2,10 @@
 
 import csv
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -76,6 +79,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows and bytes that its jobs shuffled, and the rows that they wrote."""
+    context, tag, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty(120_000)
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        # Stages that were skipped are the first to be forgotten.
+        if context.statusTracker().getStageInfo(number):
+            stage = inner.statusStore().lastStageAttempt(number)
+            totals["shuffled_rows"] += stage.shuffleWriteRecords()
+            totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+            totals["written_rows"] += stage.outputRecords()
+
+
 def plain_sql(folder: str, select: str) -> pa.Table:
     """The result in DuckDB of a SELECT over the queries' plain statements."""
     with duckdb.connect() as database:

@@ -13,7 +13,7 @@ from rollcall.session import settings
 from rollcall.sources import csv_folders
 from rollcall.sources.deliveries import accepted_records, quarantined
 from tests import by_hand
-from tests.support import bag, expected, read_table, write_tables
+from tests.support import bag, expected, read_table, traffic, write_tables
 
 HEADER = b"TITLE,NAME,EMAIL\n"
 IN_CHUNKS = {"large_file_bytes": 0, "chunk_lines": 1}
@@ -139,3 +139,14 @@ def test_a_sheet_named_as_an_input_must_be_usable(spark, tmp_path):
     location = write_files(tmp_path, {"list.csv": b"TITLE,NAME\na,b\n"})
     with pytest.raises(schemas.InputError, match="list.csv: missing_columns: EMAIL"):
         csv_folders.read_sheet(spark, location, schemas.CONTRACTORS)
+
+
+def test_the_text_of_a_large_file_is_not_shuffled(spark, tmp_path):
+    chance = random.Random(0)
+    records = [(f"line\n{n}", chance.randbytes(100).hex(), "e") for n in range(5000)]
+    content = HEADER + "".join(f'"{a}",{b},{c}\n' for a, b, c in records).encode()
+    location = write_files(tmp_path, {"contractors/large.csv": content})
+    with traffic(spark) as moved:
+        parsed = csv_folders.parse_folder(spark, location, large_file_bytes=0, chunk_lines=1000)
+        assert bag(accepted_records(parsed, schemas.CONTRACTORS)) == Counter(records)
+    assert 0 < moved["shuffled_bytes"] < len(content) / 10
