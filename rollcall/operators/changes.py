@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded
 from rollcall.operators.memberships import gained_groups, memberships
-from rollcall.operators.relational import union_all, with_match, without_match
+from rollcall.operators.relational import likely_unmatched, union_all, with_match, without_match
 
 JOB_ATTRIBUTES = ("title", "department", "office")
 
@@ -17,7 +17,8 @@ def new_names(hr: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def new_hires(population: DataFrame, baseline: DataFrame) -> DataFrame:
     """The linked people whose name is not in the baseline. A renamed person looks new."""
-    return without_match(population, baseline, "name").select(
+    people = likely_unmatched(population, baseline, "name")
+    return without_match(people, baseline, "name").select(
         "name", "login", "email", folded("title").alias("title"), "member_of"
     )
 

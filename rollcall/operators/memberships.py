@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.groups import group_names, has_groups
-from rollcall.operators.relational import look_up, not_null, without_match
+from rollcall.operators.relational import look_up, not_null, repeated_keys, sift, without_match
 from rollcall.session import spread
 
 
@@ -54,8 +54,10 @@ def _by_number_of_lists(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFra
 def gained_groups(rows: DataFrame, earlier: DataFrame, key: str, separator: str = ",") -> DataFrame:
     """The rows whose key is in ``earlier``, once per ``group_name`` that no list there gave it."""
     earlier_lists = earlier.select(key, F.coalesce("member_of", F.lit("")).alias("member_of"))
-    one_list = earlier_lists.groupBy(key).agg(F.max("member_of").alias("former"))
-    further_lists = look_up(earlier_lists, one_list, key, how="inner").where("member_of != former")
+    several, single = sift(earlier_lists, repeated_keys(earlier, key), key)
+    greatest = several.groupBy(key).agg(F.max("member_of").alias("former"))
+    one_list = greatest.union(single)
+    further_lists = look_up(several, greatest, key, how="inner").where("member_of != former")
 
     gained = F.array_except(group_names("member_of", separator), group_names("former", separator))
     candidates = (

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import base_login, folded
-from rollcall.operators.relational import mark_matches, union_all, with_match, without_match
+from rollcall.operators.relational import (
+    likely_matches,
+    likely_unmatched,
+    mark_matches,
+    union_all,
+    with_match,
+    without_match,
+)
 from rollcall.operators.tokens import TokenList
 
 ACCOUNT_COLUMNS = ("name", "login", "display_name", "email", "title", "member_of")
@@ -12,12 +19,14 @@ ACCOUNT_COLUMNS = ("name", "login", "display_name", "email", "title", "member_of
 
 def active_contractors(accounts: DataFrame, contractors: DataFrame) -> DataFrame:
     """The accounts whose email is on the contractor list."""
-    return with_match(accounts.select(*ACCOUNT_COLUMNS), contractors, "email")
+    listed = likely_matches(accounts.select(*ACCOUNT_COLUMNS), contractors, "email")
+    return with_match(listed, contractors, "email")
 
 
 def missing_contractors(contractors: DataFrame, accounts: DataFrame) -> DataFrame:
     """The contractors whose email is on no account, or who have no email."""
-    return without_match(contractors, accounts, "email")
+    emails = likely_matches(accounts.select("email"), contractors, "email")
+    return without_match(contractors, emails, "email")
 
 
 def owner_emails(roster: DataFrame, contractors: DataFrame) -> DataFrame:
@@ -41,7 +50,8 @@ def orphan_accounts(accounts: DataFrame, owners: DataFrame, service_tokens: Toke
     An account without email is never an orphan, and a short token can hide a person;
     ``account_ownership`` and ``exclusion_token_impact`` show both.
     """
-    return without_owner(accounts.select(*ACCOUNT_COLUMNS), owners, service_tokens)
+    rows = likely_unmatched(accounts.select(*ACCOUNT_COLUMNS), owners, "email")
+    return without_owner(rows, owners, service_tokens)
 
 
 def admin_accounts(accounts: DataFrame, admin_marker: str, name_tokens: TokenList) -> DataFrame:
@@ -60,7 +70,8 @@ def by_owner_login(admins: DataFrame, admin_marker: str) -> DataFrame:
 
 def admin_owners(admins_by_owner: DataFrame, master: DataFrame) -> DataFrame:
     """Each admin account beside the employee whose ordinary login it is built from."""
-    return master.join(admins_by_owner, "login").select(
+    owners = likely_matches(master, admins_by_owner, "login")
+    return owners.join(admins_by_owner, "login").select(
         "name",
         "admin_name",
         "login",
@@ -75,7 +86,8 @@ def admin_owners(admins_by_owner: DataFrame, master: DataFrame) -> DataFrame:
 
 def ownerless_admins(admins_by_owner: DataFrame, master: DataFrame) -> DataFrame:
     """The admin accounts that are built from no current employee's login."""
-    return without_match(admins_by_owner, master, "login").select(
+    logins = likely_matches(master.select("login"), admins_by_owner, "login")
+    return without_match(admins_by_owner, logins, "login").select(
         "admin_login", F.col("admin_name").alias("name"), "admin_member_of"
     )
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from rollcall.operators.relational import (
     attach_all,
     fan_out,
+    likely_matches,
     replace_by_key,
     with_match,
+    without_few,
     without_match,
 )
 from rollcall.schemas import MASTER_COLUMNS
@@ -32,8 +34,9 @@ def recover_emails(unmatched: DataFrame, baseline: DataFrame, domain: str) -> Da
     """
     named_in_domain = F.isnotnull("name") & F.contains("email", F.lit(f"@{domain}"))
     known = baseline.where(named_in_domain).select("name", "email")
-    proposed = with_match(known, unmatched, "name")
-    confirmed = with_match(unmatched.where(named_in_domain), known, "email")
+    proposed = with_match(likely_matches(known, unmatched, "name"), unmatched, "name")
+    known_emails = likely_matches(known, unmatched, "email")
+    confirmed = with_match(unmatched.where(named_in_domain), known_emails, "email")
     claims = proposed.unionByName(confirmed).where("name IS NOT NULL AND email IS NOT NULL")
     return claims.groupBy("email").agg(F.min("name").alias("name")).select("name", "email")
 
@@ -94,7 +97,8 @@ def backfill_logins(roster: DataFrame, accounts: DataFrame, baseline: DataFrame)
 
 def review_worklist(unmatched: DataFrame, roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """The list to be checked by hand: every unmatched person, beside their rows in the master."""
-    master = access_master(with_match(roster, unmatched, "name"), accounts)
+    listed = with_match(likely_matches(roster, unmatched, "name"), unmatched, "name")
+    master = access_master(listed, likely_matches(accounts, listed, "email"))
     recovered = master.where(F.col("login") != STRAY_HEADER_LOGIN)
     people = unmatched.withColumnRenamed("email", "hr_email")
     return attach_all(people, recovered.withColumnRenamed("email", "recovered_email"), "name")
@@ -105,4 +109,4 @@ def review_population(hr: DataFrame, unmatched: DataFrame, accounts: DataFrame)
 
     Recovery alters only names that are on the worklist, so it can be skipped here.
     """
-    return link_accounts(without_match(hr.select("name", "email"), unmatched, "name"), accounts)
+    return link_accounts(without_few(hr.select("name", "email"), unmatched, "name"), accounts)

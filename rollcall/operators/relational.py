@@ -108,6 +108,18 @@ def without_few(rows: DataFrame, few: DataFrame, *keys: str) -> DataFrame:
     return without_match(doubtful, few, *keys).union(unmatched)
 
 
+def likely_unmatched(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """Every row whose key is not in ``other``, and some others, found by comparing keys alone."""
+    if is_small(other.select(*keys)):
+        return rows
+    return sift(rows, without_match(rows.select(*keys), other, *keys), *keys)[0]
+
+
+def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that several rows have, each with their ``count``."""
+    return rows.groupBy(*keys).count().where("count > 1")
+
+
 def mark_matches(rows: DataFrame, *keys: str, **tables: DataFrame) -> DataFrame:
     """All rows, with a flag per table that says whether their key occurs there, in one join."""
     tagged = union_all(

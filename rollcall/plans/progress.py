@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from rollcall.schemas import InputError
 from rollcall.session import concurrently
+from rollcall.sources.scratch import materialize
 from rollcall.sources.storage import Location
+from rollcall.sources.versions import VersionedTable
 
 
 class Progress:
@@ -43,6 +45,13 @@ class Progress:
         if self._markers:
             concurrently(self._spark, check, list(inputs))
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that derives from pinned inputs, unless an earlier start has written it."""
+        if not self._markers:
+            return materialize(rows)
+        table = VersionedTable(self._spark, (self._markers / "tables" / name).path)
+        return table.read() if table.versions() else table.save(rows, "kept")
+
     def pending(self, *steps: str) -> list[str]:
         """Those of the steps that are not complete."""
         complete = self._markers.names() if self._markers else []

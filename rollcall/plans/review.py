@@ -18,6 +18,7 @@ from rollcall.operators import (
 from rollcall.operators.memberships import access_sets, memberships
 from rollcall.operators.relational import conform
 from rollcall.operators.tokens import ADMIN_NAME, SERVICE_LOGIN, TokenList
+from rollcall.plans.progress import Progress
 from rollcall.policy import Policy
 from rollcall.session import concurrently, spread
 from rollcall.sources.scratch import materialize
@@ -28,12 +29,13 @@ class Review:
     """Every table of a review as a lazy DataFrame. Only the inputs that a table needs are opened.
 
     Assigning to an attribute replaces that table for all that are built afterwards. The operators
-    document what each table holds.
+    document what each table holds. Shared tables are kept with the ``progress`` of a resumable job.
     """
 
-    def __init__(self, tables: Tables, policy: Policy):
+    def __init__(self, tables: Tables, policy: Policy, progress: Progress | None = None):
         self.tables = tables
         self.policy = policy
+        self._progress = progress or Progress(tables.spark)
         self._shared: dict[str, DataFrame] = {}
 
     def check(self, *inputs: str) -> None:
@@ -44,7 +46,8 @@ class Review:
         """Compute the named tables now, side by side, because several results will read them."""
         tables = self.reports(*names)
         lazy = {name: rows for name, rows in tables.items() if rows is not self._shared.get(name)}
-        written = concurrently(self.tables.spark, materialize, list(lazy.values()))
+        keep = self._progress.keep
+        written = concurrently(self.tables.spark, lambda name: keep(name, lazy[name]), list(lazy))
         self._shared.update(zip(lazy, written))
         vars(self).update(zip(lazy, written))
         return self
@@ -263,21 +266,25 @@ class Review:
 
     # Credential audits, on the master from before the corrections
 
+    @cached_property
+    def logins(self) -> DataFrame:
+        return self.accounts.select("login", *schemas.ACCOUNT_FLAGS, *schemas.ACCOUNT_TIMES)
+
     @cached_property
     def password_not_required(self) -> DataFrame:
-        return credentials.password_not_required(self.accounts, self.master_logins, self.policy)
+        return credentials.password_not_required(self.logins, self.master_logins, self.policy)
 
     @cached_property
     def stale_logons(self) -> DataFrame:
-        return credentials.stale_logons(self.accounts, self.access_master, self.policy)
+        return credentials.stale_logons(self.logins, self.access_master, self.policy)
 
     @cached_property
     def stale_passwords(self) -> DataFrame:
-        return credentials.stale_passwords(self.accounts, self.access_master, self.policy)
+        return credentials.stale_passwords(self.logins, self.access_master, self.policy)
 
     @cached_property
     def password_never_expires(self) -> DataFrame:
-        return credentials.password_never_expires(self.accounts, self.access_master, self.policy)
+        return credentials.password_never_expires(self.logins, self.access_master, self.policy)
 
     @cached_property
     def failed_audits(self) -> DataFrame:

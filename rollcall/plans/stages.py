@@ -17,7 +17,6 @@ from rollcall.plans.progress import Progress
 from rollcall.plans.review import Review
 from rollcall.policy import Policy
 from rollcall.schemas import (
-    ACCOUNT_FLAGS,
     ACCOUNT_TIMES,
     BASELINE,
     CONTRACTORS,
@@ -69,7 +68,7 @@ def run_review(
     Nothing is written if an input lacks a required column. Returns the reports as read back.
     """
     progress = progress or Progress(tables.spark)
-    review = Review(tables, policy)
+    review = Review(tables, policy, progress)
     review.check("hr", "accounts", "baseline", "contractors", "service_tokens")
     inputs = (ROSTER.table, DIRECTORY.table, BASELINE.table, CONTRACTORS.table, TOKENS)
     progress.pin(policy=policy, **{name: tables[name] for name in inputs})
@@ -78,7 +77,8 @@ def run_review(
     if progress.pending("reconciled_master", *OPENING_REPORTS):
         review.accounts = review.accounts.drop(*ACCOUNT_TIMES)
         review.share("roster", "accounts", "baseline")
-        review.share("unmatched_people").share("corrected_roster", "review_population")
+        review.share("unmatched_people").share("recovered_emails", "review_population")
+        review.share("corrected_roster")
     master = ordered_by(review.access_master, "name")
     progress.run({"reconciled_master": partial(masters.save, master, RECONCILED)})
     review.continue_from(masters.read(RECONCILED))
@@ -100,7 +100,7 @@ def close_review(
     ``unreadable_times`` counts. Returns the reports as read back.
     """
     progress = progress or Progress(tables.spark)
-    review = Review(tables, policy)
+    review = Review(tables, policy, progress)
     review.check("hr", "accounts", "reviewed")
     progress.pin(**{REVIEWED.table: tables[REVIEWED.table]})
     masters = _open_masters(tables, master, output)
@@ -110,9 +110,8 @@ def close_review(
         review.share("resolved_reviewed")
     progress.run({"corrected_master": partial(masters.save, review.upsert_master, CORRECTED)})
     review.upsert_master = masters.read(CORRECTED)
-    review.accounts = review.accounts.select("login", *ACCOUNT_FLAGS, *ACCOUNT_TIMES)
     if progress.pending(*CLOSING_REPORTS):
-        review.share("accounts")
+        review.share("logins")
     count_times = partial(_report_unreadable_times, review, output)
     return _write_reports(review, CLOSING_REPORTS, output, progress, unreadable_times=count_times)
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from rollcall.operators import relational
+from rollcall.plans import cycles
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from rollcall.session import settings
 from tests.support import NOTHING_IS_SMALL, bag, expected, frame, traffic, write_tables
@@ -39,9 +40,10 @@ def people() -> list[dict]:
 def folder(tmp_path_factory, people) -> str:
     return write_tables(
         tmp_path_factory.mktemp("long_lists"),
-        hr_roster=people,
-        directory_accounts=people + people[:2],
-        role_baseline=people[1:] + [person(0, "staff"), person(1, "vpn")],
+        hr_roster=people[:-3] + [{**people[-3], "email": None}],
+        directory_accounts=people + people[:2] + [{"login": "a-p5", "member_of": "admins"}],
+        role_baseline=people[3:] + [person(0, "staff"), person(3, "vpn")],
+        contractor_list=people[-1:],
         reviewed_worklist=people[:3],
     )
 
@@ -63,3 +65,35 @@ def test_corrections_shuffle_only_the_rows_that_they_concern(spark, folder):
     with traffic(spark) as moved:
         assert bag(review.upsert_master) == expected(folder, "upsert_master")
     assert 0 < moved["shuffled_bytes"] < LIST_BYTES / 4
+
+
+@pytest.mark.parametrize(
+    ("report", "shuffles"),
+    [
+        ("review_worklist", 0),
+        ("new_hires", 0),
+        ("active_contractors", 0),
+        ("orphan_accounts", 0),
+        ("admin_owners", 0),
+        ("group_additions", 2),
+    ],
+)
+def test_a_report_shuffles_only_the_lists_that_it_needs(spark, folder, report, shuffles):
+    review = open_review(spark, folder, EXAMPLE_POLICY).share_recovery()
+    review.share("access_master", "review_population")
+    with traffic(spark) as moved:
+        assert bag(getattr(review, report)) == expected(folder, report)
+    assert 0 < moved["shuffled_bytes"] < (shuffles + 0.25) * LIST_BYTES
+
+
+def test_a_resumed_review_does_not_prepare_its_tables_again(spark, folder, tmp_path):
+    def stop(step: str) -> None:
+        if step == "orphan_accounts":
+            raise InterruptedError(step)
+
+    tables, written = open_review(spark, folder, EXAMPLE_POLICY).tables, []
+    for _ in range(2):
+        with traffic(spark) as moved, pytest.raises(InterruptedError):
+            cycles.resume_review(tables, str(tmp_path), EXAMPLE_POLICY, stop)
+        written.append(moved["written_rows"])
+    assert written[0] > PEOPLE and written[1] == 0
