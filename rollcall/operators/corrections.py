@@ -13,6 +13,7 @@ from rollcall.operators.relational import (
     mark_matches,
     not_null,
     replace_by_key,
+    sift,
     union_all,
     with_match,
     without_match,
@@ -111,7 +112,9 @@ def next_baseline(
         .agg(group_list(F.collect_set("group_name"), separator).alias("admin_member_of"))
     )
     people = look_up(hr.select("name", "department", "office"), roles, "name")
-    return fan_out(people, look_up(master, admin_lists, "login"), "name").select(
+    owners, others = sift(master, admins_by_owner, "login")
+    accounts = union_all([look_up(owners, admin_lists, "login"), others])
+    return fan_out(people, accounts, "name").select(
         F.col("name").alias("full_name"),
         "email",
         "login",

@@ -10,11 +10,12 @@ from rollcall.functions.text import folded
 from rollcall.functions.times import days_since, seconds_between, time_literal
 from rollcall.operators.credentials import credential_rules
 from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import last_per_key, look_up, not_null, union_all
+from rollcall.operators.relational import last_per_key, look_up, not_null, sift, union_all
 from rollcall.operators.timeline import HOT_KEY_ROWS, SLICE, Timeline, per_key_in_order
 from rollcall.policy import Policy
 from rollcall.schemas import ACCOUNT_FLAGS, ACCOUNT_STATE
 from rollcall.session import spread
+from rollcall.sources.scratch import materialize
 
 UPDATE_ORDER = ("modified", "update_id")
 
@@ -24,6 +25,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return last_per_key(updates, ["login"], UPDATE_ORDER)
 
 
+def _stored_latest_updates(updates: DataFrame) -> DataFrame:
+    """``latest_updates`` as a written table. Of most older updates only the order is shuffled."""
+    newest = latest_updates(updates.select("login", *UPDATE_ORDER))
+    return materialize(latest_updates(sift(updates, newest, "login", *UPDATE_ORDER)[0]))
+
+
 def account_table(accounts: DataFrame) -> DataFrame:
     """The export in the layout that ``merge_account_updates`` maintains."""
     return accounts.select("login", *ACCOUNT_STATE, F.lit("export").alias("origin"))
@@ -35,16 +42,19 @@ def merge_account_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     An update replaces all rows of its login, and a deletion removes them. Merging the same feed
     again changes nothing.
     """
-    applying = _not_outdated(latest_updates(updates), table)
-    untouched = look_up(table, applying.select("login"), "login", how="left_anti")
+    concerned, others = sift(table, updates, "login")
+    applying = _not_outdated(latest_updates(updates), concerned)
+    untouched = look_up(concerned, applying.select("login"), "login", how="left_anti").union(others)
     changed = applying.where("NOT is_deleted").withColumn("origin", F.lit("feed"))
     return untouched.unionByName(changed.select(table.columns))
 
 
 def updated_accounts(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """Prepared accounts after the updates. A changed login keeps its smallest exported name."""
-    names = accounts.groupBy("login").agg(*(F.min(n).alias(n) for n in ("name", "display_name")))
-    named = latest_updates(updates).join(names, "login", "left")
+    latest = _stored_latest_updates(updates)
+    concerned, _ = sift(accounts, latest, "login")
+    names = concerned.groupBy("login").agg(*(F.min(n).alias(n) for n in ("name", "display_name")))
+    named = latest.join(names, "login", "left")
     merged = merge_account_updates(accounts.withColumn("origin", F.lit("export")), named)
     return merged.drop("origin")
 

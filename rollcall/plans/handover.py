@@ -31,7 +31,8 @@ def save_next_baseline(review: Review, folder: str) -> DataFrame:
 
     The earlier sheet of that date stays the current one until the new one is complete.
     """
-    return dated_table(review, folder).save(review.share_recovery().next_baseline, "baseline")
+    review.share_recovery().share("access_master", "resolved_reviewed")
+    return dated_table(review, folder).save(review.next_baseline, "baseline")
 
 
 def save_packets(review: Review, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from rollcall.plans.review import Review
 
 def login_findings(review: Review) -> DataFrame:
     """``report``, ``login`` and any ``group_name`` of the nine reports that are about logins."""
-    review.ignore_repeats().share("unmatched_people").share("corrected_roster", "review_population")
+    review.ignore_repeats().share_recovery().share("review_population", "master_logins")
     retitled = changes.with_unknown_title(review.review_population, review.baseline)
     reports = {
         **review.reports("group_additions", "new_hires", "orphan_accounts"),

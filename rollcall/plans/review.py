@@ -54,7 +54,7 @@ class Review:
 
     def share_recovery(self) -> "Review":
         """Recover emails now, because most tables that follow read the outcome more than once."""
-        return self.share("unmatched_people").share("corrected_roster")
+        return self.share("unmatched_people").share("recovered_emails").share("corrected_roster")
 
     def ignore_repeats(self) -> "Review":
         """Drop repeated people before they multiply in joins, for results that count no rows."""

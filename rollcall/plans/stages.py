@@ -77,8 +77,7 @@ def run_review(
     if progress.pending("reconciled_master", *OPENING_REPORTS):
         review.accounts = review.accounts.drop(*ACCOUNT_TIMES)
         review.share("roster", "accounts", "baseline")
-        review.share("unmatched_people").share("recovered_emails", "review_population")
-        review.share("corrected_roster")
+        review.share_recovery().share("review_population")
     master = ordered_by(review.access_master, "name")
     progress.run({"reconciled_master": partial(masters.save, master, RECONCILED)})
     review.continue_from(masters.read(RECONCILED))

@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
-from rollcall.operators import relational
+from rollcall.operators import history, relational
 from rollcall.plans import cycles
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from rollcall.session import settings
@@ -44,6 +45,10 @@ def folder(tmp_path_factory, people) -> str:
         directory_accounts=people + people[:2] + [{"login": "a-p5", "member_of": "admins"}],
         role_baseline=people[3:] + [person(0, "staff"), person(3, "vpn")],
         contractor_list=people[-1:],
+        account_updates=[
+            {**row, "update_id": n, "modified": datetime(2024, 2, 2 + n), "is_deleted": n == 5}
+            for n, row in enumerate(people[1:4] * 2)
+        ],
         reviewed_worklist=people[:3],
     )
 
@@ -97,3 +102,12 @@ def test_a_resumed_review_does_not_prepare_its_tables_again(spark, folder, tmp_p
             cycles.resume_review(tables, str(tmp_path), EXAMPLE_POLICY, stop)
         written.append(moved["written_rows"])
     assert written[0] > PEOPLE and written[1] == 0
+
+
+def test_accounts_without_an_update_stay_where_they_are(spark, folder):
+    review = open_review(spark, folder, EXAMPLE_POLICY)
+    columns = ["login", "member_of", "modified"]
+    with traffic(spark) as moved:
+        updated = bag(history.updated_accounts(review.accounts, review.updates).select(columns))
+    assert updated == expected(folder, "merge_account_updates", ", ".join(columns))
+    assert 0 < moved["shuffled_bytes"] < LIST_BYTES / 4
