@@ -1,13 +1,13 @@
 """Ranking accounts by how unusual they are for their job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import folded, names_where
 from rollcall.learning.training import SCORE_DIGITS
 from rollcall.operators.credentials import credential_rules
 from rollcall.operators.memberships import access_sets
-from rollcall.operators.relational import last_per_key, look_up, not_null
+from rollcall.operators.relational import last_per_key, look_up, not_null, repeated_keys
 from rollcall.operators.summaries import NONE
 from rollcall.operators.timeline import with_rank
 from rollcall.policy import Policy
@@ -20,6 +20,13 @@ WORKING_HOURS = (6, 21)
 COMPANY_WEIGHT = 10
 # A team's own groups are rare in every job, but no surprise among these other peers.
 TEAMS = ("supervisor", "department")
+# The counts of this many traits go to the logins as one map per job or team. No other trait makes
+# up more than one in this many of all holdings, so a task can count its holders.
+COMMON_TRAITS = 1000
+
+_PEERS = ("job", *TEAMS)
+_HOLDER = ["login", *_PEERS, *(f"{peers}_size" for peers in _PEERS)]
+_TOTAL = f"decimal(22, {SCORE_DIGITS})"
 
 
 def account_anomaly_scores(
@@ -31,60 +38,130 @@ def account_anomaly_scores(
     levels of activity in the feed. A trait surprises by the negative logarithm of its share among
     the other accounts of the same job, smoothed towards its share in the company. For a group, its
     share under the same supervisor or in the same department counts instead if that is higher.
+
+    The commonest traits are scored in their login's row and the others beside their fellow
+    holders, by the same formula.
     """
     profiles, measured = materialize_and_measure(
         _profiles(accounts, hr, updates, policy), logins=F.count("*")
     )
-    traits = (
-        profiles.unpivot(["login", "job", *TEAMS], list(FACETS), "facet", "traits")
-        .withColumn("trait", F.explode("traits"))
-        .drop("traits")
+    logins = max(measured["logins"], 1)
+    held = profiles.select(F.explode(F.concat(*FACETS)).alias("trait")).groupBy("trait").count()
+    common = [row.trait for row in held.orderBy(F.desc("count"), "trait").take(COMMON_TRAITS)]
+    scored = materialize(_score_common_traits(profiles, common, logins))
+    totals = {facet: F.col(facet) + F.coalesce(f"rare_{facet}", F.lit(0)) for facet in FACETS}
+    of_common = scored.select("login", "job", *FACETS, "oddest")
+    scores = of_common.join(_score_rare_traits(scored, logins), "login", "left").select(
+        "login",
+        "job",
+        *(total.cast("double").alias(f"{facet}_score") for facet, total in totals.items()),
+        sum(totals.values()).cast("double").alias("anomaly_score"),
+        F.greatest("oddest", "rare_oddest")["trait"].alias("main_reason"),
     )
-    job_shares = _job_shares(traits, profiles, max(measured["logins"], 1))
-    shares = look_up(traits, job_shares, "job", "facet", "trait")
+    return with_rank(materialize(scores), [F.desc("anomaly_score"), "login"], "anomaly_rank")
+
+
+def _score_common_traits(profiles: DataFrame, common: list[str], logins: int) -> DataFrame:
+    """Each login's bits per facet and ``oddest`` of the common traits, and the traits left over."""
+    rows = profiles.withColumns({f"rare_{facet}": _other_than(facet, common) for facet in FACETS})
+    rows = rows.withColumns({facet: F.array_except(facet, f"rare_{facet}") for facet in FACETS})
+    traits = rows.select(*_PEERS, F.explode(F.concat(*FACETS)).alias("trait"))
     for team in TEAMS:
-        shares = look_up(shares, _team_shares(traits, profiles, team), team, "trait")
-    likeliest = F.greatest("job_share", *(f"{team}_share" for team in TEAMS))
-    # Decimal sums are exact, so the scores do not depend on the order of the rows.
-    bits = F.col("bits").cast(f"decimal(12, {SCORE_DIGITS})")
-    scores = (
-        shares.withColumn("bits", -F.log2(likeliest))
-        .groupBy("login", "job")
+        rows = look_up(rows, _summary(_team_holders(traits, team), profiles, team), team)
+        # Only the login's own part of the map travels on.
+        own = F.expr(f"map_from_arrays(`group`, transform(`group`, held -> {team}_holders[held]))")
+        rows = rows.withColumn(f"{team}_holders", own)
+    rows = look_up(rows, _summary(_job_holders(traits, logins), profiles, "job"), "job")
+
+    def surprise(trait: Column) -> Column:
+        return _surprise(trait, {peers: F.col(f"{peers}_holders")[trait] for peers in _PEERS})
+
+    def total(surprises: str) -> Column:
+        zero = F.lit(0).cast(_TOTAL)
+        return F.aggregate(surprises, zero, lambda bits, one: (bits + _bits(one)).cast(_TOTAL))
+
+    return rows.select(
+        *_HOLDER,
+        *(f"rare_{facet}" for facet in FACETS),
+        *(F.transform(facet, surprise).alias(facet) for facet in FACETS),
+    ).withColumns(
+        {"oddest": F.array_max(F.concat(*FACETS)), **{facet: total(facet) for facet in FACETS}}
+    )
+
+
+def _other_than(facet: str, traits: list[str]) -> Column:
+    """A facet without the given traits. ``isin`` would call the JVM for each of them."""
+    listed = ", ".join(f"string(X'{trait.encode().hex()}')" for trait in traits or [""])
+    return F.expr(f"filter(`{facet}`, trait -> trait NOT IN ({listed}))")
+
+
+def _score_rare_traits(scored: DataFrame, logins: int) -> DataFrame:
+    """Each login's bits per facet and oddest of the traits left over."""
+    facets = [f"rare_{facet}" for facet in FACETS]
+    trait, bits = F.col("trait"), _bits(F.col("surprise"))
+
+    def holders(*peers: str) -> Column:
+        return F.count("*").over(Window.partitionBy("trait", *peers))
+
+    others = {
+        team: F.when(
+            F.isnotnull(team) & trait.startswith(HOLDS) & (holders(team) > 1), holders(team) - 1
+        )
+        for team in TEAMS
+    }
+    others["job"] = _smoothed(holders("job"), holders(), logins)
+    return (
+        scored.unpivot(_HOLDER, facets, "facet", "traits")
+        .select(*_HOLDER, "facet", F.explode("traits").alias("trait"))
+        .repartition("trait")
+        .select("login", "facet", _surprise(trait, others).alias("surprise"))
+        .repartition("login")
+        .groupBy("login")
         .agg(
-            *(
-                F.sum(F.when(F.col("facet") == facet, bits).otherwise(0))
-                .cast("double")
-                .alias(f"{facet}_score")
-                for facet in FACETS
-            ),
-            F.sum(bits).cast("double").alias("anomaly_score"),
-            F.max_by("trait", F.struct("bits", "trait")).alias("main_reason"),
+            *(F.sum(F.when(F.col("facet") == facet, bits)).alias(facet) for facet in facets),
+            F.max("surprise").alias("rare_oddest"),
         )
     )
-    return with_rank(materialize(scores), [F.desc("anomaly_score"), "login"], "anomaly_rank")
 
 
-def _job_shares(traits: DataFrame, profiles: DataFrame, logins: int) -> DataFrame:
-    in_job = materialize(traits.groupBy("job", "facet", "trait").agg(F.count("*").alias("holders")))
-    company_share = (F.sum("holders") / logins).alias("company_share")
-    in_company = in_job.groupBy("facet", "trait").agg(company_share)
-    jobs = profiles.groupBy("job").agg(F.count("*").alias("peers"))
-    share = (F.col("holders") - 1 + COMPANY_WEIGHT * F.col("company_share")) / (
-        F.col("peers") - 1 + COMPANY_WEIGHT
-    )
-    return look_up(look_up(in_job, in_company, "facet", "trait"), jobs, "job").select(
-        "job", "facet", "trait", share.alias("job_share")
+def _surprise(trait: Column, other_holders: dict[str, Column]) -> Column:
+    """A trait with its ``bits``, from how many others hold it in the job and in each team."""
+    likeliest = F.greatest(
+        other_holders["job"] / (F.col("job_size") - 1 + COMPANY_WEIGHT),
+        *(other_holders[team] / F.col(f"{team}_size") for team in TEAMS),
     )
+    return F.struct((-F.log2(likeliest)).alias("bits"), trait.alias("trait"))
+
+
+def _bits(surprise: Column) -> Column:
+    """Decimal sums are exact, so the scores do not depend on the order of the rows."""
+    return surprise["bits"].cast(f"decimal(12, {SCORE_DIGITS})")
+
 
+def _smoothed(in_job: Column, in_company: Column, logins: int) -> Column:
+    """A trait's other holders in a job that is padded with some average accounts."""
+    return in_job - 1 + COMPANY_WEIGHT * (in_company / logins)
 
-def _team_shares(traits: DataFrame, profiles: DataFrame, team: str) -> DataFrame:
-    """For each group that a team holds more than once, the share that any holder sees around it."""
+
+def _job_holders(traits: DataFrame, logins: int) -> DataFrame:
+    in_job = materialize(traits.groupBy("job", "trait").count())
+    in_company = in_job.groupBy("trait").agg(F.sum("count").alias("in_company"))
+    others = _smoothed(F.col("count"), F.col("in_company"), logins)
+    return look_up(in_job, in_company, "trait").withColumn("others", others)
+
+
+def _team_holders(traits: DataFrame, team: str) -> DataFrame:
+    """For each group that a team holds more than once, the ``others`` that any holder sees."""
     groups = not_null(traits, team).where(F.col("trait").startswith(HOLDS))
-    holders = groups.groupBy(team, "trait").agg(F.count("*").alias("holders")).where("holders > 1")
-    sizes = profiles.groupBy(team).agg(F.count("*").alias("peers"))
-    return look_up(holders, sizes, team).selectExpr(
-        team, "trait", f"(holders - 1) / peers AS {team}_share"
-    )
+    return repeated_keys(groups, team, "trait").withColumn("others", F.col("count") - 1)
+
+
+def _summary(holders: DataFrame, profiles: DataFrame, peers: str) -> DataFrame:
+    """Each job's or team's size and holders by trait, the likeliest first to be found soonest."""
+    entries = F.sort_array(F.collect_list(F.struct("others", "trait")), asc=False)
+    by_trait = F.map_from_arrays(entries["trait"], entries["others"]).alias(f"{peers}_holders")
+    sizes = profiles.groupBy(peers).agg(F.count("*").alias(f"{peers}_size"))
+    return materialize(sizes.join(holders.groupBy(peers).agg(by_trait), peers, "left"))
 
 
 def _profiles(accounts: DataFrame, hr: DataFrame, updates: DataFrame, policy: Policy) -> DataFrame:

@@ -46,9 +46,10 @@ def access_sets(accounts: DataFrame, *owner: str, separator: str = ",") -> DataF
 
 def _by_number_of_lists(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     lists = not_null(rows.select(*keys, "member_of"))
-    repeated = lists.groupBy(*keys).count().where("count > 1")
-    only_lists = look_up(spread(lists), repeated, *keys, how="left_anti")
-    return only_lists, look_up(lists, repeated, *keys, how="left_semi")
+    repeated = repeated_keys(lists, *keys)
+    doubtful, single = sift(lists, repeated, *keys)
+    only_lists = look_up(spread(doubtful), repeated, *keys, how="left_anti").union(single)
+    return only_lists, look_up(doubtful, repeated, *keys, how="left_semi")
 
 
 def gained_groups(rows: DataFrame, earlier: DataFrame, key: str, separator: str = ",") -> DataFrame:

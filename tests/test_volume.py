@@ -6,8 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from rollcall.learning import anomalies
 from rollcall.operators import history, relational
 from rollcall.plans import cycles
+from rollcall.queries import models
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
 from rollcall.session import settings
 from tests.support import NOTHING_IS_SMALL, bag, expected, frame, traffic, write_tables
@@ -111,3 +113,17 @@ def test_accounts_without_an_update_stay_where_they_are(spark, folder):
         updated = bag(history.updated_accounts(review.accounts, review.updates).select(columns))
     assert updated == expected(folder, "merge_account_updates", ", ".join(columns))
     assert 0 < moved["shuffled_bytes"] < LIST_BYTES / 4
+
+
+def test_common_traits_are_scored_without_shuffling_a_row_for_each(spark, people, tmp_path):
+    alike = [person(n, people[0]["member_of"]) for n in range(PEOPLE)]
+    folder = write_tables(tmp_path, hr_roster=alike, directory_accounts=alike)
+    with traffic(spark) as moved:
+        assert len(models.account_anomaly_scores(spark, folder).collect()) == PEOPLE
+    assert 0 < moved["shuffled_rows"] < PEOPLE * GROUPS
+
+
+def test_scores_do_not_depend_on_which_traits_count_as_common(spark, dirty_folder, monkeypatch):
+    scores = bag(models.account_anomaly_scores(spark, dirty_folder))
+    monkeypatch.setattr(anomalies, "COMMON_TRAITS", 3)
+    assert bag(models.account_anomaly_scores(spark, dirty_folder)) == scores
