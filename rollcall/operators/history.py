@@ -10,11 +10,18 @@ from rollcall.functions.text import folded
 from rollcall.functions.times import days_since, seconds_between, time_literal
 from rollcall.operators.credentials import credential_rules
 from rollcall.operators.memberships import memberships
-from rollcall.operators.relational import last_per_key, look_up, not_null, sift, union_all
+from rollcall.operators.relational import (
+    last_per_key,
+    look_up,
+    not_null,
+    repeated_keys,
+    sift,
+    union_all,
+)
 from rollcall.operators.timeline import HOT_KEY_ROWS, SLICE, Timeline, per_key_in_order
 from rollcall.policy import Policy
 from rollcall.schemas import ACCOUNT_FLAGS, ACCOUNT_STATE
-from rollcall.session import spread
+from rollcall.session import spread, spread_for_growth
 from rollcall.sources.scratch import materialize
 
 UPDATE_ORDER = ("modified", "update_id")
@@ -66,14 +73,18 @@ def access_as_of(
 
     Changes count by when they were made, however late they were collected. Of several rows that
     list a group, one enabled row makes it ``enabled``, and ``modified`` is their latest.
+    Most logins have one row, and their groups need no pooling.
     """
-    so_far = updates.where(F.col("modified") <= time_literal(moment))
-    directory = not_null(merge_account_updates(account_table(accounts), so_far), "login")
+    so_far = _stored_latest_updates(updates.where(F.col("modified") <= time_literal(moment)))
     facts = ("enabled", "origin", "modified")
+    merged = not_null(merge_account_updates(account_table(accounts), so_far), "login")
+    directory = materialize(merged.select("login", "member_of", *facts))
+    several, single = sift(directory, repeated_keys(directory, "login"), "login")
     return (
-        memberships(directory, "login", *facts, separator=separator)
+        memberships(spread_for_growth(several), "login", *facts, separator=separator)
         .groupBy("login", "group_name")
         .agg(*(F.max(fact).alias(fact) for fact in facts))
+        .unionByName(memberships(single, "login", *facts, separator=separator))
     )
 
 

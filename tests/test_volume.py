@@ -11,6 +11,7 @@ from rollcall.operators import history, relational
 from rollcall.plans import cycles
 from rollcall.queries import models
 from rollcall.queries.common import EXAMPLE_POLICY, open_review
+from rollcall.queries.history import EXAMPLE_MOMENT
 from rollcall.session import settings
 from tests.support import NOTHING_IS_SMALL, bag, expected, frame, traffic, write_tables
 
@@ -127,3 +128,11 @@ def test_scores_do_not_depend_on_which_traits_count_as_common(spark, dirty_folde
     scores = bag(models.account_anomaly_scores(spark, dirty_folder))
     monkeypatch.setattr(anomalies, "COMMON_TRAITS", 3)
     assert bag(models.account_anomaly_scores(spark, dirty_folder)) == scores
+
+
+def test_access_at_a_moment_pools_only_the_logins_with_several_rows(spark, folder):
+    review = open_review(spark, folder, EXAMPLE_POLICY)
+    with traffic(spark) as moved:
+        held = bag(history.access_as_of(review.accounts, review.updates, EXAMPLE_MOMENT))
+    assert held == expected(folder, "access_as_of")
+    assert 0 < moved["shuffled_rows"] < len(held) / 4
